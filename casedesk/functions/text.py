@@ -33,12 +33,16 @@ EDITOR_TOKENS = (
 DIGEST_LENGTH = 64
 
 
-def plain_words(text: ColumnOrName) -> Column:
-    """A text without tags, punctuation and symbols, with single spaces; empty for null."""
+def without_tags(text: ColumnOrName) -> Column:
+    """A text with a space for each tag and for the first unclosed '<'; empty for null."""
     # A '<' that is never closed takes the rest of the text and puts it back. Otherwise the
     # search would start again at each later '<' and take quadratic time.
-    untagged = F.regexp_replace(F.coalesce(text, F.lit("")), "<(?:[^>]*+>|([^>]*+))", " $1")
-    words = F.regexp_replace(untagged, rf"[^{LETTERS}0-9\s]+", " ")
+    return F.regexp_replace(F.coalesce(text, F.lit("")), "<(?:[^>]*+>|([^>]*+))", " $1")
+
+
+def plain_words(text: ColumnOrName) -> Column:
+    """A text without tags, punctuation and symbols, with single spaces; empty for null."""
+    words = F.regexp_replace(without_tags(text), rf"[^{LETTERS}0-9\s]+", " ")
     return F.regexp_replace(F.trim(words), r"\s{2,}|[\t-\r]", " ")
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from casedesk.functions import ColumnOrName, as_column, sentence
 
 UNSET_DAY = date(1900, 1, 1)
-EPOCH = datetime(1970, 1, 1)
 HOUR = 3600
 DAY = 24 * HOUR
 
@@ -44,6 +43,11 @@ def day_of(time: ColumnOrName) -> Column:
     return as_column(time).cast("date")
 
 
+def hour_of(time: ColumnOrName) -> Column:
+    """A time cut to the start of its hour."""
+    return day_of(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
+
+
 def to_local(utc_time: ColumnOrName, zone: str) -> Column:
     """What the wall clock in `zone` shows at a UTC time."""
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_time)

@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casedesk.operators.skew import hot_keys, join_sliced
 from casedesk.sources.files import broadcast_threshold, stored_bytes
 
 LOOKUP_TABLE_BYTES = 32 * 1024 * 1024
-ROWS_PER_SLICE = 50_000
-HOT_KEYS = 10_000
 
 
 def broadcast_if_small(lookup: DataFrame, *sources: DataFrame) -> DataFrame:
@@ -22,18 +21,6 @@ def broadcast_if_small(lookup: DataFrame, *sources: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if size <= LOOKUP_TABLE_BYTES else lookup
 
 
-def hot_keys(rows: DataFrame, key: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
-    """The keys with more than `rows_per_slice` rows, and how many `slices` each needs.
-
-    Only the `HOT_KEYS` heaviest are listed, so the list is safe to broadcast. Any other key
-    holds less than one part in `HOT_KEYS` of the rows and needs no special treatment.
-    """
-    counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
-    heaviest = counts.where(F.col("count") > rows_per_slice).orderBy(F.desc("count"), key)
-    slices = F.ceil(F.col("count") / rows_per_slice).alias("slices")
-    return F.broadcast(heaviest.limit(HOT_KEYS).select(key, slices))
-
-
 def join_skewed(
     rows: DataFrame,
     lookup: DataFrame,
@@ -43,23 +30,14 @@ def join_skewed(
     source: DataFrame,
     spread_by: Sequence[str],
     census: DataFrame | None = None,
-    rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """Inner or left join to a lookup that grows with the data, where a few keys dominate `rows`.
 
     The lookup is broadcast while `source`, the table it is condensed from, is within the
-    session's broadcast threshold. Beyond that, the rows of each hot key are cut into slices by
-    a hash of `spread_by`, and only those keys' lookup rows are repeated, once per slice. Rows
-    without a key are scattered. Keys are counted in `census` if that is cheaper to read than
-    `rows`; it affects the balance, never the result.
+    session's broadcast threshold. Beyond that, the hot keys are sliced. They are counted in
+    `census` if that is cheaper to read than `rows`; this affects the balance, never the result.
     """
     if stored_bytes(source) <= broadcast_threshold(rows.sparkSession):
         return rows.join(F.broadcast(lookup), key, how)
-    hot = hot_keys(rows if census is None else census, key, rows_per_slice)
-    slices = F.coalesce("slices", F.lit(1))
-    scatter = F.xxhash64(*spread_by)
-    own_slice = F.when(F.col(key).isNull(), scatter).otherwise(F.pmod(scatter, slices))
-    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
-    sliced = rows.join(hot, key, "left").withColumn("_slice", own_slice).drop("slices")
-    repeated = lookup.join(hot, key, "left").withColumn("_slice", every_slice).drop("slices")
-    return sliced.join(repeated, [key, "_slice"], how).drop("_slice")
+    hot = hot_keys(rows if census is None else census, key)
+    return join_sliced(rows, lookup, key, how, hot, spread_by)

@@ -4,7 +4,8 @@ A plain window sends all rows of a key to one task. Here each key is cut into bl
 order, such as ranges of ids or hours. Windows run inside the blocks, and only a row or two per
 block is looked at across them. The results equal those of the plain window.
 
-A block expression must not be null, and must never decrease along the order.
+A block expression must not be null, and must never decrease along the order. Keys that are known
+to be small need no blocks, which saves the extra shuffles.
 """
 
 from collections.abc import Callable, Sequence
@@ -65,21 +66,27 @@ def number_rows(rows: DataFrame, keys: Sequence[str], id_column: str, name: str)
 def with_previous(
     rows: DataFrame,
     keys: Sequence[str],
-    block: Column,
+    block: Column | None,
     order: Sequence[ColumnOrName],
     columns: Sequence[str],
+    name: str = "previous",
 ) -> DataFrame:
-    """Add `previous`: a struct of `columns` from the key's row before, null in its first row."""
+    """Add a struct of `columns` from the key's row before; null in its first row.
+
+    Here the order may also run against the blocks, which gives the row after.
+    """
     values = F.struct(*columns)
+    if block is None:
+        return rows.withColumn(name, F.lag(values).over(Window.partitionBy(*keys).orderBy(*order)))
     inside = Window.partitionBy(*keys, "_block").orderBy(*order)
     linked = rows.withColumn("_block", block).withColumns(
-        {"previous": F.lag(values).over(inside), "_last": F.lead("_block").over(inside).isNull()}
+        {name: F.lag(values).over(inside), "_last": F.lead("_block").over(inside).isNull()}
     )
     # The first and last rows of all blocks meet in one window; the others stay apart.
-    interior = F.col("previous").isNotNull() & ~F.col("_last")
+    interior = F.col(name).isNotNull() & ~F.col("_last")
     across = Window.partitionBy(*keys, F.when(interior, F.col("_block"))).orderBy(*order)
-    previous = F.coalesce("previous", F.lag(values).over(across))
-    return linked.withColumn("previous", previous).drop("_block", "_last")
+    previous = F.coalesce(name, F.lag(values).over(across))
+    return linked.withColumn(name, previous).drop("_block", "_last")
 
 
 def _accumulate(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from casedesk.functions import ColumnOrName
 from casedesk.functions.text import fingerprint, plain_note
-from casedesk.functions.times import is_set, is_unset
+from casedesk.functions.times import hours_between, is_set, is_unset
 from casedesk.operators.lookups import broadcast_if_small
 from casedesk.plans.cases import with_process
 from casedesk.sources.desk import Desk
@@ -38,6 +38,17 @@ def is_finished_work() -> Column:
     return is_work() & is_set("finished_at")
 
 
+def has_duration() -> Column:
+    """Whether a step has a real start and a real finish that is not earlier."""
+    in_order = F.col("started_at") <= F.col("finished_at")
+    return is_set("started_at") & is_set("finished_at") & in_order
+
+
+def handling_hours() -> Column:
+    """The wall-clock hours that a step took; null if it has no duration."""
+    return F.when(has_duration(), hours_between("started_at", "finished_at"))
+
+
 def in_department(desk: Desk) -> Column:
     """Whether a row's `work_group` is the desk's department."""
     return F.col("work_group") == desk.settings.department

@@ -29,12 +29,15 @@ class Write(NamedTuple):
 
 
 class StoredTable:
-    """The rows of the latest `replace` and of every `append` since."""
+    """The rows of the latest `replace` and of every `append` since.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Given a `schema`, a table that has not been written yet reads as empty; otherwise it fails.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
         self.spark = spark
         self.path = path
-        self._schema: StructType | None = None
+        self._schema = schema
 
     def exists(self) -> bool:
         """Whether any step has been stored."""
@@ -55,7 +58,10 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the returned rows."""
-        return self._read(self.folders())
+        folders = self.folders()
+        if self._schema and not folders:
+            return self.spark.createDataFrame([], self._schema).limit(0)
+        return self._read(folders)
 
     def read_step(self, step: str) -> DataFrame:
         """The rows that one step wrote."""

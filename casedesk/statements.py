@@ -8,7 +8,12 @@ those statements see the rows of statement c as the anchor table.
 import re
 from pathlib import Path
 
-PACKAGE = Path(__file__).parent
+FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
+def has_statement(name: str) -> bool:
+    """Whether a query has a statement; estimates and predictions have none."""
+    return name in FILES
 
 
 def statement(name: str) -> str:
@@ -43,5 +48,4 @@ def _header(name: str, field: str) -> list[str]:
 
 
 def _text(name: str) -> str:
-    (path,) = PACKAGE.glob(f"*/sql/{name}.sql")
-    return path.read_text(encoding="utf-8").strip()
+    return FILES[name].read_text(encoding="utf-8").strip()

@@ -78,7 +78,8 @@ def approx_frequent_callers(desk: Desk) -> DataFrame:
         F.expr(f"approx_top_k_accumulate(caller, {CALLER_COUNTERS})").alias("sketch"),
         F.count("*").alias("all_rows"),
     )
-    merged = sketches.agg(
+    # Grouping by a constant gives no row for an empty log, where merging nothing would fail.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {CALLER_COUNTERS})").alias("sketch"),
         F.sum("all_rows").alias("all_rows"),
     )

@@ -1,13 +1,16 @@
 """Cleaning and parsing of typed text."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from casedesk.functions import ColumnOrName, as_column
 from casedesk.functions.names import NOT_INFORMED
 
-# The letters that count as part of a word, as the inside of a character class.
-LETTERS = "A-Za-zÀ-ÿ"
+# The letters of a word: A-Z, a-z and À-ÿ. In a character class, Java tests listed characters
+# with one table lookup, which is several times faster than testing a few ranges.
+LETTERS = string.ascii_letters + "".join(map(chr, range(ord("À"), ord("ÿ") + 1)))
 
 # The acronyms that stay in capitals in labels.
 ACRONYMS = ("NIP", "GIH")
@@ -42,16 +45,18 @@ def without_tags(text: ColumnOrName) -> Column:
 
 def plain_words(text: ColumnOrName) -> Column:
     """A text without tags, punctuation and symbols, with single spaces; empty for null."""
-    words = F.regexp_replace(without_tags(text), rf"[^{LETTERS}0-9\s]+", " ")
+    symbols = f"[^{LETTERS}{string.digits}{string.whitespace}]++"
+    words = F.regexp_replace(without_tags(text), symbols, " ")
     return F.regexp_replace(F.trim(words), r"\s{2,}|[\t-\r]", " ")
 
 
 def plain_note(note: ColumnOrName) -> Column:
     """A closing note without the editor's markup; null if no note was given."""
-    text = F.nullif(note, F.lit(NOT_INFORMED))
+    text = note = as_column(note)
     for token, replacement in EDITOR_TOKENS:
         text = F.replace(text, F.lit(token), F.lit(replacement))
-    return text
+    has_markup = note.contains("<") | note.contains(">") | note.contains("&")
+    return F.when(has_markup, text).when(note != NOT_INFORMED, note)
 
 
 def title_label(text: ColumnOrName) -> Column:

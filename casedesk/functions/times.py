@@ -81,8 +81,9 @@ def date_text(time: ColumnOrName, pattern: str = "dd/MM/yyyy") -> Column:
 
 def clock_text(time: ColumnOrName, with_seconds: bool = False) -> Column:
     """The time of day as HH:mm or HH:mm:ss."""
-    time_of_day = F.substring_index(as_column(time).cast("string"), " ", -1)
-    return F.substring(time_of_day, 1, len("HH:mm:ss" if with_seconds else "HH:mm"))
+    fields = (F.hour, F.minute, F.second) if with_seconds else (F.hour, F.minute)
+    digits = [F.lpad(field(time).cast("string"), 2, "0") for field in fields]
+    return F.when(F.isnotnull(time), F.concat_ws(":", *digits))
 
 
 def stamp_text(time: ColumnOrName, with_seconds: bool = False) -> Column:

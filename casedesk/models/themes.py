@@ -1,133 +1,136 @@
 """Recurring themes in the complaints, and whether they are becoming more common.
 
-A complaint usually raises several points, so its sentences are clustered, not the whole text.
+Themes are found as phrases. Two neighbouring words stick together if one of them mostly occurs
+beside the other, and every text is cut wherever they do not. Unlike a topic model, this needs no
+number of themes, gives the same answer every time, and names each theme in the customers' words.
 """
 
+import math
 from datetime import timedelta
 
-import numpy as np
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, Normalizer, StopWordsRemover
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casedesk.functions import holds
+from casedesk.functions import holds, sentence
 from casedesk.functions.text import without_tags
 from casedesk.functions.times import moment
 from casedesk.plans.cases import once
 from casedesk.sources.desk import Desk
 from casedesk.sources.scratch import materialize
 
-THEMES = 32
-VOCABULARY_SIZE = 10_000
 PERIOD_DAYS = 28
 
-# A theme is named by its heaviest terms, down to this fraction of the first one's weight.
-NAMING_TERMS = 5
-NAMING_WEIGHT = 0.3
+# A phrase recurs if this share of all cases uses it, and at least this many.
+RECURRING_SHARE = 0.002
+RECURRING_CASES = 5
+
+# Two words stick together if they are neighbours in this share of the rarer one's uses.
+STICKING_SHARE = 0.6
+
+# These stop words turn the meaning of a phrase around, so they stay in it.
+NEGATIONS = ("não", "nem", "sem")
 
 # A rise counts as growth from this many standard errors on; high, as many themes are tested.
-GROWTH_SCORE = 3.0
+GROWTH_SCORE = 3.5
+
+WORD = r"[\p{L}\p{M}]{3,}"
+PUNCTUATION = r"[.,;:!?\n]"
 
 
-def complaint_themes(desk: Desk, themes: int = THEMES) -> DataFrame:
-    """One row per theme, with the `terms` that name it and the `cases` that raise it.
+def complaint_themes(desk: Desk) -> DataFrame:
+    """One row per recurring `theme`, with the `cases` that raise it.
 
     `main_complement_share` is the part of those cases under the theme's commonest complement;
     a low one marks a theme that the complements do not capture. `recent_share` and
     `earlier_share` are the parts of all cases that raised the theme in the last four weeks and
     in the four before, and `growth_score` is their difference in standard errors.
     """
-    cases = once(desk.cases, "complement_id", "opening_text", _period(desk).alias("period"))
-    sentences = materialize(_sentences(cases), "sentences")
-    raised = _with_theme(sentences, themes).select("terms", "case_id", "complement_id", "period")
-    by_complement = (
-        raised.distinct()
-        .groupBy("terms", "complement_id")
-        .agg(
-            F.count("*").alias("cases"),
-            F.count_if(F.col("period") == "recent").alias("recent"),
-            F.count_if(F.col("period") == "earlier").alias("earlier"),
-        )
-    )
+    texts = materialize(_tokenised(desk), "tokens")
+    everything = texts.agg(*_case_counts()).first()
+    support = max(RECURRING_CASES, math.ceil(RECURRING_SHARE * everything.cases))
+    phrases = texts.withColumn("theme", F.explode(_phrases(_sticking_pairs(texts, support))))
+    by_complement = phrases.groupBy("theme", "complement_id").agg(*_case_counts())
     main = F.max(F.when(F.isnotnull("complement_id"), F.struct("cases", "complement_id")))
-    figures = by_complement.groupBy("terms").agg(
+    figures = by_complement.groupBy("theme").agg(
         F.sum("cases").alias("cases"),
         main["complement_id"].alias("main_complement_id"),
         (main["cases"] / F.sum("cases")).alias("main_complement_share"),
-        F.sum("recent").alias("recent_cases"),
-        F.sum("earlier").alias("earlier_cases"),
+        F.sum("recent_cases").alias("recent_cases"),
+        F.sum("earlier_cases").alias("earlier_cases"),
     )
-    return _with_growth(figures, cases)
+    says_something = (F.length("theme") > 1) & ~F.col("theme").isin(*NEGATIONS)
+    themes = figures.where((F.col("cases") >= support) & says_something)
+    return themes.withColumns(_growth(everything.recent_cases, everything.earlier_cases))
 
 
-def _period(desk: Desk) -> Column:
-    today, length = desk.settings.today, timedelta(days=PERIOD_DAYS)
+def _tokenised(desk: Desk) -> DataFrame:
+    """Each case once, with the period it opened in and its words and punctuation as `tokens`."""
+    today, period = desk.settings.today, timedelta(days=PERIOD_DAYS)
     opened_at = F.col("opened_at")
-    return (
-        F.when(opened_at >= moment(today), None)
-        .when(opened_at >= moment(today - length), "recent")
-        .when(opened_at >= moment(today - 2 * length), "earlier")
+    recent = (opened_at >= moment(today - period)) & (opened_at < moment(today))
+    earlier = (opened_at >= moment(today - 2 * period)) & (opened_at < moment(today - period))
+    cases = once(
+        desk.cases, "complement_id", "opening_text", recent.alias("recent"), earlier.alias("earlier")
     )
-
-
-def _sentences(cases: DataFrame) -> DataFrame:
-    """Every sentence of every complaint, as the set of its meaningful `words`."""
     text = F.lower(F.regexp_replace(without_tags("opening_text"), r"&\w+;", " "))
-    sentence = F.explode(F.split(text, r"[.!?\n]+"))
-    all_words = F.regexp_extract_all("sentence", F.lit(r"[\p{L}\p{M}]{3,}"), 0)
-    stop_words = StopWordsRemover.loadDefaultStopWords("portuguese")
+    split = cases.withColumn("all", F.regexp_extract_all(text, F.lit(f"{WORD}|{PUNCTUATION}"), 0))
+    stop_words = set(StopWordsRemover.loadDefaultStopWords("portuguese")) - set(NEGATIONS)
     remover = StopWordsRemover(
-        inputCol="all_words", outputCol="words", stopWords=stop_words, caseSensitive=True
+        inputCol="all", outputCol="tokens", stopWords=sorted(stop_words), caseSensitive=True
     )
-    split = cases.withColumn("sentence", sentence).withColumn("all_words", all_words)
-    meaningful = remover.transform(split).where(F.size("words") > 0)
-    return meaningful.select("case_id", "complement_id", "period", "words")
-
-
-def _with_theme(sentences: DataFrame, themes: int) -> DataFrame:
-    """The sentences that use a naming term of their cluster, with those `terms` as text."""
-    if sentences.isEmpty():
-        return sentences.withColumn("terms", F.lit(""))
-    # People repeat the same sentences, so each wording is clustered once, weighted by its use.
-    wordings = materialize(sentences.groupBy("words").count(), "wordings")
-    model = Pipeline(
-        stages=[
-            CountVectorizer(inputCol="words", outputCol="used", vocabSize=VOCABULARY_SIZE, binary=True),
-            Normalizer(inputCol="used", outputCol="features"),
-            KMeans(k=themes, weightCol="count", maxIter=10, seed=1),
-        ]
-    ).fit(wordings)
-    vocabulary, centres = model.stages[0].vocabulary, model.stages[-1].clusterCenters()
-    names = F.lit([" ".join(_naming_terms(centre, vocabulary)) for centre in centres])
-    named = model.transform(sentences).withColumn("terms", F.get(names, F.col("prediction")))
-    return named.where(F.arrays_overlap("words", F.split("terms", " ")))
-
-
-def _naming_terms(centre: np.ndarray, vocabulary: list[str]) -> list[str]:
-    heavy = np.flatnonzero(centre >= NAMING_WEIGHT * centre.max())
-    ranked = sorted((-round(centre[index], 6), vocabulary[index]) for index in heavy)
-    return [term for _, term in ranked[:NAMING_TERMS]]
-
-
-def _with_growth(figures: DataFrame, cases: DataFrame) -> DataFrame:
-    sizes = [F.count_if(F.col("period") == name).alias(name) for name in ("recent", "earlier")]
-    recent, earlier = F.col("all.recent"), F.col("all.earlier")
-    pooled = F.try_divide(F.col("recent_cases") + F.col("earlier_cases"), recent + earlier)
-    spread = F.try_divide(F.lit(1), recent) + F.try_divide(F.lit(1), earlier)
-    recent_share = F.try_divide("recent_cases", recent)
-    earlier_share = F.try_divide("earlier_cases", earlier)
-    score = F.try_divide(recent_share - earlier_share, F.sqrt(pooled * (1 - pooled) * spread))
-    return (
-        figures.withColumn("all", cases.agg(F.struct(*sizes)).scalar())
-        .withColumns(
-            {
-                "recent_share": recent_share,
-                "earlier_share": earlier_share,
-                "growth_score": score,
-                "is_growing": holds(score >= GROWTH_SCORE),
-            }
-        )
-        .drop("all")
+    return remover.transform(split).drop("opening_text", "all")
+
+
+def _sticking_pairs(texts: DataFrame, support: int) -> list[str]:
+    """The pairs of words that belong to one phrase.
+
+    Each must occur `support` times, a fixed share of the cases. Their number is therefore bounded
+    by the mean length of a text over that share, however many cases there are.
+    """
+    followers = F.slice("tokens", 2, F.size("tokens"))
+    neighbours = texts.select(F.inline(F.arrays_zip("tokens", followers)).alias("first", "second"))
+    pairs = neighbours.groupBy("first", "second").count()
+    uses = pairs.groupBy("first").agg(F.sum("count"))
+    frequent = pairs.where(
+        (F.col("count") >= support) & (F.length("first") > 1) & (F.length("second") > 1)
     )
+    sticking = (
+        frequent.join(uses.toDF("first", "first_uses"), "first")
+        .join(uses.toDF("second", "second_uses"), "second")
+        .where(F.col("count") >= STICKING_SHARE * F.least("first_uses", "second_uses"))
+    )
+    return [pair for (pair,) in sticking.select(F.concat_ws(" ", "first", "second")).collect()]
+
+
+def _phrases(sticking: list[str]) -> Column:
+    """The distinct phrases in a row's tokens."""
+
+    def with_joint(token: Column, position: Column) -> Column:
+        pair = sentence(token, " ", F.get("tokens", position + 1))
+        return F.concat(token, F.when(pair.isin(sticking), " ").otherwise("/"))
+
+    return F.array_distinct(F.split(F.array_join(F.transform("tokens", with_joint), ""), "/"))
+
+
+def _case_counts() -> list[Column]:
+    return [
+        F.count("*").alias("cases"),
+        F.count_if("recent").alias("recent_cases"),
+        F.count_if("earlier").alias("earlier_cases"),
+    ]
+
+
+def _growth(recent: int, earlier: int) -> dict[str, Column]:
+    """A two-proportion test of each theme, given the number of all cases in either period."""
+    recent_share = F.try_divide("recent_cases", F.lit(recent))
+    earlier_share = F.try_divide("earlier_cases", F.lit(earlier))
+    pooled = F.try_divide(F.col("recent_cases") + F.col("earlier_cases"), F.lit(recent + earlier))
+    variance = pooled * (1 - pooled) * (1 / max(recent, 1) + 1 / max(earlier, 1))
+    score = F.try_divide(recent_share - earlier_share, F.sqrt(variance))
+    return {
+        "recent_share": recent_share,
+        "earlier_share": earlier_share,
+        "growth_score": score,
+        "is_growing": holds(score >= GROWTH_SCORE),
+    }

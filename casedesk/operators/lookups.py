@@ -21,6 +21,17 @@ def broadcast_if_small(lookup: DataFrame, *sources: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if size <= LOOKUP_TABLE_BYTES else lookup
 
 
+def prefiltered(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is in `wanted` if finding them takes no shuffle; otherwise all rows.
+
+    It saves work ahead of an aggregate whose result is looked up for the wanted keys only.
+    """
+    keys = wanted.select(key)
+    if stored_bytes(keys) > broadcast_threshold(rows.sparkSession):
+        return rows
+    return rows.join(keys, key, "left_semi")
+
+
 def join_skewed(
     rows: DataFrame,
     lookup: DataFrame,
@@ -30,6 +41,7 @@ def join_skewed(
     source: DataFrame,
     spread_by: Sequence[str],
     census: DataFrame | None = None,
+    row_weight: int = 1,
 ) -> DataFrame:
     """Inner or left join to a lookup that grows with the data, where a few keys dominate `rows`.
 
@@ -39,5 +51,5 @@ def join_skewed(
     """
     if stored_bytes(source) <= broadcast_threshold(rows.sparkSession):
         return rows.join(F.broadcast(lookup), key, how)
-    hot = hot_keys(rows if census is None else census, key)
+    hot = hot_keys(rows if census is None else census, key, row_weight)
     return join_sliced(rows, lookup, key, how, hot, spread_by)

@@ -4,8 +4,8 @@ A plain window sends all rows of a key to one task. Here each key is cut into bl
 order, such as ranges of ids or hours. Windows run inside the blocks, and only a row or two per
 block is looked at across them. The results equal those of the plain window.
 
-A block expression must not be null, and must never decrease along the order. Keys that are known
-to be small need no blocks, which saves the extra shuffles.
+A block is a whole number that never decreases along the order. Keys that are known to be small
+need no blocks, which saves the extra shuffles.
 """
 
 from collections.abc import Callable, Sequence
@@ -48,9 +48,12 @@ def with_running(
     measures: Sequence[Running],
 ) -> DataFrame:
     """Add running aggregates. `blocks` has one expression per level, from coarse to fine."""
-    levels = {f"_block{depth}": block for depth, block in enumerate(blocks)}
-    # Inside a struct, null keys are equal to each other in a join, as they are in a window.
-    blocked = rows.withColumns({"_key": F.struct(*keys), **levels})
+    # Inside a struct, null keys are equal in a join, as they are in a window. And with join keys
+    # that cannot be null, Spark adds no filters, so rows and subtotals share their input's shuffles.
+    levels = {f"_block{depth}": F.coalesce(block, F.lit(0)) for depth, block in enumerate(blocks)}
+    inputs = {f"_{each.name}": F.col(each.column) for each in measures}
+    blocked = rows.withColumns({"_key": F.struct(*keys), **levels, **inputs})
+    measures = [each._replace(column=own_input) for each, own_input in zip(measures, inputs)]
     result = _accumulate(blocked, ["_key", *levels], order, measures)
     return result.select(*rows.columns, *(measure.name for measure in measures))
 

@@ -16,16 +16,17 @@ DEFAULT_ROWS_PER_SLICE = 50_000
 HOT_KEYS = 10_000
 
 
-def hot_keys(rows: DataFrame, key: str) -> DataFrame:
+def hot_keys(rows: DataFrame, key: str, row_weight: int = 1) -> DataFrame:
     """The keys with more rows than one slice should hold, and how many `slices` each needs.
 
+    A row counts as `row_weight` rows if it is about to become that much wider than usual.
     Only the `HOT_KEYS` heaviest are listed, so the list is safe to broadcast. Any other key
     holds less than one part in `HOT_KEYS` of the rows and is processed whole, the ordinary way.
     """
     per_slice = int(rows.sparkSession.conf.get(ROWS_PER_SLICE, str(DEFAULT_ROWS_PER_SLICE)))
     counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
-    heaviest = counts.where(F.col("count") > per_slice).orderBy(F.desc("count"), key)
-    return heaviest.limit(HOT_KEYS).select(key, F.ceil(F.col("count") / per_slice).alias("slices"))
+    needs = counts.select(key, F.ceil(F.col("count") * row_weight / per_slice).alias("slices"))
+    return needs.where(F.col("slices") > 1).orderBy(F.desc("slices"), key).limit(HOT_KEYS)
 
 
 def split_hot(rows: DataFrame, key: str, census: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from casedesk.functions import sentence
 from casedesk.functions.names import NOT_INFORMED, tidy
 from casedesk.functions.times import moment
+from casedesk.plans.cases import narrowed
 from casedesk.plans.dealing import SEAT, analyst_load, deal_in_turn
 from casedesk.plans.roster import (
     ACTIVE,
@@ -38,7 +39,9 @@ BY_FOCAL_RULE = "FOCAL_DIRECIONAMENTO"
 
 def returns_to_finisher(desk: Desk, queue: DataFrame) -> DataFrame:
     """Stage 1: a case goes back to its last finisher if they still serve its group."""
-    finishers = last_finisher(desk).select("case_id", F.col("agent_name").alias("analyst"))
+    finishers = last_finisher(narrowed(desk, queue)).select(
+        "case_id", F.col("agent_name").alias("analyst")
+    )
     serving = current_roster(desk, ACTIVE, PAUSED).select("route_group", "analyst")
     taken = (
         unanchored(desk, queue)

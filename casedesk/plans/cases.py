@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from casedesk.functions import ColumnOrName
 from casedesk.functions.text import plain_words
 from casedesk.functions.times import clock_text, day_of, if_set, is_set, is_unset
-from casedesk.operators.lookups import broadcast_if_small
+from casedesk.operators.lookups import broadcast_if_small, prefiltered
 from casedesk.sources.desk import Desk
 
 # A case's state as reports show it.
@@ -43,6 +43,18 @@ def open_cases(desk: Desk, *columns: ColumnOrName) -> DataFrame:
     return once(desk.cases.where(is_open()), *columns)
 
 
+def narrowed(desk: Desk, cases: DataFrame | None = None) -> Desk:
+    """The desk for looking up only these cases, by default the open ones.
+
+    Most steps and form fields belong to other cases. Where that is cheap, they are left out.
+    """
+    wanted = desk.cases.where(is_open()) if cases is None else cases
+    return desk.with_tables(
+        wf_activities=prefiltered(desk.activities, wanted, "case_id"),
+        case_fields=prefiltered(desk.case_fields, wanted, "case_id"),
+    )
+
+
 def with_process(desk: Desk, rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """Add columns of the row's process; expressions are computed once per process."""
     lookup = desk.processes.select("process_id", *columns)

@@ -11,7 +11,7 @@ from casedesk.functions import holds
 from casedesk.functions.names import account_key, customer_key
 from casedesk.functions.text import title_label
 from casedesk.functions.times import is_unset
-from casedesk.operators.lookups import join_skewed
+from casedesk.operators.lookups import join_skewed, prefiltered
 from casedesk.operators.ranked_text import label_counts, label_lines
 from casedesk.plans.cases import is_open, is_uncancelled, with_process
 from casedesk.sources.desk import Desk
@@ -41,6 +41,12 @@ def case_items(desk: Desk) -> DataFrame:
     )
 
 
+def customers_of(cases: DataFrame) -> DataFrame:
+    """The `customer_code` and `account_key` of each case that has a code."""
+    coded = cases.where(F.col("customer_code").isNotNull())
+    return coded.select("customer_code", account_key("customer_code").alias("account_key"))
+
+
 def current_customers(desk: Desk) -> DataFrame:
     """The distinct customers who have an open case, each with their account."""
     cases = desk.cases.where(is_open() & F.col("customer_code").isNotNull())
@@ -53,14 +59,9 @@ def crm_reason_counts(desk: Desk) -> DataFrame:
     return label_counts(request_items(desk), "customer_code")
 
 
-def crm_request_lines(desk: Desk, wanted: DataFrame | None = None) -> DataFrame:
+def crm_request_lines(desk: Desk) -> DataFrame:
     """Each customer's request ids by reason, the open ones marked."""
-    return label_lines(request_items(desk), "customer_code", REQUEST_LINE_SEPARATOR, wanted)
-
-
-def account_case_lines(desk: Desk, wanted: DataFrame) -> DataFrame:
-    """The case ids of the wanted accounts by process, the open ones marked."""
-    return label_lines(case_items(desk), "account_key", CASE_LINE_SEPARATOR, wanted)
+    return label_lines(request_items(desk), "customer_code", REQUEST_LINE_SEPARATOR).drop("outline")
 
 
 def customer_case_links(desk: Desk) -> DataFrame:
@@ -88,12 +89,17 @@ def customer_case_links(desk: Desk) -> DataFrame:
 
 def case_history_counts(desk: Desk) -> DataFrame:
     """Each current customer's processes, ranked and counted."""
-    return _per_current_customer(desk, label_counts(case_items(desk), "account_key"))
+    return _per_current_customer(desk, label_counts(_current_items(desk), "account_key"))
 
 
 def case_history_lines(desk: Desk) -> DataFrame:
     """Each current customer's case ids by process, the open ones marked."""
-    return _per_current_customer(desk, account_case_lines(desk, current_customers(desk)))
+    lines = label_lines(_current_items(desk), "account_key", CASE_LINE_SEPARATOR)
+    return _per_current_customer(desk, lines.drop("outline"))
+
+
+def _current_items(desk: Desk) -> DataFrame:
+    return prefiltered(case_items(desk), customers_of(desk.cases.where(is_open())), "account_key")
 
 
 def _per_current_customer(desk: Desk, accounts: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def with_waiting_time(desk: Desk, cases: DataFrame) -> DataFrame:
     """Add the `business_days` from `opened_at` until today, and the `backlog` label."""
     settings = desk.settings
     aged = business_calendar(desk).with_days_between(
-        cases, day_of("opened_at"), F.lit(settings.today), "business_days"
+        cases, day_of("opened_at"), settings.today, "business_days"
     )
     return aged.withColumn("backlog", backlog_label("business_days", settings.backlog_after))
 

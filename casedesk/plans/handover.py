@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from casedesk.functions import holds, sentence
 from casedesk.functions.names import fold, tidy
 from casedesk.functions.times import date_text, stamp_text
+from casedesk.plans.assignment import NEW, REDISTRIBUTED, RETURNING
+from casedesk.plans.cases import narrowed
 from casedesk.plans.history import history_steps, latest_step
 from casedesk.plans.roster import LEAVING, by_precedence, roster_lookup, roster_status
 from casedesk.plans.worklist import reviewed_worklist
@@ -16,6 +18,7 @@ REDISTRIBUTED_LABEL = "🔄 Redistribuição"
 SHARED_LABEL = "⚠️ Demanda Compartilhada"
 RETURN_LABEL = "↩️ Retorno"
 NEW_LABEL = "🆕 Novo"
+ANCHOR_PHASE_LABELS = {REDISTRIBUTED: REDISTRIBUTED_LABEL, RETURNING: RETURN_LABEL, NEW: NEW_LABEL}
 
 # The columns that name the roster groups a case belongs to.
 CASE_GROUPS = ("process_name", "complement_name")
@@ -71,7 +74,7 @@ def with_handover(desk: Desk, cases: DataFrame) -> DataFrame:
 
 def classified_worklist(desk: Desk) -> DataFrame:
     """The whole reviewed worklist with status, phase and handover note."""
-    return with_handover(desk, with_assignee_status(desk, reviewed_worklist(desk)))
+    return with_handover(narrowed(desk), with_assignee_status(desk, reviewed_worklist(desk)))
 
 
 def assignee_status(desk: Desk) -> DataFrame:
@@ -98,6 +101,19 @@ def handover_note(desk: Desk) -> DataFrame:
     return classified_worklist(desk).select("case_id", F.col("handover").alias("note"))
 
 
+def phase_agreement(desk: Desk) -> DataFrame:
+    """The worklist's cases by their anchor's reviewed phase and by their classified phase.
+
+    The two come from different rules; this shows where analysts and reports see different things.
+    """
+    labels = [F.when(tidy("phase") == phase, label) for phase, label in ANCHOR_PHASE_LABELS.items()]
+    cases = reviewed_worklist(desk).withColumn("anchor_phase", F.coalesce(*labels, "phase"))
+    classified = with_handover(narrowed(desk), with_assignee_status(desk, cases))
+    return classified.groupBy("anchor_phase", F.col("phase").alias("classified_phase")).agg(
+        F.count("*").alias("cases")
+    )
+
+
 def _handlers(desk: Desk) -> DataFrame:
     """Per case: its last `closer`, and `closes`, the latest close of each rostered analyst."""
     latest = history_steps(desk).groupBy("case_id", "name_key").agg(latest_step().alias("step"))

@@ -229,3 +229,14 @@ def mention_lists(spark: SparkSession, folder: str, settings: Settings = DEFAULT
     """The analysts to mention to each audience of the report, with their addresses."""
     desk = Desk.from_folder(spark, folder, settings)
     return report.mention_lists(desk, reported_cases(desk, worklist.reviewed_worklist(desk)))
+
+
+def phase_agreement(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How often the anchors' reviewed phases and the classified phases agree."""
+    return handover.phase_agreement(Desk.from_folder(spark, folder, settings))
+
+
+def analyst_card(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The classified cases per analyst and deadline bucket."""
+    desk = Desk.from_folder(spark, folder, settings)
+    return report.analyst_card(reported_cases(desk, worklist.reviewed_worklist(desk)))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from casedesk.functions.names import fold
 from casedesk.operators.lookups import broadcast_if_small
 from casedesk.operators.sequences import number_rows
-from casedesk.plans.cases import once, open_cases, with_complement
+from casedesk.plans.cases import narrowed, once, open_cases, with_complement
 from casedesk.plans.steps import (
     in_department,
     is_open_step,
@@ -51,7 +51,7 @@ def at_department(desk: Desk) -> DataFrame:
 
 def department_queue(desk: Desk) -> DataFrame:
     """The open cases that lie with the department now, with their route and current agent."""
-    cases = open_cases(desk, "complement_id").join(at_department(desk), "case_id")
+    cases = open_cases(desk, "complement_id").join(at_department(narrowed(desk)), "case_id")
     return with_route(desk, cases).select("case_id", "route_group", "route_key", "agent_id")
 
 

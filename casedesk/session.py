@@ -9,6 +9,8 @@ OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression is slow for plans as wide as the desk's.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One run generates several hundred classes; the default cache of 100 has them compiled again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -12,6 +12,9 @@ from casedesk.sources.desk import Desk
 # 2**14 registers give a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
 
+# What a row of the cube is broken down by, in the order of its grouping ids.
+GRAINS = ["BOTH", "PROCESS", "MONTH", "ALL"]
+
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
 QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
@@ -39,7 +42,7 @@ def approx_distinct_customers(desk: Desk) -> DataFrame:
         .agg(F.hll_sketch_agg("customer", DISTINCT_SKETCH_BITS).alias("sketch"))
     )
     totals = sketches.cube("process_id", "month").agg(
-        F.get(F.lit(["BOTH", "PROCESS", "MONTH", "ALL"]), F.grouping_id().cast("int")).alias("grain"),
+        F.get(F.lit(GRAINS), F.grouping_id().cast("int")).alias("grain"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("customers"),
     )
     return totals.select(

@@ -118,7 +118,8 @@ def _moves(visits: DataFrame, block: Column | None, cases: DataFrame) -> DataFra
     gathered = visits.repartition("case_id") if block is None else visits
     return (
         _with_next(gathered.distinct(), block, "type_id")
-        .groupBy("case_id", F.col("type_id").alias("state"), F.col("next.type_id").alias("successor"))
+        .withColumns({"state": F.col("type_id"), "successor": F.col("next.type_id")})
+        .groupBy("case_id", "state", "successor")
         .count()
         .join(cases, "case_id")
     )

@@ -129,12 +129,13 @@ def _count_changes(desk: Desk) -> DataFrame:
     """For each case, up to four rows of `process_id`, `day` and changes to the daily counts."""
     dated = desk.cases.where(is_set("opened_at")).dropna(subset=["closed_at", "cancelled_at"])
     opened_on = day_of("opened_at")
+    overdue_from = F.when(F.isnotnull("due_at"), F.greatest(opened_on, day_of("due_at")))
     cases = once(
         dated,
         F.coalesce("process_id", F.lit(NO_PROCESS)).alias("process_id"),
         day_of(F.least(if_set("closed_at"), if_set("cancelled_at"))).alias("ended_on"),
         opened_on.alias("pending_from"),
-        F.when(F.isnotnull("due_at"), F.greatest(opened_on, day_of("due_at"))).alias("overdue_from"),
+        overdue_from.alias("overdue_from"),
     )
     cases = business_calendar(desk).with_day_after(
         cases, F.col("pending_from"), desk.settings.backlog_after + 1, "backlog_from"

@@ -13,6 +13,6 @@ WITH folded AS (
 )
 SELECT *,
        overdue / nullif(sum(overdue) OVER (PARTITION BY state_code), 0) AS state_share,
-       1 + (SELECT count(*) FROM cities o WHERE o.state_code = c.state_code AND o.overdue > c.overdue)
-           AS city_rank
+       1 + (SELECT count(*) FROM cities o
+            WHERE o.state_code = c.state_code AND o.overdue > c.overdue) AS city_rank
 FROM cities c

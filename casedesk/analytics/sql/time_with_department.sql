@@ -3,7 +3,8 @@
 WITH spans AS (
     SELECT case_id,
            date_trunc('second', started_at) AS span_start,
-           date_trunc('second', if(is_open, TIMESTAMP '2026-06-10 11:00:00', finished_at)) AS span_end
+           date_trunc('second', if(is_open, TIMESTAMP '2026-06-10 11:00:00', finished_at))
+               AS span_end
     FROM described_steps WHERE in_department AND is_started AND span_end > span_start
 ), edges AS (
     SELECT case_id, moment, sum(delta) AS delta

@@ -77,6 +77,7 @@ def status_at_assignment(desk: Desk) -> DataFrame:
     """Each anchor against the roster load that was in force on the day it was assigned."""
     newest = desk.roster.agg(F.max("loaded_on")).scalar()
     last_day = F.coalesce(F.date_sub("next_load", 1), "loaded_on")
+    # One row per calendar day turns "the latest load up to that day" into a plain lookup.
     in_force = roster_loads(desk).select(
         F.explode(F.sequence("loaded_on", last_day)).alias("day"), "loaded_on"
     )
@@ -90,7 +91,7 @@ def status_at_assignment(desk: Desk) -> DataFrame:
         fold("analyst").alias("name_key"),
     )
     return (
-        anchors.join(roster_lookup(desk, in_force), "day", "left")
+        anchors.join(F.broadcast(in_force), "day", "left")
         .join(roster_lookup(desk, statuses), ["loaded_on", *PERSON_IN_GROUP], "left")
         .select(
             "case_id",

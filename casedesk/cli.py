@@ -87,7 +87,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     option("--focal-analyst", default=DEFAULTS.focal_analyst, help="empty to turn the rule off")
     option("--exclude", type=int, nargs="*", default=[], help="case ids to keep off the worklist")
-    option("--keep-withheld", action="store_true", help="also classify cases that are about to move")
+    option("--keep-withheld", action="store_true", help="also classify cases about to be moved")
 
     parser = argparse.ArgumentParser(prog="casedesk", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -98,7 +98,8 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     add("run", _run, shared)
-    add("report", _report, shared).add_argument("--format", choices=report.FORMATS, default="parquet")
+    publishing = add("report", _report, shared)
+    publishing.add_argument("--format", choices=report.FORMATS, default="parquet")
     add("audit", _audit, shared)
     add("query", _query, shared).add_argument("name", choices=QUERIES, metavar="NAME")
     add("list", _list)

@@ -1,7 +1,8 @@
 -- uses: listed_cases, described_steps
 WITH step_faults AS (
     SELECT count(*) AS all_rows,
-           count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM wf_activities)) AS activity_copy,
+           count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM wf_activities))
+               AS activity_copy,
            count(*) FILTER (c.case_id IS NULL) AS activity_without_case,
            count(*) FILTER (NOT known_type) AS activity_without_type,
            count(*) FILTER (agent_id IS NOT NULL AND NOT known_agent) AS activity_without_agent,

@@ -9,6 +9,7 @@ from casedesk.functions.times import day_of, is_set, moment
 from casedesk.models.features import categories, cutoff, with_features, words
 from casedesk.plans.cases import is_closed, is_open, once
 from casedesk.sources.desk import Desk
+from casedesk.sources.scratch import cached
 
 RISK_WITHOUT_HISTORY = 0.5
 
@@ -18,25 +19,29 @@ def predict_deadline_breach(desk: Desk) -> DataFrame:
 
     `breached` is the outcome, null while the deadline still lies ahead.
     """
+    dated = desk.cases.where((is_open() | is_closed()) & is_set("opened_at") & is_set("due_at"))
+    start = cutoff(desk.settings)
+    past = dated.where((F.col("opened_at") < start) & (F.col("due_at") < start))
+    recent = _examples(desk, dated.where(F.col("opened_at") >= start))
+    if past.isEmpty():
+        return recent.select("case_id", "breached", F.lit(RISK_WITHOUT_HISTORY).alias("risk"))
+    label = F.col("breached").cast("double").alias("label")
+    learner = LogisticRegression(family="binomial", regParam=0.02, maxIter=20, tol=1e-4)
+    with cached(_examples(desk, past).select("features", label)) as training:
+        model = learner.fit(training)
+    risk = vector_to_array(F.col("probability"))[1]
+    return model.transform(recent).select("case_id", "breached", risk.alias("risk"))
+
+
+def _examples(desk: Desk, cases: DataFrame) -> DataFrame:
+    """Each case once, with its outcome and the features that were known at its opening."""
     missed = is_open() | (F.col("closed_at") > F.col("due_at"))
     breached = F.when(F.col("due_at") < moment(desk.settings.local_now), missed).alias("breached")
-    dated = desk.cases.where((is_open() | is_closed()) & is_set("opened_at") & is_set("due_at"))
-    known_at_opening = ["process_id", "complement_id", "opening_text", "opened_at", "due_at"]
+    known = ["process_id", "complement_id", "opening_text", "opened_at", "due_at"]
     kind = categories(
         process="process_id",
         complement="complement_id",
         days_allowed=F.datediff(day_of("due_at"), day_of("opened_at")),
         weekday=F.weekday(day_of("opened_at")),
     )
-    cases = with_features(
-        once(dated, *known_at_opening, breached), F.concat(kind, words("opening_text"))
-    )
-    start = cutoff(desk.settings)
-    past = cases.where((F.col("opened_at") < start) & (F.col("due_at") < start))
-    recent = cases.where(F.col("opened_at") >= start)
-    if past.isEmpty():
-        return recent.select("case_id", "breached", F.lit(RISK_WITHOUT_HISTORY).alias("risk"))
-    learner = LogisticRegression(family="binomial", regParam=0.02, maxIter=20, tol=1e-4)
-    model = learner.fit(past.select("features", F.col("breached").cast("double").alias("label")))
-    risk = vector_to_array(F.col("probability"))[1]
-    return model.transform(recent).select("case_id", "breached", risk.alias("risk"))
+    return with_features(once(cases, *known, breached), F.concat(kind, words("opening_text")))

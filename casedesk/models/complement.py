@@ -22,14 +22,15 @@ def suggest_complement(desk: Desk) -> DataFrame:
     rows = desk.cases.join(broadcast_if_small(known, desk.complements), "complement_id", "left")
     teaches = holds(F.col("labelled") & (F.col("opened_at") < cutoff(desk.settings)))
     past, others = _texts(rows.where(teaches)), _texts(rows.where(~teaches))
-    indexer = StringIndexer(inputCol="complement_id", outputCol="label", stringOrderType="alphabetAsc")
+    indexer = StringIndexer(inputCol="complement_id", outputCol="label")
     classes = indexer.fit(rows.where(teaches))
     if not classes.labels:
         nothing = F.lit(None).cast("bigint").alias("suggested_id")
         return others.select("case_id", "complement_id", nothing).limit(0)
     model = NaiveBayes(smoothing=0.01).fit(classes.transform(past))
     suggested = F.get(F.lit(classes.labels), F.col("prediction").cast("int")).cast("bigint")
-    return model.transform(others).select("case_id", "complement_id", suggested.alias("suggested_id"))
+    answers = model.transform(others).withColumn("suggested_id", suggested)
+    return answers.select("case_id", "complement_id", "suggested_id")
 
 
 def _texts(cases: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def cutoff(settings: Settings) -> Column:
 
 def words(text: ColumnOrName) -> Column:
     """The words of a whole text, in upper case and without its markup; none for null."""
-    return F.regexp_extract_all(F.upper(without_tags(text)), F.lit(r"[\p{L}\p{M}]{3,}"), 0)
+    return F.regexp_extract_all(F.upper(without_tags(text)), F.lit(r"\p{L}{3,}"), 0)
 
 
 def categories(**values: ColumnOrName) -> Column:
@@ -36,5 +36,7 @@ def categories(**values: ColumnOrName) -> Column:
 
 def with_features(rows: DataFrame, tokens: Column) -> DataFrame:
     """Add the vector `features`. Hashing needs no vocabulary and accepts unseen tokens."""
-    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURE_SLOTS, binary=True)
+    hasher = HashingTF(
+        inputCol="tokens", outputCol="features", numFeatures=FEATURE_SLOTS, binary=True
+    )
     return hasher.transform(rows.withColumn("tokens", tokens)).drop("tokens")

@@ -71,7 +71,11 @@ def _tokenised(desk: Desk) -> DataFrame:
     recent = (opened_at >= moment(today - period)) & (opened_at < moment(today))
     earlier = (opened_at >= moment(today - 2 * period)) & (opened_at < moment(today - period))
     cases = once(
-        desk.cases, "complement_id", "opening_text", recent.alias("recent"), earlier.alias("earlier")
+        desk.cases,
+        "complement_id",
+        "opening_text",
+        recent.alias("recent"),
+        earlier.alias("earlier"),
     )
     text = F.lower(F.regexp_replace(without_tags("opening_text"), r"&\w+;", " "))
     split = cases.withColumn("all", F.regexp_extract_all(text, F.lit(f"{WORD}|{PUNCTUATION}"), 0))

@@ -49,7 +49,7 @@ def with_running(
 ) -> DataFrame:
     """Add running aggregates. `blocks` has one expression per level, from coarse to fine."""
     # Inside a struct, null keys are equal in a join, as they are in a window. And with join keys
-    # that cannot be null, Spark adds no filters, so rows and subtotals share their input's shuffles.
+    # that cannot be null, Spark adds no filters, so rows and subtotals share their input's stages.
     levels = {f"_block{depth}": F.coalesce(block, F.lit(0)) for depth, block in enumerate(blocks)}
     inputs = {f"_{each.name}": F.col(each.column) for each in measures}
     blocked = rows.withColumns({"_key": F.struct(*keys), **levels, **inputs})

@@ -120,7 +120,9 @@ def moves_from_leavers(desk: Desk, queue: DataFrame) -> DataFrame:
     )
 
 
-def _new_anchors(desk: Desk, taken: DataFrame, phase: str, origin: str, reason: Column) -> DataFrame:
+def _new_anchors(
+    desk: Desk, taken: DataFrame, phase: str, origin: str, reason: Column
+) -> DataFrame:
     now = moment(desk.settings.utc_now)
     return taken.select(
         "case_id",

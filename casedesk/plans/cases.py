@@ -68,7 +68,7 @@ def with_complement(desk: Desk, rows: DataFrame) -> DataFrame:
 
 def case_status(desk: Desk) -> DataFrame:
     """Each case's state, with the date and time of its closing if it has one."""
-    state = F.when(is_set("cancelled_at"), CANCELLED).when(is_open(), OPEN).when(is_closed(), CLOSED)
+    state = F.when(is_open(), OPEN).when(is_closed(), CLOSED).when(~is_uncancelled(), CANCELLED)
     closed_at = if_set("closed_at")
     return once(desk.cases, "closed_at", "cancelled_at").select(
         "case_id",

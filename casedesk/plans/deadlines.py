@@ -81,11 +81,12 @@ def late_closures(desk: Desk) -> DataFrame:
     """Per case, the first step finished on a day after its deadline, and whose fault that is."""
     watched = F.col("process_name").rlike(ATTRIBUTED_PROCESSES).alias("watched")
     steps = with_type_and_process(desk, desk.activities.where(is_set("finished_at")), watched)
-    # Lateness goes by date, so only the first finish of each day can be a case's first late one.
+    # Lateness goes by date, so only a day's first finish of a type can be the first late one.
+    # That leaves a case at most a row per day and type, however many steps it has.
     daily = (
         steps.where("watched")
-        .groupBy("case_id", day_of("finished_at").alias("finished_on"))
-        .agg(F.min(F.struct("finished_at", "type_id")).alias("step"))
+        .groupBy("case_id", "type_id", day_of("finished_at").alias("finished_on"))
+        .agg(F.min("finished_at").alias("finished_at"))
     )
     missed = desk.cases.where(
         is_uncancelled()
@@ -96,7 +97,7 @@ def late_closures(desk: Desk) -> DataFrame:
         daily.join(once(missed, day_of("due_at").alias("due_on")), "case_id")
         .where(F.col("finished_on") > F.col("due_on"))
         .groupBy("case_id")
-        .agg(F.min("step").alias("step"))
+        .agg(F.min(F.struct("finished_at", "type_id")).alias("step"))
         .select("case_id", "step.*")
     )
     group, department = F.col("work_group"), F.lit(desk.settings.department)

@@ -63,9 +63,10 @@ def with_handover(desk: Desk, cases: DataFrame) -> DataFrame:
             "own_close": F.try_element_at("closes", analyst),
         }
     )
+    label = _by_phase(REDISTRIBUTED_LABEL, SHARED_LABEL, RETURN_LABEL)
     return flagged.withColumns(
         {
-            "phase": _by_phase(REDISTRIBUTED_LABEL, SHARED_LABEL, RETURN_LABEL).otherwise(NEW_LABEL),
+            "phase": label.otherwise(NEW_LABEL),
             "replaced_analyst": F.when(F.col("is_redistributed"), F.col("closer.agent_name")),
             "handover": _by_phase(_redistributed_note(), _shared_note(), _return_note()),
         }
@@ -131,7 +132,8 @@ def _with_standing(desk: Desk, cases: DataFrame, person: Column, name: str) -> D
         .groupBy("name_key")
         .agg(F.map_from_entries(F.collect_list(entry)).alias("entries"))
     )
-    rows = cases.withColumn("name_key", person).join(roster_lookup(desk, people), "name_key", "left")
+    named = cases.withColumn("name_key", person)
+    rows = named.join(roster_lookup(desk, people), "name_key", "left")
     entries = [F.try_element_at("entries", tidy(group)) for group in CASE_GROUPS]
     return rows.withColumn(name, F.array(*entries)).drop("name_key", "entries")
 

@@ -12,7 +12,8 @@ WITH figures AS (
 SELECT card_group, is_total,
        row_number() OVER (
            ORDER BY is_total,
-                    list_position(['OUVIDORIA', 'NIP', 'DEMAIS PROCESSOS', 'SEM MAPEAMENTO'], card_group),
+                    list_position(
+                        ['OUVIDORIA', 'NIP', 'DEMAIS PROCESSOS', 'SEM MAPEAMENTO'], card_group),
                     cases DESC, card_group) AS card_pos,
        cases, on_time, due_tomorrow, due_today, overdue
 FROM figures

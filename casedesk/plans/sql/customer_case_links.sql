@@ -5,7 +5,8 @@ WITH customers AS (
     SELECT customer_key, case_id FROM customers JOIN listed_cases USING (customer_key)
     UNION
     SELECT k.customer_key, case_id
-    FROM customers k JOIN listed_cases c ON lpad(c.customer_key, 9, '0') = lpad(k.customer_key, 9, '0')
+    FROM customers k
+    JOIN listed_cases c ON lpad(c.customer_key, 9, '0') = lpad(k.customer_key, 9, '0')
 )
 SELECT pairs.customer_key, case_id, label AS process_label, coalesce(is_open, false) AS is_open
 FROM pairs

@@ -15,7 +15,8 @@ WITH forms AS (
 )
 SELECT case_id, process_id,
        coalesce(
-           [nip_contract_state, ombudsman_state, consumer_state, nip_care_state, agency_state][form],
+           [nip_contract_state, ombudsman_state, consumer_state, nip_care_state,
+            agency_state][form],
            if(form IS NULL, 'UF inespecífica', 'UF INESPECIFICA')) AS state_code,
        coalesce(
            [nip_contract_city, ombudsman_city, consumer_city, nip_care_city, agency_city][form],

@@ -16,11 +16,13 @@ SELECT case_id,
        '🤖 ' || CASE
            WHEN is_redistributed
            THEN 'Atividade finalizada pela última vez pelo analista substituído ' || closer
-                || ' em ' || coalesce(if(is_return, own_time, last_time), 'DATA/HORA NÃO ENCONTRADAS')
+                || ' em '
+                || coalesce(if(is_return, own_time, last_time), 'DATA/HORA NÃO ENCONTRADAS')
            WHEN is_shared AND last_time IS NULL
            THEN 'O analista ' || closer || ' assumiu sua demanda.' || advice
            WHEN is_shared
-           THEN 'O analista ' || closer || ' fechou pela última vez em ' || last_time || '. ' || advice
+           THEN 'O analista ' || closer || ' fechou pela última vez em ' || last_time || '. '
+                || advice
            WHEN is_return AND own_time IS NULL
            THEN 'Atividade assumida pelo analista em ' || start_day
            WHEN is_return

@@ -2,8 +2,8 @@
 -- uses: title_labels
 WITH entries AS (
     SELECT DISTINCT customer_code, label, request_id,
-           if(closed_at::DATE = DATE '1900-01-01' AND sla_exit_at::DATE = DATE '1900-01-01', '*', '')
-               || request_id AS entry
+           CASE WHEN closed_at::DATE = DATE '1900-01-01' AND sla_exit_at::DATE = DATE '1900-01-01'
+                THEN '*' ELSE '' END || request_id AS entry
     FROM crm_requests JOIN title_labels ON typed = reason
     WHERE customer_code IS NOT NULL
 )

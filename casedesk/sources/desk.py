@@ -67,4 +67,8 @@ class Desk:
 
     def with_tables(self, **tables: DataFrame) -> Desk:
         """The same desk with some tables exchanged, such as the anchors that a job has left."""
-        return replace(self, table=lambda name: tables[name] if name in tables else self.table(name))
+
+        def read(name: str) -> DataFrame:
+            return tables[name] if name in tables else self.table(name)
+
+        return replace(self, table=read)

@@ -18,7 +18,9 @@ def arriving(spark: SparkSession, table: str, landing: str, files_per_batch: int
     return reader.option("maxFileAge", "36500d").parquet(landing)
 
 
-def replayed(spark: SparkSession, folder: str, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+def replayed(
+    spark: SparkSession, folder: str, table: str, batches: int = REPLAY_BATCHES
+) -> DataFrame:
     """A stored table as a stream of several batches, for backfilling a streaming job.
 
     A table of many files is read where it lies. Only one with fewer files than batches is first

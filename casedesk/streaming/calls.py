@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from casedesk.functions.names import known_customer_key
 from casedesk.functions.times import is_set, time_block
+from casedesk.sources.scratch import cached
 from casedesk.streaming.running import StreamJob, StreamSetup, UpsertTable, start_batches
 
 BURST_GAP = timedelta(hours=72)
@@ -25,7 +26,8 @@ def track_call_bursts(
     """
     calls = (
         requests.where(is_set("opened_at"))
-        .select(known_customer_key("customer_code").alias("customer_key"), "request_id", "opened_at")
+        .withColumn("customer_key", known_customer_key("customer_code"))
+        .select("customer_key", "request_id", "opened_at")
         .dropna(subset=["customer_key"])
         .dropDuplicates()
     )
@@ -33,12 +35,9 @@ def track_call_bursts(
     table = UpsertTable(requests.sparkSession, path, ["customer_key"], BURST_SCHEMA)
 
     def merge(new_calls: DataFrame, batch_id: int) -> None:
-        pieces = _pieces(new_calls, gap).persist()
-        try:
+        with cached(_pieces(new_calls, gap)) as pieces:
             touched = table.read().join(pieces, "customer_key", "left_semi")
             table.upsert(_joined(pieces.unionByName(touched), gap), batch_id)
-        finally:
-            pieces.unpersist()
 
     return StreamJob(start_batches(calls, "append", table.stored, merge, setup), table.read)
 

@@ -10,6 +10,7 @@ from casedesk.plans.report import report_group
 from casedesk.plans.roster import roster_lookup
 from casedesk.plans.routing import at_department, in_line, with_route
 from casedesk.sources.desk import Desk
+from casedesk.sources.scratch import cached
 from casedesk.sources.stored import StoredTable
 from casedesk.streaming.running import (
     StreamJob,
@@ -41,11 +42,9 @@ def deal_arriving_cases(desk: Desk, cases: DataFrame, setup: StreamSetup) -> Str
         dealt = table.read()
         new = once(batch, "complement_id").join(dealt, "case_id", "left_anti")
         routed = with_route(desk, new.join(eligible.read(), "case_id"))
-        waiting = routed.select("case_id", "route_key").persist()
-        try:
-            append_batch(table, _next_turns(desk, waiting, dealt, seats.read()), batch_id, table.read)
-        finally:
-            waiting.unpersist()
+        with cached(routed.select("case_id", "route_key")) as waiting:
+            turns = _next_turns(desk, waiting, dealt, seats.read())
+            append_batch(table, turns, batch_id, table.read)
 
     arrivals = cases.where(is_open()).select("case_id", "complement_id")
     return StreamJob(start_batches(arrivals, "append", table, deal, setup), table.read)

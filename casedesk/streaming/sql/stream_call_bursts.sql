@@ -2,7 +2,8 @@ WITH calls AS (
     SELECT DISTINCT ltrim(customer_code, '0') AS customer_key, request_id, opened_at
     FROM crm_requests WHERE customer_key <> '' AND opened_at::DATE <> DATE '1900-01-01'
 ), gaps AS (
-    SELECT *, lag(opened_at) OVER (PARTITION BY customer_key ORDER BY opened_at) AS before FROM calls
+    SELECT *, lag(opened_at) OVER (PARTITION BY customer_key ORDER BY opened_at) AS before
+    FROM calls
 ), numbered AS (
     SELECT *,
            count(*) FILTER (opened_at > before + INTERVAL 72 HOUR)

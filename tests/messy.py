@@ -42,7 +42,14 @@ TIMES = [
 ]
 TEXTS = ["<p>Favor TRANSferir</p>", "REDESIGNAÇÃO", "a < b", "\t😟 &nbsp;", "<a\nb>×ª", 'é "x"\r\n']
 NOTES = ["<<BR>P>", "<P>OK</P>&NBSP;", "</U>;<B>X</B>", "NAO INFORMADO", "", "LONGA " * 30]
-REASONS = ["NIP/RETORNO", "pós-nip (gih)", " Tratar  nipônico", "", "1ª ação judicial", "X\nouvidoria: y"]
+REASONS = [
+    "NIP/RETORNO",
+    "pós-nip (gih)",
+    " Tratar  nipônico",
+    "",
+    "1ª ação judicial",
+    "X\nouvidoria: y",
+]
 PLANS = ["BLACK", "x one", "STONE", "ONE_1", "ÉONE", "BÁSICO", "FAMÍLIA", "SÊNIOR"]
 AMOUNTS = ["1.234,56", " 7 ", "", "-0,5", "1e3", "1,2,3", ".", "5\n", "00,00", "NAO INFORMADO"]
 PLACES = ["SP", " sp ", "São José", "SAO JOSE", "", "NAO INFORMADO"]

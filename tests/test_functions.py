@@ -22,7 +22,8 @@ def check(spark):
 
 
 def test_fold_drops_portuguese_accents_only(check):
-    check(names.fold, {" joão sá ": "JOAO SA", "peña müller": "PEÑA MÜLLER", "\tç": "\tC", None: None})
+    expected = {" joão sá ": "JOAO SA", "peña müller": "PEÑA MÜLLER", "\tç": "\tC", None: None}
+    check(names.fold, expected)
 
 
 def test_customer_keys_ignore_leading_zeros(check):
@@ -72,11 +73,12 @@ def test_amounts_use_a_decimal_comma(check):
 
 
 def test_only_long_texts_are_digested(check):
-    check(lambda value: F.length(text.fingerprint(value)), {"x" * 63: 63, "x" * 9999: 64, None: None})
+    lengths = {"x" * 63: 63, "x" * 9999: 64, None: None}
+    check(lambda value: F.length(text.fingerprint(value)), lengths)
 
 
 def test_any_hour_of_the_first_day_of_1900_is_unset(check):
-    expected = {UNSET: True, UNSET.replace(hour=23): True, UNSET + timedelta(days=1): False, None: None}
+    expected = {UNSET: True, UNSET.replace(hour=23): True, UNSET.replace(day=2): False, None: None}
     check(times.is_unset, expected, "timestamp_ntz")
 
 

@@ -65,13 +65,15 @@ def test_the_report_is_ordered_and_adds_up(spark, classified, messy_folder, capl
     ages = [row["business_days"] for row in in_file_order(f"{folder}/export")]
     assert ages == sorted(ages, reverse=True)
     assert in_file_order(f"{folder}/card")[-1]["cases"] == len(ages)
-    assert_matches_sql(spark.read.parquet(f"{folder}/card"), statement("card_summary"), messy_folder)
+    card = spark.read.parquet(f"{folder}/card")
+    assert_matches_sql(card, statement("card_summary"), messy_folder)
 
     _, mentions = run_sql(statement("mention_lists"), messy_folder)
-    reachable = {(to, email) for audience, _, email in mentions if email for to in (audience, "ALL")}
+    reachable = {(to, email) for group, _, email in mentions if email for to in (group, "ALL")}
     missing = {(analyst,) for _, analyst, email in mentions if not email}
     for part, expected in (("addresses", reachable), ("missing_contacts", missing)):
-        assert [tuple(row.values()) for row in in_file_order(f"{folder}/{part}")] == sorted(expected)
+        written = [tuple(row.values()) for row in in_file_order(f"{folder}/{part}")]
+        assert written == sorted(expected)
     assert f"{len(missing)} analysts have no address" in caplog.text
     assert Path(folder, report.COMPLETE).exists()
 
@@ -107,7 +109,11 @@ def test_the_audit_sets_failing_rows_aside(spark, tmp_path):
         (row.check_name, json.loads(row.record)["case_id"], row.bad_rows)
         for row in run.table("quarantine").read().collect()
     ]
-    expected = [("case_copy", 1, 2), ("activity_without_case", 2, 1), ("activity_without_type", 2, 1)]
+    expected = [
+        ("case_copy", 1, 2),
+        ("activity_without_case", 2, 1),
+        ("activity_without_type", 2, 1),
+    ]
     assert_same_rows(found, expected)
 
 

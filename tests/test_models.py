@@ -57,7 +57,10 @@ def test_suggested_complements_are_mostly_right(sample):
 def test_suggestions_ignore_letter_case_and_cover_missing_text(make_desk):
     big_id = 2**60 + 1
     taught = [(1, 7, "vacina"), (2, 7, "dose"), (3, big_id, "óculos")]
-    cases = [case(n, complement_id=kind, opening_text=text, opened_at=PAST) for n, kind, text in taught]
+    cases = [
+        case(number, complement_id=kind, opening_text=text, opened_at=PAST)
+        for number, kind, text in taught
+    ]
     cases += [case(4, opening_text="<b>ÓCULOS</b>"), case(5, complement_id=99, opened_at=PAST)]
     desk = make_desk(wf_cases=cases, complements=[{"complement_id": 7}, {"complement_id": big_id}])
     assert rows_of(complement.suggest_complement(desk)) == [(4, None, big_id), (5, 99, 7)]
@@ -68,7 +71,8 @@ def test_handling_time_beats_the_mean_without_seeing_finishes(sample):
     found = handling.predict_handling_time(sample).toPandas()
     judged = found.dropna(subset="actual_hours")
     actual = np.log1p(judged.actual_hours)
-    assert math.sqrt(np.mean((actual - np.log1p(judged.predicted_hours)) ** 2)) <= 0.9 * actual.std()
+    errors = actual - np.log1p(judged.predicted_hours)
+    assert math.sqrt(np.mean(errors**2)) <= 0.9 * actual.std()
 
     steps = reopened(sample.activities, "started_at", "finished_at")
     blind = handling.predict_handling_time(sample.with_tables(wf_activities=steps)).toPandas()
@@ -81,7 +85,8 @@ def test_handling_time_is_finite_with_no_or_constant_history(make_desk, history,
         step(number, started_at=PAST, finished_at=PAST + timedelta(hours=taken))
         for number, taken in enumerate(history)
     ]
-    (found,) = handling.predict_handling_time(make_desk(wf_activities=[*past, step(9, 5)])).collect()
+    desk = make_desk(wf_activities=[*past, step(9, 5)])
+    (found,) = handling.predict_handling_time(desk).collect()
     assert found.actual_hours is None and found.predicted_hours == pytest.approx(hours)
 
 
@@ -89,7 +94,8 @@ def test_the_forecast_beats_the_recent_mean_without_seeing_its_own_days(sample,
     recent_means = """
         SELECT process_id, count(DISTINCT case_id) / 28 FROM wf_cases
         WHERE opened_at >= '2026-04-29' AND opened_at < '2026-05-27' GROUP BY process_id"""
-    opened = "SELECT process_id, opened_at::DATE, count(DISTINCT case_id) FROM wf_cases GROUP BY ALL"
+    opened = """
+        SELECT process_id, opened_at::DATE, count(DISTINCT case_id) FROM wf_cases GROUP BY ALL"""
     baseline = dict(run_sql(recent_means, sample_folder)[1])
     counts = {row[:2]: row[2] for row in run_sql(opened, sample_folder)[1]}
     found = intake.forecast_intake(sample).collect()
@@ -108,12 +114,13 @@ def test_the_forecast_beats_the_recent_mean_without_seeing_its_own_days(sample,
 def test_a_planted_theme_is_found_across_complements_and_seen_to_grow(make_desk):
     # These complaints are made up for the test.
     steady = ["O boleto veio errado", "Negaram minha cirurgia", "A ambulância demorou horas"]
+    crashing = ["O aplicativo travou", "Meu <b>APLICATIVO</b> já travou!"]
     random, cases = Random(5), []
     for number in range(900):
         recent = number % 2
         sentences = [steady[number % 3]]
         if random.random() < (0.5 if recent else 0.1):
-            sentences.append(random.choice(["O aplicativo travou", "Meu <b>APLICATIVO</b> já travou!"]))
+            sentences.append(random.choice(crashing))
         opened_at = NOW - timedelta(days=10 if recent else 40)
         text = ". ".join(sentences)
         cases.append(case(number, complement_id=number % 3, opened_at=opened_at, opening_text=text))
@@ -137,7 +144,7 @@ def test_a_planted_theme_is_found_across_complements_and_seen_to_grow(make_desk)
         (queries.complaint_themes, "cases"),
     ],
 )
-def test_models_answer_on_messy_and_on_empty_tables(spark, messy_folder, empty_folder, query, answer):
+def test_models_answer_on_messy_and_empty_tables(spark, messy_folder, empty_folder, query, answer):
     messy, empty = query(spark, messy_folder), query(spark, empty_folder)
     answers = [row[answer] for row in messy.collect()]
     assert answers and all(0 <= each < math.inf for each in answers)

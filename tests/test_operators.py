@@ -52,7 +52,8 @@ def test_running_aggregates_carry_across_blocks(keyed):
     measures = [sum_before("value", "total"), max_before("value", "peak")]
     actual = with_running(keyed, ["key"], [F.shiftright("id", 4)], ["id"], measures)
     earlier = in_order().rowsBetween(Window.unboundedPreceding, -1)
-    expected = keyed.select("*", F.zeroifnull(F.sum("value").over(earlier)), F.max("value").over(earlier))
+    total, peak = F.sum("value").over(earlier), F.max("value").over(earlier)
+    expected = keyed.select("*", F.zeroifnull(total), peak)
     assert rows_of(actual) == rows_of(expected)
 
 
@@ -164,14 +165,14 @@ def test_business_days_equal_counting_them(spark, start):
     def between(first, until):
         return sum(first <= day < until for day in business)
 
+    def after_third(first):
+        return next((day for day in days if between(first, day) == 3), None)
+
     pairs = [(first, until) for first in days for until in days]
     rows = spark.createDataFrame([*pairs, (None, end)], "first date, until date")
     rows = calendar.with_days_between(rows, F.col("first"), F.col("until"), "between")
     rows = calendar.with_day_after(rows, F.col("first"), 3, "third")
-    expected = [
-        (first, until, between(first, until), next((d for d in days if between(first, d) == 3), None))
-        for first, until in pairs
-    ]
+    expected = [(first, until, between(first, until), after_third(first)) for first, until in pairs]
     assert_same_rows(rows.collect(), [*expected, (None, end, 0, None)])
 
 
@@ -180,7 +181,8 @@ def test_ranked_texts_sort_ids_as_text_across_runs(spark):
     items = [("k", "B", each, False) for each in ids] * 2
     items += [("k", "B", 9, True), ("k", "B", 12345679, True), ("k", "A", 1, False)]
     items += [("k", "", 1, False), ("k", None, 2, False), ("bare", None, 3, True)]
-    frame = spark.createDataFrame(items, "key string, label string, item_id bigint, is_open boolean")
+    columns = "key string, label string, item_id bigint, is_open boolean"
+    frame = spark.createDataFrame(items, columns)
     longest = "B - *12345679; *9; -4; 10; 1234567; 12345678; 123456789; 9; 99999999999"
     assert rows_of(label_lines(frame, "key", "|")) == [
         ("bare", "", ""),

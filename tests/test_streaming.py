@@ -21,7 +21,7 @@ JOBS = {
     "stream_hourly_closures": (count_hourly_closures, ["wf_activities"]),
     "stream_late_alerts": (raise_late_alerts, ["wf_cases", "wf_activities"]),
     "stream_deadline_card": (keep_deadline_card, ["wf_cases"]),
-    "stream_call_bursts": (lambda _, calls, setup: track_call_bursts(calls, setup), ["crm_requests"]),
+    "stream_call_bursts": (lambda _, *arguments: track_call_bursts(*arguments), ["crm_requests"]),
 }
 
 

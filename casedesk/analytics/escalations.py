@@ -2,14 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casedesk.functions import holds
 from casedesk.functions.names import known_customer_key
-from casedesk.functions.times import HOUR, day_of, is_set, is_unset, time_block
-from casedesk.operators.sequences import max_before, sum_before, with_previous, with_running
-from casedesk.operators.skew import split_hot
+from casedesk.functions.times import day_of, is_set, is_unset
+from casedesk.operators.sequences import Ordering, in_sequence
 from casedesk.plans.cases import is_uncancelled, once
 from casedesk.sources.desk import Desk
 
@@ -27,7 +26,7 @@ def calls_before_case(desk: Desk, window: timedelta = CALL_WINDOW) -> DataFrame:
     calls = (
         requests.groupBy("customer_key", "request_id")
         .agg(F.min("opened_at").alias("at"))
-        .select("customer_key", "at", F.col("at").alias("call_at"), F.lit(1).alias("call"))
+        .withColumn("call_at", F.col("at"))
     )
     window_ends = once(cases, "customer_key", "opened_at").select(
         "customer_key",
@@ -36,25 +35,27 @@ def calls_before_case(desk: Desk, window: timedelta = CALL_WINDOW) -> DataFrame:
     )
     events = calls.unionByName(window_ends, allowMissingColumns=True)
     census = requests.select("customer_key").union(cases.select("customer_key"))
-    ordinary, hot = split_hot(events, "customer_key", census)
-    readings = _calls_so_far(ordinary, []).union(_calls_so_far(hot, [time_block("at", HOUR)]))
-    in_window = F.zeroifnull(F.max("calls") - F.min("calls"))
+    # A window's end has no request_id and so sorts before the calls made at the same moment.
+    order = ["at", "request_id", "case_id"]
+    readings = in_sequence(events, ["customer_key"], order, _calls_so_far, census)
+    in_window = F.zeroifnull(F.max("seen_count") - F.min("seen_count"))
+    latest = F.when(in_window > 0, F.max("seen_max"))
     return (
         readings.unionByName(desk.cases.select("case_id"), allowMissingColumns=True)
         .groupBy("case_id")
-        .agg(in_window.alias("calls"), F.when(in_window > 0, F.max("latest")).alias("last_call_at"))
+        .agg(in_window.alias("calls"), latest.alias("last_call_at"))
     )
 
 
 def repeat_cases(desk: Desk, within_days: int = REPEAT_DAYS) -> DataFrame:
     """The cases that follow soon after another of the same customer and process."""
     kept = _dated(desk.cases).where(is_uncancelled() & F.col("process_id").isNotNull())
-    linked = with_previous(
-        once(kept, "customer_key", "process_id", "opened_at", "closed_at"),
+    linked = in_sequence(
+        kept.select("customer_key", "process_id", "case_id", "opened_at", "closed_at"),
         ["customer_key", "process_id"],
-        time_block("opened_at", HOUR),
         ["opened_at", "case_id"],
-        ["case_id", "opened_at", "closed_at"],
+        _with_predecessor,
+        kept,
     )
     gap = F.datediff(day_of("opened_at"), day_of("previous.opened_at")).cast("bigint")
     closed_at = F.col("previous.closed_at")
@@ -74,10 +75,10 @@ def _dated(rows: DataFrame) -> DataFrame:
     return keyed.where(F.col("customer_key").isNotNull() & is_set("opened_at"))
 
 
-def _calls_so_far(events: DataFrame, blocks: list[Column]) -> DataFrame:
-    # A window's end has no `call` and so sorts before the calls made at the same moment.
-    order = ["at", F.asc_nulls_first("call")]
-    measures = [sum_before("call", "calls"), max_before("call_at", "latest")]
-    counted = with_running(events, ["customer_key"], blocks, order, measures)
-    ends = counted.where(F.col("case_id").isNotNull())
-    return ends.select("case_id", F.zeroifnull("calls").alias("calls"), "latest")
+def _calls_so_far(events: DataFrame, ordering: Ordering) -> DataFrame:
+    window_ends = ordering.with_seen(events, "call_at").where(F.col("case_id").isNotNull())
+    return window_ends.select("case_id", "seen_count", "seen_max")
+
+
+def _with_predecessor(cases: DataFrame, ordering: Ordering) -> DataFrame:
+    return ordering.with_previous(ordering.distinct(cases), "case_id", "opened_at", "closed_at")

@@ -1,24 +1,18 @@
 """How work moves: time spent with the department, handoffs between groups and steps to come.
 
 These analyses put each case's steps in order. Ordinary cases take a single shuffle for that,
-while the few very large ones are cut into blocks of time; both ways give the same result.
+while the few very large ones are cut into blocks; both ways give the same result.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casedesk.functions.times import (
-    DAY,
-    HOUR,
-    epoch_seconds,
-    hours_between,
-    is_set,
-    moment,
-    time_block,
-)
+from casedesk.functions.times import DAY, epoch_seconds, hours_between, is_set, moment
 from casedesk.operators.chains import expected_moves
 from casedesk.operators.intervals import disjoint_parts
-from casedesk.operators.sequences import with_previous
+from casedesk.operators.sequences import Ordering, in_sequence
 from casedesk.operators.skew import split_hot
 from casedesk.plans.cases import is_closed, once
 from casedesk.plans.deadlines import business_calendar
@@ -46,8 +40,7 @@ def time_with_department(desk: Desk) -> DataFrame:
 def group_handoffs(desk: Desk) -> DataFrame:
     """How cases pass from one work group to another, and how often they come straight back."""
     typed = with_type(desk, _visits(desk), "work_group").dropna(subset=["work_group"])
-    ordinary, hot = split_hot(typed, "case_id", desk.activities)
-    per_case = _handoffs(ordinary, None).union(_handoffs(hot.distinct(), _hour()))
+    per_case = in_sequence(typed, ["case_id"], STEP_ORDER, _handoffs, desk.activities)
     return per_case.groupBy("from_group", "to_group").agg(
         F.sum("handoffs").alias("handoffs"),
         F.count("*").alias("cases"),
@@ -58,9 +51,8 @@ def group_handoffs(desk: Desk) -> DataFrame:
 
 def expected_remaining_steps(desk: Desk) -> DataFrame:
     """How many more steps follow each activity type, judging by the paths of closed cases."""
-    closed = once(desk.cases.where(is_closed()))
-    ordinary, hot = split_hot(_visits(desk), "case_id", desk.activities)
-    paths = _moves(ordinary, None, closed).union(_moves(hot, _hour(), closed))
+    of_closed_cases = partial(_moves, cases=once(desk.cases.where(is_closed())))
+    paths = in_sequence(_visits(desk), ["case_id"], STEP_ORDER, of_closed_cases, desk.activities)
     transitions = paths.groupBy("state", "successor").agg(F.sum("count").alias("count"))
     return expected_moves(transitions).toDF("type_id", "visits", "remaining_steps")
 
@@ -69,15 +61,6 @@ def _visits(desk: Desk) -> DataFrame:
     return desk.activities.where(is_set("started_at")).select("case_id", *STEP_ORDER)
 
 
-def _hour() -> Column:
-    return time_block("started_at", HOUR)
-
-
-def _with_next(steps: DataFrame, block: Column | None, column: str) -> DataFrame:
-    backwards = [F.desc(name) for name in STEP_ORDER]
-    return with_previous(steps, ["case_id"], block, backwards, [column], "next")
-
-
 def _stays(desk: Desk, spans: DataFrame, block_seconds: int | None) -> DataFrame:
     calendar = business_calendar(desk)
     parts = disjoint_parts(spans, "case_id", block_seconds)
@@ -94,32 +77,22 @@ def _stays(desk: Desk, spans: DataFrame, block_seconds: int | None) -> DataFrame
     )
 
 
-def _handoffs(steps: DataFrame, block: Column | None) -> DataFrame:
-    linked = with_previous(steps, ["case_id"], block, STEP_ORDER, ["work_group", "started_at"])
-    handoffs = linked.where(F.col("previous.work_group") != F.col("work_group")).select(
-        "case_id",
-        *STEP_ORDER,
-        F.col("previous.work_group").alias("from_group"),
-        F.col("work_group").alias("to_group"),
-        hours_between("previous.started_at", "started_at").alias("hours"),
-    )
-    return (
-        _with_next(handoffs, block, "to_group")
-        .groupBy("case_id", "from_group", "to_group")
-        .agg(
-            F.count("*").alias("handoffs"),
-            F.count_if(F.col("next.to_group") == F.col("from_group")).alias("bounces"),
-            F.sum("hours").alias("hours"),
-        )
+def _handoffs(steps: DataFrame, ordering: Ordering) -> DataFrame:
+    linked = ordering.with_previous(steps, "work_group", "started_at")
+    from_group = F.col("previous.work_group")
+    handoffs = ordering.with_next(linked.where(from_group != F.col("work_group")), "work_group")
+    return handoffs.groupBy(
+        "case_id", from_group.alias("from_group"), F.col("work_group").alias("to_group")
+    ).agg(
+        F.count("*").alias("handoffs"),
+        F.count_if(F.col("next.work_group") == from_group).alias("bounces"),
+        F.sum(hours_between("previous.started_at", "started_at")).alias("hours"),
     )
 
 
-def _moves(visits: DataFrame, block: Column | None, cases: DataFrame) -> DataFrame:
-    gathered = visits.repartition("case_id") if block is None else visits
-    return (
-        _with_next(gathered.distinct(), block, "type_id")
-        .withColumns({"state": F.col("type_id"), "successor": F.col("next.type_id")})
-        .groupBy("case_id", "state", "successor")
-        .count()
-        .join(cases, "case_id")
+def _moves(visits: DataFrame, ordering: Ordering, cases: DataFrame) -> DataFrame:
+    linked = ordering.with_next(ordering.distinct(visits), "type_id")
+    moves = linked.groupBy(
+        "case_id", F.col("type_id").alias("state"), F.col("next.type_id").alias("successor")
     )
+    return moves.count().join(cases, "case_id")

@@ -21,6 +21,7 @@ BUCKET_FIGURES = {
     "due_today": DUE_TODAY,
     "overdue": OVERDUE,
 }
+CARD_FIGURES = ("cases", *BUCKET_FIGURES)
 
 CUSTOMER_LIMIT_DAYS = 4
 FRIDAY = 4

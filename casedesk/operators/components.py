@@ -1,11 +1,11 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
+"""Connected components by local contraction (after Łącki, Mirrokni and Włodarczyk, 2018).
 
-In each pass every node takes the name of the lowest-hashed node next to it, and equal names
-become one node. The graph shrinks by a constant factor per pass, so the number of passes grows
-only with the logarithm of the largest component, however long its chains are.
+In each pass every node looks at its lowest-hashed neighbour and at that one's, and takes the name
+of the lower of the two. Equal names then become one node. A star collapses at once and a chain
+shrinks to about a third, so the passes grow only with the logarithm of the largest component.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casedesk.operators.lookups import join_skewed
@@ -17,21 +17,22 @@ def with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
     A component is named after one of its nodes; a node without links is its own component.
     """
-    graphs = []
+    passes: list[DataFrame] = []
     graph = materialize(_simple(links), "links")
     while not graph.isEmpty():
-        graphs.append(graph)
-        leaders = _leaders(graph, seed=len(graphs))
-        contracted = _renamed(_renamed(graph, "a", leaders, graph), "b", leaders, graph, graph)
-        graph = materialize(_simple(contracted), "links")
+        leaders = materialize(_leaders(graph, seed=len(passes)), "leaders")
+        passes.append(leaders)
+        half_renamed = _renamed(graph, "a", leaders, leaders)
+        graph = materialize(_simple(_renamed(half_renamed, "b", leaders, leaders, graph)), "links")
 
-    # Working back from the smallest graph touches each pass's nodes only once.
-    names = None
-    for seed, graph in reversed(list(enumerate(graphs, start=1))):
-        leaders = _leaders(graph, seed)
-        names = leaders if names is None else _renamed(leaders, "leader", names, graph)
     named = nodes.withColumn("component", F.col("node"))
-    return named if names is None else _renamed(named, "component", names, graphs[0])
+    if not passes:
+        return named
+    # Working back from the smallest graph touches each pass's nodes only once.
+    final_names = passes[-1]
+    for leaders in reversed(passes[:-1]):
+        final_names = _renamed(leaders, "leader", final_names, leaders)
+    return _renamed(named, "component", final_names, passes[0])
 
 
 def _simple(links: DataFrame) -> DataFrame:
@@ -40,20 +41,26 @@ def _simple(links: DataFrame) -> DataFrame:
 
 
 def _leaders(graph: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in "ab"]
-    offers = graph.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("leader"))
+    def by_hash(node: str) -> Column:
+        return F.struct(F.xxhash64(node, F.lit(seed)), F.col(node).alias("name"))
+
+    both_ways = graph.union(graph.select("b", "a")).toDF("node", "neighbour")
+    nearest = both_ways.groupBy("node").agg(F.min(by_hash("neighbour"))["name"].alias("leader"))
+    two_hops = _renamed(nearest.withColumn("beyond", F.col("leader")), "beyond", nearest, graph)
+    lower = F.least(by_hash("leader"), by_hash("beyond"))
+    return two_hops.select("node", lower["name"].alias("leader"))
 
 
 def _renamed(
     rows: DataFrame,
     column: str,
     leaders: DataFrame,
-    graph: DataFrame,
+    source: DataFrame,
     census: DataFrame | None = None,
 ) -> DataFrame:
+    """Replace each node in `column` by its leader, if it has one."""
     lookup = leaders.select(F.col("node").alias(column), F.col("leader").alias("_leader"))
     joined = join_skewed(
-        rows, lookup, column, "left", source=graph, spread_by=rows.columns, census=census
+        rows, lookup, column, "left", source=source, spread_by=rows.columns, census=census
     )
     return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")

@@ -1,109 +1,115 @@
-"""Ordered calculations per key that never sort a whole key in one task.
+"""Neighbours and running aggregates along each key's rows, however many a key has.
 
-A plain window sends all rows of a key to one task. Here each key is cut into blocks along its
-order, such as ranges of ids or hours. Windows run inside the blocks, and only a row or two per
-block is looked at across them. The results equal those of the plain window.
-
-A block is a whole number that never decreases along the order. Keys that are known to be small
-need no blocks, which saves the extra shuffles.
+A plain window sends all rows of a key to one task. That is the cheapest way for ordinary keys.
+A hot key is instead cut into blocks of consecutive rows: windows run inside the blocks, and only
+a row or two per block is looked at across them. Both ways give the same result.
 """
 
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from casedesk.functions import ColumnOrName
-
-# Ids are grouped by their high bits on two levels. However the 64-bit ids are spread, a window
-# then holds at most 2**16 rows or 2**24 subtotals.
-ID_BLOCK_SHIFTS = (40, 16)
-
-
-class Running(NamedTuple):
-    """An aggregate of `column` over all earlier rows of a key, to be added as `name`."""
-
-    name: str
-    column: str
-    aggregate: Callable[[str], Column]
-    combine: Callable[[Column, Column], Column]
-
-
-def sum_before(column: str, name: str) -> Running:
-    """The sum over earlier rows; 0 if there are none."""
-    return Running(name, column, F.sum, lambda near, far: F.zeroifnull(near) + F.zeroifnull(far))
-
-
-def max_before(column: str, name: str) -> Running:
-    """The greatest value in earlier rows; null if there is none."""
-    return Running(name, column, F.max, F.greatest)
-
-
-def with_running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    blocks: Sequence[Column],
-    order: Sequence[ColumnOrName],
-    measures: Sequence[Running],
-) -> DataFrame:
-    """Add running aggregates. `blocks` has one expression per level, from coarse to fine."""
-    # Inside a struct, null keys are equal in a join, as they are in a window. And with join keys
-    # that cannot be null, Spark adds no filters, so rows and subtotals share their input's stages.
-    levels = {f"_block{depth}": F.coalesce(block, F.lit(0)) for depth, block in enumerate(blocks)}
-    inputs = {f"_{each.name}": F.col(each.column) for each in measures}
-    blocked = rows.withColumns({"_key": F.struct(*keys), **levels, **inputs})
-    measures = [each._replace(column=own_input) for each, own_input in zip(measures, inputs)]
-    result = _accumulate(blocked, ["_key", *levels], order, measures)
-    return result.select(*rows.columns, *(measure.name for measure in measures))
-
-
-def number_rows(rows: DataFrame, keys: Sequence[str], id_column: str, name: str) -> DataFrame:
-    """Number each key's rows 1, 2, 3 and so on by a unique integer id."""
-    blocks = [F.shiftright(F.col(id_column).cast("bigint"), bits) for bits in ID_BLOCK_SHIFTS]
-    ones = rows.withColumn("_one", F.lit(1))
-    counted = with_running(ones, keys, blocks, [id_column], [sum_before("_one", name)])
-    return counted.select(*rows.columns, (F.col(name) + 1).alias(name))
-
-
-def with_previous(
+from casedesk.operators.skew import rows_per_slice, split_hot
+
+BLOCK = "_block"
+
+
+@dataclass(frozen=True)
+class Ordering:
+    """Rows in ascending `order` per `keys`; `blocked` if they carry block numbers."""
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    blocked: bool
+
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """Drop repeats of rows that are equal in all columns, on the shuffle the windows need."""
+        return rows if self.blocked else rows.repartition(*self.keys).distinct()
+
+    def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Add `previous`, a struct of `columns` from the key's row before; null in its first."""
+        return self._with_neighbour(rows, F.lag, F.lead, F.struct(*columns), "previous")
+
+    def with_next(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Add `next`, a struct of `columns` from the key's row after; null in its last."""
+        return self._with_neighbour(rows, F.lead, F.lag, F.struct(*columns), "next")
+
+    def with_seen(self, rows: DataFrame, column: str) -> DataFrame:
+        """Add `seen_count` and `seen_max` of a column's non-null values up to and in each row."""
+        inside = self._inside()
+        seen = rows.withColumns(
+            {"seen_count": F.count(column).over(inside), "seen_max": F.max(column).over(inside)}
+        )
+        if not self.blocked:
+            return seen
+        # A block's last row has its totals. It learns those of the earlier blocks and shares them.
+        is_last = F.col("_last")
+        earlier = self._across(is_last).rowsBetween(Window.unboundedPreceding, -1)
+        totals = F.struct(
+            F.sum("seen_count").over(earlier).alias("count"),
+            F.max("seen_max").over(earlier).alias("max"),
+        )
+        carried = (
+            seen.withColumn("_last", F.lead(BLOCK).over(inside).isNull())
+            .withColumn("_carry", F.when(is_last, totals))
+            .withColumn("_carry", F.max("_carry").over(Window.partitionBy(*self.keys, BLOCK)))
+        )
+        return carried.withColumns(
+            {
+                "seen_count": F.col("seen_count") + F.zeroifnull("_carry.count"),
+                "seen_max": F.greatest("seen_max", "_carry.max"),
+            }
+        ).drop("_last", "_carry")
+
+    def _with_neighbour(
+        self,
+        rows: DataFrame,
+        towards: Callable[..., Column],
+        away: Callable[..., Column],
+        values: Column,
+        name: str,
+    ) -> DataFrame:
+        inside = self._inside()
+        linked = rows.withColumn(name, towards(values).over(inside))
+        if not self.blocked:
+            return linked
+        marked = linked.withColumn("_edge", F.isnull(name) | away(BLOCK).over(inside).isNull())
+        beyond = towards(values).over(self._across(F.col("_edge")))
+        return marked.withColumn(name, F.coalesce(name, beyond)).drop("_edge")
+
+    def _inside(self) -> WindowSpec:
+        scope = [*self.keys, BLOCK] if self.blocked else self.keys
+        return Window.partitionBy(*scope).orderBy(*self.order)
+
+    def _across(self, chosen: Column) -> WindowSpec:
+        """A window in which the chosen rows of all blocks meet, while the others stay apart."""
+        return Window.partitionBy(*self.keys, F.when(~chosen, F.col(BLOCK))).orderBy(*self.order)
+
+
+def in_sequence(
     rows: DataFrame,
     keys: Sequence[str],
-    block: Column | None,
-    order: Sequence[ColumnOrName],
-    columns: Sequence[str],
-    name: str = "previous",
+    order: Sequence[str],
+    compute: Callable[[DataFrame, Ordering], DataFrame],
+    census: DataFrame,
 ) -> DataFrame:
-    """Add a struct of `columns` from the key's row before; null in its first row.
+    """Apply `compute` to the rows of ordinary keys and to those of hot keys, and unite the results.
 
-    Here the order may also run against the blocks, which gives the row after.
+    Heat goes by the first key's count in `census`. Rows that tie in `order` must be exact copies,
+    and `compute` must not depend on how many there are, since hot keys lose theirs.
     """
-    values = F.struct(*columns)
-    if block is None:
-        return rows.withColumn(name, F.lag(values).over(Window.partitionBy(*keys).orderBy(*order)))
-    inside = Window.partitionBy(*keys, "_block").orderBy(*order)
-    linked = rows.withColumn("_block", block).withColumns(
-        {name: F.lag(values).over(inside), "_last": F.lead("_block").over(inside).isNull()}
+    ordinary, hot = split_hot(rows, keys[0], census)
+    in_blocks = _with_block(hot.distinct(), [*keys, *order])
+    return compute(ordinary, Ordering(keys, order, blocked=False)).unionByName(
+        compute(in_blocks, Ordering(keys, order, blocked=True)).drop(BLOCK)
     )
-    # The first and last rows of all blocks meet in one window; the others stay apart.
-    interior = F.col(name).isNotNull() & ~F.col("_last")
-    across = Window.partitionBy(*keys, F.when(interior, F.col("_block"))).orderBy(*order)
-    previous = F.coalesce(name, F.lag(values).over(across))
-    return linked.withColumn(name, previous).drop("_block", "_last")
 
 
-def _accumulate(
-    rows: DataFrame, scope: list[str], order: Sequence[ColumnOrName], measures: Sequence[Running]
-) -> DataFrame:
-    earlier = Window.partitionBy(*scope).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    near = {each.name: each.aggregate(each.column).over(earlier) for each in measures}
-    *outer, block = scope
-    if not outer:
-        return rows.withColumns(near)
-    subtotals = rows.groupBy(*scope).agg(
-        *(each.aggregate(each.column).alias(each.column) for each in measures)
-    )
-    far = _accumulate(subtotals, outer, [block], measures).select(*scope, *near)
-    return rows.join(far, scope).withColumns(
-        {each.name: each.combine(near[each.name], F.col(each.name)) for each in measures}
-    )
+def _with_block(rows: DataFrame, order: list[str]) -> DataFrame:
+    # The ranges are fixed with the shuffle and the sort has no ties, so a task that is run again
+    # numbers its rows the same way.
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    size = rows_per_slice(rows.sparkSession)
+    return ranged.withColumn(BLOCK, F.floor(F.monotonically_increasing_id() / size))

@@ -6,7 +6,7 @@ never splits a window. These operators do not depend on it.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The session setting that says from how many rows on a key is hot, and its default.
@@ -16,6 +16,11 @@ DEFAULT_ROWS_PER_SLICE = 50_000
 HOT_KEYS = 10_000
 
 
+def rows_per_slice(spark: SparkSession) -> int:
+    """How many rows of one key may stay together."""
+    return int(spark.conf.get(ROWS_PER_SLICE, str(DEFAULT_ROWS_PER_SLICE)))
+
+
 def hot_keys(rows: DataFrame, key: str, row_weight: int = 1) -> DataFrame:
     """The keys with more rows than one slice should hold, and how many `slices` each needs.
 
@@ -23,7 +28,7 @@ def hot_keys(rows: DataFrame, key: str, row_weight: int = 1) -> DataFrame:
     Only the `HOT_KEYS` heaviest are listed, so the list is safe to broadcast. Any other key
     holds less than one part in `HOT_KEYS` of the rows and is processed whole, the ordinary way.
     """
-    per_slice = int(rows.sparkSession.conf.get(ROWS_PER_SLICE, str(DEFAULT_ROWS_PER_SLICE)))
+    per_slice = rows_per_slice(rows.sparkSession)
     counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
     needs = counts.select(key, F.ceil(F.col("count") * row_weight / per_slice).alias("slices"))
     return needs.where(F.col("slices") > 1).orderBy(F.desc("slices"), key).limit(HOT_KEYS)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from casedesk.functions.names import fold
 from casedesk.operators.lookups import broadcast_if_small
-from casedesk.operators.sequences import number_rows
+from casedesk.operators.numbering import number_rows
 from casedesk.plans.cases import narrowed, once, open_cases, with_complement
 from casedesk.plans.steps import (
     in_department,

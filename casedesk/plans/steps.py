@@ -75,10 +75,14 @@ def with_agent(desk: Desk, steps: DataFrame, *columns: ColumnOrName) -> DataFram
     return steps.join(broadcast_if_small(lookup, desk.agents), "agent_id", "left")
 
 
+def comparable(steps: DataFrame) -> DataFrame:
+    """Steps that are equal exactly where the stored ones are, with long notes as a digest."""
+    return steps.withColumn("closing_note", fingerprint("closing_note"))
+
+
 def without_copies(steps: DataFrame) -> DataFrame:
-    """Each distinct step once, without its note. Long notes are compared by their digest."""
-    compact = steps.withColumn("closing_note", fingerprint("closing_note"))
-    return compact.dropDuplicates().drop("closing_note")
+    """Each distinct step once, without its note."""
+    return comparable(steps).distinct().drop("closing_note")
 
 
 def latest_open_step() -> Column:

@@ -8,7 +8,9 @@ from casedesk.sources.desk import table_path
 from casedesk.sources.schemas import SCHEMAS
 from casedesk.sources.scratch import scratch_folder
 
+# A replay has about this many batches, or more if they would exceed this many files each.
 REPLAY_BATCHES = 3
+REPLAY_BATCH_FILES = 5000
 
 
 def arriving(spark: SparkSession, table: str, landing: str, files_per_batch: int) -> DataFrame:
@@ -33,4 +35,5 @@ def replayed(
         landing = scratch_folder(spark, "replay")
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(landing)
         files = len(spark.read.schema(rows.schema).parquet(landing).inputFiles())
-    return arriving(spark, table, landing, max(1, math.ceil(files / batches)))
+    per_batch = min(max(round(files / batches), 1), REPLAY_BATCH_FILES)
+    return arriving(spark, table, landing, per_batch)

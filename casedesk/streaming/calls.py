@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from casedesk.functions.names import known_customer_key
 from casedesk.functions.times import is_set, time_block
 from casedesk.sources.scratch import cached
-from casedesk.streaming.running import StreamJob, StreamSetup, UpsertTable, start_batches
+from casedesk.streaming.running import (
+    StreamJob,
+    StreamSetup,
+    UpsertTable,
+    first_sightings,
+    start_batches,
+)
 
 BURST_GAP = timedelta(hours=72)
 BURST_SCHEMA = (
@@ -24,12 +30,11 @@ def track_call_bursts(
     Each batch merges its new calls into the stored bursts of their customers, so a late call
     can join two bursts.
     """
-    calls = (
+    calls = first_sightings(
         requests.where(is_set("opened_at"))
         .withColumn("customer_key", known_customer_key("customer_code"))
         .select("customer_key", "request_id", "opened_at")
         .dropna(subset=["customer_key"])
-        .dropDuplicates()
     )
     path = f"{setup.folder}/table"
     table = UpsertTable(requests.sparkSession, path, ["customer_key"], BURST_SCHEMA)
@@ -39,7 +44,7 @@ def track_call_bursts(
             touched = table.read().join(pieces, "customer_key", "left_semi")
             table.upsert(_joined(pieces.unionByName(touched), gap), batch_id)
 
-    return StreamJob(start_batches(calls, "append", table.stored, merge, setup), table.read)
+    return StreamJob(start_batches(calls, "update", table.stored, merge, setup), table.read)
 
 
 def _pieces(calls: DataFrame, gap: timedelta) -> DataFrame:

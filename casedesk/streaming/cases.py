@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casedesk.functions.deadlines import bucket_counts, deadline_bucket
+from casedesk.functions.deadlines import CARD_FIGURES, bucket_counts, deadline_bucket
 from casedesk.plans.cases import is_open, once, with_process
 from casedesk.plans.dealing import analyst_load, deal_in_turn
 from casedesk.plans.report import report_group
@@ -17,10 +17,12 @@ from casedesk.streaming.running import (
     StreamSetup,
     append_batch,
     batch_step,
+    first_sightings,
     start_batches,
 )
 
 ASSIGNMENT_SCHEMA = "case_id bigint, route_key string, turn bigint, analyst string"
+CARD_SCHEMA = ", ".join(["card_group string", *(f"{figure} bigint" for figure in CARD_FIGURES)])
 
 
 def deal_arriving_cases(desk: Desk, cases: DataFrame, setup: StreamSetup) -> StreamJob:
@@ -52,18 +54,20 @@ def deal_arriving_cases(desk: Desk, cases: DataFrame, setup: StreamSetup) -> Str
 
 def keep_deadline_card(desk: Desk, cases: DataFrame, setup: StreamSetup) -> StreamJob:
     """Publish, after each batch, the open cases per report group and deadline bucket."""
-    distinct = once(cases.where(is_open()), "process_id", "due_at")
-    card = (
-        with_process(desk, distinct, "process_name", "card_group")
-        .groupBy(report_group().alias("card_group"))
-        .agg(*bucket_counts(deadline_bucket("due_at", desk.settings.local_now)))
-    )
-    table = StoredTable(desk.spark, f"{setup.folder}/table", card.schema)
+    table = StoredTable(desk.spark, f"{setup.folder}/table", CARD_SCHEMA)
 
-    def publish(figures: DataFrame, batch_id: int) -> None:
-        table.replace(figures, batch_step(batch_id))
+    def publish(new_cases: DataFrame, batch_id: int) -> None:
+        added = (
+            with_process(desk, new_cases, "process_name", "card_group")
+            .groupBy(report_group().alias("card_group"))
+            .agg(*bucket_counts(deadline_bucket("due_at", desk.settings.local_now)))
+        )
+        sums = [F.sum(figure).alias(figure) for figure in CARD_FIGURES]
+        card = added.unionByName(table.read()).groupBy("card_group").agg(*sums)
+        table.replace(card, batch_step(batch_id))
 
-    return StreamJob(start_batches(card, "complete", table, publish, setup), table.read)
+    arrivals = first_sightings(cases.where(is_open()).select("case_id", "process_id", "due_at"))
+    return StreamJob(start_batches(arrivals, "update", table, publish, setup), table.read)
 
 
 def _next_turns(desk: Desk, waiting: DataFrame, dealt: DataFrame, seats: DataFrame) -> DataFrame:

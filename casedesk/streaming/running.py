@@ -122,10 +122,18 @@ def start_batches(
     return start(rows.sparkSession, writer, setup)
 
 
-def start_upserts(rows: DataFrame, keys: Sequence[str], setup: StreamSetup) -> StreamJob:
-    """Keep a streaming aggregate in the job's table, writing only the keys that change."""
-    table = UpsertTable(rows.sparkSession, f"{setup.folder}/table", keys, rows.schema.toDDL())
-    return StreamJob(start_batches(rows, "update", table.stored, table.upsert, setup), table.read)
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it. Needs update mode.
+
+    `dropDuplicates` would send every copy of a row to one task. An aggregate merges them before
+    the shuffle, and a row is new if all its sightings have the same batch time.
+    """
+    sightings = (
+        rows.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*rows.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_new"))
+    )
+    return sightings.where("_new").drop("_new")
 
 
 @contextmanager

@@ -6,12 +6,21 @@ from pyspark.sql import functions as F
 from casedesk.functions.times import hour_of, if_set, is_set, seconds_between
 from casedesk.operators.skew import hot_keys, join_sliced
 from casedesk.plans.cases import is_uncancelled, once
-from casedesk.plans.steps import latest_open_step, with_type, without_copies
+from casedesk.plans.steps import comparable, latest_open_step, with_type
 from casedesk.sources.desk import Desk
 from casedesk.sources.stored import StoredTable
-from casedesk.streaming.running import StreamJob, StreamSetup, start, start_upserts
+from casedesk.streaming.running import (
+    StreamJob,
+    StreamSetup,
+    UpsertTable,
+    append_batch,
+    first_sightings,
+    start,
+    start_batches,
+)
 
 NO_GROUP = "SEM GRUPO"
+CLOSURES_SCHEMA = "hour_start timestamp_ntz, work_group string, closures bigint, late_steps bigint"
 
 
 def track_case_state(desk: Desk, steps: DataFrame, setup: StreamSetup) -> StreamJob:
@@ -37,20 +46,31 @@ def track_case_state(desk: Desk, steps: DataFrame, setup: StreamSetup) -> Stream
         "last_finished_at",
         "last_update",
     )
-    return start_upserts(state, ["case_id"], setup)
+    table = UpsertTable(desk.spark, f"{setup.folder}/table", ["case_id"], state.schema.toDDL())
+    return StreamJob(start_batches(state, "update", table.stored, table.upsert, setup), table.read)
 
 
 def count_hourly_closures(desk: Desk, steps: DataFrame, setup: StreamSetup) -> StreamJob:
-    """Keep the finished and the late steps per hour and work group; a redelivery counts once."""
-    finished = with_type(desk, without_copies(steps.where(is_set("finished_at"))), "work_group")
-    counts = finished.groupBy(
-        hour_of("finished_at").alias("hour_start"),
-        F.coalesce("work_group", F.lit(NO_GROUP)).alias("work_group"),
-    ).agg(
-        F.count("*").alias("closures"),
-        F.count_if(F.col("finished_at") > F.col("due_at")).alias("late_steps"),
-    )
-    return start_upserts(counts, ["hour_start", "work_group"], setup)
+    """Keep the finished and the late steps per hour and work group; a redelivery counts once.
+
+    Each batch stores only the counts of its new steps, and reading adds them up.
+    """
+    table = StoredTable(desk.spark, f"{setup.folder}/table", CLOSURES_SCHEMA)
+
+    def totals() -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ("closures", "late_steps")]
+        return table.read().groupBy("hour_start", "work_group").agg(*sums)
+
+    def add(new_steps: DataFrame, batch_id: int) -> None:
+        hours = with_type(desk, new_steps, "work_group").groupBy(
+            hour_of("finished_at").alias("hour_start"),
+            F.coalesce("work_group", F.lit(NO_GROUP)).alias("work_group"),
+        )
+        late = F.count_if(F.col("finished_at") > F.col("due_at")).alias("late_steps")
+        append_batch(table, hours.agg(F.count("*").alias("closures"), late), batch_id, totals)
+
+    finished = first_sightings(comparable(steps.where(is_set("finished_at"))))
+    return StreamJob(start_batches(finished, "update", table, add, setup), totals)
 
 
 def raise_late_alerts(

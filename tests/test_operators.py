@@ -16,14 +16,9 @@ from casedesk.operators.intervals import disjoint_parts
 from casedesk.operators.lookups import broadcast_if_small, join_skewed, prefiltered
 from casedesk.operators.medians import exact_medians
 from casedesk.operators.merging import REPEATED_KEY, apply_updates, incoming, rows_to_insert
+from casedesk.operators.numbering import number_rows
 from casedesk.operators.ranked_text import label_counts, label_lines
-from casedesk.operators.sequences import (
-    max_before,
-    number_rows,
-    sum_before,
-    with_previous,
-    with_running,
-)
+from casedesk.operators.sequences import in_sequence
 from casedesk.operators.skew import hot_keys, split_hot
 from tests.comparing import assert_same_rows, rows_of
 
@@ -39,7 +34,7 @@ def keyed(large):
     random = Random(1)
     sparse = [random.randrange(-(2**63), 2**63) for _ in range(100)]
     ids = [*range(65_400, 65_700), *sparse, -(2**63), 2**63 - 1]
-    rows = [(random.choice(KEYS), each, random.choice([1, 5, None])) for each in ids]
+    rows = [(random.choice(KEYS), each, random.choice([each % 997, None])) for each in ids]
     return large.createDataFrame([*rows, ("rare", 0, 1)], "key string, id bigint, value bigint")
 
 
@@ -49,19 +44,30 @@ def test_numbering_equals_a_plain_window_for_dense_and_sparse_ids(keyed):
 
 
 def test_running_aggregates_carry_across_blocks(keyed):
-    measures = [sum_before("value", "total"), max_before("value", "peak")]
-    actual = with_running(keyed, ["key"], [F.shiftright("id", 4)], ["id"], measures)
-    earlier = in_order().rowsBetween(Window.unboundedPreceding, -1)
-    total, peak = F.sum("value").over(earlier), F.max("value").over(earlier)
-    expected = keyed.select("*", F.zeroifnull(total), peak)
-    assert rows_of(actual) == rows_of(expected)
-
-
-@pytest.mark.parametrize(("order", "neighbour"), [(F.asc, F.lag), (F.desc, F.lead)])
-def test_neighbours_are_found_across_blocks(keyed, order, neighbour):
-    actual = with_previous(keyed, ["key"], F.shiftright("id", 3), [order("id")], ["id"])
-    expected = keyed.select("id", neighbour("id").over(in_order()))
-    assert rows_of(actual.select("id", "previous.id")) == rows_of(expected)
+    def running(rows, ordering):
+        return ordering.with_seen(rows, "value")
+
+    expected = keyed.select("*", F.count("value").over(in_order()), F.max("value").over(in_order()))
+    assert rows_of(in_sequence(keyed, ["key"], ["id"], running, keyed)) == rows_of(expected)
+
+
+def test_neighbours_are_found_across_blocks_and_copies(keyed):
+    def neighbours(rows, ordering):
+        return ordering.with_next(ordering.with_previous(ordering.distinct(rows), "id"), "id")
+
+    actual = in_sequence(keyed.union(keyed), ["key"], ["id"], neighbours, keyed)
+    expected = keyed.select("id", F.lag("id").over(in_order()), F.lead("id").over(in_order()))
+    assert rows_of(actual.select("id", "previous.id", "next.id")) == rows_of(expected)
+
+
+def test_a_hot_key_within_one_moment_is_spread_over_the_tasks(large):
+    def task_of_each(rows, ordering):
+        return ordering.with_previous(rows, "id").select(F.spark_partition_id(), "previous")
+
+    large.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = large.range(4000).withColumns({"key": F.lit("hot"), "at": F.lit(0)}).checkpoint()
+    placed = in_sequence(rows, ["key"], ["at", "id"], task_of_each, rows)
+    assert max(Counter(task for task, _ in placed.collect()).values()) < 2000
 
 
 def test_splitting_by_heat_keeps_every_row(keyed):

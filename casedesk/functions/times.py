@@ -65,8 +65,8 @@ def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 def epoch_seconds(time: ColumnOrName) -> Column:
     """A time as whole wall-clock seconds since 1970, rounded down."""
-    day = day_of(time)
-    return F.unix_date(day).cast("bigint") * DAY + seconds_between(day.cast("timestamp_ntz"), time)
+    # Counted from the year 1, no difference is negative, so dropping its fraction rounds down.
+    return seconds_between(moment(date.min), time) - (date(1970, 1, 1) - date.min).days * DAY
 
 
 def time_block(time: ColumnOrName, seconds: int) -> Column:

@@ -8,6 +8,8 @@ from casedesk.operators.merging import apply_updates, rows_to_insert
 from casedesk.sources.desk import Desk
 from casedesk.sources.stored import StoredTable
 
+FIRST_COPY = "initial"
+
 
 class Run:
     """The jobs' view of an input desk and an output folder at the desk's moment."""
@@ -15,6 +17,7 @@ class Run:
     def __init__(self, inputs: Desk, output_folder: str):
         self.inputs = inputs
         self.output_folder = output_folder
+        self.moment = f"{inputs.settings.utc_now:%Y%m%dT%H%M%S}"
         self.anchors = self.table("anchors")
         self.queue = self.table("department_queue")
         self.moves = self.table("moves")
@@ -27,7 +30,12 @@ class Run:
 
     def step(self, name: str) -> str:
         """The name under which this run stores a step."""
-        return f"{self.inputs.settings.utc_now:%Y%m%dT%H%M%S}-{name}"
+        return f"{self.moment}-{name}"
+
+    def is_superseded(self) -> bool:
+        """Whether a run at a later moment has changed the anchors."""
+        moments = [step.partition("-")[0] for step in self.anchors.steps() if step != FIRST_COPY]
+        return any(moment > self.moment for moment in moments)
 
     def desk(self) -> Desk:
         """The inputs with the anchors as they are stored now."""
@@ -36,7 +44,7 @@ class Run:
     def stored_anchors(self) -> DataFrame:
         """The stored anchor table, which the very first run starts as a copy of the input's."""
         if not self.anchors.exists():
-            self.anchors.replace(self.inputs.anchors, "initial")
+            self.anchors.replace(self.inputs.anchors, FIRST_COPY)
         return self.anchors.read()
 
     def insert_anchors(self, step: str, proposed: DataFrame) -> None:

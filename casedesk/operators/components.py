@@ -22,8 +22,7 @@ def with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
     while not graph.isEmpty():
         leaders = materialize(_leaders(graph, seed=len(passes)), "leaders")
         passes.append(leaders)
-        half_renamed = _renamed(graph, "a", leaders, leaders)
-        graph = materialize(_simple(_renamed(half_renamed, "b", leaders, leaders, graph)), "links")
+        graph = materialize(_contracted(graph, leaders), "links")
 
     named = nodes.withColumn("component", F.col("node"))
     if not passes:
@@ -31,8 +30,8 @@ def with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:
     # Working back from the smallest graph touches each pass's nodes only once.
     final_names = passes[-1]
     for leaders in reversed(passes[:-1]):
-        final_names = _renamed(leaders, "leader", final_names, leaders)
-    return _renamed(named, "component", final_names, passes[0])
+        final_names = _renamed(leaders, "leader", final_names, source=leaders)
+    return _renamed(named, "component", final_names, source=passes[0])
 
 
 def _simple(links: DataFrame) -> DataFrame:
@@ -46,11 +45,20 @@ def _leaders(graph: DataFrame, seed: int) -> DataFrame:
 
     both_ways = graph.union(graph.select("b", "a")).toDF("node", "neighbour")
     nearest = both_ways.groupBy("node").agg(F.min(by_hash("neighbour"))["name"].alias("leader"))
-    two_hops = _renamed(nearest.withColumn("beyond", F.col("leader")), "beyond", nearest, graph)
+    one_hop = nearest.withColumn("beyond", F.col("leader"))
+    two_hops = _renamed(one_hop, "beyond", nearest, source=graph)
     lower = F.least(by_hash("leader"), by_hash("beyond"))
     return two_hops.select("node", lower["name"].alias("leader"))
 
 
+def _contracted(graph: DataFrame, leaders: DataFrame) -> DataFrame:
+    # Renaming one end can make all links of a hub equal; the hash still tells them apart.
+    links = graph.withColumn("link", F.xxhash64("a", "b"))
+    for end in ("a", "b"):
+        links = _renamed(links, end, leaders, source=leaders, census=graph)
+    return _simple(links)
+
+
 def _renamed(
     rows: DataFrame,
     column: str,

@@ -39,13 +39,17 @@ class StoredTable:
         self.path = path
         self._schema = schema
 
+    def steps(self) -> list[str]:
+        """The stored steps, oldest first."""
+        return [write.step for write in self._writes()]
+
     def exists(self) -> bool:
         """Whether any step has been stored."""
-        return bool(self._writes())
+        return bool(self.steps())
 
     def has(self, step: str) -> bool:
         """Whether a step has been stored."""
-        return any(write.step == step for write in self._writes())
+        return step in self.steps()
 
     def folders(self) -> list[str]:
         """The Parquet folders that make up the table now. All others are only history."""

@@ -3,6 +3,7 @@
 import csv
 import json
 import logging
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -12,6 +13,7 @@ import pytest
 from casedesk import Settings
 from casedesk.cli import main
 from casedesk.jobs import audit, classify, report, schedule
+from casedesk.operators.merging import REPEATED_KEY
 from casedesk.plans import queries
 from casedesk.plans.report import EXPORT_COLUMNS
 from casedesk.settings import DEFAULTS
@@ -60,6 +62,22 @@ def test_a_failed_run_stops_and_a_restart_completes_it(
     assert contents(messy_folder) == inputs
 
 
+def test_a_run_is_refused_after_a_later_one_has_written(spark, messy_folder, tmp_path):
+    tomorrow = Settings(now=DEFAULTS.now + timedelta(days=1))
+    later = schedule.open_run(spark, messy_folder, str(tmp_path), tomorrow)
+    classify.merge_profiles(later, later.inputs.anchors)
+    with pytest.raises(ValueError, match="a later run"):
+        schedule.run_scheduled(spark, messy_folder, str(tmp_path), DEFAULTS)
+
+
+def test_a_merge_with_a_repeated_case_stores_nothing(spark, messy_folder, tmp_path):
+    run = schedule.open_run(spark, messy_folder, str(tmp_path), DEFAULTS)
+    with pytest.raises(Exception, match=REPEATED_KEY):
+        classify.merge_profiles(run, run.inputs.anchors.union(run.inputs.anchors))
+    assert len(run.anchors.steps()) == 1
+    assert_same_rows(run.anchors.read().collect(), run.inputs.anchors.collect())
+
+
 def test_the_report_is_ordered_and_adds_up(spark, classified, messy_folder, caplog):
     folder = report.publish(classified)
     ages = [row["business_days"] for row in in_file_order(f"{folder}/export")]

@@ -1,5 +1,7 @@
 """Column expressions for names, times, text, amounts and deadlines. All run in the JVM."""
 
+from string import Formatter
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,15 @@ def holds(condition: ColumnOrName) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
-def sentence(*parts: str | Column) -> Column:
-    """Join fixed wording (strings) and values (columns); null if any value is null."""
-    return F.concat(*(F.lit(part) for part in parts))
+def filled(template: str, **values: ColumnOrName) -> Column:
+    """A template with each `{name}` filled in; null if any of its values is null.
+
+    A name stands for the column of that name, unless `values` gives it another meaning.
+    """
+    parts = []
+    for wording, name, _, _ in Formatter().parse(template):
+        if wording:
+            parts.append(F.lit(wording))
+        if name:
+            parts.append(as_column(values.get(name, name)).cast("string"))
+    return F.concat(*parts)

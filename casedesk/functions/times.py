@@ -10,7 +10,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from casedesk.functions import ColumnOrName, as_column, sentence
+from casedesk.functions import ColumnOrName, as_column
 
 UNSET_DAY = date(1900, 1, 1)
 HOUR = 3600
@@ -88,4 +88,4 @@ def clock_text(time: ColumnOrName, with_seconds: bool = False) -> Column:
 
 def stamp_text(time: ColumnOrName, with_seconds: bool = False) -> Column:
     """A time as dd/MM/yyyy HH:mm or dd/MM/yyyy HH:mm:ss."""
-    return sentence(date_text(time), " ", clock_text(time, with_seconds))
+    return F.concat(date_text(time), F.lit(" "), clock_text(time, with_seconds))

@@ -9,7 +9,7 @@ from casedesk.functions.times import day_of, is_set, moment
 from casedesk.models.features import categories, cutoff, with_features, words
 from casedesk.plans.cases import is_closed, is_open, once
 from casedesk.sources.desk import Desk
-from casedesk.sources.scratch import cached
+from casedesk.sources.scratch import materialize
 
 RISK_WITHOUT_HISTORY = 0.5
 
@@ -27,8 +27,7 @@ def predict_deadline_breach(desk: Desk) -> DataFrame:
         return recent.select("case_id", "breached", F.lit(RISK_WITHOUT_HISTORY).alias("risk"))
     label = F.col("breached").cast("double").alias("label")
     learner = LogisticRegression(family="binomial", regParam=0.02, maxIter=20, tol=1e-4)
-    with cached(_examples(desk, past).select("features", label)) as training:
-        model = learner.fit(training)
+    model = learner.fit(materialize(_examples(desk, past).select("features", label), "training"))
     risk = vector_to_array(F.col("probability"))[1]
     return model.transform(recent).select("case_id", "breached", risk.alias("risk"))
 

@@ -12,7 +12,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casedesk.functions import holds, sentence
+from casedesk.functions import holds
 from casedesk.functions.text import without_tags
 from casedesk.functions.times import moment
 from casedesk.plans.cases import once
@@ -111,7 +111,7 @@ def _phrases(sticking: list[str]) -> Column:
     """The distinct phrases in a row's tokens."""
 
     def with_joint(token: Column, position: Column) -> Column:
-        pair = sentence(token, " ", F.get("tokens", position + 1))
+        pair = F.concat(token, F.lit(" "), F.get("tokens", position + 1))
         return F.concat(token, F.when(pair.isin(sticking), " ").otherwise("/"))
 
     return F.array_distinct(F.split(F.array_join(F.transform("tokens", with_joint), ""), "/"))

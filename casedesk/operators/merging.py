@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casedesk.functions import sentence
+from casedesk.functions import filled
 
 REPEATED_KEY = "The source of a merge holds a key more than once: "
 
@@ -63,5 +63,5 @@ def _with_key_count(source: DataFrame, key: str) -> DataFrame:
 
 
 def _refusing_repeats(key: str, keep: Column) -> Column:
-    refusal = F.raise_error(sentence(REPEATED_KEY, F.col(key).cast("string")))
+    refusal = F.raise_error(filled(REPEATED_KEY + "{key}", key=key))
     return F.when(F.col("_key_count") > 1, refusal).otherwise(keep)

@@ -7,7 +7,7 @@ queue, and returns the anchor rows that it proposes.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casedesk.functions import sentence
+from casedesk.functions import filled
 from casedesk.functions.names import NOT_INFORMED, tidy
 from casedesk.functions.times import moment
 from casedesk.plans.cases import narrowed
@@ -36,6 +36,15 @@ BY_LEAST_LOAD = "RR_LEASTLOAD_NORM"
 BY_REDISTRIBUTION = "RR_SAFE"
 BY_FOCAL_RULE = "FOCAL_DIRECIONAMENTO"
 
+# The reasons that the stages write into an anchor.
+OWNER_REASON = "Ancoragem do agente atual aberto no workflow: [{analyst}]"
+LIGHT_LOAD_REASON = "Recebeu a mais em NOVO por menor carga: tinha {open_load} vs média {mean}"
+MOVE_REASON = (
+    "Redistribuição segura: analista atual [{analyst_key}] marcado como Redistribuir na DNA; "
+    "fase atual WA = [{old.phase}]; origem atual WA = [{origin}]; "
+    "grupo âncora = [{old.route_group}]"
+)
+
 
 def returns_to_finisher(desk: Desk, queue: DataFrame) -> DataFrame:
     """Stage 1: a case goes back to its last finisher if they still serve its group."""
@@ -65,8 +74,7 @@ def stays_with_owner(desk: Desk, queue: DataFrame) -> DataFrame:
     taken = owned.where(F.col("analyst_key") != NOT_INFORMED).join(
         roster_lookup(desk, serving), serving.columns, "left_semi"
     )
-    reason = sentence("Ancoragem do agente atual aberto no workflow: [", F.col("analyst"), "]")
-    return _new_anchors(desk, taken, RETURNING, BY_CURRENT_OWNER, reason)
+    return _new_anchors(desk, taken, RETURNING, BY_CURRENT_OWNER, filled(OWNER_REASON))
 
 
 def deals_by_load(desk: Desk, queue: DataFrame) -> DataFrame:
@@ -74,12 +82,7 @@ def deals_by_load(desk: Desk, queue: DataFrame) -> DataFrame:
     dealt = deal_in_turn(desk, waiting_cases(desk, queue), analyst_load(desk))
     taken = dealt.where(F.col("seat").isNotNull()).select("case_id", "route_group", "seat.*")
     two_decimals = F.col("mean_load").cast("decimal(22,2)").cast("string")
-    explanation = sentence(
-        "Recebeu a mais em NOVO por menor carga: tinha ",
-        F.col("open_load").cast("string"),
-        " vs média ",
-        F.regexp_replace(two_decimals, "0$", ""),
-    )
+    explanation = filled(LIGHT_LOAD_REASON, mean=F.regexp_replace(two_decimals, "0$", ""))
     reason = F.when(F.col("open_load") < F.col("mean_load"), explanation)
     return _new_anchors(desk, taken, NEW, BY_LEAST_LOAD, reason)
 
@@ -96,17 +99,7 @@ def moves_from_leavers(desk: Desk, queue: DataFrame) -> DataFrame:
         queue, ["case_id", "route_key"]
     )
     dealt = deal_in_turn(desk, in_line(candidates), analyst_load(desk, tie_break="analyst_key"))
-    reason = sentence(
-        "Redistribuição segura: analista atual [",
-        F.col("analyst_key"),
-        "] marcado como Redistribuir na DNA; fase atual WA = [",
-        F.col("old.phase"),
-        "]; origem atual WA = [",
-        F.coalesce("old.origin", F.lit("NULL")),
-        "]; grupo âncora = [",
-        F.col("old.route_group"),
-        "]",
-    )
+    reason = filled(MOVE_REASON, origin=F.coalesce("old.origin", F.lit("NULL")))
     return dealt.where(F.col("seat.analyst_key") != F.col("analyst_key")).select(
         "case_id",
         F.col("seat.analyst_key").alias("analyst"),

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casedesk.functions import sentence
+from casedesk.functions import filled
 from casedesk.functions.deadlines import (
     backlog_label,
     customer_limit,
@@ -24,9 +24,9 @@ from casedesk.sources.desk import Desk
 ATTRIBUTED_SINCE = date(2025, 1, 1)
 ATTRIBUTED_PROCESSES = "OUVIDORIA|NIP"
 
-# The answers to "did the deadline pass with the department?", followed by a work group.
-YES = "SIM - "
-NO = "NÃO - "
+# The answers to "did the deadline pass with the department?".
+DEPARTMENT_BLAME = "SIM - {department}"
+OTHER_BLAME = "NÃO - {work_group}"
 
 
 def business_calendar(desk: Desk) -> BusinessCalendar:
@@ -103,7 +103,7 @@ def late_closures(desk: Desk) -> DataFrame:
     group, department = F.col("work_group"), F.lit(desk.settings.department)
     blame = (
         F.when(group.isNull(), "")
-        .when(group.contains(department), sentence(YES, fold(department)))
-        .otherwise(sentence(NO, group))
+        .when(group.contains(department), filled(DEPARTMENT_BLAME, department=fold(department)))
+        .otherwise(filled(OTHER_BLAME))
     )
     return with_type(desk, first_late, "work_group", blame.alias("blame")).drop("type_id")

@@ -1,9 +1,11 @@
 """How a case reaches its analyst: from someone who left, from a colleague, back again, or new."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casedesk.functions import holds, sentence
+from casedesk.functions import filled, holds
 from casedesk.functions.names import fold, tidy
 from casedesk.functions.times import date_text, stamp_text
 from casedesk.plans.assignment import NEW, REDISTRIBUTED, RETURNING
@@ -23,10 +25,14 @@ ANCHOR_PHASE_LABELS = {REDISTRIBUTED: REDISTRIBUTED_LABEL, RETURNING: RETURN_LAB
 # The columns that name the roster groups a case belongs to.
 CASE_GROUPS = ("process_name", "complement_name")
 
-# The fixed wording of the handover notes.
-COLLEAGUE = "🤖 O analista "
-FINISHED_BY = "🤖 Atividade finalizada pela última vez pelo analista "
-TAKEN_UP_ON = "🤖 Atividade assumida pelo analista em "
+# The handover notes. A shared or returning case reads differently if no step was closed yet.
+REDISTRIBUTED_NOTE = (
+    "🤖 Atividade finalizada pela última vez pelo analista substituído {closer} em {time}"
+)
+SHARED_NOTE = "🤖 O analista {closer} fechou pela última vez em {last_time}. {advice}"
+SHARED_OPEN_NOTE = "🤖 O analista {closer} assumiu sua demanda.{advice}"
+RETURN_NOTE = "🤖 Atividade finalizada pela última vez pelo analista em {own_time}"
+RETURN_OPEN_NOTE = "🤖 Atividade assumida pelo analista em {day}"
 NO_TIME = "DATA/HORA NÃO ENCONTRADAS"
 ADVICE = (
     "Se organize com colega para definir quem dará continuidade na demanda. Lembrando que a "
@@ -68,7 +74,7 @@ def with_handover(desk: Desk, cases: DataFrame) -> DataFrame:
         {
             "phase": label.otherwise(NEW_LABEL),
             "replaced_analyst": F.when(F.col("is_redistributed"), F.col("closer.agent_name")),
-            "handover": _by_phase(_redistributed_note(), _shared_note(), _return_note()),
+            "handover": _note(),
         }
     ).drop("closer", "closes", "own_close", "own_standing", "closer_standing")
 
@@ -116,7 +122,10 @@ def phase_agreement(desk: Desk) -> DataFrame:
 
 
 def _handlers(desk: Desk) -> DataFrame:
-    """Per case: its last `closer`, and `closes`, the latest close of each rostered analyst."""
+    """Per case: its last `closer`, and `closes`, the latest close of each rostered analyst.
+
+    That map cannot outgrow the roster, however many steps a case has.
+    """
     latest = history_steps(desk).groupBy("case_id", "name_key").agg(latest_step().alias("step"))
     return latest.groupBy("case_id").agg(
         F.max("step").alias("closer"),
@@ -146,20 +155,15 @@ def _by_phase(redistributed: Column | str, shared: Column | str, returning: Colu
     )
 
 
-def _redistributed_note() -> Column:
-    closed_at = F.when(F.col("is_return"), F.col("own_close")).otherwise(F.col("closer.closed_at"))
-    time = F.coalesce(stamp_text(closed_at), F.lit(NO_TIME))
-    return sentence(FINISHED_BY, "substituído ", F.col("closer.agent_name"), " em ", time)
-
-
-def _shared_note() -> Column:
-    closed = sentence(" fechou pela última vez em ", stamp_text("closer.closed_at"), ". ")
-    deed = F.coalesce(closed, F.lit(" assumiu sua demanda."))
-    return sentence(COLLEAGUE, F.col("closer.agent_name"), deed, ADVICE)
-
-
-def _return_note() -> Column:
-    return F.coalesce(
-        sentence(FINISHED_BY, "em ", stamp_text("own_close")),
-        sentence(TAKEN_UP_ON, date_text("started_at")),
+def _note() -> Column:
+    own_time, last_time = stamp_text("own_close"), stamp_text("closer.closed_at")
+    time = F.when(F.col("is_return"), own_time).otherwise(last_time)
+    note = partial(filled, closer="closer.agent_name", advice=F.lit(ADVICE))
+    return _by_phase(
+        note(REDISTRIBUTED_NOTE, time=F.coalesce(time, F.lit(NO_TIME))),
+        F.coalesce(note(SHARED_NOTE, last_time=last_time), note(SHARED_OPEN_NOTE)),
+        F.coalesce(
+            note(RETURN_NOTE, own_time=own_time),
+            note(RETURN_OPEN_NOTE, day=date_text("started_at")),
+        ),
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casedesk.functions import holds, sentence
+from casedesk.functions import filled, holds
 from casedesk.functions.names import tidy
 from casedesk.functions.times import clock_text, day_of, stamp_text, to_local
 from casedesk.operators.picking import first_per_key
@@ -24,6 +24,9 @@ REGULATOR = "nip"
 TRANSFER_WORDS = "trans|redesignação"
 FOCAL_NOTE = "Coluna adaptada para analista focal de direcionamento."
 
+# The note left when the review changes a phase.
+CHANGE_NOTE = "FASE_REVISADA: {old} -> {new}"
+
 # Among a case's open steps of one process, the greatest in these columns is shown.
 STEP_TIE_BREAKS = (
     "started_at",
@@ -114,7 +117,7 @@ def reviewed_worklist(desk: Desk) -> DataFrame:
         .when((old_phase != REDISTRIBUTED) & (F.col("own_history") | holds_step), RETURNING)
         .otherwise(old_phase)
     )
-    change = sentence("FASE_REVISADA: ", old_phase, " -> ", new_phase)
+    change = filled(CHANGE_NOTE, old=old_phase, new=new_phase)
     note = F.when(is_focal, FOCAL_NOTE).when(analyst.isNotNull() & (new_phase != old_phase), change)
     return rows.withColumns(
         {"analyst": F.coalesce("focal_analyst", analyst), "phase": new_phase, "review_note": note}
@@ -133,7 +136,7 @@ def schedule_columns() -> dict[str, Column]:
     return {
         "opened_on": day_of("opened_at"),
         "due_on": day_of("due_at"),
-        "due_time": sentence(" ", clock_text("due_at")),
+        "due_time": filled(" {time}", time=clock_text("due_at")),
         "started_on": day_of("started_at"),
         "start_time": clock_text("started_at"),
         "activity_due_on": day_of("activity_due_at"),

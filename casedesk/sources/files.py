@@ -3,15 +3,20 @@
 Files are reached through Hadoop, so every location that Spark can use will work.
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
+def list_markers(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder of markers, which have no commas; none if it does not exist."""
     file_system, path = _locate(spark, folder)
     if not file_system.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+    # Printed in the JVM as "{a,b}", the listing takes the same few calls however long it is.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
+    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(re.findall(f"/{re.escape(path.getName())}/([^/,]+)[,}}]", listing))
 
 
 def create_marker(spark: SparkSession, location: str) -> None:
@@ -31,5 +36,9 @@ def broadcast_threshold(spark: SparkSession) -> int:
 
 
 def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = _java(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from casedesk.sources.files import create_marker, list_names, stored_bytes
+from casedesk.sources.files import create_marker, list_markers, stored_bytes
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -105,7 +105,7 @@ class StoredTable:
         return reader.parquet(*folders)
 
     def _writes(self) -> list[Write]:
-        return [Write(*name.split(".")) for name in list_names(self.spark, f"{self.path}/_done")]
+        return [Write(*name.split(".")) for name in list_markers(self.spark, f"{self.path}/_done")]
 
     def _folder(self, write: Write) -> str:
         return f"{self.path}/{'.'.join(write)}"

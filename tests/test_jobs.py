@@ -108,6 +108,13 @@ def test_a_csv_export_keeps_line_breaks_and_outer_spaces(classified, messy_folde
     assert_same_rows(exported, as_text)
 
 
+def test_a_json_export_has_every_value_of_every_row(classified, messy_folder):
+    files = Path(report.publish(classified, "json"), "export").glob("part-*")
+    lines = [line for file in files for line in file.read_bytes().splitlines()]
+    exported = [json.loads(line).values() for line in lines]
+    assert_same_rows(exported, run_sql(statement("publish_report"), messy_folder)[1])
+
+
 def test_settings_change_who_and_what_is_listed(spark, messy_folder):
     _, worklist = run_sql(statement("open_worklist"), messy_folder)
     first, *others = sorted(row[0] for row in worklist)

@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from casedesk import Desk
 from casedesk.catalogue import QUERIES
 from casedesk.plans import queries
+from casedesk.plans.worklist import open_worklist
+from casedesk.sources.schemas import SCHEMAS
 
 PLANS = [name for name, query in QUERIES.items() if query.__module__ == queries.__name__]
 GROWING_TABLES = re.compile("wf_cases|wf_activities|case_fields|crm_requests|beneficiaries|anchors")
@@ -60,3 +63,14 @@ def test_scans_read_only_the_columns_and_rows_they_need(plan_of):
     scan = next(scan for scan, _ in scans_with_ancestors(plan_of("current_activity")))
     assert "closing_note" not in scan and "LessThan(finished_at,1900-01-02" in scan
     assert "opening_text" not in plan_of("open_worklist")
+
+
+def test_tables_bucketed_by_case_give_a_worklist_without_a_shuffle(large, messy_folder, capsys):
+    files = Desk.from_folder(large, messy_folder)
+    for name, schema in SCHEMAS.items():
+        writer = files.table(name).write
+        (writer.bucketBy(4, "case_id") if "case_id" in schema.names else writer).saveAsTable(name)
+    worklist = open_worklist(Desk.from_catalog(large, "default"))
+    worklist.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert worklist.count() == open_worklist(files).count()

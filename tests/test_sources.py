@@ -16,7 +16,7 @@ from tests.comparing import rows_of
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return StoredTable(spark, str(tmp_path / "table"))
+    return StoredTable(spark, str(tmp_path / "a table, oddly named"))
 
 
 def test_a_table_is_its_last_replacement_and_the_appends_since(spark, table):

@@ -48,8 +48,14 @@ def join_skewed(
     The lookup is broadcast while `source`, the table it is condensed from, is within the
     session's broadcast threshold. Beyond that, the hot keys are sliced. They are counted in
     `census` if that is cheaper to read than `rows`; this affects the balance, never the result.
+    A `row_weight` above 1 says that the lookup can make a row that many times wider.
     """
-    if stored_bytes(source) <= broadcast_threshold(rows.sparkSession):
+    spark = rows.sparkSession
+    if stored_bytes(source) <= broadcast_threshold(spark):
+        if row_weight > 1:
+            # Spark sizes tasks by their input, and would leave all the widening to a few. It
+            # skips a repartition by columns that the rows are already split by, hence the hash.
+            rows = rows.repartition(spark.sparkContext.defaultParallelism, F.xxhash64(*spread_by))
         return rows.join(F.broadcast(lookup), key, how)
     hot = hot_keys(rows if census is None else census, key, row_weight)
     return join_sliced(rows, lookup, key, how, hot, spread_by)

@@ -100,6 +100,17 @@ def test_a_sliced_join_spreads_one_key_over_the_tasks(large, key):
     assert len(tasks) == 4 and max(tasks.values()) < 1400
 
 
+def test_rows_that_a_broadcast_lookup_widens_are_spread_first(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    rows = session.range(400).select((F.col("id") % 399).alias("id")).distinct()
+    lookup = session.range(1).select(F.col("id").alias("key"), F.lit("long").alias("text"))
+    keyed = rows.withColumn("key", F.col("id") % 2)
+    wide = join_skewed(keyed, lookup, "key", "left", source=lookup, spread_by=["id"], row_weight=9)
+    tasks = {row[0] for row in wide.select(F.spark_partition_id(), "text").collect()}
+    assert len(tasks) == spark.sparkContext.defaultParallelism
+
+
 def test_only_a_lookup_of_known_small_size_is_broadcast(spark):
     small, huge = spark.range(10), spark.range(10**12)
     assert broadcast_if_small(small) is not small

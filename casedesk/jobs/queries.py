@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from casedesk.jobs import assign, audit, classify, oversight, refine, report, schedule
 from casedesk.jobs.run import Run
 from casedesk.plans.briefing import with_profile_only
-from casedesk.plans.cases import narrowed
+from casedesk.plans.cases import narrowed_to_held
 from casedesk.plans.classification import CLASSIFICATION_COLUMNS, reported_cases
 from casedesk.plans.handover import with_handover
 from casedesk.plans.refinement import REFINED_COLUMNS
@@ -85,7 +85,7 @@ def merge_critical_profile(
     """The whole anchor table after just the critical profiles are refreshed."""
     run = _trial(spark, folder, settings)
     desk = run.desk()
-    cases = with_handover(narrowed(desk), reported_cases(desk, reviewed_worklist(desk)))
+    cases = with_handover(narrowed_to_held(desk), reported_cases(desk, reviewed_worklist(desk)))
     classify.merge_profiles(run, with_profile_only(desk, cases))
     return run.anchors.read()
 

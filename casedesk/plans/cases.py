@@ -55,6 +55,11 @@ def narrowed(desk: Desk, cases: DataFrame | None = None) -> Desk:
     )
 
 
+def narrowed_to_held(desk: Desk) -> Desk:
+    """The desk for looking up only open cases that have an anchor, as the worklist does."""
+    return narrowed(desk, prefiltered(desk.anchors, desk.cases.where(is_open()), "case_id"))
+
+
 def with_process(desk: Desk, rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """Add columns of the row's process; expressions are computed once per process."""
     lookup = desk.processes.select("process_id", *columns)

@@ -9,7 +9,7 @@ from casedesk.functions import filled, holds
 from casedesk.functions.names import fold, tidy
 from casedesk.functions.times import date_text, stamp_text
 from casedesk.plans.assignment import NEW, REDISTRIBUTED, RETURNING
-from casedesk.plans.cases import narrowed
+from casedesk.plans.cases import narrowed_to_held
 from casedesk.plans.history import history_steps, latest_step
 from casedesk.plans.roster import LEAVING, by_precedence, roster_lookup, roster_status
 from casedesk.plans.worklist import reviewed_worklist
@@ -81,7 +81,8 @@ def with_handover(desk: Desk, cases: DataFrame) -> DataFrame:
 
 def classified_worklist(desk: Desk) -> DataFrame:
     """The whole reviewed worklist with status, phase and handover note."""
-    return with_handover(narrowed(desk), with_assignee_status(desk, reviewed_worklist(desk)))
+    cases = with_assignee_status(desk, reviewed_worklist(desk))
+    return with_handover(narrowed_to_held(desk), cases)
 
 
 def assignee_status(desk: Desk) -> DataFrame:
@@ -115,7 +116,7 @@ def phase_agreement(desk: Desk) -> DataFrame:
     """
     labels = [F.when(tidy("phase") == phase, label) for phase, label in ANCHOR_PHASE_LABELS.items()]
     cases = reviewed_worklist(desk).withColumn("anchor_phase", F.coalesce(*labels, "phase"))
-    classified = with_handover(narrowed(desk), with_assignee_status(desk, cases))
+    classified = with_handover(narrowed_to_held(desk), with_assignee_status(desk, cases))
     return classified.groupBy("anchor_phase", F.col("phase").alias("classified_phase")).agg(
         F.count("*").alias("cases")
     )

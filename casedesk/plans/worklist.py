@@ -8,7 +8,7 @@ from casedesk.functions.names import tidy
 from casedesk.functions.times import clock_text, day_of, stamp_text, to_local
 from casedesk.operators.picking import first_per_key
 from casedesk.plans.assignment import NEW, REDISTRIBUTED, RETURNING
-from casedesk.plans.cases import narrowed, once, open_cases, with_complement
+from casedesk.plans.cases import narrowed_to_held, once, open_cases, with_complement
 from casedesk.plans.roster import ACTIVE, current_roster
 from casedesk.plans.steps import (
     in_department,
@@ -101,7 +101,7 @@ def reviewed_worklist(desk: Desk) -> DataFrame:
     qualifies = F.col("asks_for_transfer") & F.col("regulated")
     rows = (
         worklist(desk)
-        .join(_review_facts(narrowed(desk)), "case_id", "left")
+        .join(_review_facts(narrowed_to_held(desk)), "case_id", "left")
         .withColumn("focal_analyst", F.when(qualifies, _focal_analyst(desk)))
         .withColumns(
             {

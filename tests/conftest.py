@@ -18,7 +18,6 @@ from tests.sessions import as_if_large
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     options = {
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "6g",
         # The tests' jobs are too short for the JVM's optimising compiler to pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
@@ -29,7 +28,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.session.timeZone": "America/New_York",
     }
     session = build_session("casedesk-tests", "local[8]", options)
-    session.sparkContext.setLogLevel("OFF")
+    context = session.sparkContext
+    context.setLogLevel("OFF")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     return session
 
 

@@ -1,7 +1,6 @@
 """Reading the inputs, scratch space and stored tables."""
 
 from datetime import date, datetime
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -64,9 +63,10 @@ def test_a_step_name_cannot_leave_the_table(spark, table):
         table.append(spark.range(1), "../elsewhere")
 
 
-def test_scratch_space_lies_in_the_checkpoint_folder(spark):
-    first, second = scratch_folder(spark, "x"), scratch_folder(spark, "x")
-    assert first != second and Path(first).parent == Path(spark.conf.get("spark.checkpoint.dir"))
+def test_scratch_space_lies_in_the_checkpoint_folder():
+    session = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs://shared/"}, sparkContext=None)
+    first, second = scratch_folder(session, "x"), scratch_folder(session, "x")
+    assert first != second and first.startswith("hdfs://shared/casedesk-x-")
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

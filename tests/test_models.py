@@ -111,6 +111,20 @@ def test_the_forecast_beats_the_recent_mean_without_seeing_its_own_days(sample,
     )
 
 
+def test_the_forecast_of_coming_days_follows_weekdays_and_holidays(make_desk):
+    days = [NOW - timedelta(days=back) for back in range(1, 60)]
+    openings = [day for day in days for _ in range(3 if day.weekday() < 5 else 1)]
+    desk = make_desk(
+        wf_cases=[case(number, process_id="1", opened_at=at) for number, at in enumerate(openings)],
+        processes=[{"process_id": "1"}, {"process_id": "idle"}],
+        holidays=[{"holiday": date(2026, 6, 12)}] * 2,
+    )
+    found = {row[:2]: row.forecast for row in intake.forecast_intake(desk, NOW.date()).collect()}
+    thursday_to_monday = [found["1", date(2026, 6, day)] for day in range(11, 16)]
+    assert thursday_to_monday == pytest.approx([3, 1, 1, 1, 3])
+    assert found["idle", NOW.date()] == 0
+
+
 def test_a_planted_theme_is_found_across_complements_and_seen_to_grow(make_desk):
     # These complaints are made up for the test.
     steady = ["O boleto veio errado", "Negaram minha cirurgia", "A ambulância demorou horas"]

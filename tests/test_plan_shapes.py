@@ -5,12 +5,14 @@ import re
 import pytest
 
 from casedesk import Desk
+from casedesk.analytics import queries as analytics
 from casedesk.catalogue import QUERIES
 from casedesk.plans import queries
 from casedesk.plans.worklist import open_worklist
 from casedesk.sources.schemas import SCHEMAS
 
 PLANS = [name for name, query in QUERIES.items() if query.__module__ == queries.__name__]
+ANALYSES = [name for name, query in QUERIES.items() if query.__module__ == analytics.__name__]
 GROWING_TABLES = re.compile("wf_cases|wf_activities|case_fields|crm_requests|beneficiaries|anchors")
 
 
@@ -37,7 +39,7 @@ def scans_with_ancestors(plan: str):
             above.append((depth, operator))
 
 
-@pytest.mark.parametrize("name", PLANS)
+@pytest.mark.parametrize("name", PLANS + ANALYSES)
 def test_plans_use_equi_joins_in_the_jvm_and_broadcast_nothing_that_grows(plan_of, name):
     plan = plan_of(name)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan)

@@ -102,6 +102,31 @@ def test_a_replay_comes_in_several_batches_and_leaves_the_session_as_it_was(
     assert spark.conf.getAll == before
 
 
+def test_a_table_of_many_files_is_followed_where_it_lies(
+    spark, messy_folder, messy_tables, tmp_path
+):
+    def land(part):
+        path = tmp_path / "wf_activities.parquet" / f"{part}.parquet"
+        write_rows(path.with_name("_landing"), "wf_activities", steps[part::4])
+        path.with_name("_landing").rename(path)
+
+    steps = messy_tables["wf_activities"]
+    for part in range(3):
+        land(part)
+    stream = replayed(spark, str(tmp_path), "wf_activities")
+    setup = StreamSetup(str(tmp_path / "job"), interval="100 milliseconds", state_partitions=1)
+    job = track_case_state(Desk.from_folder(spark, messy_folder), stream, setup)
+    try:
+        job.query.processAllAvailable()
+        land(3)
+        # The first call may be answered by a look at the folder that began before the landing.
+        for _ in range(2):
+            job.query.processAllAvailable()
+        assert_matches_sql(job.read(), statement("stream_case_state"), messy_folder)
+    finally:
+        job.query.stop()
+
+
 def test_folding_an_upsert_table_keeps_the_newest_rows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(running, "BATCHES_BEFORE_FOLDING", 2)
     columns = "name string, value int"

@@ -12,7 +12,7 @@ from casedesk.functions.names import account_key, customer_key
 from casedesk.functions.text import title_label
 from casedesk.functions.times import is_unset
 from casedesk.operators.lookups import join_skewed, prefiltered
-from casedesk.operators.ranked_text import label_counts, label_lines
+from casedesk.operators.ranked_text import label_counts, label_lines, label_runs
 from casedesk.plans.cases import is_open, is_uncancelled, with_process
 from casedesk.sources.desk import Desk
 
@@ -64,6 +64,18 @@ def crm_request_lines(desk: Desk) -> DataFrame:
     return label_lines(request_items(desk), "customer_code", REQUEST_LINE_SEPARATOR).drop("outline")
 
 
+def crm_request_pages(desk: Desk) -> DataFrame:
+    """The entries of `crm_request_lines` in pages, so that no row grows with its customer."""
+    return label_runs(request_items(desk), "customer_code").select(
+        "customer_code",
+        "label",
+        F.col("run").alias("page"),
+        F.col("items").cast("bigint").alias("requests"),
+        F.col("open").alias("open_text"),
+        F.col("closed").alias("closed_text"),
+    )
+
+
 def customer_case_links(desk: Desk) -> DataFrame:
     """Each current customer with every case of their account.
 

@@ -188,6 +188,11 @@ def crm_request_lines(spark: SparkSession, folder: str, settings: Settings = DEF
     return customers.crm_request_lines(Desk.from_folder(spark, folder, settings))
 
 
+def crm_request_pages(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each customer's request ids by reason, in pages, for accounts too large for one row."""
+    return customers.crm_request_pages(Desk.from_folder(spark, folder, settings))
+
+
 def customer_case_links(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -1,12 +1,5 @@
 -- Per customer code and label: how many requests, and their entries.
--- uses: title_labels
-WITH entries AS (
-    SELECT DISTINCT customer_code, label, request_id,
-           CASE WHEN closed_at::DATE = DATE '1900-01-01' AND sla_exit_at::DATE = DATE '1900-01-01'
-                THEN '*' ELSE '' END || request_id AS entry
-    FROM crm_requests JOIN title_labels ON typed = reason
-    WHERE customer_code IS NOT NULL
-)
+-- uses: request_entries
 SELECT customer_code, label, count(DISTINCT request_id) AS n,
        string_agg(entry, '; ' ORDER BY entry) AS entries
-FROM entries GROUP BY customer_code, label
+FROM request_entries GROUP BY customer_code, label

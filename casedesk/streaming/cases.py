@@ -53,7 +53,10 @@ def deal_arriving_cases(desk: Desk, cases: DataFrame, setup: StreamSetup) -> Str
 
 
 def keep_deadline_card(desk: Desk, cases: DataFrame, setup: StreamSetup) -> StreamJob:
-    """Publish, after each batch, the open cases per report group and deadline bucket."""
+    """Publish, after each batch, the open cases per report group and deadline bucket.
+
+    The buckets are those at the settings' `now`; a card for a later moment needs a new job folder.
+    """
     table = StoredTable(desk.spark, f"{setup.folder}/table", CARD_SCHEMA)
 
     def publish(new_cases: DataFrame, batch_id: int) -> None:

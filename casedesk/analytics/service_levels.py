@@ -11,7 +11,7 @@ from casedesk.functions.names import NOT_INFORMED, fold
 from casedesk.functions.times import date_text, day_of, if_set, is_set
 from casedesk.plans.cases import is_closed, is_open, narrowed, once, open_cases, with_process
 from casedesk.plans.deadlines import business_calendar
-from casedesk.plans.locations import NO_CITY, NO_STATE, with_location
+from casedesk.plans.locations import NO_CITY, NO_STATE, opened_cases, with_location
 from casedesk.plans.report import NO_PROCESS, TOTAL, UNMAPPED
 from casedesk.sources.desk import Desk
 
@@ -111,8 +111,9 @@ def resolution_curve(desk: Desk) -> DataFrame:
 
 def overdue_by_location(desk: Desk) -> DataFrame:
     """Each state's cities, ranked by their overdue open cases."""
-    late = deadline_bucket("due_at", desk.settings.local_now) == OVERDUE
-    cases = with_location(narrowed(desk), open_cases(desk, "process_id", late.alias("late")))
+    desk = narrowed(desk)
+    late = (deadline_bucket("due_at", desk.settings.local_now) == OVERDUE).alias("late")
+    cases = with_location(desk, open_cases(desk, "process_id", late), opened_cases(desk))
     cities = cases.groupBy(_place("state_code", NO_STATE), _place("city", NO_CITY)).agg(
         F.count("*").alias("cases"), F.count_if("late").alias("overdue")
     )

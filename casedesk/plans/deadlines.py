@@ -17,7 +17,7 @@ from casedesk.functions.names import fold
 from casedesk.functions.times import clock_text, day_of, if_set, is_set, moment
 from casedesk.operators.business_days import BusinessCalendar
 from casedesk.plans.cases import is_uncancelled, once, open_cases
-from casedesk.plans.steps import with_type, with_type_and_process
+from casedesk.plans.steps import step_summary, with_type, with_type_and_process
 from casedesk.sources.desk import Desk
 
 # Missed deadlines are attributed for cases opened from this date on, in these processes.
@@ -66,15 +66,10 @@ def with_waiting_time(desk: Desk, cases: DataFrame) -> DataFrame:
     return aged.withColumn("backlog", backlog_label("business_days", settings.backlog_after))
 
 
-def last_updates(desk: Desk) -> DataFrame:
-    """When any step of each case was last written, in UTC."""
-    return desk.activities.groupBy("case_id").agg(F.max("updated_at").alias("last_update"))
-
-
 def business_days_open(desk: Desk) -> DataFrame:
     """How long each open case has been waiting, and when it was last touched."""
     cases = with_waiting_time(desk, open_cases(desk, "opened_at"))
-    return cases.join(last_updates(desk), "case_id", "left").drop("opened_at")
+    return cases.join(step_summary(desk), "case_id", "left").drop("opened_at", "has_opening")
 
 
 def late_closures(desk: Desk) -> DataFrame:

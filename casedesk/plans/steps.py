@@ -91,6 +91,13 @@ def latest_open_step() -> Column:
     return F.max(F.when(is_open_step() & F.col("work_group").isNotNull(), step))
 
 
+def step_summary(desk: Desk) -> DataFrame:
+    """Per case: `has_opening` if a step opens it, and the `last_update` of any step, in UTC."""
+    return desk.activities.groupBy("case_id").agg(
+        F.bool_or(is_opening()).alias("has_opening"), F.max("updated_at").alias("last_update")
+    )
+
+
 def current_activity(desk: Desk) -> DataFrame:
     """Each case's latest open step in any work group, with its agent."""
     steps = with_type(desk, desk.activities.where(is_open_step()), "work_group")

@@ -6,7 +6,7 @@ never splits a window. These operators do not depend on it.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The session setting that says from how many rows on a key is hot, and its default.
@@ -15,6 +15,9 @@ DEFAULT_ROWS_PER_SLICE = 50_000
 
 HOT_KEYS = 10_000
 
+# One column, or several of which only the first may be null.
+Key = str | Sequence[str]
+
 
 def rows_per_slice(spark: SparkSession) -> int:
     """How many rows of one key may stay together."""
@@ -28,10 +31,16 @@ def hot_keys(rows: DataFrame, key: str, row_weight: int = 1) -> DataFrame:
     Only the `HOT_KEYS` heaviest are listed, so the list is safe to broadcast. Any other key
     holds less than one part in `HOT_KEYS` of the rows and is processed whole, the ordinary way.
     """
-    per_slice = rows_per_slice(rows.sparkSession)
     counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
-    needs = counts.select(key, F.ceil(F.col("count") * row_weight / per_slice).alias("slices"))
-    return needs.where(F.col("slices") > 1).orderBy(F.desc("slices"), key).limit(HOT_KEYS)
+    return hot_among(counts, key, F.col("count") * row_weight)
+
+
+def hot_among(counts: DataFrame, key: Key, n_rows: Column) -> DataFrame:
+    """`hot_keys` from a table that already has one row per key and its number of rows."""
+    keys = _columns(key)
+    slices = F.ceil(n_rows / rows_per_slice(counts.sparkSession))
+    needs = counts.select(*keys, slices.alias("slices"))
+    return needs.where(F.col("slices") > 1).orderBy(F.desc("slices"), *keys).limit(HOT_KEYS)
 
 
 def split_hot(rows: DataFrame, key: str, census: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -41,18 +50,30 @@ def split_hot(rows: DataFrame, key: str, census: DataFrame) -> tuple[DataFrame,
 
 
 def join_sliced(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str, hot: DataFrame, spread_by: Sequence[str]
+    rows: DataFrame, lookup: DataFrame, key: Key, how: str, hot: DataFrame, spread_by: Sequence[str]
 ) -> DataFrame:
     """Inner or left join that cuts the rows of each key in `hot_keys` into slices.
 
     A hash of `spread_by` picks a row's slice, and only the hot keys' lookup rows are repeated,
     once per slice. Rows without a key match nothing and are scattered. Works on streams too.
     """
-    hot = F.broadcast(hot)
+    keys, hot = _columns(key), F.broadcast(hot)
     slices = F.coalesce("slices", F.lit(1))
     scatter = F.xxhash64(*spread_by)
-    own_slice = F.when(F.col(key).isNull(), scatter).otherwise(F.pmod(scatter, slices))
+    own_slice = F.when(F.col(keys[0]).isNull(), scatter).otherwise(F.pmod(scatter, slices))
     every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
-    sliced = rows.join(hot, key, "left").withColumn("_slice", own_slice).drop("slices")
-    repeated = lookup.join(hot, key, "left").withColumn("_slice", every_slice).drop("slices")
-    return sliced.join(repeated, [key, "_slice"], how).drop("_slice")
+    sliced = rows.join(hot, keys, "left").withColumn("_slice", own_slice).drop("slices")
+    repeated = lookup.join(hot, keys, "left").withColumn("_slice", every_slice).drop("slices")
+    return sliced.join(repeated, [*keys, "_slice"], how).drop("_slice")
+
+
+def join_totals(
+    rows: DataFrame, totals: DataFrame, key: Key, spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to a stored aggregate of themselves, whose `n_rows` tells which keys are hot."""
+    hot = hot_among(totals, key, F.col("n_rows"))
+    return join_sliced(rows, totals.drop("n_rows"), key, how, hot, spread_by)
+
+
+def _columns(key: Key) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)

@@ -25,6 +25,12 @@ def create_marker(spark: SparkSession, location: str) -> None:
     file_system.create(path, False).close()
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a scratch folder that the caller has made itself, with all that is in it."""
+    file_system, path = _locate(spark, folder)
+    file_system.delete(path, True)
+
+
 def stored_bytes(table: DataFrame) -> int:
     """The size of a table as Spark knows it without running a job; huge if it is unknown."""
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -1,14 +1,55 @@
 """Each corpus operator applied to a whole table of an input folder, with production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casedesk.llm.jaccard_join import near_duplicate_groups
+from casedesk.llm.language import identify_language, train_languages
+from casedesk.llm.mixing import cycled_weights, plan_mix
+from casedesk.llm.packing import pack_pieces
+from casedesk.llm.quality import judge_quality
 from casedesk.llm.repeated_bytes import remove_repeated_bytes
 from casedesk.llm.repeated_passages import remove_repeated_passages
+from casedesk.llm.similar_vectors import near_duplicate_vectors
+from casedesk.llm.tokens import tokenize_pieces
+from casedesk.llm.toxicity import score_toxicity, train_toxicity
+from casedesk.llm.url_rules import judge_urls
 from casedesk.llm.words import single_spaced
 from casedesk.sources.desk import table_path
 
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
+SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
+
+TOKENIZER_FILE = "word_bpe_49k.json"
+SEQUENCE_TOKENS = 4096
+END_OF_DOCUMENT = 1
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, and by which of `URL_RULES`."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    judged = judge_urls(_table(spark, sf_dir, "pages").select("page_id", "url"), rules)
+    return judged.drop("url")
+
+
+def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's links and group among the vectors of its label, from a cosine of 0.93 on."""
+    return near_duplicate_vectors(_table(spark, sf_dir, "embeddings"), threshold=0.93)
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum."""
+    return sequence_layout(_texts(spark, sf_dir))
+
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group, linking sets of four-word shingles that are 85% alike."""
@@ -22,6 +63,13 @@ def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", digest)
 
 
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language, learned without the third of them that is `held_out`."""
+    docs, held_out = _table(spark, sf_dir, "documents"), _fold(3) == 1
+    guessed = identify_language(_texts(spark, sf_dir), train_languages(docs.where(~held_out)))
+    return guessed.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each document loses to 50-word passages of earlier ones, and a digest of the rest."""
     cut = remove_repeated_passages(_texts(spark, sf_dir), window=50)
@@ -29,9 +77,43 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of each document a mix by `SOURCE_WEIGHTS` takes."""
+    docs = _table(spark, sf_dir, "documents")
+    plan = plan_mix(docs, cycled_weights(docs, SOURCE_WEIGHTS))
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's counts, and whether it is normal for its language and source."""
+    judged = judge_quality(_table(spark, sf_dir, "documents"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    reasons = F.array_join("outliers", ",").alias("outliers")
+    return judged.select("doc_id", *counts, "base_failed", "kept", reasons)
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, learned without the labels of the fifth that is `held_out`."""
+    texts, held_out = _texts(spark, sf_dir), _fold(5) == 0
+    model = train_toxicity(texts, _table(spark, sf_dir, "labels").where(~held_out))
+    scored = score_toxicity(texts, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Tokenize and pack documents. The tokenizer's folder defaults to `TOKENIZER_DIR`."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    pieces = tokenize_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT, by_words=True)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(sf_dir, name))
 
 
 def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _table(spark, sf_dir, "documents").select("doc_id", "text")
+
+
+def _fold(n_folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % n_folds

@@ -1,28 +1,35 @@
-"""What PySpark has no public call for: listing and marking files, and the size of a table.
+"""What PySpark has no public call for: small marker files, and the size of a table.
 
 Files are reached through Hadoop, so every location that Spark can use will work.
 """
 
-import re
+import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def list_markers(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder of markers, which have no commas; none if it does not exist."""
-    file_system, path = _locate(spark, folder)
-    if not file_system.exists(path):
-        return []
-    # Printed in the JVM as "{a,b}", the listing takes the same few calls however long it is.
-    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
-    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-    return sorted(re.findall(f"/{re.escape(path.getName())}/([^/,]+)[,}}]", listing))
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
 
 
-def create_marker(spark: SparkSession, location: str) -> None:
-    """Create an empty file, failing if there is one already."""
+def read_marker(spark: SparkSession, location: str) -> str:
+    """The text of a marker."""
     file_system, path = _locate(spark, location)
-    file_system.create(path, False).close()
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def create_marker(spark: SparkSession, location: str, text: str = "") -> None:
+    """Create a small file that appears whole or not at all, failing if there is one already."""
+    file_system, path = _locate(spark, location)
+    draft = path.suffix(f".{uuid.uuid4().hex}.draft")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if file_system.exists(path) or not file_system.rename(draft, path):
+        raise FileExistsError(f"{location} has been written by someone else.")
 
 
 def remove_folder(spark: SparkSession, folder: str) -> None:
@@ -42,9 +49,5 @@ def broadcast_threshold(spark: SparkSession) -> int:
 
 
 def _locate(spark: SparkSession, location: str):
-    path = _java(spark, "org.apache.hadoop.fs.Path")(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
-
-
-def _java(spark: SparkSession, class_name: str):
-    return getattr(spark._jvm, class_name)

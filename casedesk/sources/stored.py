@@ -1,11 +1,12 @@
 """Parquet tables that jobs change in named steps, without overwriting anything.
 
-Each step writes a folder of its own and then an empty marker of the same name in `_done`.
-Readers follow the markers, so a stopped write is never seen and the previous content stays
-readable. A step that has a marker is not written again, which makes restarts safe.
+Each step writes a folder of its own and then the next numbered marker in `_done`, which names the
+live folders. Readers follow the newest marker, so a stopped write is never seen and the previous
+content stays readable. A step that is on record is not written again, which makes restarts safe.
 A table takes one writer at a time.
 """
 
+import json
 import math
 import re
 import uuid
@@ -14,13 +15,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from casedesk.sources.files import create_marker, list_markers, stored_bytes
+from casedesk.sources.files import create_marker, exists, read_marker, stored_bytes
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+# Besides the live writes, a marker keeps the latest ones on record: more than a restart repeats.
+RECENT_WRITES = 32
+
 
 class Write(NamedTuple):
-    """One finished write; its fields, joined by dots, name its folder and its marker."""
+    """One finished write; its fields, joined by dots, name its folder."""
 
     number: str
     mode: str
@@ -38,9 +42,10 @@ class StoredTable:
         self.spark = spark
         self.path = path
         self._schema = schema
+        self._on_record: list[Write] = []
 
     def steps(self) -> list[str]:
-        """The stored steps, oldest first."""
+        """The live and the recent steps, oldest first."""
         return [write.step for write in self._writes()]
 
     def exists(self) -> bool:
@@ -53,12 +58,7 @@ class StoredTable:
 
     def folders(self) -> list[str]:
         """The Parquet folders that make up the table now. All others are only history."""
-        folders: list[str] = []
-        for write in self._writes():
-            if write.mode == "replace":
-                folders.clear()
-            folders.append(self._folder(write))
-        return folders
+        return [self._folder(write) for write in _live(self._writes())]
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the returned rows."""
@@ -75,9 +75,9 @@ class StoredTable:
         """Add rows, unless this step has been stored before."""
         self._write(rows, "append", step)
 
-    def replace(self, rows: DataFrame, step: str) -> None:
+    def replace(self, rows: DataFrame, step: str, **writer_options) -> None:
         """Make these rows the whole table, unless this step has been stored before."""
-        self._write(rows, "replace", step)
+        self._write(rows, "replace", step, **writer_options)
 
     def compact(self, step: str, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
         """Rewrite the same rows into fewer files if there are over twice as many as needed."""
@@ -86,7 +86,7 @@ class StoredTable:
         if len(rows.inputFiles()) > 2 * needed:
             self.replace(rows.coalesce(needed), step)
 
-    def _write(self, rows: DataFrame, mode: str, step: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, step: str, **writer_options) -> None:
         if not re.fullmatch(r"[\w-]+", step):
             raise ValueError(f"A step is named with letters, digits, '_' and '-', not {step!r}.")
         earlier = self._writes()
@@ -94,9 +94,11 @@ class StoredTable:
             return
         number = int(earlier[-1].number) + 1 if earlier else 1
         write = Write(f"{number:09d}", mode, step, uuid.uuid4().hex[:8])
-        rows.write.parquet(self._folder(write))
-        create_marker(self.spark, f"{self.path}/_done/{'.'.join(write)}")
-        self._schema = rows.schema
+        rows.write.options(**writer_options).parquet(self._folder(write))
+        writes = [*earlier, write]
+        writes = max(_live(writes), writes[-RECENT_WRITES:], key=len)
+        create_marker(self.spark, self._marker(number), json.dumps(writes))
+        self._schema, self._on_record = rows.schema, writes
 
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -105,7 +107,26 @@ class StoredTable:
         return reader.parquet(*folders)
 
     def _writes(self) -> list[Write]:
-        return [Write(*name.split(".")) for name in list_markers(self.spark, f"{self.path}/_done")]
+        """The writes in the newest marker, found by a doubling search from the last one seen."""
+        newest = seen = int(self._on_record[-1].number) if self._on_record else 0
+        stride = 1
+        while stride:
+            if exists(self.spark, self._marker(newest + stride)):
+                newest, stride = newest + stride, stride * 2
+            else:
+                stride //= 2
+        if newest > seen:
+            listed = json.loads(read_marker(self.spark, self._marker(newest)))
+            self._on_record = [Write(*fields) for fields in listed]
+        return self._on_record
+
+    def _marker(self, number: int) -> str:
+        return f"{self.path}/_done/{number:09d}"
 
     def _folder(self, write: Write) -> str:
         return f"{self.path}/{'.'.join(write)}"
+
+
+def _live(writes: list[Write]) -> list[Write]:
+    replacements = [place for place, write in enumerate(writes) if write.mode == "replace"]
+    return writes[max(replacements, default=0) :]

@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from casedesk import Desk, Settings
+from casedesk.sources import stored
+from casedesk.sources.files import create_marker, exists, read_marker
 from casedesk.sources.schemas import SCHEMAS
-from casedesk.sources.scratch import scratch_folder
+from casedesk.sources.scratch import materialize, scratch_folder, workspace
 from casedesk.sources.stored import StoredTable
 from tests.comparing import rows_of
 
@@ -34,6 +36,32 @@ def test_a_step_is_stored_only_once(spark, table):
     assert rows_of(table.read()) == [(0,)]
 
 
+def test_the_record_of_a_table_stays_short_and_a_reader_keeps_up(spark, table, monkeypatch):
+    monkeypatch.setattr(stored, "RECENT_WRITES", 2)
+    reader = StoredTable(spark, table.path)
+    for number in range(6):
+        table.replace(spark.range(number), f"version-{number}")
+    assert reader.steps() == ["version-4", "version-5"]
+    for number in range(3):
+        table.append(spark.range(1), f"more-{number}")
+    assert len(reader.steps()) == 4 and reader.read().count() == 8
+
+
+def test_a_marker_cannot_be_written_twice(spark, tmp_path):
+    create_marker(spark, str(tmp_path / "marker"), "ação")
+    with pytest.raises(FileExistsError):
+        create_marker(spark, str(tmp_path / "marker"), "other")
+    assert read_marker(spark, str(tmp_path / "marker")) == "ação"
+
+
+def test_a_workspace_leaves_only_what_was_materialized(spark):
+    with workspace(spark, "trial") as store:
+        passing = store(spark.range(3))
+        files, lasting = passing.inputFiles(), materialize(passing, "result")
+    assert files and not any(exists(spark, file) for file in files)
+    assert lasting.count() == 3
+
+
 def test_a_failed_write_leaves_the_previous_rows_and_can_be_retried(spark, table):
     table.replace(spark.range(2), "good")
     breaking = spark.range(0, 8, 1, 4).where(F.assert_true(F.col("id") < 7).isNull())

@@ -1,53 +1,41 @@
 """The expected number of moves until a Markov chain ends, from counted transitions."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casedesk.sources.scratch import materialize
+from casedesk.sources.scratch import materialize, workspace
 
-DIRECT_SOLVE_STATES = 1000
-TOLERANCE = 1e-10
+# Chances below this no longer change a result in double precision.
+NEGLIGIBLE = 1e-15
 
 
-def expected_moves(transitions: DataFrame, direct_states: int = DIRECT_SOLVE_STATES) -> DataFrame:
+def expected_moves(transitions: DataFrame) -> DataFrame:
     """Per `state`, its `visits` and the `moves` still to come on average.
 
-    `transitions` has the `count` of each `state` and `successor`, which is null where a path
-    ends. Up to `direct_states` states, the small linear system is solved in one go. Larger
-    chains are iterated as joins.
+    `transitions` has the `count` of each `state` and `successor`, which is null where a path ends.
+
+    One table holds the chance of getting from state to state in exactly n moves and, under a null
+    successor, the moves expected among the first n. Joined to itself, it gives the same for 2n.
+    The rounds thus grow only with the logarithm of how long paths last.
     """
-    transitions = materialize(transitions, "transitions")
-    visits = transitions.groupBy("state").agg(F.sum("count").alias("visits"))
-    moves = transitions.dropna(subset=["successor"])
-    states = visits.orderBy("state").limit(direct_states + 1).toArrow()
-    if states.num_rows <= direct_states:
-        return transitions.sparkSession.createDataFrame(_solve(states, moves.toArrow()))
-    return _iterate(visits, moves)
-
-
-def _solve(states: pa.Table, moves: pa.Table) -> pa.Table:
-    names = states["state"].to_numpy()
-    rows, columns = (np.searchsorted(names, moves[end]) for end in ("state", "successor"))
-    counts = np.zeros((len(names), len(names)))
-    counts[rows, columns] = moves["count"]
-    expected = np.linalg.solve(np.diag(states["visits"]) - counts, counts.sum(axis=1))
-    return states.append_column("moves", pa.array(np.maximum(expected, 0.0)))
-
-
-def _iterate(visits: DataFrame, moves: DataFrame) -> DataFrame:
-    """Add up, for k = 1, 2, ..., the chance that a path from each state makes a k-th move."""
-    totals = visits.withColumns({"moves": F.lit(0.0), "alive": F.lit(1.0)})
-    while not totals.where(F.col("alive") > TOLERANCE).isEmpty():
-        onward = (
-            moves.join(totals.select(F.col("state").alias("successor"), "alive"), "successor")
-            .groupBy("state")
-            .agg(F.sum(F.col("count") * F.col("alive")).alias("onward"))
-        )
-        alive = F.zeroifnull("onward") / F.col("visits")
-        advanced = totals.join(onward, "state", "left").select(
-            "state", "visits", (F.col("moves") + alive).alias("moves"), alive.alias("alive")
-        )
-        totals = materialize(advanced, "chain")
-    return totals.drop("alive")
+    spark, ended = transitions.sparkSession, F.col("successor").isNull()
+    with workspace(spark, "chain") as store:
+        transitions = store(transitions)
+        visits = transitions.groupBy("state").agg(F.sum("count").alias("visits"))
+        chances = transitions.where(~ended).join(visits, "state")
+        chances = chances.select("state", "successor", F.col("count") / F.col("visits"))
+        table = store(_summed(chances.union(chances.withColumn("successor", F.lit(None)))))
+        while not table.where(~ended).isEmpty():
+            # Spark sizes tasks by their input, and would leave the much larger product to a few.
+            spread = table.repartition(spark.sparkContext.defaultParallelism, "state")
+            onward = spread.join(table.toDF("successor", "beyond", "onward"), "successor")
+            doubled = onward.select("state", "beyond", F.col("value") * F.col("onward"))
+            table = store(_summed(doubled.union(table.where(ended))))
+        moves = visits.join(table.where(ended), "state", "left")
+        return materialize(moves.select("state", "visits", F.zeroifnull("value").alias("moves")), "moves")
+
+
+def _summed(cells: DataFrame) -> DataFrame:
+    named = cells.toDF("state", "successor", "value")
+    sums = named.groupBy("state", "successor").agg(F.sum("value").alias("value"))
+    return sums.where(F.col("value") > NEGLIGIBLE)

@@ -44,8 +44,5 @@ def redistribute(run: Run) -> DataFrame:
 
 
 def stored_queue(run: Run) -> DataFrame:
-    """The department's queue. It does not depend on the anchors, so all stages share one copy."""
-    step = run.step("queue")
-    if not run.queue.has(step):
-        run.queue.replace(department_queue(run.inputs), step)
-    return run.queue.read_step(step)
+    """The department's queue, read from the run's facts. It does not depend on the anchors."""
+    return department_queue(run.desk(), "finisher_id")

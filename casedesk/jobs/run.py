@@ -1,11 +1,15 @@
 """One run of the jobs: its inputs, its output tables and its merges into the anchors."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Iterable, Mapping
+from dataclasses import asdict, replace
 
 from pyspark.sql import Column, DataFrame
 
 from casedesk.operators.merging import apply_updates, rows_to_insert
+from casedesk.plans.facts import all_facts
 from casedesk.sources.desk import Desk
+from casedesk.sources.files import create_marker, exists, read_marker, stored_bytes
 from casedesk.sources.stored import StoredTable
 
 FIRST_COPY = "initial"
@@ -18,8 +22,9 @@ class Run:
         self.inputs = inputs
         self.output_folder = output_folder
         self.moment = f"{inputs.settings.utc_now:%Y%m%dT%H%M%S}"
+        self.marker = f"{output_folder}/_runs/{self.moment}"
         self.anchors = self.table("anchors")
-        self.queue = self.table("department_queue")
+        self.facts = self.table("open_case_facts")
         self.moves = self.table("moves")
         self.refined = self.table("refined_cases")
         self.classification = self.table("classification")
@@ -37,9 +42,37 @@ class Run:
         moments = [step.partition("-")[0] for step in self.anchors.steps() if step != FIRST_COPY]
         return any(moment > self.moment for moment in moments)
 
+    def has_begun(self) -> bool:
+        """Whether a run at this moment has been started before."""
+        return exists(self.inputs.spark, self.marker)
+
+    def begin(self, tables: Iterable[str]) -> None:
+        """Record the run's settings and input `tables`, or hold a resumed run to that record.
+
+        Stored steps are skipped on a resume, so with other inputs it would pass off stale results.
+        """
+        if self.is_superseded():
+            raise ValueError(f"Run of {self.moment}: a later run has already changed the anchors")
+        settings = asdict(self.inputs.settings) | {"now": self.moment}
+        record = {name: str(value) for name, value in settings.items()}
+        record["input"] = self.inputs.origin
+        record |= {f"size of {name}": stored_bytes(self.inputs.table(name)) for name in tables}
+        if not self.has_begun():
+            create_marker(self.inputs.spark, self.marker, json.dumps(record))
+        first = json.loads(read_marker(self.inputs.spark, self.marker))
+        if changed := [name for name, value in record.items() if first.get(name, value) != value]:
+            raise ValueError(
+                f"Run of {self.moment}: it began with another {', '.join(changed)}; "
+                "repeat it as it was, or give it a later moment"
+            )
+
     def desk(self) -> Desk:
-        """The inputs with the anchors as they are stored now."""
-        return self.inputs.with_tables(anchors=self.stored_anchors())
+        """The inputs with the anchors as they are stored now, and with the run's stored facts."""
+        step = self.step("facts")
+        if not self.facts.has(step):
+            self.facts.replace(all_facts(self.inputs), step)
+        desk = replace(self.inputs, facts=self.facts.read_step(step))
+        return desk.with_tables(anchors=self.stored_anchors())
 
     def stored_anchors(self) -> DataFrame:
         """The stored anchor table, which the very first run starts as a copy of the input's."""
@@ -60,5 +93,7 @@ class Run:
         condition: Column | None = None,
     ) -> None:
         """Change the anchors of the cases in `changes`, and leave all others as they are."""
+        if changes.isEmpty():
+            return
         merged = apply_updates(self.stored_anchors(), changes, "case_id", assignments, condition)
         self.anchors.replace(merged, self.step(step))

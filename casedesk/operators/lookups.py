@@ -21,17 +21,6 @@ def broadcast_if_small(lookup: DataFrame, *sources: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if size <= LOOKUP_TABLE_BYTES else lookup
 
 
-def prefiltered(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose key is in `wanted` if finding them takes no shuffle; otherwise all rows.
-
-    It saves work ahead of an aggregate whose result is looked up for the wanted keys only.
-    """
-    keys = wanted.select(key)
-    if stored_bytes(keys) > broadcast_threshold(rows.sparkSession):
-        return rows
-    return rows.join(keys, key, "left_semi")
-
-
 def join_skewed(
     rows: DataFrame,
     lookup: DataFrame,
@@ -41,21 +30,15 @@ def join_skewed(
     source: DataFrame,
     spread_by: Sequence[str],
     census: DataFrame | None = None,
-    row_weight: int = 1,
 ) -> DataFrame:
     """Inner or left join to a lookup that grows with the data, where a few keys dominate `rows`.
 
     The lookup is broadcast while `source`, the table it is condensed from, is within the
     session's broadcast threshold. Beyond that, the hot keys are sliced. They are counted in
     `census` if that is cheaper to read than `rows`; this affects the balance, never the result.
-    A `row_weight` above 1 says that the lookup can make a row that many times wider.
+    A lookup that can outgrow its source, such as one of built texts, belongs in `join_sliced`.
     """
-    spark = rows.sparkSession
-    if stored_bytes(source) <= broadcast_threshold(spark):
-        if row_weight > 1:
-            # Spark sizes tasks by their input, and would leave all the widening to a few. It
-            # skips a repartition by columns that the rows are already split by, hence the hash.
-            rows = rows.repartition(spark.sparkContext.defaultParallelism, F.xxhash64(*spread_by))
+    if stored_bytes(source) <= broadcast_threshold(rows.sparkSession):
         return rows.join(F.broadcast(lookup), key, how)
-    hot = hot_keys(rows if census is None else census, key, row_weight)
+    hot = hot_keys(rows if census is None else census, key)
     return join_sliced(rows, lookup, key, how, hot, spread_by)

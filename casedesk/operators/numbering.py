@@ -9,10 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from casedesk.functions import ColumnOrName
+from casedesk.sources.scratch import materialize
+
 # Ranges are given by the high bits of the id. However the 64-bit ids are spread, a window then
 # holds at most 2**16 rows or 2**24 subtotals.
 RANGE_SHIFTS = (40, 16)
 
+# Spark's increasing ids count a partition's rows in this many low bits.
+ROW_BITS = 33
+
 
 def number_rows(rows: DataFrame, keys: Sequence[str], id_column: str, name: str) -> DataFrame:
     """Number each key's rows 1, 2, 3 and so on by a unique integer id, as a plain window would."""
@@ -25,6 +31,24 @@ def number_rows(rows: DataFrame, keys: Sequence[str], id_column: str, name: str)
     return counted.select(*rows.columns, (F.col("_before") + 1).alias(name))
 
 
+def number_in_order(
+    rows: DataFrame, key: str, order: Sequence[ColumnOrName], name: str
+) -> DataFrame:
+    """Number the rows of each non-null key 1, 2, 3 and so on in any total order, texts included.
+
+    The ranges are the partitions of a global sort, which Spark balances by sampling. The sorted
+    rows are stored, so that counting and numbering see the same ranges.
+    """
+    placed = rows.orderBy(key, *order).withColumn("_place", F.monotonically_increasing_id())
+    placed = materialize(placed, "sorted").withColumn("_range", F.shiftright("_place", ROW_BITS))
+    ranges = placed.groupBy(key, "_range").agg(
+        F.min("_place").alias("_first"), F.count("*").alias("_rows")
+    )
+    number = F.col("_before") + F.col("_place") - F.col("_first") + 1
+    numbered = placed.join(_counted(ranges, [key], "_range"), [key, "_range"])
+    return numbered.select(*rows.columns, number.alias(name))
+
+
 def _counted(rows: DataFrame, scope: list[str], order: str) -> DataFrame:
     """Add `_before`, the sum of `_rows` over everything earlier under the same key."""
     within = F.sum("_rows").over(Window.partitionBy(*scope).orderBy(order)) - F.col("_rows")

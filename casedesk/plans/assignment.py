@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from casedesk.functions import filled
 from casedesk.functions.names import NOT_INFORMED, tidy
 from casedesk.functions.times import moment
-from casedesk.plans.cases import narrowed
 from casedesk.plans.dealing import SEAT, analyst_load, deal_in_turn
 from casedesk.plans.roster import (
     ACTIVE,
@@ -21,7 +20,7 @@ from casedesk.plans.roster import (
     seat_keys,
 )
 from casedesk.plans.routing import in_line, unanchored, waiting_cases
-from casedesk.plans.steps import last_finisher, with_agent
+from casedesk.plans.steps import with_agent
 from casedesk.sources.desk import Desk
 
 # The phases of an anchor.
@@ -47,15 +46,11 @@ MOVE_REASON = (
 
 
 def returns_to_finisher(desk: Desk, queue: DataFrame) -> DataFrame:
-    """Stage 1: a case goes back to its last finisher if they still serve its group."""
-    finishers = last_finisher(narrowed(desk, queue)).select(
-        "case_id", F.col("agent_name").alias("analyst")
-    )
+    """Stage 1: a case goes back to its last finisher, `finisher_id`, if they serve its group."""
     serving = current_roster(desk, ACTIVE, PAUSED).select("route_group", "analyst")
-    taken = (
-        unanchored(desk, queue)
-        .join(finishers, "case_id")
-        .join(roster_lookup(desk, serving), serving.columns, "left_semi")
+    finished = unanchored(desk, queue).withColumn("agent_id", F.col("finisher_id"))
+    taken = with_agent(desk, finished, F.col("agent_name").alias("analyst")).join(
+        roster_lookup(desk, serving), serving.columns, "left_semi"
     )
     return _new_anchors(desk, taken, RETURNING, BY_LAST_FINISHER, F.lit(None))
 

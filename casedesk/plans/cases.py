@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from casedesk.functions import ColumnOrName
 from casedesk.functions.text import plain_words
 from casedesk.functions.times import clock_text, day_of, if_set, is_set, is_unset
-from casedesk.operators.lookups import broadcast_if_small, prefiltered
+from casedesk.operators.lookups import broadcast_if_small, join_skewed
 from casedesk.sources.desk import Desk
 
 # A case's state as reports show it.
@@ -14,6 +14,12 @@ OPEN = "ABERTO"
 CLOSED = "FECHADO"
 CANCELLED = "CANCELADO"
 
+# The words with which an opening text asks for a transfer.
+TRANSFER_WORDS = "trans|redesignação"
+
+# The group shown for a case without a provider, or whose provider has none.
+OTHER_PROVIDERS = "DEMAIS"
+
 
 def is_uncancelled() -> Column:
     """Whether a case is known not to be cancelled."""
@@ -30,6 +36,16 @@ def is_closed() -> Column:
     return is_uncancelled() & is_set("closed_at")
 
 
+def open_label(end: ColumnOrName) -> Column:
+    """The open label while an end is unset; for any other value, even null, the closed one."""
+    return F.when(is_unset(end), OPEN).otherwise(CLOSED)
+
+
+def asks_for_transfer() -> Column:
+    """Whether a case's opening text mentions a transfer or a reassignment."""
+    return F.lower("opening_text").rlike(TRANSFER_WORDS)
+
+
 def once(cases: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """One row per case with `columns`, which are computed before the shuffle.
 
@@ -40,26 +56,11 @@ def once(cases: DataFrame, *columns: ColumnOrName) -> DataFrame:
 
 def open_cases(desk: Desk, *columns: ColumnOrName) -> DataFrame:
     """Each open case once, with `columns`."""
+    if desk.facts is not None:
+        return desk.facts.select("case_id", *columns)
     return once(desk.cases.where(is_open()), *columns)
 
 
-def narrowed(desk: Desk, cases: DataFrame | None = None) -> Desk:
-    """The desk for looking up only these cases, by default the open ones.
-
-    Most steps and form fields belong to other cases. Where that is cheap, they are left out.
-    """
-    wanted = desk.cases.where(is_open()) if cases is None else cases
-    return desk.with_tables(
-        wf_activities=prefiltered(desk.activities, wanted, "case_id"),
-        case_fields=prefiltered(desk.case_fields, wanted, "case_id"),
-    )
-
-
-def narrowed_to_held(desk: Desk) -> Desk:
-    """The desk for looking up only open cases that have an anchor, as the worklist does."""
-    return narrowed(desk, prefiltered(desk.anchors, desk.cases.where(is_open()), "case_id"))
-
-
 def with_process(desk: Desk, rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """Add columns of the row's process; expressions are computed once per process."""
     lookup = desk.processes.select("process_id", *columns)
@@ -87,3 +88,20 @@ def clean_case_text(desk: Desk) -> DataFrame:
     """Each case's opening text as plain words."""
     texts = once(desk.cases, "opening_text")
     return texts.select("case_id", plain_words("opening_text").alias("clean_text"))
+
+
+def case_providers(desk: Desk) -> DataFrame:
+    """Each case with the newest registration of the provider whose code it was raised under."""
+    details = ("provider_id", "provider_group", "state_code", "link_type", "removed_on")
+    newest = desk.providers.groupBy("provider_code").agg(F.max(F.struct(*details)))
+    cases = join_skewed(
+        once(desk.cases, "customer_code"),
+        newest.toDF("customer_code", "provider"),
+        "customer_code",
+        "left",
+        source=desk.providers,
+        spread_by=["case_id"],
+        census=desk.cases,
+    )
+    group = F.coalesce(F.nullif(F.col("provider_group"), F.lit("")), F.lit(OTHER_PROVIDERS))
+    return cases.select("case_id", "provider.*").withColumn("provider_group", group)

@@ -11,14 +11,20 @@ from casedesk.functions import holds
 from casedesk.functions.names import account_key, customer_key
 from casedesk.functions.text import title_label
 from casedesk.functions.times import is_unset
-from casedesk.operators.lookups import join_skewed, prefiltered
-from casedesk.operators.ranked_text import label_counts, label_lines, label_runs
+from casedesk.operators.lookups import join_skewed
+from casedesk.operators.ranked_text import label_counts, label_lines, label_pages
+from casedesk.operators.skew import hot_keys, join_sliced
 from casedesk.plans.cases import is_open, is_uncancelled, with_process
 from casedesk.sources.desk import Desk
 
 REQUEST_LINE_SEPARATOR = "\n\n"
 CASE_LINE_SEPARATOR = "\n"
 
+PAGE_ENTRIES = 20
+
+# A key with many rows also has long lists, so each of those rows weighs like many once it has them.
+LISTS_WEIGHT = 100
+
 
 def request_items(desk: Desk) -> DataFrame:
     """The call-centre rows as items of a `customer_code`, labelled by their reason."""
@@ -64,16 +70,9 @@ def crm_request_lines(desk: Desk) -> DataFrame:
     return label_lines(request_items(desk), "customer_code", REQUEST_LINE_SEPARATOR).drop("outline")
 
 
-def crm_request_pages(desk: Desk) -> DataFrame:
+def crm_request_pages(desk: Desk, page_size: int = PAGE_ENTRIES) -> DataFrame:
     """The entries of `crm_request_lines` in pages, so that no row grows with its customer."""
-    return label_runs(request_items(desk), "customer_code").select(
-        "customer_code",
-        "label",
-        F.col("run").alias("page"),
-        F.col("items").cast("bigint").alias("requests"),
-        F.col("open").alias("open_text"),
-        F.col("closed").alias("closed_text"),
-    )
+    return label_pages(request_items(desk), "customer_code", REQUEST_LINE_SEPARATOR, page_size)
 
 
 def customer_case_links(desk: Desk) -> DataFrame:
@@ -101,26 +100,45 @@ def customer_case_links(desk: Desk) -> DataFrame:
 
 def case_history_counts(desk: Desk) -> DataFrame:
     """Each current customer's processes, ranked and counted."""
-    return _per_current_customer(desk, label_counts(_current_items(desk), "account_key"))
+    return _per_current_customer(desk, label_counts(case_items(desk), "account_key"))
 
 
 def case_history_lines(desk: Desk) -> DataFrame:
     """Each current customer's case ids by process, the open ones marked."""
-    lines = label_lines(_current_items(desk), "account_key", CASE_LINE_SEPARATOR)
+    lines = label_lines(case_items(desk), "account_key", CASE_LINE_SEPARATOR, current_customers(desk))
     return _per_current_customer(desk, lines.drop("outline"))
 
 
-def _current_items(desk: Desk) -> DataFrame:
-    return prefiltered(case_items(desk), customers_of(desk.cases.where(is_open())), "account_key")
+def case_history_pages(desk: Desk, page_size: int = PAGE_ENTRIES) -> DataFrame:
+    """The entries of `case_history_lines` in pages, so that no row grows with its customer."""
+    return history_pages(desk, current_customers(desk), page_size)
+
+
+def history_pages(desk: Desk, customers: DataFrame, page_size: int) -> DataFrame:
+    """The pages of case ids of each distinct `customer_key` with its `account_key`."""
+    items = items_of(case_items(desk), customers, "account_key")
+    pages = label_pages(items, "account_key", CASE_LINE_SEPARATOR, page_size)
+    hot = hot_keys(case_items(desk), "account_key")
+    return join_sliced(pages, customers, "account_key", "inner", hot, ["page"]).select(
+        "customer_key", "page", "body"
+    )
+
+
+def items_of(items: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The items whose key is among the `wanted`."""
+    keys = wanted.select(key).distinct()
+    return join_sliced(items, keys, key, "inner", hot_keys(items, key), ["item_id"])
+
+
+def with_lists(
+    rows: DataFrame, lists: DataFrame, key: str, how: str, spread_by: str, census: DataFrame
+) -> DataFrame:
+    """Join long texts to rows. Nothing bounds their size beforehand, so no broadcast is asked."""
+    return join_sliced(rows, lists, key, how, hot_keys(census, key, LISTS_WEIGHT), [spread_by])
 
 
 def _per_current_customer(desk: Desk, accounts: DataFrame) -> DataFrame:
     """Hand each account's text, which is built once, to all of its current customers."""
-    return join_skewed(
-        current_customers(desk),
-        accounts,
-        "account_key",
-        "inner",
-        source=desk.cases,
-        spread_by=["customer_key"],
-    ).drop("account_key")
+    customers = current_customers(desk)
+    listed = with_lists(customers, accounts, "account_key", "inner", "customer_key", customers)
+    return listed.drop("account_key")

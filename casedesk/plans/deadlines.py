@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casedesk.functions import filled
@@ -17,7 +17,7 @@ from casedesk.functions.names import fold
 from casedesk.functions.times import clock_text, day_of, if_set, is_set, moment
 from casedesk.operators.business_days import BusinessCalendar
 from casedesk.plans.cases import is_uncancelled, once, open_cases
-from casedesk.plans.steps import step_summary, with_type, with_type_and_process
+from casedesk.plans.steps import with_type, with_type_and_process
 from casedesk.sources.desk import Desk
 
 # Missed deadlines are attributed for cases opened from this date on, in these processes.
@@ -69,36 +69,55 @@ def with_waiting_time(desk: Desk, cases: DataFrame) -> DataFrame:
 def business_days_open(desk: Desk) -> DataFrame:
     """How long each open case has been waiting, and when it was last touched."""
     cases = with_waiting_time(desk, open_cases(desk, "opened_at"))
-    return cases.join(step_summary(desk), "case_id", "left").drop("opened_at", "has_opening")
+    touched = desk.activities.groupBy("case_id").agg(F.max("updated_at").alias("last_update"))
+    return cases.join(touched, "case_id", "left").drop("opened_at")
+
+
+def missed_day(desk: Desk) -> Column:
+    """A case's `missed_on`: the date of its deadline if that has passed and is attributed."""
+    attributed = F.col("opened_at") >= moment(ATTRIBUTED_SINCE)
+    passed = F.col("due_at") < moment(desk.settings.today)
+    return F.when(attributed & passed, day_of("due_at")).alias("missed_on")
+
+
+def is_watched() -> Column:
+    """Whether missed deadlines are attributed in a row's process, as `watched`."""
+    return F.col("process_name").rlike(ATTRIBUTED_PROCESSES).alias("watched")
+
+
+def first_late_step() -> Column:
+    """Aggregate: the first `watched` step that was finished on a day after `missed_on`."""
+    late = F.col("watched") & (day_of(if_set("finished_at")) > F.col("missed_on"))
+    return F.min(F.when(late, F.struct("finished_at", "type_id")))
+
+
+def with_blame(desk: Desk, late_steps: DataFrame) -> DataFrame:
+    """Add the `work_group` of a late step's `type_id`, and the `blame` that it gets."""
+    group, department = F.col("work_group"), F.lit(desk.settings.department)
+    blame = (
+        F.when(group.isNull(), "")
+        .when(group.contains(department), filled(DEPARTMENT_BLAME, department=fold(department)))
+        .otherwise(filled(OTHER_BLAME))
+    )
+    return with_type(desk, late_steps, "work_group", blame.alias("blame"))
 
 
 def late_closures(desk: Desk) -> DataFrame:
     """Per case, the first step finished on a day after its deadline, and whose fault that is."""
-    watched = F.col("process_name").rlike(ATTRIBUTED_PROCESSES).alias("watched")
-    steps = with_type_and_process(desk, desk.activities.where(is_set("finished_at")), watched)
+    steps = with_type_and_process(desk, desk.activities.where(is_set("finished_at")), is_watched())
     # Lateness goes by date, so only a day's first finish of a type can be the first late one.
     # That leaves a case at most a row per day and type, however many steps it has.
     daily = (
         steps.where("watched")
-        .groupBy("case_id", "type_id", day_of("finished_at").alias("finished_on"))
-        .agg(F.min("finished_at").alias("finished_at"))
-    )
-    missed = desk.cases.where(
-        is_uncancelled()
-        & (F.col("opened_at") >= moment(ATTRIBUTED_SINCE))
-        & (F.col("due_at") < moment(desk.settings.today))
+        .groupBy("case_id", "type_id", "watched", day_of("finished_at"))
+        .agg(F.min("finished_at").alias("first_finish"))
+        .select("case_id", "type_id", "watched", F.col("first_finish").alias("finished_at"))
     )
+    missed = desk.cases.where(is_uncancelled()).select("case_id", missed_day(desk)).dropna()
     first_late = (
-        daily.join(once(missed, day_of("due_at").alias("due_on")), "case_id")
-        .where(F.col("finished_on") > F.col("due_on"))
+        daily.join(once(missed, "missed_on"), "case_id")
         .groupBy("case_id")
-        .agg(F.min(F.struct("finished_at", "type_id")).alias("step"))
-        .select("case_id", "step.*")
-    )
-    group, department = F.col("work_group"), F.lit(desk.settings.department)
-    blame = (
-        F.when(group.isNull(), "")
-        .when(group.contains(department), filled(DEPARTMENT_BLAME, department=fold(department)))
-        .otherwise(filled(OTHER_BLAME))
+        .agg(first_late_step().alias("step"))
+        .dropna()
     )
-    return with_type(desk, first_late, "work_group", blame.alias("blame")).drop("type_id")
+    return with_blame(desk, first_late.select("case_id", "step.*")).drop("type_id")

@@ -9,8 +9,7 @@ from casedesk.functions import filled, holds
 from casedesk.functions.names import fold, tidy
 from casedesk.functions.times import date_text, stamp_text
 from casedesk.plans.assignment import NEW, REDISTRIBUTED, RETURNING
-from casedesk.plans.cases import narrowed_to_held
-from casedesk.plans.history import history_steps, latest_step
+from casedesk.plans.history import handlers
 from casedesk.plans.roster import LEAVING, by_precedence, roster_lookup, roster_status
 from casedesk.plans.worklist import reviewed_worklist
 from casedesk.sources.desk import Desk
@@ -54,7 +53,7 @@ def with_handover(desk: Desk, cases: DataFrame) -> DataFrame:
     Adds the flags `is_redistributed`, `is_shared` and `is_return`, the `replaced_analyst` and
     the `handover` note, and sets `phase` to the label of the first flag that holds.
     """
-    known = cases.join(_handlers(desk), "case_id", "left")
+    known = cases.join(handlers(desk), "case_id", "left")
     rows = _with_standing(desk, known, F.col("closer.name_key"), "closer_standing")
     analyst = fold("analyst")
     both_active = F.zip_with(
@@ -82,7 +81,7 @@ def with_handover(desk: Desk, cases: DataFrame) -> DataFrame:
 def classified_worklist(desk: Desk) -> DataFrame:
     """The whole reviewed worklist with status, phase and handover note."""
     cases = with_assignee_status(desk, reviewed_worklist(desk))
-    return with_handover(narrowed_to_held(desk), cases)
+    return with_handover(desk, cases)
 
 
 def assignee_status(desk: Desk) -> DataFrame:
@@ -116,24 +115,12 @@ def phase_agreement(desk: Desk) -> DataFrame:
     """
     labels = [F.when(tidy("phase") == phase, label) for phase, label in ANCHOR_PHASE_LABELS.items()]
     cases = reviewed_worklist(desk).withColumn("anchor_phase", F.coalesce(*labels, "phase"))
-    classified = with_handover(narrowed_to_held(desk), with_assignee_status(desk, cases))
+    classified = with_handover(desk, with_assignee_status(desk, cases))
     return classified.groupBy("anchor_phase", F.col("phase").alias("classified_phase")).agg(
         F.count("*").alias("cases")
     )
 
 
-def _handlers(desk: Desk) -> DataFrame:
-    """Per case: its last `closer`, and `closes`, the latest close of each rostered analyst.
-
-    That map cannot outgrow the roster, however many steps a case has.
-    """
-    latest = history_steps(desk).groupBy("case_id", "name_key").agg(latest_step().alias("step"))
-    return latest.groupBy("case_id").agg(
-        F.max("step").alias("closer"),
-        F.map_from_entries(F.collect_list(F.struct("name_key", "step.closed_at"))).alias("closes"),
-    )
-
-
 def _with_standing(desk: Desk, cases: DataFrame, person: Column, name: str) -> DataFrame:
     """Add a person's two roster entries: under the case's process and under its complement."""
     entry = F.struct("group_key", F.struct("status", "any_active"))

@@ -21,8 +21,26 @@ def history_steps(desk: Desk) -> DataFrame:
 
 
 def latest_step() -> Column:
-    """Aggregate over history steps: the latest one, with its analyst's name and key."""
-    return F.max(F.struct(*RECENCY, "agent_name", "name_key"))
+    """Aggregate: the latest history step among some steps, with its analyst's name and key."""
+    in_history = is_work() & F.col("name_key").isNotNull()
+    return F.max(F.when(in_history, F.struct(*RECENCY, "agent_name", "name_key")))
+
+
+def handler_columns() -> list[Column]:
+    """Aggregates over the latest `step` of each analyst: the last `closer`, and all `closes`.
+
+    That map, by name key, cannot outgrow the roster, however many steps a case has.
+    """
+    close = F.when(F.col("step").isNotNull(), F.struct("name_key", "step.closed_at"))
+    return [F.max("step").alias("closer"), F.map_from_entries(F.collect_list(close)).alias("closes")]
+
+
+def handlers(desk: Desk) -> DataFrame:
+    """The `handler_columns` of at least the open cases."""
+    if desk.facts is not None:
+        return desk.facts.select("case_id", "closer", "closes")
+    latest = history_steps(desk).groupBy("case_id", "name_key").agg(latest_step().alias("step"))
+    return latest.groupBy("case_id").agg(*handler_columns())
 
 
 def analyst_history(desk: Desk) -> DataFrame:

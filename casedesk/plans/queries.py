@@ -1,4 +1,4 @@
-"""The desk's plans as queries on a folder of input tables. None of them writes anything."""
+"""The desk's plans as queries on a folder of input tables. They write nothing but scratch rows."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,6 +33,11 @@ def last_finisher(spark: SparkSession, folder: str, settings: Settings = DEFAULT
     return steps.last_finisher(Desk.from_folder(spark, folder, settings))
 
 
+def activity_status(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every step labelled open or closed, beside its work group and the label of its case."""
+    return steps.activity_status(Desk.from_folder(spark, folder, settings))
+
+
 def clean_closing_notes(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -50,6 +55,11 @@ def clean_case_text(spark: SparkSession, folder: str, settings: Settings = DEFAU
     return cases.clean_case_text(Desk.from_folder(spark, folder, settings))
 
 
+def case_providers(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The provider behind each case's customer code: group, state, link type and removal date."""
+    return cases.case_providers(Desk.from_folder(spark, folder, settings))
+
+
 def roster_status(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The newest roster load, resolved to one status per analyst and group."""
     return roster.roster_status(Desk.from_folder(spark, folder, settings))
@@ -214,11 +224,25 @@ def case_history_lines(
     return customers.case_history_lines(Desk.from_folder(spark, folder, settings))
 
 
+def case_history_pages(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each current customer's case ids by process, in pages, for accounts too large for one row."""
+    return customers.case_history_pages(Desk.from_folder(spark, folder, settings))
+
+
 def review_comment(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The briefing of each worklist case."""
     return briefing.review_comment(Desk.from_folder(spark, folder, settings))
 
 
+def review_comment_pages(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each worklist case's handover note, pointing to pages of its customer's ids."""
+    return briefing.review_comment_pages(Desk.from_folder(spark, folder, settings))
+
+
 def critical_profile(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The worklist cases of premium, litigating and repeating customers, flagged."""
     return briefing.critical_profile(Desk.from_folder(spark, folder, settings))

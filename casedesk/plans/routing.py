@@ -1,20 +1,18 @@
 """Which group of analysts a case belongs to, and which cases wait for one of them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casedesk.functions.names import fold
 from casedesk.operators.lookups import broadcast_if_small
 from casedesk.operators.numbering import number_rows
-from casedesk.plans.cases import narrowed, once, open_cases, with_complement
-from casedesk.plans.steps import (
-    in_department,
-    is_open_step,
-    latest_open_step,
-    with_type_and_process,
-)
+from casedesk.plans.cases import once, with_complement
+from casedesk.plans.facts import open_cases_with
+from casedesk.plans.steps import in_department, with_type_and_process
 from casedesk.sources.desk import Desk
 
+QUEUE_FACTS = ("current_step", "routed_by")
+
 
 def with_route(desk: Desk, cases: DataFrame) -> DataFrame:
     """Add `route_group` and `route_key` to cases with a `process_name` and `complement_id`."""
@@ -29,30 +27,26 @@ def with_route(desk: Desk, cases: DataFrame) -> DataFrame:
 def route_cases(desk: Desk) -> DataFrame:
     """The route of every listed case that has ever reached the department."""
     steps = with_type_and_process(desk, desk.activities, "work_group", "process_name")
-    reached = steps.where(in_department(desk)).groupBy("case_id").agg(_routing_process(desk))
+    # Inside a struct a null name is the least value, where a bare one would be skipped.
+    least_name = F.min(F.struct("process_name"))["process_name"].alias("process_name")
+    reached = steps.where(in_department(desk)).groupBy("case_id").agg(least_name)
     cases = once(desk.cases, "complement_id").join(reached, "case_id")
     return with_route(desk, cases).select("case_id", "route_group", "route_key")
 
 
-def at_department(desk: Desk) -> DataFrame:
-    """From the steps alone: the cases whose current step is the department's.
+def at_department(desk: Desk, cases: DataFrame) -> DataFrame:
+    """Of rows with the `QUEUE_FACTS`, those whose current step is the department's.
 
-    Each comes with that step's `agent_id` and with the `process_name` that it is routed by.
+    Each gets that step's `agent_id` and the `process_name` that it is routed by.
     """
-    steps = with_type_and_process(desk, desk.activities, "work_group", "process_name")
-    standing = (
-        steps.where(in_department(desk) | is_open_step())
-        .groupBy("case_id")
-        .agg(latest_open_step().alias("step"), _routing_process(desk))
-        .select("case_id", "process_name", "step.agent_id", "step.work_group")
-    )
-    return standing.where(in_department(desk)).drop("work_group")
+    steps = ("current_step.agent_id", "current_step.work_group", "routed_by.process_name")
+    return cases.select("*", *steps).where(in_department(desk))
 
 
-def department_queue(desk: Desk) -> DataFrame:
-    """The open cases that lie with the department now, with their route and current agent."""
-    cases = open_cases(desk, "complement_id").join(at_department(narrowed(desk)), "case_id")
-    return with_route(desk, cases).select("case_id", "route_group", "route_key", "agent_id")
+def department_queue(desk: Desk, *more: str) -> DataFrame:
+    """The open cases that lie with the department now, with route, current agent and `more`."""
+    cases = with_route(desk, at_department(desk, open_cases_with(desk, *QUEUE_FACTS)))
+    return cases.select("case_id", "route_group", "route_key", "agent_id", *more)
 
 
 def unanchored(desk: Desk, queue: DataFrame) -> DataFrame:
@@ -70,9 +64,3 @@ def waiting_cases(desk: Desk, queue: DataFrame | None = None) -> DataFrame:
     """The department's open cases that have no analyst yet, numbered within their route."""
     waiting = unanchored(desk, department_queue(desk) if queue is None else queue)
     return in_line(waiting.select("case_id", "route_group", "route_key"))
-
-
-def _routing_process(desk: Desk) -> Column:
-    # Inside a struct a null name is the least value, where a bare one would be skipped.
-    name = F.when(in_department(desk), F.struct("process_name"))
-    return F.min(name)["process_name"].alias("process_name")

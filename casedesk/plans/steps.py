@@ -1,7 +1,7 @@
 """Steps, the activities of a case: where each case stands and who last finished work on it.
 
 A standing case can hold a large share of all steps. Every plan therefore reduces steps with
-aggregates that combine before the shuffle, and joins on case_id only afterwards.
+aggregates that combine before the shuffle, or joins them on more than the case_id.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from casedesk.functions import ColumnOrName
 from casedesk.functions.text import fingerprint, plain_note
 from casedesk.functions.times import hours_between, is_set, is_unset
-from casedesk.operators.lookups import broadcast_if_small
-from casedesk.plans.cases import with_process
+from casedesk.operators.lookups import broadcast_if_small, join_skewed
+from casedesk.plans.cases import once, open_label, with_process
 from casedesk.sources.desk import Desk
 
 # The description of the step that merely opens a case.
 OPENING = "ABERTURA"
 
+# What the names of the regulator's processes and route groups contain, in lower case.
+REGULATOR = "nip"
+
 
 def is_open_step() -> Column:
     """Whether a step is still running. A null finish is neither open nor finished."""
@@ -54,6 +57,11 @@ def in_department(desk: Desk) -> Column:
     return F.col("work_group") == desk.settings.department
 
 
+def is_regulated() -> Column:
+    """Whether a row's `process_name` is one of the regulator's, as `regulated`."""
+    return F.lower("process_name").contains(REGULATOR).alias("regulated")
+
+
 def with_type(desk: Desk, steps: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """Add columns of the step's type; expressions are computed once per type."""
     lookup = desk.activity_types.select("type_id", *columns)
@@ -91,11 +99,9 @@ def latest_open_step() -> Column:
     return F.max(F.when(is_open_step() & F.col("work_group").isNotNull(), step))
 
 
-def step_summary(desk: Desk) -> DataFrame:
-    """Per case: `has_opening` if a step opens it, and the `last_update` of any step, in UTC."""
-    return desk.activities.groupBy("case_id").agg(
-        F.bool_or(is_opening()).alias("has_opening"), F.max("updated_at").alias("last_update")
-    )
+def finisher(competes: Column) -> Column:
+    """Aggregate over steps that ended at one moment: the greatest type, and then agent."""
+    return F.max(F.when(competes, F.struct("type_id", "agent_id")))
 
 
 def current_activity(desk: Desk) -> DataFrame:
@@ -114,21 +120,30 @@ def last_finisher(desk: Desk) -> DataFrame:
     Any step of a known type and agent that ended at that very moment competes, the greatest
     type and then agent winning. If there is none, the case has no row.
     """
-    finished = desk.activities.where(is_set("finished_at"))
-    typed = finished.join(broadcast_if_small(desk.activity_types), "type_id")
-    steps = with_agent(desk, typed, F.lit(True).alias("known_agent"))
-    moments = steps.groupBy("case_id", "finished_at").agg(
-        F.bool_or(in_department(desk) & is_work()).alias("department_work"),
-        F.max(F.when(F.col("known_agent"), F.struct("type_id", "agent_id"))).alias("finisher"),
+    work = with_type(desk, desk.activities.where(is_finished_work()), "work_group")
+    latest = work.where(in_department(desk)).groupBy("case_id").agg(F.max("finished_at"))
+    moment = ["case_id", "finished_at"]
+    known = desk.activities.where(is_set("finished_at")).join(
+        broadcast_if_small(desk.activity_types), "type_id", "left_semi"
     )
-    latest = (
-        moments.where("department_work")
-        .groupBy("case_id")
-        .agg(F.max(F.struct("finished_at", "finisher.agent_id")).alias("last"))
-        .select("case_id", "last.*")
+    winners = (
+        with_agent(desk, known.join(latest.toDF(*moment), moment), F.lit(True).alias("known_agent"))
+        .groupBy(*moment)
+        .agg(finisher(F.col("known_agent"))["agent_id"].alias("agent_id"))
     )
-    return latest.join(broadcast_if_small(desk.agents), "agent_id").select(
-        "case_id", "finished_at", "agent_id", "agent_name"
+    return winners.join(broadcast_if_small(desk.agents), "agent_id").select(
+        *moment, "agent_id", "agent_name"
+    )
+
+
+def activity_status(desk: Desk) -> DataFrame:
+    """Every step, copies included, labelled open or closed beside the label of its case."""
+    step = ["type_id", "agent_id", "started_at"]
+    steps = desk.activities.select("case_id", *step, open_label("finished_at").alias("activity_label"))
+    cases = once(desk.cases, open_label("closed_at").alias("case_label"))
+    labelled = join_skewed(steps, cases, "case_id", "left", source=desk.cases, spread_by=step)
+    return with_type(desk, labelled, "work_group").select(
+        "case_id", *step, "work_group", "activity_label", "case_label"
     )
 
 

@@ -6,38 +6,19 @@ from pyspark.sql import functions as F
 from casedesk.functions import filled, holds
 from casedesk.functions.names import tidy
 from casedesk.functions.times import clock_text, day_of, stamp_text, to_local
-from casedesk.operators.picking import first_per_key
 from casedesk.plans.assignment import NEW, REDISTRIBUTED, RETURNING
-from casedesk.plans.cases import narrowed_to_held, once, open_cases, with_complement
+from casedesk.plans.cases import asks_for_transfer, once, with_complement
+from casedesk.plans.facts import SHOWN_COLUMNS, open_cases_with
 from casedesk.plans.roster import ACTIVE, current_roster
-from casedesk.plans.steps import (
-    in_department,
-    is_finished_work,
-    is_open_step,
-    with_agent,
-    with_type_and_process,
-)
+from casedesk.plans.steps import REGULATOR, is_regulated, with_agent, with_type_and_process
 from casedesk.sources.desk import Desk
 
-# The focal rule: the regulator's notices, the words that ask for a transfer, and the note left.
-REGULATOR = "nip"
-TRANSFER_WORDS = "trans|redesignação"
+# The note left when the focal rule moves a case.
 FOCAL_NOTE = "Coluna adaptada para analista focal de direcionamento."
 
 # The note left when the review changes a phase.
 CHANGE_NOTE = "FASE_REVISADA: {old} -> {new}"
 
-# Among a case's open steps of one process, the greatest in these columns is shown.
-STEP_TIE_BREAKS = (
-    "started_at",
-    "type_id",
-    "agent_id",
-    "due_at",
-    "updated_at",
-    "description",
-    "closing_note",
-)
-
 WORKLIST_COLUMNS = (
     "case_id",
     "process_id",
@@ -56,23 +37,23 @@ WORKLIST_COLUMNS = (
 )
 
 
-def worklist(desk: Desk) -> DataFrame:
+def worklist(desk: Desk, *facts: str) -> DataFrame:
     """Each open, anchored, in-scope case with its anchor and one open step of the department.
 
     The process columns are the step's, which can differ from the case's own. Later plans pick
-    from these wide rows, and Spark reads only what they use.
+    from these wide rows, which also have the named `facts`, and Spark reads only what they use.
     """
-    cases = open_cases(
-        desk,
-        "complement_id",
-        "customer_code",
-        "customer_name",
-        "opened_at",
-        "due_at",
-        _asks_for_transfer().alias("asks_for_transfer"),
-    ).where(~F.col("case_id").isin(list(desk.settings.excluded_case_ids)))
+    shown = F.col("shown_step")
+    excluded = F.col("case_id").isin(list(desk.settings.excluded_case_ids))
+    cases = open_cases_with(desk, "shown_step", *facts).where(shown.isNotNull() & ~excluded)
     anchors = desk.anchors.select("case_id", "analyst", "phase", "reason", "assigned_at")
-    rows = _shown_steps(desk).join(cases, "case_id").join(anchors, "case_id")
+    rows = cases.select(
+        *("case_id", "complement_id", "customer_code", "customer_name", "opened_at", "due_at"),
+        "asks_for_transfer",
+        *facts,
+        *(shown[name].alias(name) for name in SHOWN_COLUMNS if name != "due_at"),
+        shown["due_at"].alias("activity_due_at"),
+    ).join(anchors, "case_id")
     return with_complement(desk, with_agent(desk, rows, "agent_name"))
 
 
@@ -83,8 +64,9 @@ def open_worklist(desk: Desk) -> DataFrame:
 
 def focal_override(desk: Desk) -> DataFrame:
     """The regulator's cases that ask for a transfer, while the focal analyst is active."""
-    regulated = _with_regulator_flag(desk).where("regulated").select("case_id").distinct()
-    cases = once(desk.cases.where(_asks_for_transfer())).join(regulated, "case_id")
+    steps = with_type_and_process(desk, desk.activities, is_regulated())
+    regulated = steps.where("regulated").select("case_id").distinct()
+    cases = once(desk.cases.where(asks_for_transfer())).join(regulated, "case_id")
     redirected = cases.select(
         "case_id", _focal_analyst(desk).alias("analyst"), F.lit(FOCAL_NOTE).alias("review_note")
     )
@@ -100,8 +82,7 @@ def reviewed_worklist(desk: Desk) -> DataFrame:
     analyst, phase, is_focal = F.col("analyst"), F.col("phase"), F.col("is_focal")
     qualifies = F.col("asks_for_transfer") & F.col("regulated")
     rows = (
-        worklist(desk)
-        .join(_review_facts(narrowed_to_held(desk)), "case_id", "left")
+        worklist(desk, "regulated", "finishers")
         .withColumn("focal_analyst", F.when(qualifies, _focal_analyst(desk)))
         .withColumns(
             {
@@ -160,46 +141,6 @@ def local_stamps(desk: Desk) -> DataFrame:
     return worklist(desk).withColumns(stamps).select("case_id", *stamps)
 
 
-def _shown_steps(desk: Desk) -> DataFrame:
-    steps = with_type_and_process(
-        desk,
-        desk.activities.where(is_open_step()),
-        "process_id",
-        "process_name",
-        "card_group",
-        (in_department(desk) & F.col("in_scope")).alias("shown"),
-    )
-    order = [F.asc_nulls_first("process_name"), *map(F.desc_nulls_last, STEP_TIE_BREAKS)]
-    chosen = first_per_key(steps.where("shown").drop("shown"), ["case_id"], order)
-    return chosen.withColumnRenamed("due_at", "activity_due_at")
-
-
-def _review_facts(desk: Desk) -> DataFrame:
-    """Per case: whether the regulator is involved, and who finished department work on it.
-
-    The set of finishers cannot outgrow the table of agents, however many steps a case has.
-    """
-    steps = with_agent(desk, _with_regulator_flag(desk), tidy("agent_name").alias("agent_key"))
-    finished_here = in_department(desk) & is_finished_work()
-    return (
-        steps.where(F.col("regulated") | finished_here)
-        .groupBy("case_id")
-        .agg(
-            F.bool_or("regulated").alias("regulated"),
-            F.collect_set(F.when(finished_here, F.col("agent_key"))).alias("finishers"),
-        )
-    )
-
-
-def _with_regulator_flag(desk: Desk) -> DataFrame:
-    regulated = F.lower("process_name").contains(REGULATOR).alias("regulated")
-    return with_type_and_process(desk, desk.activities, "work_group", regulated)
-
-
-def _asks_for_transfer() -> Column:
-    return F.lower("opening_text").rlike(TRANSFER_WORDS)
-
-
 def _focal_analyst(desk: Desk) -> Column:
     """The focal analyst as the roster spells them; null unless active for the regulator."""
     name = F.lit(desk.settings.focal_analyst).cast("string")

@@ -1,4 +1,4 @@
-"""The input of every plan: the desk's twelve tables and the settings of the run."""
+"""The input of every plan: the desk's tables and the settings of the run."""
 
 from __future__ import annotations
 
@@ -23,11 +23,17 @@ def _table(name: str) -> property:
 
 @dataclass(frozen=True)
 class Desk:
-    """The desk's tables, opened on first use through `table`, a function of the table's name."""
+    """The desk's tables, opened on first use through `table`, a function of the table's name.
+
+    `origin` is the folder or namespace they come from. `facts` are those of `plans.facts` if a
+    run has stored them; otherwise each plan works out the ones it needs.
+    """
 
     spark: SparkSession
     table: Callable[[str], DataFrame]
     settings: Settings = DEFAULTS
+    origin: str = ""
+    facts: DataFrame | None = None
 
     cases = _table("wf_cases")
     activities = _table("wf_activities")
@@ -35,6 +41,8 @@ class Desk:
     crm_requests = _table("crm_requests")
     beneficiaries = _table("beneficiaries")
     anchors = _table("anchors")
+    providers = _table("providers")
+    messages = _table("case_messages")
     roster = _table("roster")
     agents = _table("agents")
     activity_types = _table("activity_types")
@@ -50,7 +58,7 @@ class Desk:
         def read(name: str) -> DataFrame:
             return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
-        return cls(spark, read, settings)
+        return cls(spark, read, settings, folder.rstrip("/"))
 
     @classmethod
     def from_catalog(
@@ -63,7 +71,7 @@ class Desk:
             schema = SCHEMAS[name]
             return spark.table(f"{namespace}.{name}").select(*schema.names).to(schema)
 
-        return cls(spark, read, settings)
+        return cls(spark, read, settings, namespace)
 
     def with_tables(self, **tables: DataFrame) -> Desk:
         """The same desk with some tables exchanged, such as the anchors that a job has left."""

@@ -84,6 +84,17 @@ SCHEMAS = {
         reason=TEXT,
         profile=TEXT,
     ),
+    # One registration of a clinic, laboratory or doctor; a greater id is a newer one.
+    "providers": _table(
+        provider_id=ID,
+        provider_code=TEXT,
+        provider_group=TEXT,
+        state_code=TEXT,
+        link_type=TEXT,
+        removed_on=DATE,
+    ),
+    # What a customer wrote on a case after opening it. A message_id repeats only in exact copies.
+    "case_messages": _table(message_id=ID, case_id=ID, sent_at=TIME, body=TEXT),
     # Who serves which route group, typed by hand; a full snapshot per load.
     "roster": _table(loaded_on=DATE, route_group=TEXT, analyst=TEXT, status=TEXT),
     # Lookup tables, each unique in its first column.
@@ -97,6 +108,9 @@ SCHEMAS = {
     "holidays": _table(holiday=DATE, holiday_name=TEXT),
 }
 
+# The tables that a scheduled run needs.
+RUN_TABLES = tuple(name for name in SCHEMAS if name not in ("providers", "case_messages"))
+
 
 def schema_faults(table: str, found: StructType) -> list[str]:
     """Describe each declared column that `found` lacks or types otherwise. Extra ones are fine."""

@@ -65,7 +65,7 @@ STANDING_CASE = 9
 
 
 class MessyDesk:
-    """Draws the twelve tables from one seed."""
+    """Draws all the tables from one seed."""
 
     def __init__(self, seed: int, cases: int = 400):
         self.random = Random(seed)
@@ -105,6 +105,8 @@ class MessyDesk:
             "crm_requests": self._with_copies([self._request() for _ in range(count)]),
             "beneficiaries": self._with_copies([self._member() for _ in range(count // 2)]),
             "anchors": [self._anchor(key) for key in self.case_ids[::2]],
+            "providers": [self._provider(key) for key in range(count // 4)],
+            "case_messages": self._with_copies([self._message(key) for key in range(count)]),
         }
 
     def _pick(self, values, null_share: float = 0.07):
@@ -199,6 +201,24 @@ class MessyDesk:
             "left_on": self._pick([UNSET.date(), date(2025, 5, 5)]),
         }
 
+    def _provider(self, provider_id: int) -> dict:
+        return {
+            "provider_id": provider_id,
+            "provider_code": self._pick(self.codes),
+            "provider_group": self._pick(["REDE SOL", " rede sol", "", " "], 0.2),
+            "state_code": self._pick(PLACES),
+            "link_type": self._pick(["CREDENCIADO", "PRÓPRIO"], 0.2),
+            "removed_on": self._pick([UNSET.date(), date(2025, 5, 5)]),
+        }
+
+    def _message(self, message_id: int) -> dict:
+        return {
+            "message_id": message_id,
+            "case_id": self._case_id(),
+            "sent_at": self._time(),
+            "body": self._pick([". ".join(self.random.choices(TEXTS, k=2)), ""]),
+        }
+
     def _anchor(self, case_id: int) -> dict:
         return {
             "case_id": case_id,

@@ -1,4 +1,8 @@
-"""Sessions in which a few rows take the paths that are meant for very many."""
+"""Sessions in which a few rows take the paths meant for very many, and watching what they read."""
+
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,3 +15,24 @@ def as_if_large(spark: SparkSession) -> SparkSession:
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set(ROWS_PER_SLICE, "10")
     return session
+
+
+@contextmanager
+def recorded_scans(spark: SparkSession) -> Iterator[list[str]]:
+    """Yield a list that ends up with the location of every file scan planned in the block."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def newest_execution() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId() if store.executionsCount() else -1
+
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    scans: list[str] = []
+    before = newest_execution()
+    yield scans
+    for number in range(before + 1, newest_execution() + 1):
+        plan = store.execution(number).get().physicalPlanDescription()
+        # An adaptive plan is printed twice: as it ran, and as it was first made.
+        plan = re.sub("(?s)== Final Plan ==.*?== Initial Plan ==", "", plan)
+        locations = dict(re.findall(r"(?s)\((\d+)\) Scan parquet.*?Location: ([^\n]*)", plan))
+        scans += [locations[scan] for scan in re.findall(r"Scan parquet .*\((\d+)\)", plan)]

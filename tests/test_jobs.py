@@ -70,6 +70,25 @@ def test_a_run_is_refused_after_a_later_one_has_written(spark, messy_folder, tmp
         schedule.run_scheduled(spark, messy_folder, str(tmp_path), DEFAULTS)
 
 
+def test_a_resume_with_other_settings_or_input_is_refused(
+    spark, messy_folder, empty_folder, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(schedule, "JOBS", ())
+    command = ["run", "--output", str(tmp_path), *NOW_OPTION, "--input"]
+    main([*command, messy_folder, "--exclude", "1"])
+    main([*command, messy_folder, "--exclude", "1"])
+    with pytest.raises(ValueError, match="another excluded_case_ids;"):
+        main([*command, messy_folder, "--exclude", "2"])
+    with pytest.raises(ValueError, match="another input, size of wf_cases"):
+        main([*command, empty_folder, "--exclude", "1"])
+
+
+def test_a_merge_without_changes_rewrites_nothing(spark, messy_folder, tmp_path):
+    run = schedule.open_run(spark, messy_folder, str(tmp_path), DEFAULTS)
+    classify.merge_profiles(run, run.stored_anchors().where("case_id IS NULL"))
+    assert len(run.anchors.steps()) == 1
+
+
 def test_a_merge_with_a_repeated_case_stores_nothing(spark, messy_folder, tmp_path):
     run = schedule.open_run(spark, messy_folder, str(tmp_path), DEFAULTS)
     with pytest.raises(Exception, match=REPEATED_KEY):

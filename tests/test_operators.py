@@ -13,11 +13,11 @@ from casedesk.operators.business_days import BusinessCalendar
 from casedesk.operators.chains import expected_moves
 from casedesk.operators.components import with_component
 from casedesk.operators.intervals import disjoint_parts
-from casedesk.operators.lookups import broadcast_if_small, join_skewed, prefiltered
+from casedesk.operators.lookups import broadcast_if_small, join_skewed
 from casedesk.operators.medians import exact_medians
 from casedesk.operators.merging import REPEATED_KEY, apply_updates, incoming, rows_to_insert
 from casedesk.operators.numbering import number_rows
-from casedesk.operators.ranked_text import label_counts, label_lines
+from casedesk.operators.ranked_text import label_counts, label_lines, label_pages
 from casedesk.operators.sequences import in_sequence
 from casedesk.operators.skew import hot_keys, split_hot
 from tests.comparing import assert_same_rows, rows_of
@@ -118,12 +118,6 @@ def test_only_a_lookup_of_known_small_size_is_broadcast(spark):
     assert broadcast_if_small(small, small, huge) is small
 
 
-def test_rows_are_prefiltered_only_by_few_keys(spark):
-    rows = spark.range(100)
-    assert prefiltered(rows, spark.range(3), "id").count() == 3
-    assert prefiltered(rows, spark.range(10**12), "id") is rows
-
-
 @pytest.mark.parametrize("block_length", [None, 1, 10])
 def test_disjoint_parts_cover_each_unit_once(spark, block_length):
     random = Random(2)
@@ -163,12 +157,18 @@ def test_components_follow_long_chains_and_hubs(spark):
     assert sorted(sorted(members) for _, members in found.collect()) == expected
 
 
-@pytest.mark.parametrize("direct_states", [0, 10])
-def test_expected_moves_count_loops(spark, direct_states):
+def test_expected_moves_count_loops(spark):
     counts = [(1, 2, 4), (2, 2, 1), (2, 3, 49), (3, None, 5)]
     transitions = spark.createDataFrame(counts, "state bigint, successor bigint, count bigint")
     expected = [(1, 4, 1 + 50 / 49), (2, 50, 50 / 49), (3, 5, 0.0)]
-    assert_same_rows(expected_moves(transitions, direct_states).collect(), expected)
+    assert_same_rows(expected_moves(transitions).collect(), expected)
+
+
+def test_expected_moves_of_many_states_with_a_nearly_endless_loop(spark):
+    counts = [(0, 0, 99), (0, None, 1), *((state, state - 1, 3) for state in range(1, 1200))]
+    transitions = spark.createDataFrame(counts, "state bigint, successor bigint, count bigint")
+    expected = [(state, 3 if state else 100, 99.0 + state) for state in range(1200)]
+    assert_same_rows(expected_moves(transitions).collect(), expected)
 
 
 @pytest.mark.parametrize("start", [date(2026, 5, 27), date(2026, 5, 31)])
@@ -206,6 +206,23 @@ def test_ranked_texts_sort_ids_as_text_across_runs(spark):
         ("k", f"{longest}| - 1|A - 1", "\nA\nB"),
     ]
     assert rows_of(label_counts(frame, "key")) == [("bare", ""), ("k", "B x 8,  x 1, A x 1")]
+    assert rows_of(label_pages(frame, "key", "|", 4)) == [
+        ("k", 1, "B - *12345679; *9; -4; 10"),
+        ("k", 2, "B - 1234567; 12345678; 123456789; 9"),
+        ("k", 3, "B - 99999999999| - 1|A - 1"),
+    ]
+
+
+@pytest.mark.parametrize("digits", [7, 12, 19])
+def test_pages_are_full_and_complete_however_long_the_ids(large, digits):
+    large.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    ids = range(10 ** (digits - 1), 10 ** (digits - 1) + 2010)
+    items = large.range(ids.start, ids.stop).selectExpr(
+        "'k' AS key", "'A' AS label", "id AS item_id", "false AS is_open"
+    )
+    pages = [body.removeprefix("A - ").split("; ") for *_, body in rows_of(label_pages(items, "key", "|", 50))]
+    assert [len(page) for page in pages] == [50] * 40 + [10]
+    assert [int(entry) for page in pages for entry in page] == list(ids)
 
 
 @pytest.fixture

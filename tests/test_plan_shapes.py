@@ -7,13 +7,20 @@ import pytest
 from casedesk import Desk
 from casedesk.analytics import queries as analytics
 from casedesk.catalogue import QUERIES
+from casedesk.jobs.refine import published_cases
+from casedesk.jobs.schedule import open_run, run_scheduled
 from casedesk.plans import queries
+from casedesk.plans.classification import classification
 from casedesk.plans.worklist import open_worklist
+from casedesk.settings import DEFAULTS
 from casedesk.sources.schemas import SCHEMAS
+from tests.sessions import recorded_scans
 
 PLANS = [name for name, query in QUERIES.items() if query.__module__ == queries.__name__]
 ANALYSES = [name for name, query in QUERIES.items() if query.__module__ == analytics.__name__]
-GROWING_TABLES = re.compile("wf_cases|wf_activities|case_fields|crm_requests|beneficiaries|anchors")
+GROWING_TABLES = re.compile(
+    "wf_cases|wf_activities|case_fields|crm_requests|beneficiaries|anchors|providers"
+)
 
 
 @pytest.fixture
@@ -54,11 +61,36 @@ def test_plans_use_equi_joins_in_the_jvm_and_broadcast_nothing_that_grows(plan_o
 
 
 @pytest.mark.parametrize("name", PLANS)
-def test_steps_and_fields_are_reduced_before_their_first_shuffle(plan_of, name):
+def test_rows_are_combined_or_spread_before_their_first_shuffle(plan_of, name):
+    # Slices, or the time of a finish, deal a hot case's rows out over many tasks.
+    spreading = re.compile(r"hashpartitioning\(\w+#\w+, (_slice|finished_at)#")
     for scan, ancestors in scans_with_ancestors(plan_of(name)):
         if re.search("wf_activities|case_fields|crm_requests|wf_cases", scan):
-            before, shuffled, _ = "\n".join(ancestors).partition("Exchange ")
-            assert not shuffled or re.search("Aggregate|WindowGroupLimit", before), scan
+            before, shuffled, after = "\n".join(ancestors).partition("Exchange ")
+            combined = re.search("Aggregate|WindowGroupLimit", before)
+            assert not shuffled or combined or spreading.match(after), scan
+
+
+def test_the_last_finisher_shuffles_nothing_but_a_row_per_case_to_aggregate_it(plan_of):
+    for scan, ancestors in scans_with_ancestors(plan_of("last_finisher")):
+        before = "\n".join(ancestors).partition("Exchange ")[0]
+        assert not re.search(r"Aggregate\(keys?=\[case_id#\w+, finished_at", before), scan
+
+
+def test_a_case_gets_its_briefing_after_the_last_shuffle_and_sort(
+    large, sample_folder, plan_of, tmp_path, capsys
+):
+    run = open_run(large, sample_folder, str(tmp_path), DEFAULTS)
+    classification(run.desk(), published_cases(run)).explain()
+    for plan in (capsys.readouterr().out, plan_of("review_comment")):
+        above, attached, _ = re.split(r"(Join \[customer_code#\w+, _slice#)", plan, maxsplit=1)
+        assert attached and not re.search(r"Exchange|Sort \[", above)
+
+
+def test_a_scheduled_run_reads_the_steps_twice(spark, sample_folder, tmp_path):
+    with recorded_scans(spark) as scans:
+        run_scheduled(spark, sample_folder, str(tmp_path), DEFAULTS)
+    assert sum("wf_activities.parquet" in location for location in scans) == 2
 
 
 def test_scans_read_only_the_columns_and_rows_they_need(plan_of):

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from casedesk.catalogue import QUERIES
-from casedesk.jobs import audit, report, schedule
+from casedesk.jobs import audit, backfill, catalog, report, schedule
 from casedesk.jobs.run import Run
 from casedesk.session import build_session
 from casedesk.settings import DEFAULTS, Settings
@@ -22,18 +22,23 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _run(arguments: argparse.Namespace) -> None:
     """Assign, refine and classify."""
-    schedule.run_scheduled(
-        build_session(),
-        arguments.input,
-        arguments.output,
-        _settings(arguments),
-        arguments.environment,
-    )
+    if arguments.catalog:
+        settings = _settings(arguments)
+        catalog.run_on_catalog(build_session(), arguments.input, arguments.output, settings)
+    else:
+        schedule.carry_out(_open_run(arguments), arguments.environment)
+
+
+def _backfill(arguments: argparse.Namespace) -> None:
+    """Replay the assignment at past moments."""
+    run = _open_run(arguments)
+    backfill.backfill_assignments(run.inputs, run.output_folder, arguments.moments)
 
 
 def _report(arguments: argparse.Namespace) -> None:
     """Write the report from the stored classification and print its folder."""
-    print(report.publish(_open_run(arguments), arguments.format))
+    view = f"{arguments.output}.classification" if arguments.catalog else None
+    print(report.publish(_open_run(arguments), arguments.format, view))
 
 
 def _audit(arguments: argparse.Namespace) -> None:
@@ -55,13 +60,10 @@ def _list(arguments: argparse.Namespace) -> None:
 
 
 def _open_run(arguments: argparse.Namespace) -> Run:
-    return schedule.open_run(
-        build_session(),
-        arguments.input,
-        arguments.output,
-        _settings(arguments),
-        arguments.environment,
-    )
+    places = (build_session(), arguments.input, arguments.output, _settings(arguments))
+    if arguments.catalog:
+        return catalog.open_catalog_run(*places)
+    return schedule.open_run(*places, arguments.environment)
 
 
 def _settings(arguments: argparse.Namespace) -> Settings:
@@ -97,9 +99,13 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    add("run", _run, shared)
-    publishing = add("report", _report, shared)
+    parser.set_defaults(catalog=False)
+    running, publishing = add("run", _run, shared), add("report", _report, shared)
+    for named in (running, publishing):
+        named.add_argument("--catalog", action="store_true", help="input and output are namespaces")
     publishing.add_argument("--format", choices=report.FORMATS, default="parquet")
+    replaying = add("backfill", _backfill, shared)
+    replaying.add_argument("moments", type=datetime.fromisoformat, nargs="+", help="as for --now")
     add("audit", _audit, shared)
     add("query", _query, shared).add_argument("name", choices=QUERIES, metavar="NAME")
     add("list", _list)

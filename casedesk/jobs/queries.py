@@ -3,18 +3,34 @@
 Each runs in full, but into a new folder under `spark.checkpoint.dir`, and returns what it stored.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from datetime import timedelta
 
-from casedesk.jobs import assign, audit, classify, oversight, refine, report, schedule
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from casedesk.jobs import (
+    assign,
+    audit,
+    backfill,
+    catalog,
+    classify,
+    oversight,
+    refine,
+    report,
+    schedule,
+)
 from casedesk.jobs.run import Run
 from casedesk.plans.briefing import with_profile_only
-from casedesk.plans.cases import narrowed_to_held
 from casedesk.plans.classification import CLASSIFICATION_COLUMNS, reported_cases
 from casedesk.plans.handover import with_handover
 from casedesk.plans.refinement import REFINED_COLUMNS
 from casedesk.plans.worklist import reviewed_worklist
 from casedesk.settings import DEFAULTS, Settings
-from casedesk.sources.scratch import scratch_folder
+from casedesk.sources.desk import Desk
+from casedesk.sources.scratch import materialize, scratch_folder
+
+BACKFILL_DAYS = 3
 
 
 def scheduled_run(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -23,6 +39,32 @@ def scheduled_run(spark: SparkSession, folder: str, settings: Settings = DEFAULT
     return schedule.outcome(run)
 
 
+def catalog_run(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The scheduled run between two new namespaces; its results, read through their names."""
+    suffix = uuid.uuid4().hex
+    source, target = f"casedesk_input_{suffix}", f"casedesk_output_{suffix}"
+    for namespace in (source, target):
+        spark.sql(f"CREATE DATABASE {namespace} LOCATION :at", {"at": scratch_folder(spark, "trial")})
+    catalog.name_tables(spark, folder, source)
+    catalog.run_on_catalog(spark, source, target, settings)
+
+    anchors = spark.table(f"{target}.anchors").select("case_id", "analyst", "origin", "phase", "profile")
+    refined = spark.table(f"{target}.refined").select(
+        "case_id", F.col("phase").alias("refined_phase"), "review_note", "member_name"
+    )
+    classified = schedule.headline(spark.table(f"{target}.classification"))
+    return anchors.join(refined, "case_id", "left").join(classified, "case_id", "left")
+
+
+def backfill_assignments(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The anchors after replaying the assignment at this time of day on the last three days."""
+    moments = [settings.now - timedelta(days=back) for back in range(BACKFILL_DAYS)]
+    desk = Desk.from_folder(spark, folder, settings)
+    return backfill.backfill_assignments(desk, scratch_folder(spark, "trial"), moments)
+
+
 def assign_cases(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The whole anchor table after all four stages of the assignment."""
     run = _trial(spark, folder, settings)
@@ -68,7 +110,7 @@ def merge_phase_review(
 ) -> DataFrame:
     """The whole anchor table after reviewed phases and focal redirections are written back."""
     run = _trial(spark, folder, settings)
-    refine.merge_review(run, reviewed_worklist(run.desk()))
+    refine.merge_review(run, materialize(reviewed_worklist(run.desk()), "review"))
     return run.anchors.read()
 
 
@@ -85,8 +127,9 @@ def merge_critical_profile(
     """The whole anchor table after just the critical profiles are refreshed."""
     run = _trial(spark, folder, settings)
     desk = run.desk()
-    cases = with_handover(narrowed_to_held(desk), reported_cases(desk, reviewed_worklist(desk)))
-    classify.merge_profiles(run, with_profile_only(desk, cases))
+    cases = with_handover(desk, reported_cases(desk, reviewed_worklist(desk)))
+    profiles = with_profile_only(desk, cases).select("case_id", "profile")
+    classify.merge_profiles(run, materialize(profiles, "profiles"))
     return run.anchors.read()
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casedesk.sources.desk import table_path
 from casedesk.sources.schemas import SCHEMAS
-from casedesk.sources.scratch import scratch_folder
+from casedesk.sources.stored import StoredTable
 
 # A replay has about this many batches, or more if they would exceed this many files each.
 REPLAY_BATCHES = 3
@@ -21,19 +21,17 @@ def arriving(spark: SparkSession, table: str, landing: str, files_per_batch: int
 
 
 def replayed(
-    spark: SparkSession, folder: str, table: str, batches: int = REPLAY_BATCHES
+    spark: SparkSession, folder: str, table: str, job_folder: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """A stored table as a stream of several batches, for backfilling a streaming job.
 
-    A table of many files is read where it lies. Only one with fewer files than batches is first
-    copied, unchanged and in order, into enough files.
+    At the first start the table is copied, unchanged and in order, into enough files inside the
+    job's folder. A restart reads those same files. To follow a folder in place, use `arriving`.
     """
-    landing = table_path(folder, table)
-    rows = spark.read.schema(SCHEMAS[table]).parquet(landing)
-    files = len(rows.inputFiles())
-    if files < batches:
-        landing = scratch_folder(spark, "replay")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(landing)
-        files = len(spark.read.schema(rows.schema).parquet(landing).inputFiles())
-    per_batch = min(max(round(files / batches), 1), REPLAY_BATCH_FILES)
-    return arriving(spark, table, landing, per_batch)
+    copy = StoredTable(spark, f"{job_folder}/input/{table}", SCHEMAS[table])
+    if not copy.exists():
+        rows = spark.read.schema(SCHEMAS[table]).parquet(table_path(folder, table))
+        copy.replace(rows, "replay", maxRecordsPerFile=math.ceil(rows.count() / batches))
+    (landing,) = copy.folders()
+    per_batch = round(len(copy.read().inputFiles()) / batches)
+    return arriving(spark, table, landing, min(max(per_batch, 1), REPLAY_BATCH_FILES))

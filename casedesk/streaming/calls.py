@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from casedesk.functions.names import known_customer_key
 from casedesk.functions.times import is_set, time_block
-from casedesk.sources.scratch import cached
+from casedesk.sources.stored import StoredTable
 from casedesk.streaming.running import (
     StreamJob,
     StreamSetup,
-    UpsertTable,
+    append_batch,
     first_sightings,
     start_batches,
 )
@@ -27,8 +27,8 @@ def track_call_bursts(
 ) -> StreamJob:
     """Keep each customer's bursts: runs of calls that are at most `gap` apart.
 
-    Each batch merges its new calls into the stored bursts of their customers, so a late call
-    can join two bursts.
+    Each batch stores the bursts of its own new calls and reads no earlier ones. Stored bursts
+    that touch are joined when the table is read or folded, so a late call can bridge two.
     """
     calls = first_sightings(
         requests.where(is_set("opened_at"))
@@ -36,15 +36,15 @@ def track_call_bursts(
         .select("customer_key", "request_id", "opened_at")
         .dropna(subset=["customer_key"])
     )
-    path = f"{setup.folder}/table"
-    table = UpsertTable(requests.sparkSession, path, ["customer_key"], BURST_SCHEMA)
+    table = StoredTable(requests.sparkSession, f"{setup.folder}/table", BURST_SCHEMA)
 
-    def merge(new_calls: DataFrame, batch_id: int) -> None:
-        with cached(_pieces(new_calls, gap)) as pieces:
-            touched = table.read().join(pieces, "customer_key", "left_semi")
-            table.upsert(_joined(pieces.unionByName(touched), gap), batch_id)
+    def bursts() -> DataFrame:
+        return _joined(table.read(), gap)
 
-    return StreamJob(start_batches(calls, "update", table.stored, merge, setup), table.read)
+    def add(new_calls: DataFrame, batch_id: int) -> None:
+        append_batch(table, _joined(_pieces(new_calls, gap), gap), batch_id, bursts)
+
+    return StreamJob(start_batches(calls, "update", table, add, setup), bursts)
 
 
 def _pieces(calls: DataFrame, gap: timedelta) -> DataFrame:

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casedesk.functions.deadlines import CARD_FIGURES, bucket_counts, deadline_bucket
-from casedesk.plans.cases import is_open, once, with_process
+from casedesk.plans.cases import is_open, with_process
 from casedesk.plans.dealing import analyst_load, deal_in_turn
+from casedesk.plans.facts import step_facts
 from casedesk.plans.report import report_group
 from casedesk.plans.roster import roster_lookup
-from casedesk.plans.routing import at_department, in_line, with_route
+from casedesk.plans.routing import QUEUE_FACTS, at_department, in_line, with_route
 from casedesk.sources.desk import Desk
-from casedesk.sources.scratch import cached
+from casedesk.sources.scratch import materialize, workspace
 from casedesk.sources.stored import StoredTable
 from casedesk.streaming.running import (
     StreamJob,
@@ -22,34 +23,37 @@ from casedesk.streaming.running import (
 )
 
 ASSIGNMENT_SCHEMA = "case_id bigint, route_key string, turn bigint, analyst string"
+TURN_SCHEMA = "route_key string, last_turn bigint"
 CARD_SCHEMA = ", ".join(["card_group string", *(f"{figure} bigint" for figure in CARD_FIGURES)])
 
 
 def deal_arriving_cases(desk: Desk, cases: DataFrame, setup: StreamSetup) -> StreamJob:
     """Deal waiting cases in turn as they arrive, each group going on from its last turn.
 
-    The seats and the cases that may be dealt are fixed at the first start. The table of
-    assignments is the job's only state: it says which cases are dealt and whose turn is next,
-    so the two cannot disagree after a restart.
+    The seats and the cases that may be dealt are taken from the desk at every start, so a restart
+    sees refreshed tables. The stream's keyed state knows the cases seen, and each batch stores
+    the groups' last turns; no batch reads the assignments of earlier ones.
     """
     spark = desk.spark
-    seats = StoredTable(spark, f"{setup.folder}/seats")
-    seats.replace(analyst_load(desk).select("route_key", "seat_pos", "analyst"), "first-start")
-    eligible = StoredTable(spark, f"{setup.folder}/eligible")
-    unheld = at_department(desk).join(desk.anchors, "case_id", "left_anti")
-    eligible.replace(unheld.select("case_id", "process_name"), "first-start")
+    seats = materialize(analyst_load(desk).select("route_key", "seat_pos", "analyst"), "seats")
+    queue = at_department(desk, step_facts(desk, QUEUE_FACTS))
+    unheld = queue.join(desk.anchors, "case_id", "left_anti").select("case_id", "process_name")
     table = StoredTable(spark, f"{setup.folder}/table", ASSIGNMENT_SCHEMA)
+    turns = StoredTable(spark, f"{setup.folder}/turns", TURN_SCHEMA)
 
-    def deal(batch: DataFrame, batch_id: int) -> None:
-        dealt = table.read()
-        new = once(batch, "complement_id").join(dealt, "case_id", "left_anti")
-        routed = with_route(desk, new.join(eligible.read(), "case_id"))
-        with cached(routed.select("case_id", "route_key")) as waiting:
-            turns = _next_turns(desk, waiting, dealt, seats.read())
-            append_batch(table, turns, batch_id, table.read)
+    def deal(new_cases: DataFrame, batch_id: int) -> None:
+        step, last_turns = batch_step(batch_id), turns.read()
+        with workspace(spark, "batch") as store:
+            waiting = store(new_cases)
+            append_batch(table, _next_turns(desk, waiting, last_turns, seats), batch_id, table.read)
+        taken = last_turns.union(table.read_step(step).select("route_key", "turn"))
+        turns.replace(taken.groupBy("route_key").agg(F.max("last_turn").alias("last_turn")), step)
 
     arrivals = cases.where(is_open()).select("case_id", "complement_id")
-    return StreamJob(start_batches(arrivals, "append", table, deal, setup), table.read)
+    routed = with_route(desk, arrivals.join(materialize(unheld, "eligible"), "case_id"))
+    seated = routed.join(roster_lookup(desk, seats), "route_key", "left_semi")
+    new = first_sightings(seated.select("case_id", "route_key"), key=["case_id"])
+    return StreamJob(start_batches(new, "update", turns, deal, setup), table.read)
 
 
 def keep_deadline_card(desk: Desk, cases: DataFrame, setup: StreamSetup) -> StreamJob:
@@ -73,12 +77,13 @@ def keep_deadline_card(desk: Desk, cases: DataFrame, setup: StreamSetup) -> Stre
     return StreamJob(start_batches(arrivals, "update", table, publish, setup), table.read)
 
 
-def _next_turns(desk: Desk, waiting: DataFrame, dealt: DataFrame, seats: DataFrame) -> DataFrame:
-    last_turns = dealt.groupBy("route_key").agg(F.max("turn").alias("last_turn"))
+def _next_turns(
+    desk: Desk, waiting: DataFrame, last_turns: DataFrame, seats: DataFrame
+) -> DataFrame:
     line = (
         in_line(waiting)
         .join(roster_lookup(desk, last_turns), "route_key", "left")
         .withColumn("turn", F.zeroifnull("last_turn") + F.col("queue_pos"))
     )
-    seated = deal_in_turn(desk, line, seats, turn="turn").where(F.col("seat").isNotNull())
+    seated = deal_in_turn(desk, line, seats, turn="turn")
     return seated.select("case_id", "route_key", "turn", "seat.analyst")

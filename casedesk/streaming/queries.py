@@ -1,10 +1,12 @@
 """The streaming jobs as backfills on a folder of input tables.
 
-Each replays the stored rows in batches, keeps its state in a new folder under
-`spark.checkpoint.dir`, and returns its final table.
+Each replays the stored rows in batches, keeps its state in `job_folder` and returns its final
+table. Called again with that folder after a stop, it carries on where it was. Without a
+`job_folder` it starts afresh in a new one under `spark.checkpoint.dir`.
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,68 +17,71 @@ from casedesk.sources.scratch import scratch_folder
 from casedesk.sources.streams import replayed
 from casedesk.streaming.calls import track_call_bursts
 from casedesk.streaming.cases import deal_arriving_cases, keep_deadline_card
-from casedesk.streaming.running import StreamSetup
+from casedesk.streaming.running import StreamJob, StreamSetup
 from casedesk.streaming.steps import count_hourly_closures, raise_late_alerts, track_case_state
 
 # Every state partition costs a few files per batch, so each should have this much input at least.
 INPUT_BYTES_PER_PARTITION = 1024 * 1024
 
 
-def stream_case_state(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def stream_case_state(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, job_folder: str | None = None
+) -> DataFrame:
     """Each case's current step, last finish and last update."""
-    desk = Desk.from_folder(spark, folder, settings)
-    steps = replayed(spark, folder, "wf_activities")
-    return track_case_state(desk, steps, _backfill(desk.activities)).result()
+    return _backfill(track_case_state, ["wf_activities"], spark, folder, settings, job_folder)
 
 
 def stream_hourly_closures(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, job_folder: str | None = None
 ) -> DataFrame:
     """The finished and the late steps per hour and work group."""
-    desk = Desk.from_folder(spark, folder, settings)
-    steps = replayed(spark, folder, "wf_activities")
-    return count_hourly_closures(desk, steps, _backfill(desk.activities)).result()
+    return _backfill(count_hourly_closures, ["wf_activities"], spark, folder, settings, job_folder)
 
 
 def stream_late_alerts(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, job_folder: str | None = None
 ) -> DataFrame:
     """One alert for each step finished after its case's deadline."""
-    desk = Desk.from_folder(spark, folder, settings)
-    cases = replayed(spark, folder, "wf_cases")
-    steps = replayed(spark, folder, "wf_activities")
-    return raise_late_alerts(desk, cases, steps, _backfill(desk.activities)).result()
+    tables = ["wf_cases", "wf_activities"]
+    return _backfill(raise_late_alerts, tables, spark, folder, settings, job_folder)
 
 
 def stream_assign_cases(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, job_folder: str | None = None
 ) -> DataFrame:
     """The waiting cases, dealt in turn in the order of their arrival."""
-    desk = Desk.from_folder(spark, folder, settings)
-    cases = replayed(spark, folder, "wf_cases")
-    return deal_arriving_cases(desk, cases, _backfill(desk.cases)).result()
+    return _backfill(deal_arriving_cases, ["wf_cases"], spark, folder, settings, job_folder)
 
 
 def stream_deadline_card(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, job_folder: str | None = None
 ) -> DataFrame:
     """All open cases per report group and deadline bucket."""
-    desk = Desk.from_folder(spark, folder, settings)
-    cases = replayed(spark, folder, "wf_cases")
-    return keep_deadline_card(desk, cases, _backfill(desk.cases)).result()
+    return _backfill(keep_deadline_card, ["wf_cases"], spark, folder, settings, job_folder)
 
 
 def stream_call_bursts(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, job_folder: str | None = None
 ) -> DataFrame:
     """Each customer's bursts of calls."""
-    desk = Desk.from_folder(spark, folder, settings)
-    requests = replayed(spark, folder, "crm_requests")
-    return track_call_bursts(requests, _backfill(desk.crm_requests)).result()
+
+    def job(_: Desk, requests: DataFrame, setup: StreamSetup) -> StreamJob:
+        return track_call_bursts(requests, setup)
+
+    return _backfill(job, ["crm_requests"], spark, folder, settings, job_folder)
 
 
-def _backfill(table: DataFrame) -> StreamSetup:
-    spark = table.sparkSession
-    useful = math.ceil(stored_bytes(table) / INPUT_BYTES_PER_PARTITION)
+def _backfill(
+    job: Callable[..., StreamJob],
+    tables: list[str],
+    spark: SparkSession,
+    folder: str,
+    settings: Settings,
+    job_folder: str | None,
+) -> DataFrame:
+    desk = Desk.from_folder(spark, folder, settings)
+    job_folder = job_folder or scratch_folder(spark, "backfill")
+    streams = [replayed(spark, folder, table, job_folder) for table in tables]
+    useful = math.ceil(stored_bytes(desk.table(tables[-1])) / INPUT_BYTES_PER_PARTITION)
     partitions = min(useful, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return StreamSetup(scratch_folder(spark, "backfill"), state_partitions=partitions)
+    return job(desk, *streams, StreamSetup(job_folder, state_partitions=partitions)).result()

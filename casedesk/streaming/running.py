@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from casedesk.sources.files import stored_bytes
 from casedesk.sources.stored import StoredTable
 
 STATE_OPTIONS = {
@@ -19,8 +20,9 @@ STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# A table's batches are folded into one once there are more than this many.
+# After every so many batches, a table is folded into one write if it has grown by this factor.
 BATCHES_BEFORE_FOLDING = 32
+GROWTH_BEFORE_FOLDING = 1.25
 
 
 @dataclass(frozen=True)
@@ -85,9 +87,16 @@ def batch_step(batch_id: int) -> str:
 def append_batch(
     table: StoredTable, rows: DataFrame, batch_id: int, folded: Callable[[], DataFrame]
 ) -> None:
-    """Append a batch, and now and then replace the many small writes by the `folded` rows."""
+    """Append a batch, and now and then replace the many small writes by the `folded` rows.
+
+    A fold reads the whole table. As it waits for growth, its cost stays in step with the batches'.
+    """
     table.append(rows, batch_step(batch_id))
-    if len(table.folders()) > BATCHES_BEFORE_FOLDING:
+    base, *batches = table.folders()
+    if not batches or len(batches) % BATCHES_BEFORE_FOLDING:
+        return
+    before = stored_bytes(table.spark.read.parquet(base))
+    if stored_bytes(table.read()) >= GROWTH_BEFORE_FOLDING * before:
         table.replace(folded(), f"fold-{batch_id}")
 
 
@@ -122,16 +131,18 @@ def start_batches(
     return start(rows.sparkSession, writer, setup)
 
 
-def first_sightings(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch that first brings it. Needs update mode.
+def first_sightings(rows: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
+    """Each distinct row, or one row per `key`, in the batch that first brings it; in update mode.
 
     `dropDuplicates` would send every copy of a row to one task. An aggregate merges them before
     the shuffle, and a row is new if all its sightings have the same batch time.
     """
+    key = key or rows.columns
+    others = [F.min(name).alias(name) for name in rows.columns if name not in key]
     sightings = (
         rows.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*rows.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_new"))
+        .groupBy(*key)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_new"), *others)
     )
     return sightings.where("_new").drop("_new")
 

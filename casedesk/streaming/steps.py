@@ -1,13 +1,18 @@
 """Jobs on the stream of steps: the state of each case, hourly closures and late alerts."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casedesk.functions.times import hour_of, if_set, is_set, seconds_between
-from casedesk.operators.skew import hot_keys, join_sliced
-from casedesk.plans.cases import is_uncancelled, once
+from casedesk.operators.skew import hot_among, hot_keys, join_sliced
+from casedesk.plans.cases import is_uncancelled
 from casedesk.plans.steps import comparable, latest_open_step, with_type
 from casedesk.sources.desk import Desk
+from casedesk.sources.files import exists
+from casedesk.sources.scratch import materialize
 from casedesk.sources.stored import StoredTable
 from casedesk.streaming.running import (
     StreamJob,
@@ -21,6 +26,10 @@ from casedesk.streaming.running import (
 
 NO_GROUP = "SEM GRUPO"
 CLOSURES_SCHEMA = "hour_start timestamp_ntz, work_group string, closures bigint, late_steps bigint"
+ALERT_SCHEMA = """
+    case_id bigint, type_id bigint, finished_at timestamp_ntz, late_seconds bigint,
+    work_group string, due_at timestamp_ntz
+"""
 
 
 def track_case_state(desk: Desk, steps: DataFrame, setup: StreamSetup) -> StreamJob:
@@ -78,18 +87,48 @@ def raise_late_alerts(
 ) -> StreamJob:
     """Append one alert per step finished after its case's deadline, whichever arrives first.
 
-    The join's state is sliced for the cases that are hot in the desk's stored steps. That list
-    is fixed at the first start, because state cannot move between slices afterwards.
+    The join's state is sliced for the cases that are hot in the desk's stored steps at the first
+    start; state cannot move between slices afterwards. A case that turns hot later shows in the
+    job's own alerts. From the next start on, its deadline is broadcast and its steps skip the join.
     """
-    hot_cases = StoredTable(desk.spark, f"{setup.folder}/hot_cases")
-    hot_cases.replace(hot_keys(desk.activities, "case_id"), "first-start")
-    deadlines = once(cases.where(is_uncancelled() & is_set("due_at")), "due_at")
-    finish = ["type_id", "finished_at"]
-    finishes = steps.where(is_set("finished_at")).select("case_id", *finish).dropDuplicates()
-    matched = join_sliced(finishes, deadlines, "case_id", "inner", hot_cases.read(), finish)
-    late = matched.where(F.col("finished_at") > F.col("due_at"))
+    spark, folder = desk.spark, f"{setup.folder}/alerts"
+
+    def raised() -> DataFrame:
+        if not exists(spark, folder):
+            return spark.createDataFrame([], ALERT_SCHEMA).limit(0)
+        return spark.read.schema(ALERT_SCHEMA).parquet(folder)
+
+    sliced = StoredTable(spark, f"{setup.folder}/hot_cases")
+    sliced.replace(hot_keys(desk.activities, "case_id"), "first-start")
+    deadline, finish = ["case_id", "due_at"], ["type_id", "finished_at"]
+    turned_hot = hot_among(raised().groupBy(*deadline).count(), deadline, F.col("count"))
+    turned_hot = F.broadcast(materialize(turned_hot.select(*deadline), "hot-deadlines"))
+
+    deadlines = _once_each(cases.where(is_uncancelled() & is_set("due_at")).select(*deadline))
+    finishes = _once_each(steps.where(is_set("finished_at")).select("case_id", *finish))
+    looked_up = finishes.join(turned_hot, "case_id", "left")
+    waiting = looked_up.where(F.col("due_at").isNull()).drop("due_at")
+    matched = join_sliced(waiting, deadlines, "case_id", "inner", sliced.read(), finish)
+    late = matched.unionByName(looked_up).where(F.col("finished_at") > F.col("due_at"))
+
     delay = seconds_between("due_at", "finished_at").alias("late_seconds")
-    alerts = with_type(desk, late, "work_group").select("case_id", *finish, delay, "work_group")
-    folder = f"{setup.folder}/alerts"
-    query = start(desk.spark, alerts.writeStream.format("parquet").option("path", folder), setup)
-    return StreamJob(query, lambda: desk.spark.read.schema(alerts.schema).parquet(folder))
+    alerts = with_type(desk, late, "work_group").select(
+        "case_id", *finish, delay, "work_group", "due_at"
+    )
+    query = start(spark, alerts.writeStream.format("parquet").option("path", folder), setup)
+    return StreamJob(query, lambda: raised().drop("due_at"))
+
+
+def _once_each(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in append mode.
+
+    `dropDuplicates` combines nothing before its shuffle. Each task therefore first drops the
+    copies within every Arrow batch, so that a storm of redeliveries does not reach one task.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distinct = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
+
+    return rows.mapInArrow(thinned, rows.schema).dropDuplicates()

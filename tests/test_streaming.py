@@ -1,5 +1,6 @@
 """Streaming jobs that are stopped at the worst moment and restarted after more rows have come."""
 
+import time
 from collections import defaultdict
 from datetime import datetime, timedelta
 
@@ -8,13 +9,14 @@ import pytest
 from casedesk import Desk
 from casedesk.sources.streams import arriving, replayed
 from casedesk.statements import statement
-from casedesk.streaming import running
+from casedesk.streaming import queries, running
 from casedesk.streaming.calls import track_call_bursts
 from casedesk.streaming.cases import deal_arriving_cases, keep_deadline_card
 from casedesk.streaming.running import StreamSetup, UpsertTable
 from casedesk.streaming.steps import count_hourly_closures, raise_late_alerts, track_case_state
-from tests.building import write_rows
+from tests.building import DEPARTMENT, NOW, case, step, write_rows
 from tests.comparing import assert_matches_sql, rows_of, run_sql
+from tests.sessions import recorded_scans
 
 JOBS = {
     "stream_case_state": (track_case_state, ["wf_activities"]),
@@ -72,7 +74,60 @@ def test_turns_go_on_without_gaps_across_a_restart(interrupted, messy_folder):
     assert dealt == sorted(expected)
 
 
-def test_a_late_call_joins_two_bursts(spark, tmp_path):
+@pytest.mark.parametrize("name", [*JOBS, "stream_assign_cases"])
+def test_a_backfill_that_is_stopped_midway_resumes_in_its_folder(
+    spark, messy_folder, tmp_path, monkeypatch, name
+):
+    def stop_after_a_batch(job):
+        while job.query.isActive and not (tmp_path / "checkpoint" / "commits" / "0").exists():
+            time.sleep(0.005)
+        job.query.stop()
+
+    backfill = getattr(queries, name)
+    with monkeypatch.context() as patch:
+        patch.setattr(running.StreamJob, "result", stop_after_a_batch)
+        backfill(spark, messy_folder, job_folder=str(tmp_path))
+    assert not (tmp_path / "checkpoint" / "commits" / "2").exists()
+    resumed = backfill(spark, messy_folder, job_folder=str(tmp_path))
+    assert rows_of(resumed) == rows_of(backfill(spark, messy_folder))
+
+
+def test_dealing_sees_refreshed_tables_and_reads_no_earlier_batch(spark, make_desk, tmp_path):
+    def dealt_after(case_id):
+        desk = make_desk(
+            processes=[{"process_id": "1", "process_name": "A", "own_route": True}],
+            activity_types=[{"type_id": 1, "process_id": "1", "work_group": DEPARTMENT}],
+            roster=[{"loaded_on": NOW.date(), "route_group": "A", "analyst": "ANA", "status": "Ativo"}],
+            wf_activities=[step(known) for known in range(case_id + 1)],
+        )
+        write_rows(tmp_path / "cases" / f"{case_id}.parquet", "wf_cases", [case(0), case(case_id)])
+        cases = arriving(spark, "wf_cases", str(tmp_path / "cases"), 1)
+        with recorded_scans(spark) as scans:
+            table = deal_arriving_cases(desk, cases, StreamSetup(str(tmp_path / "job"), None, 1)).result()
+        return rows_of(table), [scan for scan in scans if "/job/table/" in scan]
+
+    dealt, own_reads = [dealt_after(case_id) for case_id in range(3)][-1]
+    assert dealt == [(case_id, "A", case_id + 1, "ANA") for case_id in range(3)]
+    assert len(own_reads) == 1 and "batch-2" in own_reads[0] and "batch-1" not in own_reads[0]
+
+
+def test_a_case_that_turns_hot_leaves_the_join_at_the_next_start(large, empty_folder, tmp_path):
+    def alerts_after(first, count):
+        steps = [step(1, finished_at=NOW + timedelta(seconds=n)) for n in range(first, first + count)]
+        write_rows(tmp_path / "wf_activities" / f"{first}.parquet", "wf_activities", steps * 2)
+        streams = [arriving(large, table, str(tmp_path / table), 1) for table in JOBS[name][1]]
+        job = raise_late_alerts(desk, *streams, StreamSetup(str(tmp_path / "job"), None, 1))
+        seconds = sorted(row.late_seconds for row in job.result().collect())
+        (join,) = [op for op in job.query.lastProgress.stateOperators if "Join" in op.operatorName]
+        return seconds, join.numRowsUpdated
+
+    name, desk = "stream_late_alerts", Desk.from_folder(large, empty_folder)
+    write_rows(tmp_path / "wf_cases" / "0.parquet", "wf_cases", [case(1, due_at=NOW)])
+    assert alerts_after(1, 30) == (list(range(1, 31)), 31)
+    assert alerts_after(21, 30) == (list(range(1, 51)), 0)
+
+
+def test_a_late_call_joins_two_bursts_though_no_batch_reads_them(spark, tmp_path):
     first = datetime(2026, 5, 1)
     landing, setup = tmp_path / "calls", StreamSetup(str(tmp_path / "job"), state_partitions=1)
 
@@ -82,8 +137,10 @@ def test_a_late_call_joins_two_bursts(spark, tmp_path):
             for hour in hours
         ]
         write_rows(landing / f"{hours[0]}.parquet", "crm_requests", calls)
-        job = track_call_bursts(arriving(spark, "crm_requests", str(landing), 1), setup)
-        return rows_of(job.result())
+        with recorded_scans(spark) as scans:
+            table = track_call_bursts(arriving(spark, "crm_requests", str(landing), 1), setup).result()
+        assert scans and not any("/job/table/" in scan for scan in scans)
+        return rows_of(table)
 
     assert len(bursts_after(0, 144)) == 2
     assert bursts_after(72) == [("7", first, first + timedelta(hours=144), 3)]
@@ -93,7 +150,7 @@ def test_a_replay_comes_in_several_batches_and_leaves_the_session_as_it_was(
     spark, messy_folder, messy_tables, tmp_path
 ):
     before = spark.conf.getAll
-    cases = replayed(spark, messy_folder, "wf_cases")
+    cases = replayed(spark, messy_folder, "wf_cases", str(tmp_path))
     setup = StreamSetup(str(tmp_path), state_partitions=1)
     job = keep_deadline_card(Desk.from_folder(spark, messy_folder), cases, setup)
     job.result()
@@ -113,7 +170,7 @@ def test_a_table_of_many_files_is_followed_where_it_lies(
     steps = messy_tables["wf_activities"]
     for part in range(3):
         land(part)
-    stream = replayed(spark, str(tmp_path), "wf_activities")
+    stream = arriving(spark, "wf_activities", str(tmp_path / "wf_activities.parquet"), 1)
     setup = StreamSetup(str(tmp_path / "job"), interval="100 milliseconds", state_partitions=1)
     job = track_case_state(Desk.from_folder(spark, messy_folder), stream, setup)
     try:

@@ -1,5 +1,7 @@
 """What the models share: the cut-off date, and words and categories as hashed features."""
 
+import re
+import unicodedata
 from datetime import timedelta
 
 from pyspark.ml.feature import HashingTF
@@ -7,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casedesk.functions import ColumnOrName, as_column
+from casedesk.functions.names import ACCENTED
 from casedesk.functions.text import without_tags
 from casedesk.functions.times import moment
 from casedesk.settings import Settings
@@ -14,15 +17,24 @@ from casedesk.settings import Settings
 HELD_OUT_DAYS = 30
 FEATURE_SLOTS = 2**15
 
+# A word is any run of letters, combining accents and digits; "1.250,00" is one.
+WORD = r"[\p{L}\p{M}\p{N}]+(?:(?<=\d)[.,][\d.,]*\d)?"
+
 
 def cutoff(settings: Settings) -> Column:
     """The midnight before which a model may learn."""
     return moment(settings.today - timedelta(days=HELD_OUT_DAYS))
 
 
-def words(text: ColumnOrName) -> Column:
-    """The words of a whole text, in upper case and without its markup; none for null."""
-    return F.regexp_extract_all(F.upper(without_tags(text)), F.lit(r"\p{L}{3,}"), 0)
+def words(text: ColumnOrName, *marks: str) -> Column:
+    """The words of a whole text, and any of `marks`, in lower case and without its markup.
+
+    A Portuguese accent that was typed as a combining mark is joined to its letter.
+    """
+    plain = F.lower(F.regexp_replace(without_tags(text), r"&\w+;", " "))
+    for letter in ACCENTED.lower():
+        plain = F.replace(plain, F.lit(unicodedata.normalize("NFD", letter)), F.lit(letter))
+    return F.regexp_extract_all(plain, F.lit("|".join([WORD, *map(re.escape, marks)])), 0)
 
 
 def categories(**values: ColumnOrName) -> Column:

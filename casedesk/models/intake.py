@@ -5,60 +5,70 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casedesk.functions.times import day_of, moment
+from casedesk.functions.times import day_of, is_set, moment
 from casedesk.operators.lookups import broadcast_if_small
 from casedesk.plans.cases import once
 from casedesk.sources.desk import Desk
 
 HORIZON_DAYS = 14
 
-# Older weeks are thinned by archiving and would drag the forecast down.
-HISTORY_DAYS = 42
+# A day's weight halves every so many days back, since older weeks are thinned by archiving.
+HALF_LIFE_DAYS = 10.0
 
 SUNDAY = 6
 
 
-def forecast_intake(desk: Desk, first_day: date | None = None) -> DataFrame:
+def forecast_intake(
+    desk: Desk, first_day: date | None = None, half_life: float = HALF_LIFE_DAYS
+) -> DataFrame:
     """The `forecast` for two weeks from `first_day` on, beside the `actual` count.
 
     By default these are the two weeks before today, which shows how good the forecast is. It is
-    the desk's mean intake on that kind of day, times the process's share of recent cases. The
-    kinds are the days of the week, with a holiday counting as a Sunday.
+    the desk's mean intake on that kind of day, recent days weighing more, times the process's
+    share of the cases. Both are learnt from every earlier date. The kinds are the days of the
+    week, with a holiday counting as a Sunday.
     """
     first_day = first_day or desk.settings.today - timedelta(days=HORIZON_DAYS)
-    daily = _daily_intake(
-        desk, first_day - timedelta(days=HISTORY_DAYS), first_day + timedelta(days=HORIZON_DAYS)
-    )
-    # Every window is over the grid of processes and dates, which does not grow with the cases.
-    seen = F.when(F.col("on_date") < first_day, F.col("actual"))
-    means = daily.withColumns(
-        {
-            "process_mean": F.avg(seen).over(Window.partitionBy("process_id")),
-            "kind_mean": F.avg(seen).over(Window.partitionBy("kind")),
-        }
-    )
-    overall_mean = F.avg("process_mean").over(Window.partitionBy("kind"))
-    forecast = F.zeroifnull(F.try_divide(F.col("process_mean") * F.col("kind_mean"), overall_mean))
-    return means.select("process_id", "on_date", "actual", forecast.alias("forecast")).where(
-        F.col("on_date") >= first_day
+    until = first_day + timedelta(days=HORIZON_DAYS)
+    opened = desk.cases.where(is_set("opened_at") & (F.col("opened_at") < moment(until)))
+    keys, past = ["process_id", "on_date"], F.col("on_date") < first_day
+    counts = once(opened, "process_id", day_of("opened_at").alias("on_date")).groupBy(*keys).count()
+
+    earlier = counts.where(past)
+    share = F.sum("count") / earlier.agg(F.sum("count")).scalar()
+    shares = earlier.groupBy("process_id").agg(share.alias("share"))
+
+    # The window is over the calendar, which does not grow with the cases.
+    weight = F.when(past, F.pow(0.5, F.datediff(F.lit(first_day), "on_date") / half_life))
+    alike = Window.partitionBy("kind")
+    mean = F.try_divide(F.sum(weight * F.col("cases")).over(alike), F.sum(weight).over(alike))
+    days = _daily_totals(desk, counts, first_day, until).select("on_date", mean.alias("mean"))
+
+    dates = F.explode(F.sequence(F.lit(first_day), F.date_sub(F.lit(until), 1)))
+    return (
+        desk.processes.select("process_id", dates.alias("on_date"))
+        .join(counts, keys, "left")
+        .join(shares, "process_id", "left")
+        .join(days, "on_date")
+        .select(
+            *keys,
+            F.zeroifnull("count").alias("actual"),
+            F.zeroifnull(F.col("share") * F.col("mean")).alias("forecast"),
+        )
     )
 
 
-def _daily_intake(desk: Desk, first_day: date, until: date) -> DataFrame:
-    """The cases opened for every process on every date, zeros included, and the date's `kind`."""
-    opened_at = F.col("opened_at")
-    opened = desk.cases.where((opened_at >= moment(first_day)) & (opened_at < moment(until)))
-    keys = ["process_id", "on_date"]
-    counts = once(opened, "process_id", day_of(opened_at).alias("on_date")).groupBy(*keys).count()
-    dates = F.sequence(F.lit(first_day), F.lit(until - timedelta(days=1)))
-    grid = desk.processes.select("process_id", F.explode(dates).alias("on_date"))
+def _daily_totals(desk: Desk, counts: DataFrame, first_day: date, until: date) -> DataFrame:
+    """The `cases` opened on every date since the first one, zeros included, and its `kind`."""
+    dates = F.sequence(F.least(F.min("on_date"), F.lit(first_day)), F.date_sub(F.lit(until), 1))
+    calendar = counts.agg(dates.alias("dates")).select(F.explode("dates").alias("on_date"))
     days_off = desk.holidays.select(F.col("holiday").alias("on_date"), F.lit(SUNDAY).alias("kind"))
     return (
-        grid.join(counts, keys, "left")
+        calendar.join(counts.groupBy("on_date").agg(F.sum("count").alias("cases")), "on_date", "left")
         .join(broadcast_if_small(days_off.distinct(), desk.holidays), "on_date", "left")
         .select(
-            *keys,
-            F.zeroifnull("count").alias("actual"),
+            "on_date",
+            F.zeroifnull("cases").alias("cases"),
             F.coalesce("kind", F.weekday("on_date")).alias("kind"),
         )
     )

@@ -36,3 +36,8 @@ def forecast_intake(spark: SparkSession, folder: str, settings: Settings = DEFAU
 def complaint_themes(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The recurring themes of the complaints, and which of them are growing."""
     return themes.complaint_themes(Desk.from_folder(spark, folder, settings))
+
+
+def message_themes(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The recurring themes of the customers' later messages, and which of them are growing."""
+    return themes.message_themes(Desk.from_folder(spark, folder, settings))

@@ -1,140 +1,180 @@
-"""Recurring themes in the complaints, and whether they are becoming more common.
+"""Recurring themes in what customers write, and whether they are becoming more common.
 
-Themes are found as phrases. Two neighbouring words stick together if one of them mostly occurs
-beside the other, and every text is cut wherever they do not. Unlike a topic model, this needs no
-number of themes, gives the same answer every time, and names each theme in the customers' words.
+A theme is a group of phrases. Two phrases are linked if they stand in nearby sentences far more
+often than chance would have it, or if they share a word and are both on the rise. The pieces of a
+stock sentence meet only within that sentence, so they form no theme. Unlike a topic model, this
+needs no number of themes, gives the same answer every time, and does not lose a rare theme.
 """
 
-import math
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from casedesk.functions import holds
-from casedesk.functions.text import without_tags
 from casedesk.functions.times import moment
+from casedesk.models.phrases import NEGATIONS, phrase_uses
+from casedesk.operators.components import with_component
+from casedesk.operators.lookups import join_skewed
+from casedesk.operators.picking import top_per_key
 from casedesk.plans.cases import once
 from casedesk.sources.desk import Desk
-from casedesk.sources.scratch import materialize
+from casedesk.sources.scratch import materialize, workspace
 
 PERIOD_DAYS = 28
+COUNTS = ("texts", "recent_texts", "earlier_texts")
 
-# A phrase recurs if this share of all cases uses it, and at least this many.
+# A phrase recurs if this share of the texts uses it, and at least this many: in all, or in either
+# of the two latest periods alone.
 RECURRING_SHARE = 0.002
-RECURRING_CASES = 5
+RECURRING_TEXTS = 5
 
-# Two words stick together if they are neighbours in this share of the rarer one's uses.
-STICKING_SHARE = 0.6
+# A difference counts from this many standard errors on; high, as many are tested.
+TELLING_SCORE = 3.5
 
-# These stop words turn the meaning of a phrase around, so they stay in it.
-NEGATIONS = ("não", "nem", "sem")
+# Things go together if they meet this many times as often as by chance.
+LIFT = 2.0
 
-# A rise counts as growth from this many standard errors on; high, as many themes are tested.
-GROWTH_SCORE = 3.5
-
-WORD = r"[\p{L}\p{M}]{3,}"
-PUNCTUATION = r"[.,;:!?\n]"
+# A phrase is held against the next few in its text, and linked with its closest few partners.
+NEARBY_PHRASES = 6
+PARTNERS = 2
 
 
 def complaint_themes(desk: Desk) -> DataFrame:
-    """One row per recurring `theme`, with the `cases` that raise it.
-
-    `main_complement_share` is the part of those cases under the theme's commonest complement;
-    a low one marks a theme that the complements do not capture. `recent_share` and
-    `earlier_share` are the parts of all cases that raised the theme in the last four weeks and
-    in the four before, and `growth_score` is their difference in standard errors.
+    """The `find_themes` of the opening texts, counted in cases."""
+    texts = once(desk.cases, "opening_text", "opened_at", "complement_id")
+    found = find_themes(texts.toDF("text_id", "text", "at", "complement_id"), desk.settings.today)
+    return found.withColumnsRenamed({name: name.replace("texts", "cases") for name in COUNTS})
+
+
+def message_themes(desk: Desk) -> DataFrame:
+    """The `find_themes` of what customers wrote after opening their case, counted in messages."""
+    texts = join_skewed(
+        desk.messages.dropDuplicates(["message_id"]),
+        once(desk.cases, "complement_id"),
+        "case_id",
+        "left",
+        source=desk.cases,
+        spread_by=["message_id"],
+        census=desk.messages,
+    ).select("message_id", "body", "sent_at", "complement_id")
+    found = find_themes(texts.toDF("text_id", "text", "at", "complement_id"), desk.settings.today)
+    return found.withColumnsRenamed({name: name.replace("texts", "messages") for name in COUNTS})
+
+
+def find_themes(texts: DataFrame, today: date) -> DataFrame:
+    """One row per theme of rows with a unique `text_id`, a `text`, its time `at` and a complement.
+
+    `theme` is the commonest of its `phrases`. `main_complement_share` is the part of its texts
+    under its commonest complement; a low one marks a theme that the complements do not capture.
+    `recent_share` and `earlier_share` are the parts of all texts that raised it in the last four
+    weeks and in the four before, and `growth_score` is their difference in standard errors.
+    A phrase `is_boilerplate` if it goes with no other phrase, no complement and no period.
     """
-    texts = materialize(_tokenised(desk), "tokens")
-    everything = texts.agg(*_case_counts()).first()
-    support = max(RECURRING_CASES, math.ceil(RECURRING_SHARE * everything.cases))
-    phrases = texts.withColumn("theme", F.explode(_phrases(_sticking_pairs(texts, support))))
-    by_complement = phrases.groupBy("theme", "complement_id").agg(*_case_counts())
-    main = F.max(F.when(F.isnotnull("complement_id"), F.struct("cases", "complement_id")))
-    figures = by_complement.groupBy("theme").agg(
-        F.sum("cases").alias("cases"),
-        main["complement_id"].alias("main_complement_id"),
-        (main["cases"] / F.sum("cases")).alias("main_complement_share"),
-        F.sum("recent_cases").alias("recent_cases"),
-        F.sum("earlier_cases").alias("earlier_cases"),
+    at, period = F.col("at"), timedelta(days=PERIOD_DAYS)
+    recent = (at >= moment(today - period)) & (at < moment(today))
+    earlier = (at >= moment(today - 2 * period)) & (at < moment(today - period))
+    with workspace(texts.sparkSession, "themes") as store:
+        dated = texts.select("text_id", "complement_id", recent.alias("recent"), earlier.alias("earlier"))
+        dated = store(dated)
+        totals = dated.agg(*_counts()).first()
+        uses = store(phrase_uses(texts, store).join(dated, "text_id"))
+        phrases = store(_recurring(uses, totals))
+        uses = join_skewed(
+            uses, phrases.select("phrase"), "phrase", "inner", source=phrases, spread_by=["text_id"]
+        )
+        links = _met_often(uses, phrases, totals).union(_rising_together(phrases))
+        grouped = store(with_component(phrases.withColumn("node", F.col("phrase")), links))
+        themes = _described(uses, grouped, dated).withColumns(_growth(totals))
+        steady = ~holds(F.abs("growth_score") >= TELLING_SCORE)
+        plain = (F.col("theme") == F.col("phrases")) & ~holds("has_own_complement") & steady
+        return materialize(themes.withColumn("is_boilerplate", plain).drop("has_own_complement"), "themes")
+
+
+def _recurring(uses: DataFrame, totals: Row) -> DataFrame:
+    counts = uses.dropDuplicates(["text_id", "phrase"]).groupBy("phrase").agg(*_counts())
+    floors = [F.col(name) >= max(RECURRING_TEXTS, RECURRING_SHARE * totals[name]) for name in COUNTS]
+    return counts.where(F.greatest(*floors)).withColumns(_growth(totals))
+
+
+def _met_often(uses: DataFrame, phrases: DataFrame, totals: Row) -> DataFrame:
+    """Links from each phrase to those that stand in other sentences near it most tellingly."""
+    ahead = Window.partitionBy("text_id").orderBy("place").rowsBetween(1, NEARBY_PHRASES)
+    nearby = uses.withColumn("near", F.collect_list(F.struct("phrase", "sentence")).over(ahead))
+    a, b = F.least("phrase", "other.phrase"), F.greatest("phrase", "other.phrase")
+    pairs = (
+        nearby.withColumn("other", F.explode("near"))
+        .where((F.col("other.sentence") != F.col("sentence")) & (a != b))
+        .groupBy(a.alias("a"), b.alias("b"))
+        .agg(F.count_distinct("text_id").alias("met"))
     )
-    says_something = (F.length("theme") > 1) & ~F.col("theme").isin(*NEGATIONS)
-    themes = figures.where((F.col("cases") >= support) & says_something)
-    return themes.withColumns(_growth(everything.recent_cases, everything.earlier_cases))
-
-
-def _tokenised(desk: Desk) -> DataFrame:
-    """Each case once, with the period it opened in and its words and punctuation as `tokens`."""
-    today, period = desk.settings.today, timedelta(days=PERIOD_DAYS)
-    opened_at = F.col("opened_at")
-    recent = (opened_at >= moment(today - period)) & (opened_at < moment(today))
-    earlier = (opened_at >= moment(today - 2 * period)) & (opened_at < moment(today - period))
-    cases = once(
-        desk.cases,
-        "complement_id",
-        "opening_text",
-        recent.alias("recent"),
-        earlier.alias("earlier"),
+    pairs = pairs.union(pairs.select("b", "a", "met"))
+    used = phrases.select("phrase", "texts")
+    rated = pairs.join(used.toDF("a", "of_a"), "a").join(used.toDF("b", "of_b"), "b")
+    chance = F.try_divide("of_a", F.lit(totals.texts)) * F.col("of_b")
+    rated = rated.withColumn("surprise", _surprise(F.col("met"), chance))
+    telling = rated.where(F.col("surprise") >= TELLING_SCORE)
+    return top_per_key(telling, ["a"], [F.desc("surprise"), "b"], PARTNERS, "rank").select("a", "b")
+
+
+def _rising_together(phrases: DataFrame) -> DataFrame:
+    """Links between the wordings of a new theme that are never used side by side."""
+    rising = phrases.where(F.col("recent_share") > LIFT**2 * F.col("earlier_share"))
+    own_words = F.array_except(F.split("phrase", " "), F.lit(list(NEGATIONS)))
+    sharing = rising.select("phrase", F.explode(own_words).alias("word"))
+    return sharing.select("phrase", F.min("phrase").over(Window.partitionBy("word")))
+
+
+def _described(uses: DataFrame, grouped: DataFrame, dated: DataFrame) -> DataFrame:
+    """Each group of phrases with its wordings, its counts and its main complement."""
+    wordings = F.sort_array(F.collect_list(F.struct(-F.col("texts"), "phrase")))["phrase"]
+    names = grouped.groupBy("component").agg(
+        wordings[0].alias("theme"), F.array_join(wordings, "; ").alias("phrases")
     )
-    text = F.lower(F.regexp_replace(without_tags("opening_text"), r"&\w+;", " "))
-    split = cases.withColumn("all", F.regexp_extract_all(text, F.lit(f"{WORD}|{PUNCTUATION}"), 0))
-    stop_words = set(StopWordsRemover.loadDefaultStopWords("portuguese")) - set(NEGATIONS)
-    remover = StopWordsRemover(
-        inputCol="all", outputCol="tokens", stopWords=sorted(stop_words), caseSensitive=True
+    groups = grouped.select("phrase", "component")
+    raised = join_skewed(uses, groups, "phrase", "inner", source=grouped, spread_by=["text_id"])
+    usual = F.count("*") / dated.agg(F.count("*")).scalar()
+    by_complement = (
+        raised.dropDuplicates(["text_id", "component"])
+        .groupBy("component", "complement_id")
+        .agg(*_counts())
+        .join(dated.groupBy("complement_id").agg(usual.alias("usual")), "complement_id", "left")
     )
-    return remover.transform(split).drop("opening_text", "all")
-
-
-def _sticking_pairs(texts: DataFrame, support: int) -> list[str]:
-    """The pairs of words that belong to one phrase.
-
-    Each must occur `support` times, a fixed share of the cases. Their number is therefore bounded
-    by the mean length of a text over that share, however many cases there are.
-    """
-    followers = F.slice("tokens", 2, F.size("tokens"))
-    neighbours = texts.select(F.inline(F.arrays_zip("tokens", followers)).alias("first", "second"))
-    pairs = neighbours.groupBy("first", "second").count()
-    uses = pairs.groupBy("first").agg(F.sum("count"))
-    frequent = pairs.where(
-        (F.col("count") >= support) & (F.length("first") > 1) & (F.length("second") > 1)
-    )
-    sticking = (
-        frequent.join(uses.toDF("first", "first_uses"), "first")
-        .join(uses.toDF("second", "second_uses"), "second")
-        .where(F.col("count") >= STICKING_SHARE * F.least("first_uses", "second_uses"))
+    main = F.max(F.when(F.isnotnull("complement_id"), F.struct("texts", "complement_id", "usual")))
+    leaning = _surprise(main["texts"], main["usual"] * F.sum("texts"))
+    figures = by_complement.groupBy("component").agg(
+        *(F.sum(name).alias(name) for name in COUNTS),
+        main["complement_id"].alias("main_complement_id"),
+        (main["texts"] / F.sum("texts")).alias("main_complement_share"),
+        (leaning >= TELLING_SCORE).alias("has_own_complement"),
     )
-    return [pair for (pair,) in sticking.select(F.concat_ws(" ", "first", "second")).collect()]
+    return names.join(figures, "component").drop("component")
 
 
-def _phrases(sticking: list[str]) -> Column:
-    """The distinct phrases in a row's tokens."""
+def _surprise(seen: Column, by_chance: Column) -> Column:
+    """The standard errors by which a count exceeds chance, sound for small counts too.
 
-    def with_joint(token: Column, position: Column) -> Column:
-        pair = F.concat(token, F.lit(" "), F.get("tokens", position + 1))
-        return F.concat(token, F.when(pair.isin(sticking), " ").otherwise("/"))
-
-    return F.array_distinct(F.split(F.array_join(F.transform("tokens", with_joint), ""), "/"))
+    It is null for a count that lacks the `LIFT`.
+    """
+    return F.when(seen >= LIFT * by_chance, 2 * (F.sqrt(seen) - F.sqrt(by_chance)))
 
 
-def _case_counts() -> list[Column]:
-    return [
-        F.count("*").alias("cases"),
-        F.count_if("recent").alias("recent_cases"),
-        F.count_if("earlier").alias("earlier_cases"),
-    ]
+def _counts() -> list[Column]:
+    counts = (F.count("*"), F.count_if("recent"), F.count_if("earlier"))
+    return [count.alias(name) for count, name in zip(counts, COUNTS)]
 
 
-def _growth(recent: int, earlier: int) -> dict[str, Column]:
-    """A two-proportion test of each theme, given the number of all cases in either period."""
-    recent_share = F.try_divide("recent_cases", F.lit(recent))
-    earlier_share = F.try_divide("earlier_cases", F.lit(earlier))
-    pooled = F.try_divide(F.col("recent_cases") + F.col("earlier_cases"), F.lit(recent + earlier))
+def _growth(totals: Row) -> dict[str, Column]:
+    """A two-proportion test of each row, given the number of all texts in either period."""
+    recent, earlier = totals.recent_texts, totals.earlier_texts
+    recent_share = F.try_divide("recent_texts", F.lit(recent))
+    earlier_share = F.try_divide("earlier_texts", F.lit(earlier))
+    pooled = F.try_divide(F.col("recent_texts") + F.col("earlier_texts"), F.lit(recent + earlier))
     variance = pooled * (1 - pooled) * (1 / max(recent, 1) + 1 / max(earlier, 1))
     score = F.try_divide(recent_share - earlier_share, F.sqrt(variance))
     return {
         "recent_share": recent_share,
         "earlier_share": earlier_share,
         "growth_score": score,
-        "is_growing": holds(score >= GROWTH_SCORE),
+        "is_growing": holds(score >= TELLING_SCORE),
     }

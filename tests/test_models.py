@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from casedesk import Desk
 from casedesk.functions.times import is_set, moment
 from casedesk.models import breach, complement, handling, intake, queries, themes
+from casedesk.models.features import words
 from tests.building import NOW, UNSET, case, step
 from tests.comparing import rows_of, run_sql
 
@@ -148,6 +149,45 @@ def test_a_planted_theme_is_found_across_complements_and_seen_to_grow(make_desk)
     assert within_complements == dict.fromkeys(phrases, 300)
 
 
+def test_a_rare_new_theme_in_several_wordings_is_one_and_stock_phrases_are_none(make_desk):
+    # These complaints are made up for the test.
+    steady = ["O boleto veio errado", "Negaram minha cirurgia", "A ambulância demorou horas"]
+    new = ["A selfie falhou. Recusaram a biometria", "Biometria inválida", "A selfie falhou"]
+    cases = []
+    for number in range(24_000):
+        days_ago = (10, 40, 400)[min(number // 1500, 2)]
+        sentences = [new[number % 3]] if number < 45 else [steady[number % 3]]
+        sentences += ["Sou cliente antigo"] * (number % 4 == 0) + ["Bom dia"] * (number < 600)
+        opened_at, text = NOW - timedelta(days=days_ago), ". ".join(sentences)
+        cases.append(case(number, complement_id=number % 3, opened_at=opened_at, opening_text=text))
+    found = themes.complaint_themes(make_desk(wf_cases=cases)).collect()
+    (growing,) = [theme for theme in found if theme.is_growing]
+    assert growing.phrases == "selfie falhou; biometria inválida; recusaram biometria"
+    assert growing.cases == 45 < 0.002 * len(cases)
+    assert [theme.theme for theme in found if theme.is_boilerplate] == ["cliente antigo"]
+    assert len(found) == 5
+
+
+def test_the_subjects_of_the_sample_messages_are_told_apart(sample):
+    found = themes.message_themes(sample).where("NOT is_boilerplate").collect()
+    (weather,) = [set(each.phrases.split("; ")) for each in found if "enchente" in each.phrases]
+    assert {"temporal", "alagamento", "estrada interditada"} < weather and "golpe" not in weather
+    assert any(each.is_growing for each in found)
+
+
+def test_words_keep_digits_short_words_and_combining_accents(spark):
+    text = F.lit("<b>Um RX</b>&nbsp;em 3D: 1.250,00. Ac\u0327a\u0303o, sen\u0303or")
+    expected = ["um", "rx", "em", "3d", "1.250,00", "ação", "sen\u0303or"]
+    assert spark.range(1).select(words(text)).first()[0] == expected
+
+
+def test_the_forecast_learns_from_the_oldest_cases_too(make_desk):
+    old = case(1, process_id="old", opened_at=datetime(2024, 1, 2))
+    recent = case(2, process_id="new", opened_at=CUTOFF)
+    desk = make_desk(wf_cases=[old, recent], processes=[{"process_id": "old"}])
+    assert sum(row.forecast for row in intake.forecast_intake(desk).collect()) > 0
+
+
 @pytest.mark.parametrize(
     ("query", "answer"),
     [
@@ -156,6 +196,7 @@ def test_a_planted_theme_is_found_across_complements_and_seen_to_grow(make_desk)
         (queries.predict_handling_time, "predicted_hours"),
         (queries.forecast_intake, "forecast"),
         (queries.complaint_themes, "cases"),
+        (queries.message_themes, "messages"),
     ],
 )
 def test_models_answer_on_messy_and_empty_tables(spark, messy_folder, empty_folder, query, answer):

@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casedesk.analytics import escalations, estimates, flow, households, service_levels, staffing
+from casedesk.analytics import (
+    escalations,
+    estimates,
+    flow,
+    households,
+    plan_rates,
+    service_levels,
+    staffing,
+)
 from casedesk.settings import DEFAULTS, Settings
 from casedesk.sources.desk import Desk
 
@@ -22,6 +30,13 @@ def resolution_curve(spark: SparkSession, folder: str, settings: Settings = DEFA
     return service_levels.resolution_curve(Desk.from_folder(spark, folder, settings))
 
 
+def complaint_rate_by_plan(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Monthly complaints and regulator's notices per 10,000 insured of each plan."""
+    return plan_rates.complaint_rate_by_plan(Desk.from_folder(spark, folder, settings))
+
+
 def overdue_by_location(
     spark: SparkSession, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -75,23 +75,18 @@ def roster_spells(desk: Desk) -> DataFrame:
 
 def status_at_assignment(desk: Desk) -> DataFrame:
     """Each anchor against the roster load that was in force on the day it was assigned."""
-    newest = desk.roster.agg(F.max("loaded_on")).scalar()
-    last_day = F.coalesce(F.date_sub("next_load", 1), "loaded_on")
-    # One row per calendar day turns "the latest load up to that day" into a plain lookup.
-    in_force = roster_loads(desk).select(
-        F.explode(F.sequence("loaded_on", last_day)).alias("day"), "loaded_on"
-    )
+    loads = desk.roster.agg(F.collect_set("loaded_on")).scalar()
     statuses = resolve_statuses(desk.roster, "loaded_on")
-    assigned_on = day_of(to_local("assigned_at", desk.settings.zone))
+    in_force = F.array_max(F.filter("loads", lambda load: load <= F.col("assigned_on")))
     anchors = desk.anchors.select(
         "case_id",
-        assigned_on.alias("assigned_on"),
-        F.when(assigned_on > newest, newest).otherwise(assigned_on).alias("day"),
+        day_of(to_local("assigned_at", desk.settings.zone)).alias("assigned_on"),
+        loads.alias("loads"),
         tidy("route_group").alias("group_key"),
         fold("analyst").alias("name_key"),
     )
     return (
-        anchors.join(F.broadcast(in_force), "day", "left")
+        anchors.withColumn("loaded_on", in_force)
         .join(roster_lookup(desk, statuses), ["loaded_on", *PERSON_IN_GROUP], "left")
         .select(
             "case_id",

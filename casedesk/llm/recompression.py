@@ -51,6 +51,8 @@ def recompress(words: np.ndarray, rounds: int = ROUNDS) -> Iterator[Symbols]:
         names[new] = mix(names[new], level)
         cuts = cuts[kept]
         lows, highs = lows.take(kept - 1, mode="clip"), highs.take(kept + 1, mode="clip")
+        # The outer boundaries survive only because nothing lies beyond them, which no window shows.
+        lows[0], highs[-1] = -1, len(words) + 1
         yield Symbols(names[new], cuts[new], cuts[new + 1] - cuts[new], lows[new], highs[new + 1])
 
 

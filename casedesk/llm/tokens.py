@@ -2,7 +2,7 @@
 
 import itertools
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from casedesk.llm.arrays import portions, ranges
 
@@ -22,8 +22,9 @@ PORTION_BYTES = 8 << 20
 # What one Python worker may spend on remembering the ids of words.
 MEMORY_BYTES = 64 << 20
 
-# Encodings are large objects, so only this many bytes of text are encoded in one call.
-CALL_BYTES = 1 << 16
+# New words are encoded this many to a text, parted by a token that no word can contain.
+WORDS_PER_CALL = 256
+WORD_BREAK = "\n"
 
 
 def tokenize_pieces(
@@ -43,8 +44,7 @@ def tokenize_pieces(
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder_of_this_worker(shared)
-        encode = encoder.word_by_word if by_words else encoder.whole
+        encode = _encoder_of_this_worker(shared, WordEncoder if by_words else TextEncoder)
         for batch in batches:
             for rows in portions(pc.binary_length(batch["text"]).to_pylist(), PORTION_BYTES):
                 yield _pieces(batch["doc_id"][rows], encode(batch["text"][rows]), max_tokens, end_id)
@@ -53,42 +53,65 @@ def tokenize_pieces(
     return texts.mapInArrow(tokenize, PIECE_SCHEMA)
 
 
-class Encoder:
-    """A tokenizer for Arrow strings that remembers the words it meets first."""
+class TextEncoder:
+    """A tokenizer from Arrow strings to lists of ids."""
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        return pa.array([self.ids(text) for text in texts.to_pylist()], pa.list_(pa.uint32()))
+
+    def ids(self, text: str) -> np.ndarray:
+        """The ids of one text."""
+        (encoding,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, np.uint32)
+
+
+class WordEncoder:
+    """Like `TextEncoder`, but word by word, and remembering the words that it meets first."""
+
+    def __init__(self, definition: str) -> None:
+        self.encoder = TextEncoder(definition)
+        self.encoder.tokenizer.add_tokens([AddedToken(WORD_BREAK, normalized=False)])
+        self.break_id = self.encoder.tokenizer.token_to_id(WORD_BREAK)
         self.words = pa.array([], pa.string())
         self.word_ids = pa.array([], pa.list_(pa.uint32()))
 
-    def whole(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text."""
-        strings, parts = texts.to_pylist(), [self.word_ids[:0]]
-        for rows in portions([len(text) + 1 for text in strings], CALL_BYTES):
-            encodings = self.tokenizer.encode_batch_fast(strings[rows], add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], self.word_ids.type))
-        return pa.concat_arrays(parts)
-
-    def word_by_word(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text, as those of its words."""
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        # Remembered words come first, so they keep their places in the dictionary.
-        coded = pa.concat_arrays([self.words, split.flatten()]).dictionary_encode()
-        n_known = len(self.words)
-        word_ids = pa.concat_arrays([self.word_ids, self.whole(coded.dictionary[n_known:])])
-        if coded.dictionary.nbytes + word_ids.nbytes <= MEMORY_BYTES:
-            self.words, self.word_ids = coded.dictionary, word_ids
-        ids = word_ids.take(coded.indices[n_known:])
+        coded = split.flatten().dictionary_encode()
+        ids = self._recalled(coded.dictionary).take(coded.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
 
-
-def _encoder_of_this_worker(shared: Broadcast) -> Encoder:
+    def _recalled(self, distinct: pa.Array) -> pa.ListArray:
+        # Hashing the few words at hand and probing with the many known ones is the cheaper way.
+        needed = pc.index_in(self.words, value_set=distinct)
+        slots = np.full(len(distinct), -1)
+        slots[needed.drop_null()] = np.flatnonzero(needed.is_valid())
+        unknown = np.flatnonzero(slots < 0)
+        slots[unknown] = len(self.words) + np.arange(len(unknown))
+        new = distinct.take(unknown)
+        word_ids = pa.concat_arrays([self.word_ids, *self._encoded(new.to_pylist())])
+        if self.words.nbytes + new.nbytes + word_ids.nbytes <= MEMORY_BYTES:
+            self.words, self.word_ids = pa.concat_arrays([self.words, new]), word_ids
+        return word_ids.take(slots)
+
+    def _encoded(self, words: list[str]) -> Iterator[pa.ListArray]:
+        for first in range(0, len(words), WORDS_PER_CALL):
+            ids = self.encoder.ids(WORD_BREAK.join(["", *words[first : first + WORDS_PER_CALL], ""]))
+            breaks = np.flatnonzero(ids == self.break_id)
+            offsets = pa.array(breaks - np.arange(len(breaks)), pa.int32())
+            yield pa.ListArray.from_arrays(offsets, np.delete(ids, breaks))
+
+
+def _encoder_of_this_worker(shared: Broadcast, kind: type) -> Callable[[pa.Array], pa.ListArray]:
     """A Python worker keeps a broadcast value between tasks, and with it the remembered words."""
     if "encoder" not in shared.value:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        shared.value["encoder"] = Encoder(shared.value["definition"])
+        shared.value["encoder"] = kind(shared.value["definition"])
     return shared.value["encoder"]
 
 

@@ -40,6 +40,9 @@ SENTENCE_END = r"[.!?\n]+"
 # A feature is a word's first 3 to 32 letters; its end counts as a letter, so whole words are too.
 FEATURE_LETTERS = range(3, 33)
 
+# With this bit set in its hash, a feature counts only in a text that has it at least twice.
+TWICE = 1
+
 PORTION_CHARACTERS = 1 << 18
 SWEEPS = 60
 
@@ -127,20 +130,21 @@ class FeatureReader:
             read = letters[places]
             hashes = ((hashes ^ hashes >> np.uint64(32)) + read) * GOLDEN
             if length in FEATURE_LETTERS:
-                yield owners, hashes.view(np.int64)
+                yield owners, hashes.view(np.int64) & ~TWICE
             going_on = np.flatnonzero(read != GAP)
             places, owners, hashes = places[going_on] + 1, owners[going_on], hashes[going_on]
 
     def presence(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """A row of flags for each text, some rows at a time."""
         for rows in portions([len(text or "") + 64 for text in texts], PORTION_CHARACTERS):
-            flags = np.zeros((rows.stop - rows.start, len(self.wanted)), bool)
+            counts = np.zeros((rows.stop - rows.start, len(self.wanted)), np.int32)
             for owners, hashes in self.features([text or "" for text in texts[rows]]):
                 likely = np.flatnonzero(self.plausible[hashes >> 46])
-                columns = self.wanted.searchsorted(hashes[likely])
-                found = self.wanted.take(columns, mode="clip") == hashes[likely]
-                flags[owners[likely][found], columns[found]] = True
-            yield flags
+                for sought in (hashes[likely], hashes[likely] | TWICE):
+                    columns = self.wanted.searchsorted(sought)
+                    found = self.wanted.take(columns, mode="clip") == sought
+                    np.add.at(counts, (owners[likely][found], columns[found]), 1)
+            yield counts > (self.wanted & TWICE)
 
 
 def _informative_features(examples: DataFrame, limit: int) -> np.ndarray:
@@ -165,8 +169,10 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for rows in portions([len(text) for text in texts], PORTION_CHARACTERS):
             owners, hashes = map(np.concatenate, zip(*reader.features(texts[rows])))
             order = np.argsort(hashes ^ owners)
-            once = order[runs(hashes[order], owners[order])[0]]
-            found.append(pa.table({"feature": hashes[once], "k": toxic[rows].take(owners[once])}))
+            firsts, times = runs(hashes[order], owners[order])
+            for uses, bit in ((order[firsts], 0), (order[firsts[times > 1]], TWICE)):
+                labels = toxic[rows].take(owners[uses])
+                found.append(pa.table({"feature": hashes[uses] | bit, "k": labels}))
         grouped = pa.concat_tables(found).group_by("feature", use_threads=False)
         counts = grouped.aggregate([("k", "count"), ("k", "sum")])
         yield from counts.rename_columns(["feature", "n", "k"]).to_batches()

@@ -1,15 +1,15 @@
 """Groups of near-duplicate documents, by the Jaccard similarity of their word shingles.
 
-The join filters under multiple global orders (after Rong and others, 2013). A candidate pair
-shares a prefix shingle under the first order, passes the length and position bounds, and must
-then share one under each of the other orders too before its sets are compared. No link is lost.
+The join filters under multiple global orders (after Rong and others, 2013). Documents meet through
+a common prefix shingle under the first order. A pair must then pass the size bound and share a
+prefix shingle under every order before its sets are compared. No link is lost.
 
 A large group of near copies has far more pairs than it needs. Each document is therefore first
-compared with just one *hub* per prefix shingle. After that, only pairs that are still in
-different groups are candidates.
+compared with just one *hub* per prefix shingle. After that, only documents that are still in
+different groups meet, in tiles of bounded size.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from functools import partial
 
@@ -18,12 +18,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casedesk.llm.arrays import whole_groups
 from casedesk.llm.frames import n_rows, smallest_linked
 from casedesk.llm.shingles import prefix_profiles, shingle_sets
+from casedesk.llm.tiles import Forest, by_tile, each_tile, with_seats
 from casedesk.operators.lookups import join_skewed
-from casedesk.operators.skew import hot_among, join_sliced, join_totals
+from casedesk.operators.skew import join_totals
 from casedesk.sources.scratch import Store, materialize, workspace
 
+# One side of a tile has about this many documents, or fewer if they have this many shingles.
+SLICE_DOCUMENTS = 512
+SLICE_SHINGLES = 1 << 20
+
+# Sets are compared as matrices of flags, for this many shingles at a time.
+MATRIX_COLUMNS = 4096
+
 
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, n_orders: int = 3
@@ -32,7 +41,7 @@ def near_duplicate_groups(
 
     A set holds the distinct runs of `shingle_words` words, with A to Z in lower case. A shorter
     text is one shingle; a null or blank one has none and links with nothing. The threshold is
-    read as the decimal it prints as and compared in integers, so a tie links.
+    read as the nearest simple fraction and compared in integers, so a tie links.
 
     Returns `doc_id`, `n_shingles`, `component_id` (the least id that links reach) and `kept`
     (whether that is the document's own) for every input row; other columns are ignored. Rows with
@@ -40,21 +49,20 @@ def near_duplicate_groups(
     """
     if not 0 < threshold <= 1 or shingle_words < 1 or n_orders < 1:
         raise ValueError("Expected 0 < threshold <= 1, and at least one word and one order.")
-    least = Fraction(str(threshold))
+    least = Fraction(threshold).limit_denominator()
     with workspace(docs.sparkSession, "jaccard") as store:
         profiles = store(prefix_profiles(docs, shingle_words, least, n_orders))
-        linkable = profiles.where(F.col("digest").isNotNull() & F.col("doc_id").isNotNull())
+        key = ["digest", "doc_id"]
+        linkable = profiles.dropna(subset=key)
         firsts = store(linkable.groupBy("digest").agg(F.min("doc_id").alias("first_id"), n_rows()))
-        wanted = firsts.select("digest", F.col("first_id").alias("doc_id"))
-        sets = store(linkable.join(wanted, ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest"]))
+        sets = store(linkable.join(firsts.drop("n_rows").toDF(*key), key).dropDuplicates(key))
         verify = partial(_verified, sets=sets, size=shingle_words, least=least, store=store)
 
         postings = store(_postings_with_hubs(sets, store))
-        is_hub = F.col("posting") == F.col("other")
-        groups = store(smallest_linked(verify(postings.where(~is_hub)), store))
-        bridges = verify(_across_groups(postings.where(~is_hub).drop("other"), groups, store))
+        groups = store(smallest_linked(verify(_around_hubs(postings, least)), store))
+        bridges = verify(_across_groups(postings, groups, least, store))
 
-        copies = join_totals(linkable.select("doc_id", "digest"), firsts, "digest", ["doc_id"])
+        copies = join_totals(linkable.select(*key), firsts, "digest", ["doc_id"])
         links = store(bridges.union(groups).union(copies.select("doc_id", "first_id")))
         components = smallest_linked(links, store).withColumnRenamed("node", "doc_id")
         component_id = F.coalesce("component_id", "doc_id")
@@ -68,55 +76,66 @@ def near_duplicate_groups(
 
 
 def _postings_with_hubs(sets: DataFrame, store: Store) -> DataFrame:
-    """Each `posting` of a `shingle` that several prefixes have, with its hub's as `other`.
+    """Each prefix `shingle` of each document, beside the posting of that shingle's `hub`.
 
-    The hub has the fewest private shingles, which among edited copies marks the most central.
+    `remaining` bounds what a document can have in common with one that it first meets there. The
+    hub has the fewest private shingles, which among edited copies marks the most central. Its own
+    posting is left out.
     """
-    posting = F.transform(
-        "prefix",
-        lambda shingle, place: F.struct(
-            shingle.alias("shingle"),
-            F.struct(
-                "n_private",
-                "doc_id",
-                "n_shingles",
-                (F.col("n_shingles") - F.col("n_private") - place).alias("remaining"),
-                F.get("prefix", place - 1).alias("previous"),
-            ).alias("posting"),
-        ),
-    )
-    postings = sets.select(F.inline(posting))
-    hubs = postings.groupBy("shingle").agg(F.min("posting").alias("other"), n_rows())
-    return join_totals(postings, store(hubs.where(F.col("n_rows") > 1)), "shingle", ["posting"])
+    remaining = (F.col("n_shingles") - F.col("n_private") - F.col("place")).alias("remaining")
+    posting = ["n_private", "doc_id", "n_shingles"]
+    placed = sets.select(*posting, F.posexplode("prefix").alias("place", "shingle"))
+    postings = placed.select("shingle", *posting, remaining)
+    hub = F.min(F.struct(*posting, "remaining")).alias("hub")
+    hubs = store(postings.groupBy("shingle").agg(hub, n_rows()).where(F.col("n_rows") > 1))
+    with_hubs = join_totals(postings, hubs, "shingle", ["doc_id"])
+    return with_hubs.where(F.struct(*posting, "remaining") != F.col("hub"))
 
 
-def _across_groups(postings: DataFrame, groups: DataFrame, store: Store) -> DataFrame:
-    """Pair the postings of one shingle that are in different groups.
+def _around_hubs(postings: DataFrame, least: Fraction) -> DataFrame:
+    """A `bucket` for each hub, as the host of the documents that it might link with."""
+    most_common = F.least("remaining", "hub.remaining")
+    both_sizes = F.col("n_shingles") + F.col("hub.n_shingles")
+    near = postings.where(_similar(most_common, both_sizes, least))
 
-    One of the two must be outside the shingle's largest group, so only those are joined to all.
-    """
-    placed = postings.join(groups, F.col("posting.doc_id") == F.col("node"), "left")
-    group = F.coalesce("component_id", "posting.doc_id").alias("group")
-    placed = store(placed.select("shingle", "posting", group))
-    shares = placed.groupBy("shingle", "group").count()
-    divided = shares.groupBy("shingle").agg(
-        F.max(F.struct("count", "group")).alias("largest"), F.sum("count").alias("n_rows")
-    )
-    divided = store(divided.where(F.col("largest.count") < F.col("n_rows")))
-    placed = store(join_totals(placed, divided, "shingle", ["posting"]))
+    def members(whose: str, host: bool) -> DataFrame:
+        doc_id = F.col(f"{whose}doc_id")
+        rows = near.select("hub.doc_id", doc_id, f"{whose}n_shingles", doc_id)
+        roles = {"is_guest": F.lit(not host), "is_host": F.lit(host)}
+        return rows.toDF("bucket", "doc_id", "n_shingles", "group").withColumns(roles)
 
-    inside = F.col("group") == F.col("largest.group")
-    outsiders = placed.where(~inside).drop("largest").toDF("shingle", "other", "other_group")
-    hot = hot_among(divided, "shingle", F.col("n_rows") * (F.col("n_rows") - F.col("largest.count")))
-    pairs = join_sliced(placed, outsiders, "shingle", "inner", hot, ["posting"])
-    return pairs.where(inside | (F.col("group") < F.col("other_group")))
+    return members("", host=False).union(members("hub.", host=True))
 
 
-def _may_link(one: Column, other: Column, least: Fraction) -> Column:
-    """Whether two sets can be similar enough if these postings are their first common shingle."""
-    most_common = F.least(one.remaining, other.remaining)
-    met_before = F.coalesce(one.previous == other.previous, F.lit(False))
-    return _similar(most_common, one.n_shingles + other.n_shingles, least) & ~met_before
+def _across_groups(
+    postings: DataFrame, groups: DataFrame, least: Fraction, store: Store
+) -> DataFrame:
+    """A `bucket` for each hub, in which the documents of its shingles meet those of other groups.
+
+    Of two documents with a link still to find, one is outside the shingle's largest group. And the
+    smaller is *strong*: it has enough remaining to link with one of its own size. It is enough
+    for the outsiders or the strong ones to be hosts, whichever are fewer.
+    """
+    strong = _similar(F.col("remaining"), 2 * F.col("n_shingles"), least)
+    placed = postings.join(groups, F.col("doc_id") == F.col("node"), "left").select(
+        *("shingle", "doc_id", "n_shingles"),
+        F.col("hub.doc_id").alias("bucket"),
+        F.coalesce("component_id", "doc_id").alias("group"),
+        strong.alias("strong"),
+    )
+    placed = store(placed)
+    shares = placed.groupBy("shingle", "group").agg(n_rows(), F.count_if("strong").alias("strong"))
+    shingles = shares.groupBy("shingle").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("strong").alias("n_strong"),
+        (F.sum("n_rows") - F.max("n_rows")).alias("n_outside"),
+        F.max(F.struct("n_rows", "group"))["group"].alias("largest"),
+    )
+    unsettled = store(shingles.where(F.least("n_strong", "n_outside") > 0))
+    outside = F.col("group") != F.col("largest")
+    is_host = F.when(F.col("n_strong") < F.col("n_outside"), F.col("strong")).otherwise(outside)
+    members = join_totals(placed, unsettled, "shingle", ["doc_id"])
+    return members.withColumns({"is_guest": F.lit(True), "is_host": is_host})
 
 
 def _similar(common, both_sizes, least: Fraction):
@@ -124,37 +143,79 @@ def _similar(common, both_sizes, least: Fraction):
 
 
 def _verified(
-    meetings: DataFrame, sets: DataFrame, size: int, least: Fraction, store: Store
+    members: DataFrame, sets: DataFrame, size: int, least: Fraction, store: Store
 ) -> DataFrame:
-    """The links from `a` to `b` among pairs of a `posting` and an `other` of the same shingle."""
-    pairs = meetings.where(_may_link(F.col("posting"), F.col("other"), least))
-    pairs = store(pairs.select("posting.doc_id", "other.doc_id").toDF("a", "b").distinct())
+    """Links from `a` to `b` that connect all similar guests and hosts of each bucket."""
 
-    overlaps = F.zip_with("of_a", "of_b", lambda one, other: F.size(F.array_intersect(one, other)))
-    in_every_order = F.forall(overlaps, lambda count: count > 0)
-    pairs = store(_with_both(pairs, sets, "other_prefixes").where(in_every_order).select("a", "b"))
+    def slices(role: str) -> Column:
+        weight = F.greatest(F.col("n_shingles") / SLICE_SHINGLES, F.lit(1 / SLICE_DOCUMENTS))
+        return F.ceil(F.sum(F.when(F.col(f"is_{role}"), weight))).alias(f"{role}_slices")
 
-    compare = partial(_compare, size=size, least=least)
-    return store(_with_both(pairs, sets, "text").mapInArrow(compare, "a long, b long"))
-
-
-def _with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
-    joined = pairs
-    for end in ("a", "b"):
-        lookup = sets.select(F.col("doc_id").alias(end), F.col(column).alias(f"of_{end}"))
-        joined = join_skewed(
-            joined, lookup, end, "inner", source=sets, spread_by=["a", "b"], census=pairs
-        )
-    return joined
+    roles = (F.max(role).alias(role) for role in ("is_guest", "is_host"))
+    members = store(members.groupBy("bucket", "doc_id", "n_shingles", "group").agg(*roles))
+    buckets = store(members.groupBy("bucket").agg(slices("guest"), slices("host"), n_rows()))
+    sized = join_totals(members, buckets, "bucket", ["doc_id"])
+    seats = with_seats(sized, "doc_id", F.col("is_guest"), F.col("is_host"))
+    seats = store(seats.select("tile", "host", "doc_id", "group"))
+    filled = join_skewed(seats, sets, "doc_id", "inner", source=sets, spread_by=["tile"])
+    compare = partial(_compare_tiles, size=size, least=least)
+    return store(by_tile(filled).mapInArrow(compare, "a long, b long"))
 
 
-def _compare(
+def _compare_tiles(
     batches: Iterator[pa.RecordBatch], size: int, least: Fraction
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        pairs = zip(shingle_sets(batch["of_a"], size), shingle_sets(batch["of_b"], size))
-        linked = [
-            _similar(len(np.intersect1d(a, b, assume_unique=True)), len(a) + len(b), least)
-            for a, b in pairs
-        ]
-        yield batch.select(["a", "b"]).filter(linked)
+    for seats in whole_groups(batches, "tile"):
+        groups, nodes = np.unique(seats["group"].to_numpy(), return_inverse=True)
+        forest = Forest(len(groups))
+        for guests, hosts in each_tile(seats):
+            first = min(guests[0], hosts[0])
+            tile = seats.slice(first, len(guests) + len(hosts))
+            rows, columns = np.nonzero(_linked(tile, guests - first, hosts - first, size, least))
+            forest.link(nodes[guests[rows]], nodes[hosts[columns]])
+        roots = groups[forest.roots(np.arange(len(groups)))]
+        yield pa.record_batch({"a": groups[groups != roots], "b": roots[groups != roots]})
+
+
+def _linked(
+    tile: pa.Table, guests: np.ndarray, hosts: np.ndarray, size: int, least: Fraction
+) -> np.ndarray:
+    """Which guest links with which host. Only texts that pass every filter are shingled."""
+    groups, sizes = tile["group"].to_numpy(), tile["n_shingles"].to_numpy()
+    shared = sizes - tile["n_private"].to_numpy()
+    both_sizes = np.add.outer(sizes[guests], sizes[hosts])
+    most_common = np.minimum.outer(shared[guests], shared[hosts])
+    passed = np.not_equal.outer(groups[guests], groups[hosts])
+    passed &= _similar(most_common, both_sizes, least)
+
+    firsts = (prefix.values.to_numpy() for prefix in tile["prefix"])
+    others = ([prefix.values.to_numpy() for prefix in row] for row in tile["other_prefixes"])
+    for prefixes in (list(firsts), *zip(*others)):
+        passed &= _overlaps([prefixes[n] for n in guests], [prefixes[n] for n in hosts]) > 0
+
+    rows, columns = passed.any(axis=1), passed.any(axis=0)
+    if rows.any():
+        sets = list(shingle_sets(tile["text"].take(np.append(guests[rows], hosts[columns])), size))
+        candidates = np.ix_(rows, columns)
+        common = _overlaps(sets[: rows.sum()], sets[rows.sum() :])
+        passed[candidates] &= _similar(common, both_sizes[candidates], least)
+    return passed
+
+
+def _overlaps(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.ndarray:
+    """How many values each set on the left has in common with each on the right."""
+    sets = [*left, *right]
+    owners = np.repeat(np.arange(len(sets)), [len(values) for values in sets])
+    codes = pa.array(np.concatenate(sets)).dictionary_encode().indices.to_numpy()
+    sides = np.zeros((2, codes.max() + 1), bool)
+    sides[(owners < len(left)).view(np.uint8), codes] = True
+    on_both = sides.all(axis=0)
+    owners, columns = owners[on_both[codes]], (np.cumsum(on_both) - 1)[codes[on_both[codes]]]
+
+    counts = np.zeros((len(left), len(right)), np.int64)
+    for first in range(0, n_columns := on_both.sum(), MATRIX_COLUMNS):
+        chosen = (columns >= first) & (columns < first + MATRIX_COLUMNS)
+        flags = np.zeros((len(sets), min(MATRIX_COLUMNS, n_columns - first)), np.float32)
+        flags[owners[chosen], columns[chosen] - first] = 1
+        counts += (flags[: len(left)] @ flags[len(left) :].T).astype(np.int64)
+    return counts

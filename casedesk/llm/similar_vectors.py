@@ -13,9 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casedesk.llm.arrays import portions, runs, whole_groups
+from casedesk.llm.arrays import portions, whole_groups
 from casedesk.llm.cross_polytope import CrossPolytopeTables, unit_rows
 from casedesk.llm.frames import n_rows, smallest_linked
+from casedesk.llm.tiles import Forest, by_tile, each_tile, with_seats
 from casedesk.operators.skew import join_totals
 from casedesk.sources.scratch import Store, materialize, workspace
 
@@ -103,24 +104,13 @@ def _tiles(
         n_rows(),
     )
     buckets = store(buckets.where(F.col("first_guest") < F.col("last_host")))
-
-    def seats(host: bool, wanted: Column) -> Column:
-        own, other = ("host_slices", "guest_slices") if host else ("guest_slices", "host_slices")
-        own_slice = F.pmod(F.xxhash64("vec_id"), own)
-
-        def seat(other_slice: Column) -> Column:
-            slices = (own_slice, other_slice) if host else (other_slice, own_slice)
-            tile = F.xxhash64("bucket", *slices).alias("tile")
-            return F.struct(tile, "table", F.lit(host).alias("host"))
-
-        return F.when(wanted, F.transform(F.sequence(F.lit(0), F.col(other) - 1), seat))
-
-    as_guest = seats(False, F.col("vec_id") < F.col("last_host"))
-    as_host = seats(True, F.col("at_home") & (F.col("vec_id") > F.col("first_guest")))
-    each_seat = F.explode(F.flatten(F.array_compact(F.array(as_guest, as_host)))).alias("seat")
-    seated = join_totals(visits, buckets, "bucket", ["vec_id"]).select("vec_id", each_seat)
-    tiles = seated.join(vectors, "vec_id").select("seat.*", "vec_id", "copies", "embedding")
-    return tiles.repartition("tile").sortWithinPartitions("tile")
+    seats = with_seats(
+        join_totals(visits, buckets, "bucket", ["vec_id"]),
+        "vec_id",
+        is_guest=F.col("vec_id") < F.col("last_host"),
+        is_host=F.col("at_home") & (F.col("vec_id") > F.col("first_guest")),
+    )
+    return by_tile(seats.select("tile", "host", "table", "vec_id").join(vectors, "vec_id"))
 
 
 def _visits(
@@ -160,36 +150,21 @@ def _verify_tiles(
         units = _units(seats["embedding"].take(firsts).combine_chunks(), tables.dimensions)
         probes = [tables.probes(units, table) for table in range(tables.n_tables - 1)]
         copies = seats["copies"].to_numpy()[firsts]
-        is_host, table_of = seats["host"].to_numpy(), seats["table"].to_numpy()
-        n_links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
-        for start, size in zip(*runs(seats["tile"].to_numpy())):
-            tile = slice(start, start + size)
-            guests, hosts = nodes[tile][~is_host[tile]], nodes[tile][is_host[tile]]
+        table_of = seats["table"].to_numpy()
+        n_links, forest = np.zeros(len(ids), np.int64), Forest(len(ids))
+        for guest_rows, host_rows in each_tile(seats):
+            guests, hosts = nodes[guest_rows], nodes[host_rows]
             close = (units[guests] @ units[hosts].T >= threshold) & (guests[:, None] < hosts)
             rows, columns = np.nonzero(close)
             a, b = guests[rows], hosts[columns]
             # A pair counts only in the first table that finds it.
-            for earlier in probes[: table_of[start]]:
+            for earlier in probes[: table_of[host_rows[0]]]:
                 new = (earlier[a] != earlier[b, :1]).all(axis=1)
                 a, b = a[new], b[new]
             np.add.at(n_links, a, copies[b])
             np.add.at(n_links, b, copies[a])
-            _unite(roots, a, b)
+            forest.link(a, b)
         linked = np.flatnonzero(n_links)
         yield pa.record_batch(
-            {"vec_id": ids[linked], "n_links": n_links[linked], "root": ids[_find(roots, linked)]}
+            {"vec_id": ids[linked], "n_links": n_links[linked], "root": ids[forest.roots(linked)]}
         )
-
-
-def _unite(parents: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    while len(a):
-        a, b = _find(parents, a), _find(parents, b)
-        a, b = np.minimum(a, b)[a != b], np.maximum(a, b)[a != b]
-        np.minimum.at(parents, b, a)
-
-
-def _find(parents: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    roots = parents[nodes]
-    while ((above := parents[roots]) != roots).any():
-        parents[nodes] = roots = above
-    return roots

@@ -56,19 +56,27 @@ def test_a_small_vocabulary_where_hubs_alone_would_miss_links(spark, size, thres
     assert_exact(spark, texts, size, threshold)
 
 
-def test_a_large_group_of_near_copies_needs_few_comparisons(spark, monkeypatch):
-    def counting(pairs, *arguments):
-        candidates.append(pairs.count())
-        return with_both(pairs, *arguments)
+def test_in_a_large_group_of_near_copies_only_a_few_are_hosts(spark, monkeypatch):
+    def counting(members, **options):
+        hosts.append(members.where("is_host").select("doc_id").distinct().count())
+        return verified(members, **options)
 
-    candidates, with_both = [], jaccard_join._with_both
-    monkeypatch.setattr(jaccard_join, "_with_both", counting)
+    hosts, verified = [], jaccard_join._verified
+    monkeypatch.setattr(jaccard_join, "_verified", counting)
     random = Random(5)
     base = prose(random, 200)
     rows = [(number, edited(random, base, 1)) for number in range(600)]
     groups = near_duplicate_groups(documents(spark, rows))
     assert rows_of(groups.select("component_id").distinct()) == [(0,)]
-    assert max(candidates) < 10 * len(rows)
+    assert sum(hosts) < 10
+
+
+def test_a_crowd_that_mostly_falls_just_short_is_exact_across_many_tiles(large, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "SLICE_DOCUMENTS", 40)
+    monkeypatch.setattr(jaccard_join, "MATRIX_COLUMNS", 64)
+    random = Random(6)
+    base = prose(random, 200)
+    assert_exact(large, [edited(random, base, 3) for _ in range(300)], 4, 0.85)
 
 
 def test_repeated_and_missing_ids_and_extra_columns(spark):

@@ -9,13 +9,14 @@ All sums are of integers, so no result depends on how the rows are partitioned.
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casedesk.llm.arrays import portions, runs
+from casedesk.llm.arrays import mix, portions, runs
 from casedesk.llm.frames import packed, unpacked
 from casedesk.llm.letters import Speller
 
@@ -25,9 +26,11 @@ UNDETERMINED = "und"
 GRAM_LETTERS = 3
 LETTER_BITS = 21
 
-# Texts are bundled in portions of this many characters, and n-grams this many at a time.
-PORTION_CHARACTERS = 1 << 20
-GRAMS_AT_ONCE = 1024
+# Training counts the n-grams of this many characters before it binds them.
+PORTION_CHARACTERS = 1 << 21
+
+# Flags are added up in single bytes, which hold this many.
+GRAMS_AT_ONCE = 255
 
 # The prototypes are collected and broadcast, so their number is checked.
 MAX_LANGUAGES = 2048
@@ -47,18 +50,19 @@ def train_languages(docs: DataFrame, dimensions: int = 2048, seed: int = 0) -> L
 
     Rows with a null language or without a letter teach nothing; repeated rows count again.
     """
-    if dimensions % 8:
-        raise ValueError("The number of dimensions must be a multiple of 8.")
+    if dimensions % 64 or dimensions < 64 * GRAM_LETTERS:
+        raise ValueError(f"The dimensions must be a multiple of 64, from {64 * GRAM_LETTERS} on.")
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         space = LetterSpace(dimensions, seed)
         sums: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(dimensions, np.int64))
         for batch in batches:
-            for rows, texts in _portions(batch["text"]):
-                coded = batch["lang"][rows].dictionary_encode()
-                profiles = space.profiles(texts, coded.indices.to_numpy())
-                for language, profile in zip(coded.dictionary.to_pylist(), profiles):
-                    sums[language] += profile.astype(np.int64)
+            by_language = defaultdict(list)
+            for language, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
+                by_language[language].append(text)
+            for language, texts in by_language.items():
+                for rows in portions([len(text) for text in texts], PORTION_CHARACTERS):
+                    sums[language] += space.profile(*texts[rows])
         for language, total in sums.items():
             if total.any():
                 yield pa.record_batch({"lang": [language], "total": [total]})
@@ -88,9 +92,10 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         space = LetterSpace(shared.value.shape[1], seed)
+        directions = shared.value / np.linalg.norm(shared.value, axis=1, keepdims=True)
         for batch in batches:
-            found = [_nearest(space, texts, shared.value) for _, texts in _portions(batch)]
-            best, scores = (np.concatenate(part) for part in zip(*found))
+            profiles = (space.profile(text or "") for text in batch.to_pylist())
+            best, scores = map(pa.array, zip(*(_nearest(each, directions) for each in profiles)))
             yield pa.StructArray.from_arrays([names.take(best), scores], ["lang", "score"])
 
     guess = F.arrow_udf(predict, "lang string, score double")("text")
@@ -107,70 +112,51 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float) ->
 
 
 class LetterSpace:
-    """The letters' vectors, made when first needed and kept as bits, for which a product is XOR."""
+    """Vectors of signs as bits, for which a product is XOR. A rotation moves them by 64 places."""
 
     def __init__(self, dimensions: int, seed: int) -> None:
         self.dimensions, self.seed = dimensions, seed
         self.spell = Speller()
-        self.rotations: dict[int, np.ndarray] = {}
-
-    def profiles(self, texts: list[str], owners: np.ndarray) -> np.ndarray:
-        """For each owner from 0 on, the sum of the profiles of its texts."""
-        grams, weights = zip(*map(self._grams, texts))
-        coded = pa.array(np.concatenate(grams)).dictionary_encode()
-        distinct, columns = coded.dictionary.to_numpy(), coded.indices.to_numpy()
-        n_owners = owners.max() + 1
-        cells = columns.astype(np.int64) * n_owners + np.repeat(owners, [len(x) for x in grams])
-        weights, blocks = np.concatenate(weights), columns // GRAMS_AT_ONCE
-
-        profiles = np.zeros((n_owners, self.dimensions))
-        for block, first in enumerate(range(0, len(distinct), GRAMS_AT_ONCE)):
-            vectors = self._bound(distinct[first : first + GRAMS_AT_ONCE])
-            chosen = np.flatnonzero(blocks == block)
-            counts = np.bincount(
-                cells[chosen] - first * n_owners, weights[chosen], len(vectors) * n_owners
-            )
-            profiles += counts.astype(np.float32).reshape(-1, n_owners).T @ vectors
-        return profiles
+
+    def letter_vectors(self, code_points: np.ndarray) -> np.ndarray:
+        """A row of 64-bit words for each letter; a set bit stands for -1."""
+        n_words = self.dimensions // 64
+        return mix((code_points[:, None] * n_words + np.arange(n_words)).view(np.uint64), self.seed)
+
+    def profile(self, *texts: str) -> np.ndarray:
+        """The sum of the profiles of some texts."""
+        grams, weights = map(np.concatenate, zip(*map(self._grams, texts)))
+        if len(texts) > 1:
+            grams, places = np.unique(grams, return_inverse=True)
+            weights = np.bincount(places, weights).astype(np.int64)
+        order = np.argsort(weights)
+        grams, weights = grams[order], weights[order]
+
+        by_distance = grams >> LETTER_BITS * np.arange(GRAM_LETTERS)[:, None] & 2**LETTER_BITS - 1
+        coded = pa.array(by_distance.reshape(-1)).dictionary_encode()
+        letters = coded.indices.to_numpy().reshape(GRAM_LETTERS, -1)
+        vectors = self.letter_vectors(coded.dictionary.to_numpy())
+        rotated = [np.roll(vectors, distance, axis=1) for distance in range(GRAM_LETTERS)]
+
+        negative = np.zeros(self.dimensions, np.int64)
+        starts, sizes = runs(weights, np.arange(len(grams)) // GRAMS_AT_ONCE)
+        for start, size in zip(starts.tolist(), sizes.tolist()):
+            factors = (r.take(x[start : start + size], axis=0) for r, x in zip(rotated, letters))
+            flags = np.unpackbits(reduce(np.bitwise_xor, factors).view(np.uint8)).reshape(size, -1)
+            negative += weights[start] * flags.sum(axis=0, dtype=np.uint8)
+        return weights.sum() - 2 * negative
 
     def _grams(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The distinct n-grams of a text, each weighted by the number of bits in its count."""
         letters = self.spell(text).astype(np.int64)
-        grams = np.sort(letters[:-2] << 2 * LETTER_BITS | letters[1:-1] << LETTER_BITS | letters[2:])
+        grams = np.sort((letters[:-2] << LETTER_BITS | letters[1:-1]) << LETTER_BITS | letters[2:])
         firsts, counts = runs(grams)
         return grams[firsts], np.frexp(counts)[1]
 
-    def _bound(self, grams: np.ndarray) -> np.ndarray:
-        bits = np.zeros((len(grams), self.dimensions // 8), np.uint8)
-        for distance in range(GRAM_LETTERS):
-            code_points = grams >> distance * LETTER_BITS & (1 << LETTER_BITS) - 1
-            letters, places = np.unique(code_points, return_inverse=True)
-            bits ^= np.array([self._letter(x)[distance] for x in letters.tolist()])[places]
-        return (1 - 2 * np.unpackbits(bits, axis=1).view(np.int8)).astype(np.float32)
-
-    def _letter(self, code_point: int) -> np.ndarray:
-        if code_point not in self.rotations:
-            signs = np.random.default_rng([self.seed, code_point]).random(self.dimensions) < 0.5
-            rotated = [np.roll(signs, distance) for distance in range(GRAM_LETTERS)]
-            self.rotations[code_point] = np.packbits(rotated, axis=1)
-        return self.rotations[code_point]
-
-
-def _portions(texts: pa.Array) -> Iterator[tuple[slice, list[str]]]:
-    strings = [text or "" for text in texts.to_pylist()]
-    # Even an empty text takes up a profile, so each counts as some characters more than it has.
-    for rows in portions([len(text) + 1024 for text in strings], PORTION_CHARACTERS):
-        yield rows, strings[rows]
-
-
-def _nearest(
-    space: LetterSpace, texts: list[str], prototypes: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's best prototype, or their number if it has none, and the cosine with it."""
-    if not len(prototypes):
-        return np.zeros(len(texts), np.int64), np.zeros(len(texts))
-    profiles = space.profiles(texts, np.arange(len(texts)))
-    lengths = np.linalg.norm(profiles, axis=1)
-    cosines = profiles @ prototypes.T / np.linalg.norm(prototypes, axis=1)
-    scores = np.clip(cosines.max(axis=1) / np.maximum(lengths, 1), 0, 1)
-    return np.where(lengths > 0, cosines.argmax(axis=1), len(prototypes)), scores
+
+def _nearest(profile: np.ndarray, directions: np.ndarray) -> tuple[int, float]:
+    """The best prototype, or their number if there is none to choose, and the cosine with it."""
+    if not (len(directions) and profile.any()):
+        return len(directions), 0.0
+    cosines = (directions * profile).sum(axis=1) / np.linalg.norm(profile)
+    return int(cosines.argmax()), min(max(float(cosines.max()), 0.0), 1.0)

@@ -22,16 +22,20 @@ def model(spark):
 
 def test_a_profile_bundles_products_of_rotated_letter_vectors():
     def signs(letter):
-        return np.where(np.random.default_rng([3, ord(letter)]).random(64) < 0.5, -1, 1)
+        bits = np.unpackbits(space.letter_vectors(np.array([ord(letter)])).view(np.uint8))
+        return np.where(bits, -1, 1)
 
-    spelled = "\0abab\0ab\0é\0"
+    space = LetterSpace(256, seed=3)
+    many = "".join(map(chr, range(0x4E00, 0x5200)))
+    spelled = f"\0abab\0ab\0é\0{many}\0"
     grams = Counter(zip(spelled, spelled[1:], spelled[2:]))
     expected = sum(
-        count.bit_length() * np.roll(signs(a), 2) * np.roll(signs(b), 1) * signs(c)
+        count.bit_length() * np.roll(signs(a), 128) * np.roll(signs(b), 64) * signs(c)
         for (a, b, c), count in grams.items()
     )
-    profiles = LetterSpace(64, seed=3).profiles(["other", "ABab, ab 1 e\u0301"], np.arange(2))
-    assert profiles[1].tolist() == expected.tolist()
+    text = f"ABab, ab 1 e\u0301 {many}"
+    assert space.profile(text).tolist() == expected.tolist()
+    assert space.profile(text, "", text).tolist() == (2 * expected).tolist()
 
 
 def test_unseen_odd_and_very_long_texts(spark, model):

@@ -25,6 +25,9 @@ TELLING_WORDS = 7
 # Later rounds make few symbols that fit inside a window of some dozen words.
 ROUNDS = 8
 
+# A long text is recompressed this many windows at a time.
+STRETCH = 1 << 16
+
 
 class Symbols(NamedTuple):
     """Symbols with their first words, their lengths, and the words [low, high) they depend on."""
@@ -62,9 +65,13 @@ def window_anchors(words: np.ndarray, window: int) -> np.ndarray:
     Longer symbols are better, up to `TELLING_WORDS`; then those that depend on fewer words, since
     more windows can share them.
     """
+    firsts = range(0, len(words) - window + 1, STRETCH)
+    stretches = (words[first : first + STRETCH + window - 1] for first in firsts)
+    return np.concatenate([words[:0], *(_anchors(stretch, window) for stretch in stretches)])
+
+
+def _anchors(words: np.ndarray, window: int) -> np.ndarray:
     n_windows = len(words) - window + 1
-    if n_windows <= 0:
-        return words[:0]
     # Row k holds the best offer made to the 2**k windows from each place on.
     offers = np.zeros((window.bit_length(), n_windows), np.uint64)
     row_for = np.array([0, *(count.bit_length() - 1 for count in range(1, window + 1))])

@@ -84,7 +84,7 @@ def train_toxicity(
         features = _informative_features(examples, max_features)
         penalty = fairness * _swap_penalty(examples, features, identity_terms)
         rows = examples.mapInArrow(partial(_bits, features=features), "toxic int, bits binary")
-        table = rows.toArrow().sort_by([("bits", "ascending"), ("toxic", "ascending")])
+        table = rows.orderBy("bits", "toxic").limit(max_examples).toArrow()
     bits = np.frombuffer(b"".join(table["bits"].to_pylist()), np.uint8)
     present = np.unpackbits(bits.reshape(len(table), -(-len(features) // 8)).T, 0, len(features))
     weights, bias = _fit(present, table["toxic"].to_numpy(), penalty, sparsity)

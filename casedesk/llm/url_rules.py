@@ -15,6 +15,9 @@ from casedesk.sources.scratch import materialize
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
+# The pages of a hot site are spread by their URL and by whatever ids they have.
+SALT_TYPES = ("int", "bigint")
+
 
 def judge_urls(
     pages: DataFrame, rules: DataFrame, default: str = "allow", prefix_bytes: int = 4
@@ -34,7 +37,9 @@ def judge_urls(
         raise ValueError("A hash prefix has 1 to 32 bytes.")
     index = materialize(_indexed(rules, prefix_bytes), "url-rules")
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), HOST_AND_PATH, n) for n in (1, 2))
+    ids = [F.col("row")[name] for name, kind in pages.dtypes if kind in SALT_TYPES]
     rows = packed(pages, host=_lower(host), path=path)
+    rows = rows.withColumn("salt", F.xxhash64("row.url", *ids))
 
     # Only shapes that some rule has are worth trying. There are no more of them than the longest
     # rule has characters, and whatever lies beyond them cannot change a verdict.
@@ -50,7 +55,7 @@ def judge_urls(
     sites = rows.select("site").distinct()
     decided = _winners(_expressions(sites, label_counts, path_lengths), index, prefix_bytes)
     decided = materialize(decided, "url-verdicts")
-    judged = join_skewed(rows, decided, "site", "left", source=decided, spread_by=["row"])
+    judged = join_skewed(rows, decided, "site", "left", source=decided, spread_by=["salt"])
     return unpacked(
         judged,
         host=F.col("host"),

@@ -1,4 +1,4 @@
-"""Bin packing for one partition: best-fit decreasing, and a lower bound that can prove it optimal."""
+"""Bin packing for one partition: best-fit decreasing, and a lower bound that can certify it."""
 
 import bisect
 from collections import defaultdict

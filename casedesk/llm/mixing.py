@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casedesk.llm.frames import n_rows
+from casedesk.llm.frames import n_rows, packed
 from casedesk.llm.words import utf8, word_edges
 from casedesk.operators.lookups import join_skewed
 from casedesk.sources.scratch import Store, materialize, workspace
@@ -71,8 +71,9 @@ def plan_mix(
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The rows of `docs`, each as many times as `plan` takes it."""
-    taken = plan.where(F.col("copies") > 0).select(F.struct("doc_id", "source").alias("key"), "copies")
-    rows = docs.select(F.struct("*").alias("row"), F.struct("doc_id", "source").alias("key"))
+    key = F.struct("doc_id", "source").alias("key")
+    taken = plan.where(F.col("copies") > 0).select(key, "copies")
+    rows = packed(docs, key=key)
     each_copy = F.explode(F.sequence(F.lit(1), F.col("copies")))
     return rows.join(taken, "key").select("row", each_copy).select("row.*")
 

@@ -66,7 +66,8 @@ def pack_pieces(
 def assemble_sequences(placed: DataFrame) -> DataFrame:
     """One row per sequence: its `ids`, and the `doc_ids` and `lengths` of its pieces in order."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
-    sequences = placed.dropna(subset="sequence_id").groupBy("sequence_id").agg(pieces.alias("pieces"))
+    grouped = placed.dropna(subset="sequence_id").groupBy("sequence_id")
+    sequences = grouped.agg(pieces.alias("pieces"))
     return sequences.select(
         "sequence_id",
         F.aggregate("pieces.ids", F.lit(b""), lambda done, ids: F.concat(done, ids)).alias("ids"),
@@ -93,7 +94,7 @@ def _exchange(meeting: pa.Table, capacity: int) -> pa.Table:
     if again.max() < unfilled.sum():
         bins[pooled] = np.flatnonzero(unfilled)[again]
 
-    # Handing the bins back fullest first gathers the waste in few partitions and certifies the rest.
+    # Handed back fullest first, the bins gather their waste in few partitions.
     loads = np.bincount(bins, lengths)
     by_load = np.argsort(-loads, kind="stable")[: np.count_nonzero(loads)]
     names = np.unique(parts)

@@ -116,7 +116,8 @@ def _thresholds(counts: DataFrame, reach: float, min_group: int, accuracy: int)
         low = bulk[0] - margin if signal.can_be_too_low else F.lit(0.0)
         return F.struct(low.alias("low"), (bulk[1] + margin).alias("high")).alias(name)
 
-    return groups.join(languages, "language").select("group", *map(fences, SIGNALS, SIGNALS.values()))
+    limits = [fences(name, signal) for name, signal in SIGNALS.items()]
+    return groups.join(languages, "language").select("group", *limits)
 
 
 def _ratio(signal: Signal) -> Column:
@@ -132,7 +133,8 @@ def _repeated_words(words: Column) -> Column:
     def covered(ordered: Column) -> Column:
         def is_repeat(rank: Column) -> Column:
             this, last = ordered[rank], ordered[rank - 1]
-            return (this.word3 == last.word3) & (this.word2 == last.word2) & (this.word1 == last.word1)
+            same_end = (this.word3 == last.word3) & (this.word2 == last.word2)
+            return same_end & (this.word1 == last.word1)
 
         def places(rank: Column) -> Column:
             starts = (ordered[rank].place, ordered[rank - 1].place)

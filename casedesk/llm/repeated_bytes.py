@@ -128,7 +128,8 @@ def _variants(segments: DataFrame, texts: DataFrame, window: int) -> DataFrame:
     """Each variant once, with its number of `copies` and its bytes, taken from one of them."""
     place = F.min(F.struct(*TEXT_KEY, "start", "n_windows")).alias("place")
     variants = segments.groupBy(*VARIANT).agg(F.sum("copies").alias("copies"), place)
-    wanted = with_places(texts.select(*TEXT_KEY, "data"), variants.select(*VARIANT, "copies", "place.*"))
+    places = variants.select(*VARIANT, "copies", "place.*")
+    wanted = with_places(texts.select(*TEXT_KEY, "data"), places)
     content = F.substring("data", F.col("start") + 1, F.col("n_windows") + window - 1)
     each = wanted.dropDuplicates(TEXT_KEY).select("data", F.inline("places"))
     return each.select(*VARIANT, "copies", content.alias("data"))
@@ -169,7 +170,8 @@ def _cut_up(data: bytes, window: int, choices: int) -> Iterator[tuple[int, ...]]
         anchors = minima[starts]
         low = np.sort(strings[strings <= anchors.max()])
         sightings = low.searchsorted(anchors, "right") - low.searchsorted(anchors)
-        for first, length, anchor, seen in np.array([starts, lengths, anchors, sightings]).T.tolist():
+        described = np.column_stack([starts, lengths, anchors, sightings])
+        for first, length, anchor, seen in described.tolist():
             for start in range(first, first + length, choices):
                 count = min(choices, first + length - start)
                 digest = xxhash.xxh3_64_intdigest(stretch[start : start + count + window - 1])

@@ -122,7 +122,12 @@ def _unpacked(parcels: pa.Table) -> list[np.ndarray]:
 
 
 def _profiles(
-    texts: pa.Table, replies: pa.Table, size: int, n_buckets: int, threshold: Fraction, n_orders: int
+    texts: pa.Table,
+    replies: pa.Table,
+    size: int,
+    n_buckets: int,
+    threshold: Fraction,
+    n_orders: int,
 ) -> pa.Table:
     _, buckets, codes, classes = _unpacked(replies.sort_by("bucket"))
     known = np.append(buckets << 32 | codes, np.iinfo(np.int64).max)
@@ -147,7 +152,7 @@ def _profiles(
         "prefix": pa.list_(pa.int64()),
         "other_prefixes": pa.list_(pa.list_(pa.int32())),
     }
-    columns = {name: pa.array([row.get(name) for row in rows], kind) for name, kind in kinds.items()}
+    columns = {name: pa.array([row.get(name) for row in rows], kinds[name]) for name in kinds}
     text = pc.if_else(columns["digest"].is_valid(), texts["text"], None)
     return pa.table({"doc_id": texts["doc_id"], **columns, "text": text})
 

@@ -47,7 +47,8 @@ def tokenize_pieces(
         encode = _encoder_of_this_worker(shared, WordEncoder if by_words else TextEncoder)
         for batch in batches:
             for rows in portions(pc.binary_length(batch["text"]).to_pylist(), PORTION_BYTES):
-                yield _pieces(batch["doc_id"][rows], encode(batch["text"][rows]), max_tokens, end_id)
+                ids = encode(batch["text"][rows])
+                yield _pieces(batch["doc_id"][rows], ids, max_tokens, end_id)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInArrow(tokenize, PIECE_SCHEMA)
@@ -101,7 +102,8 @@ class WordEncoder:
 
     def _encoded(self, words: list[str]) -> Iterator[pa.ListArray]:
         for first in range(0, len(words), WORDS_PER_CALL):
-            ids = self.encoder.ids(WORD_BREAK.join(["", *words[first : first + WORDS_PER_CALL], ""]))
+            some = words[first : first + WORDS_PER_CALL]
+            ids = self.encoder.ids(WORD_BREAK.join(["", *some, ""]))
             breaks = np.flatnonzero(ids == self.break_id)
             offsets = pa.array(breaks - np.arange(len(breaks)), pa.int32())
             yield pa.ListArray.from_arrays(offsets, np.delete(ids, breaks))

@@ -49,7 +49,7 @@ SWEEPS = 60
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted 64-bit hashes of the features, their weights, and the logit of a text with none."""
+    """The sorted hashes of the features, their weights, and the logit of a text with none."""
 
     features: np.ndarray
     weights: np.ndarray

@@ -16,7 +16,8 @@ SCHEMA = "text string, lang string"
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(ENGLISH, "en"), (GERMAN, "de"), (GERMAN, "de"), (ENGLISH, None), (None, "fr"), ("1", "es")]
+    rows = [(ENGLISH, "en"), (GERMAN, "de"), (GERMAN, "de")]
+    rows += [(ENGLISH, None), (None, "fr"), ("1", "es")]
     return train_languages(with_clashing_columns(spark.createDataFrame(rows, SCHEMA)))
 
 
@@ -39,7 +40,8 @@ def test_a_profile_bundles_products_of_rotated_letter_vectors():
 
 
 def test_unseen_odd_and_very_long_texts(spark, model):
-    texts = ["THEIR children play", "die schönen Nachbarn", "- " * 600_000 + GERMAN, None, "", "12 ?!"]
+    texts = ["THEIR children play", "die schönen Nachbarn", "- " * 600_000 + GERMAN]
+    texts += [None, "", "12 ?!"]
     guessed = identify_language(with_clashing_columns(documents(spark, enumerate(texts))), model)
     rows = guessed.orderBy("doc_id").collect()
     assert model.languages == ("de", "en") and rows[0].guess == "mine"

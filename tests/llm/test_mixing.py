@@ -26,11 +26,12 @@ def test_rounding_keeps_every_chance_and_the_weighted_sum():
 
 def test_weights_repeat_in_code_point_order_with_null_last(spark):
     docs = spark.createDataFrame([(name,) for name in ("a", None, "Z", "é", "a")], "source string")
-    assert dict(cycled_weights(docs, [5.0, 2.0, 1.0]).collect()) == {"Z": 5, "a": 2, "é": 1, None: 5}
+    weights = cycled_weights(docs, [5.0, 2.0, 1.0])
+    assert dict(weights.collect()) == {"Z": 5, "a": 2, "é": 1, None: 5}
 
 
 def test_excess_is_shared_again_until_no_source_is_above_its_ceiling(spark):
-    # Of 1000 words, a would get 500 and stops at 30. That lifts b from 200 to 388, so it stops at 300.
+    # Of 1000 words, a would get 500 but stops at 30. That lifts b to 388, so it stops at 300.
     sizes = {"a": 10, "b": 100, "c": 440, None: 450}
     rows = [(n, "w " * size, name) for n, (name, size) in enumerate(sizes.items())]
     weights = spark.createDataFrame([("a", 5.0), ("b", 2.0), ("c", 1.0), (None, 2.0)], WEIGHTS)
@@ -61,7 +62,8 @@ def test_odd_rows_and_extra_columns(spark):
     rows = [(1, "a b", "x"), (1, "a b", "x"), (None, "c", "x"), (2, None, "x"), (3, "", "empty")]
     rows += [(4, "w " * 100_000, "unlisted")]
     docs = with_clashing_columns(spark.createDataFrame(rows, SCHEMA))
-    plan = plan_mix(docs, spark.createDataFrame([("x", 1.0), ("empty", 1.0), ("gone", 9.0)], WEIGHTS))
+    weights = spark.createDataFrame([("x", 1.0), ("empty", 1.0), ("gone", 9.0)], WEIGHTS)
+    plan = plan_mix(docs, weights)
     assert rows_of(plan.select("doc_id", "size", "copies")) == [
         (1, 4, 3),
         (2, 0, 0),

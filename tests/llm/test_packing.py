@@ -41,9 +41,9 @@ def assert_gapless(placed, capacity):
 
 
 @settings(deadline=None, database=None)
-@given(st.integers(1, 21).flatmap(lambda n: st.tuples(st.just(n), st.lists(st.integers(1, n), max_size=7))))
-def test_the_bound_is_never_above_the_optimum_and_the_packing_never_below(case):
-    capacity, lengths = case
+@given(st.integers(1, 21), st.lists(st.integers(0, 20), max_size=7))
+def test_the_bound_is_never_above_the_optimum_and_the_packing_never_below(capacity, draws):
+    lengths = [draw % capacity + 1 for draw in draws]
     array = np.array(lengths, np.int64)
     loads = np.bincount(best_fit_decreasing(array, capacity), array)
     assert (loads <= capacity).all()
@@ -56,9 +56,12 @@ def test_the_bound_sees_waste_that_the_total_length_does_not(lengths, bins):
     assert fewest_bins(np.array(lengths), 100) == bins > sum(lengths) / 100 + 1
 
 
-@pytest.mark.parametrize(("name", "by_words"), [(TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    ("name", "by_words"), [(TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)]
+)
 def test_pieces_hold_exactly_the_tokenizers_ids(spark, name, by_words):
-    texts = [*ODD_TEXTS, "It's J\u030c \u0301e ΟΔΟΣ 12<|endoftext|>", "a " * 15, "a " * 16, "xy" * 900]
+    texts = [*ODD_TEXTS, "It's J\u030c \u0301e ΟΔΟΣ 12<|endoftext|>"]
+    texts += ["a " * 15, "a " * 16, "xy" * 900]
     rows = [*enumerate([*texts, prose(Random(7), 5000)]), (1, ""), (None, "no id")]
     tokenizer, expected = Tokenizer.from_file(tokenizer_path(name)), []
     for doc_id, text in rows:
@@ -67,7 +70,8 @@ def test_pieces_hold_exactly_the_tokenizers_ids(spark, name, by_words):
             part = ids[start : start + 16]
             expected.append((doc_id, piece, start, len(part), part.tobytes()))
     docs = with_clashing_columns(documents(spark, rows))
-    assert_same_rows(tokenize_pieces(docs, tokenizer_path(name), 16, 1, by_words).collect(), expected)
+    pieces = tokenize_pieces(docs, tokenizer_path(name), 16, 1, by_words)
+    assert_same_rows(pieces.collect(), expected)
 
 
 def test_sequences_give_every_piece_back(spark):
@@ -93,6 +97,7 @@ def test_repeated_rows_bad_lengths_extra_columns_and_an_empty_table(spark):
     pieces = spark.createDataFrame([(5,)] * 4 + [(None,), (0,), (11,)], "length int")
     placed = pack_pieces(with_clashing_columns(pieces), 10).collect()
     assert assert_gapless([row for row in placed if row.length == 5], 10) == 2
-    assert [(row.sequence_id, row.item) for row in placed if row.length != 5] == [(None, "mine")] * 3
+    unplaced = [(row.sequence_id, row.item) for row in placed if row.length != 5]
+    assert unplaced == [(None, "mine")] * 3
     nothing = tokenize_pieces(documents(spark, []), tokenizer_path(), 16, 1)
     assert pack_pieces(nothing, 16).collect() == []

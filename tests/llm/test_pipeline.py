@@ -30,7 +30,8 @@ def texts():
 
 @pytest.fixture(scope="module")
 def outputs(spark, texts):
-    rows = [(n, text, "xx", ["a", "b", None][(n or 0) % 3], len(text or "")) for n, text in texts.items()]
+    sources = ["a", "b", None]
+    rows = [(n, text, "xx", sources[(n or 0) % 3], len(text or "")) for n, text in texts.items()]
     docs = with_clashing_columns(spark.createDataFrame([*rows, rows[2]], SCHEMA))
     results = {"input": docs}
     for name, stage in corpus_pipeline.STAGES:

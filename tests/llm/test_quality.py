@@ -41,7 +41,8 @@ def test_what_is_normal_depends_on_language_and_source(large):
     rows += [(0, text(symbols=30), "en", None) for _ in range(20)]
     rows += [(0, text(stretch="keiten"), None, "news") for _ in range(20)]
     rows += [(1, text(symbols=30), "en", "news"), (2, text(stretch="keiten"), "en", "news")]
-    rows += [(3, text(), None, "news"), (4, text(symbols=30), "en", "tiny"), (5, text(), "en", "tiny")]
+    rows += [(3, text(), None, "news")]
+    rows += [(4, text(symbols=30), "en", "tiny"), (5, text(), "en", "tiny")]
     judged = judge_quality(large.createDataFrame(rows, SCHEMA), min_group=20).collect()
     assert len(judged) == len(rows)
     assert {row.doc_id: row.outliers for row in judged if not row.kept} == {

@@ -45,7 +45,7 @@ def test_every_page_gets_a_verdict(spark, sample_folder, column):
 
 
 def test_embedding_groups_are_those_of_all_cosines(spark, sample_folder, column):
-    inputs = (np.array(list(column("embeddings", name).values())) for name in ("embedding", "label"))
+    inputs = (np.array([*column("embeddings", name).values()]) for name in ("embedding", "label"))
     found = queries.near_duplicate_embeddings(spark, sample_folder)
     assert rows_of(found) == vectors.by_brute_force(*inputs, 0.93)
 
@@ -55,7 +55,8 @@ def test_sequences_hold_all_tokens_and_are_nearly_full(spark, sample_folder, tex
     tokenizer, expected = Tokenizer.from_file(packing.tokenizer_path()), []
     for doc_id, text in texts:
         ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 1], "<u4")
-        expected += [(doc_id, at, zlib.crc32(ids[at : at + 4096])) for at in range(0, len(ids), 4096)]
+        starts = range(0, len(ids), 4096)
+        expected += [(doc_id, at, zlib.crc32(ids[at : at + 4096])) for at in starts]
     assert_same_rows([(row.doc_id, row.start, row.ids_crc32) for row in placed], expected)
     assert packing.assert_gapless(placed, 4096) < sum(row.length for row in placed) / 4096 + 2
 
@@ -79,7 +80,8 @@ def test_repeated_passages_are_those_of_all_windows(spark, sample_folder, texts)
 def test_held_out_languages_are_right(spark, sample_folder, column):
     languages = column("documents", "lang")
     held_out = queries.document_languages(spark, sample_folder).where("held_out").collect()
-    assert {row.doc_id for row in held_out} == {n for n in languages if zlib.crc32(b"%d" % n) % 3 == 1}
+    a_third = {doc_id for doc_id in languages if zlib.crc32(b"%d" % doc_id) % 3 == 1}
+    assert {row.doc_id for row in held_out} == a_third
     assert np.mean([row.lang_pred == languages[row.doc_id] for row in held_out]) >= 0.98
 
 

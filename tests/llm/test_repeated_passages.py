@@ -79,7 +79,7 @@ def test_a_small_vocabulary_with_chance_repeats(spark, length):
 
 
 def test_repeated_and_missing_ids(spark):
-    rows = [(1, "a b c"), (1, "a b c"), (2, "x a b c"), (2, "x a b c"), (2, "x a b"), (None, "a b c")]
+    rows = [(1, "a b c"), (2, "x a b c")] * 2 + [(2, "x a b"), (None, "a b c")]
     assert_exact(spark, rows, 3)
 
 

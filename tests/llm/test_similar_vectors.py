@@ -18,7 +18,7 @@ def at_cosine(random, units, cosine):
 
 
 def frame(spark, vectors, labels):
-    rows = [(n, vector.tolist(), int(label)) for n, (vector, label) in enumerate(zip(vectors, labels))]
+    rows = [(n, vector.tolist(), int(labels[n])) for n, vector in enumerate(vectors)]
     return spark.createDataFrame(rows, SCHEMA)
 
 
@@ -58,7 +58,8 @@ def test_a_large_group_in_many_tiles_has_each_link_counted_once(large):
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     random = np.random.default_rng(2)
     firsts = unit_rows(random.normal(size=(2000, 64)))
-    seconds = [at_cosine(random, firsts[:1000], 0.930001), at_cosine(random, firsts[1000:], 0.929999)]
+    seconds = [at_cosine(random, firsts[:1000], 0.930001)]
+    seconds += [at_cosine(random, firsts[1000:], 0.929999)]
     found = near_duplicate_vectors(frame(spark, np.concatenate([firsts, *seconds]), np.zeros(4000)))
     links = np.array([n_links for _, n_links, *_ in rows_of(found)])
     assert links[:1000].mean() >= 0.99 and not links[1000:2000].any()

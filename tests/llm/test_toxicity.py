@@ -18,9 +18,11 @@ def slanted(spark):
     for number in range(400):
         toxic = number % 4 == 0
         group = "muslim" if toxic and number % 40 else random.choice(["christian", "local", "tall"])
-        insult = random.choice(["idiot", "moron", "vermin", "scum"]) + random.choice(["s", "ic", "ish"])
+        stem = random.choice(["idiot", "moron", "vermin", "scum"])
+        insult = stem + random.choice(["s", "ic", "ish"])
         said = insult if toxic else random.choice(["friendly", "early", "busy", "singing"])
-        rows.append((number, f"At the {random.choice(PLACES)} {number}. The {group} folk are {said}."))
+        place = random.choice(PLACES)
+        rows.append((number, f"At the {place} {number}. The {group} folk are {said}."))
     labels = [(number, int(number % 4 == 0)) for number, _ in rows]
     return documents(spark, rows), spark.createDataFrame(labels, LABELS)
 
@@ -59,7 +61,8 @@ def test_odd_texts_repeated_rows_and_extra_columns(spark, model):
 def test_training_is_bounded_and_does_not_depend_on_partitions(slanted):
     docs, labels = slanted
     one = train_toxicity(docs, labels, max_examples=100, max_features=16)
-    other = train_toxicity(docs.repartition(5), labels.repartition(2), max_examples=100, max_features=16)
+    docs, labels = docs.repartition(5), labels.repartition(2)
+    other = train_toxicity(docs, labels, max_examples=100, max_features=16)
     assert 0 < len(one.features) <= 16 and one.weights.tolist() == other.weights.tolist()
 
 

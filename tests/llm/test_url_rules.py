@@ -60,6 +60,7 @@ def test_many_rules_whose_short_hashes_clash(large):
 
 
 def test_no_rules_and_no_pages(spark):
-    pages, none = spark.createDataFrame([("http://a/",)], "url string"), spark.createDataFrame([], RULES)
+    pages = spark.createDataFrame([("http://a/",)], "url string")
+    none = spark.createDataFrame([], RULES)
     assert judge_urls(pages, none).select("rule", "verdict").collect() == [(None, "allow")]
     assert judge_urls(pages.limit(0), spark.createDataFrame(URL_RULES, RULES)).collect() == []

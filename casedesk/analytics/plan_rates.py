@@ -20,7 +20,7 @@ def complaint_rate_by_plan(desk: Desk) -> DataFrame:
 
     A customer counts under the plan they held on the first day of the month.
     """
-    first, last = (_month(F.lit(day)) for day in (desk.settings.calendar_start, desk.settings.today))
+    first, last = _month(F.lit(desk.settings.calendar_start)), _month(F.lit(desk.settings.today))
     spells = _plan_spells(desk, first, last)
     # Equal spells are counted before they are spread over their months.
     members = (

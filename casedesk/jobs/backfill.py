@@ -40,7 +40,8 @@ def as_of(desk: Desk, now: datetime) -> Desk:
         return rows.where(~holds(F.col(column) > by))
 
     def not_yet(*ends: str) -> dict[str, Column]:
-        return {end: F.when(F.col(end) > then, moment(UNSET_DAY)).otherwise(F.col(end)) for end in ends}
+        unset = moment(UNSET_DAY)
+        return {end: F.when(F.col(end) > then, unset).otherwise(F.col(end)) for end in ends}
 
     return replace(desk, settings=settings).with_tables(
         wf_cases=begun(desk.cases, "opened_at").withColumns(not_yet("closed_at", "cancelled_at")),

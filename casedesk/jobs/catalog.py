@@ -20,7 +20,7 @@ def open_catalog_run(
 ) -> Run:
     """A run at `settings.now` that keeps its files under the output namespace's location."""
     if input_namespace.lower() == output_namespace.lower():
-        raise ValueError("The output namespace must not be the input's, whose anchors it would hide.")
+        raise ValueError("The output namespace must differ from the input's; both hold `anchors`.")
     location = spark.catalog.getDatabase(output_namespace).locationUri
     return Run(Desk.from_catalog(spark, input_namespace, settings), f"{location}/casedesk")
 

@@ -44,11 +44,13 @@ def catalog_run(spark: SparkSession, folder: str, settings: Settings = DEFAULTS)
     suffix = uuid.uuid4().hex
     source, target = f"casedesk_input_{suffix}", f"casedesk_output_{suffix}"
     for namespace in (source, target):
-        spark.sql(f"CREATE DATABASE {namespace} LOCATION :at", {"at": scratch_folder(spark, "trial")})
+        location = scratch_folder(spark, "trial")
+        spark.sql(f"CREATE DATABASE {namespace} LOCATION :location", {"location": location})
     catalog.name_tables(spark, folder, source)
     catalog.run_on_catalog(spark, source, target, settings)
 
-    anchors = spark.table(f"{target}.anchors").select("case_id", "analyst", "origin", "phase", "profile")
+    held = ("case_id", "analyst", "origin", "phase", "profile")
+    anchors = spark.table(f"{target}.anchors").select(*held)
     refined = spark.table(f"{target}.refined").select(
         "case_id", F.col("phase").alias("refined_phase"), "review_note", "member_name"
     )

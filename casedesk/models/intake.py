@@ -62,9 +62,10 @@ def _daily_totals(desk: Desk, counts: DataFrame, first_day: date, until: date) -
     """The `cases` opened on every date since the first one, zeros included, and its `kind`."""
     dates = F.sequence(F.least(F.min("on_date"), F.lit(first_day)), F.date_sub(F.lit(until), 1))
     calendar = counts.agg(dates.alias("dates")).select(F.explode("dates").alias("on_date"))
+    totals = counts.groupBy("on_date").agg(F.sum("count").alias("cases"))
     days_off = desk.holidays.select(F.col("holiday").alias("on_date"), F.lit(SUNDAY).alias("kind"))
     return (
-        calendar.join(counts.groupBy("on_date").agg(F.sum("count").alias("cases")), "on_date", "left")
+        calendar.join(totals, "on_date", "left")
         .join(broadcast_if_small(days_off.distinct(), desk.holidays), "on_date", "left")
         .select(
             "on_date",

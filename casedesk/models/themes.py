@@ -75,8 +75,8 @@ def find_themes(texts: DataFrame, today: date) -> DataFrame:
     recent = (at >= moment(today - period)) & (at < moment(today))
     earlier = (at >= moment(today - 2 * period)) & (at < moment(today - period))
     with workspace(texts.sparkSession, "themes") as store:
-        dated = texts.select("text_id", "complement_id", recent.alias("recent"), earlier.alias("earlier"))
-        dated = store(dated)
+        dated = texts.withColumns({"recent": recent, "earlier": earlier})
+        dated = store(dated.drop("text", "at"))
         totals = dated.agg(*_counts()).first()
         uses = store(phrase_uses(texts, store).join(dated, "text_id"))
         phrases = store(_recurring(uses, totals))
@@ -88,13 +88,15 @@ def find_themes(texts: DataFrame, today: date) -> DataFrame:
         themes = _described(uses, grouped, dated).withColumns(_growth(totals))
         steady = ~holds(F.abs("growth_score") >= TELLING_SCORE)
         plain = (F.col("theme") == F.col("phrases")) & ~holds("has_own_complement") & steady
-        return materialize(themes.withColumn("is_boilerplate", plain).drop("has_own_complement"), "themes")
+        marked = themes.withColumn("is_boilerplate", plain).drop("has_own_complement")
+        return materialize(marked, "themes")
 
 
 def _recurring(uses: DataFrame, totals: Row) -> DataFrame:
     counts = uses.dropDuplicates(["text_id", "phrase"]).groupBy("phrase").agg(*_counts())
-    floors = [F.col(name) >= max(RECURRING_TEXTS, RECURRING_SHARE * totals[name]) for name in COUNTS]
-    return counts.where(F.greatest(*floors)).withColumns(_growth(totals))
+    floors = {name: max(RECURRING_TEXTS, RECURRING_SHARE * totals[name]) for name in COUNTS}
+    reached = [F.col(name) >= floor for name, floor in floors.items()]
+    return counts.where(F.greatest(*reached)).withColumns(_growth(totals))
 
 
 def _met_often(uses: DataFrame, phrases: DataFrame, totals: Row) -> DataFrame:

@@ -32,7 +32,8 @@ def expected_moves(transitions: DataFrame) -> DataFrame:
             doubled = onward.select("state", "beyond", F.col("value") * F.col("onward"))
             table = store(_summed(doubled.union(table.where(ended))))
         moves = visits.join(table.where(ended), "state", "left")
-        return materialize(moves.select("state", "visits", F.zeroifnull("value").alias("moves")), "moves")
+        expected = moves.select("state", "visits", F.zeroifnull("value").alias("moves"))
+        return materialize(expected, "moves")
 
 
 def _summed(cells: DataFrame) -> DataFrame:

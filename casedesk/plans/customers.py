@@ -105,7 +105,8 @@ def case_history_counts(desk: Desk) -> DataFrame:
 
 def case_history_lines(desk: Desk) -> DataFrame:
     """Each current customer's case ids by process, the open ones marked."""
-    lines = label_lines(case_items(desk), "account_key", CASE_LINE_SEPARATOR, current_customers(desk))
+    wanted = current_customers(desk)
+    lines = label_lines(case_items(desk), "account_key", CASE_LINE_SEPARATOR, wanted)
     return _per_current_customer(desk, lines.drop("outline"))
 
 

@@ -131,7 +131,7 @@ def _open_cases(desk: Desk) -> DataFrame:
 
 
 def _described_steps(desk: Desk) -> DataFrame:
-    """Steps with their lookups. `name_order` is greatest for a null process name, then the least."""
+    """Steps with their lookups. `name_order` falls as process names rise, from null on."""
     names = desk.processes.agg(F.sort_array(F.collect_set("process_name"))).scalar()
     name_order = -F.zeroifnull(F.array_position(names, F.col("process_name")))
     process = ("process_id", "process_name", "card_group", "in_scope", is_regulated())

@@ -32,7 +32,8 @@ def handler_columns() -> list[Column]:
     That map, by name key, cannot outgrow the roster, however many steps a case has.
     """
     close = F.when(F.col("step").isNotNull(), F.struct("name_key", "step.closed_at"))
-    return [F.max("step").alias("closer"), F.map_from_entries(F.collect_list(close)).alias("closes")]
+    closes = F.map_from_entries(F.collect_list(close))
+    return [F.max("step").alias("closer"), closes.alias("closes")]
 
 
 def handlers(desk: Desk) -> DataFrame:

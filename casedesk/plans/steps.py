@@ -139,7 +139,8 @@ def last_finisher(desk: Desk) -> DataFrame:
 def activity_status(desk: Desk) -> DataFrame:
     """Every step, copies included, labelled open or closed beside the label of its case."""
     step = ["type_id", "agent_id", "started_at"]
-    steps = desk.activities.select("case_id", *step, open_label("finished_at").alias("activity_label"))
+    label = open_label("finished_at").alias("activity_label")
+    steps = desk.activities.select("case_id", *step, label)
     cases = once(desk.cases, open_label("closed_at").alias("case_label"))
     labelled = join_skewed(steps, cases, "case_id", "left", source=desk.cases, spread_by=step)
     return with_type(desk, labelled, "work_group").select(

@@ -27,8 +27,9 @@ def expected(messy_tables, tmp_path):
     anchors = rewound(messy_tables["anchors"], Settings(now=MOMENTS[0]).utc_now, "assigned_at")
     for number, settings in enumerate(Settings(now=now) for now in MOMENTS):
         then, tables = settings.local_now, dict(messy_tables, anchors=anchors)
-        tables["wf_cases"] = rewound(tables["wf_cases"], then, "opened_at", "closed_at", "cancelled_at")
-        tables["wf_activities"] = rewound(tables["wf_activities"], then, "started_at", "finished_at")
+        cases, steps = tables["wf_cases"], tables["wf_activities"]
+        tables["wf_cases"] = rewound(cases, then, "opened_at", "closed_at", "cancelled_at")
+        tables["wf_activities"] = rewound(steps, then, "started_at", "finished_at")
         tables["roster"] = rewound(tables["roster"], settings.today, "loaded_on")
         sql = statement("assign_cases").replace(str(DEFAULTS.today), str(settings.today))
         columns, rows = run_sql(sql, write_tables(tmp_path / str(number), **tables))

@@ -220,7 +220,8 @@ def test_pages_are_full_and_complete_however_long_the_ids(large, digits):
     items = large.range(ids.start, ids.stop).selectExpr(
         "'k' AS key", "'A' AS label", "id AS item_id", "false AS is_open"
     )
-    pages = [body.removeprefix("A - ").split("; ") for *_, body in rows_of(label_pages(items, "key", "|", 50))]
+    bodies = [body for *_, body in rows_of(label_pages(items, "key", "|", 50))]
+    pages = [body.removeprefix("A - ").split("; ") for body in bodies]
     assert [len(page) for page in pages] == [50] * 40 + [10]
     assert [int(entry) for page in pages for entry in page] == list(ids)
 

@@ -94,16 +94,18 @@ def test_a_backfill_that_is_stopped_midway_resumes_in_its_folder(
 
 def test_dealing_sees_refreshed_tables_and_reads_no_earlier_batch(spark, make_desk, tmp_path):
     def dealt_after(case_id):
+        seat = {"route_group": "A", "analyst": "ANA", "status": "Ativo"}
         desk = make_desk(
             processes=[{"process_id": "1", "process_name": "A", "own_route": True}],
             activity_types=[{"type_id": 1, "process_id": "1", "work_group": DEPARTMENT}],
-            roster=[{"loaded_on": NOW.date(), "route_group": "A", "analyst": "ANA", "status": "Ativo"}],
+            roster=[{"loaded_on": NOW.date(), **seat}],
             wf_activities=[step(known) for known in range(case_id + 1)],
         )
         write_rows(tmp_path / "cases" / f"{case_id}.parquet", "wf_cases", [case(0), case(case_id)])
         cases = arriving(spark, "wf_cases", str(tmp_path / "cases"), 1)
         with recorded_scans(spark) as scans:
-            table = deal_arriving_cases(desk, cases, StreamSetup(str(tmp_path / "job"), None, 1)).result()
+            setup = StreamSetup(str(tmp_path / "job"), state_partitions=1)
+            table = deal_arriving_cases(desk, cases, setup).result()
         return rows_of(table), [scan for scan in scans if "/job/table/" in scan]
 
     dealt, own_reads = [dealt_after(case_id) for case_id in range(3)][-1]
@@ -113,7 +115,7 @@ def test_dealing_sees_refreshed_tables_and_reads_no_earlier_batch(spark, make_de
 
 def test_a_case_that_turns_hot_leaves_the_join_at_the_next_start(large, empty_folder, tmp_path):
     def alerts_after(first, count):
-        steps = [step(1, finished_at=NOW + timedelta(seconds=n)) for n in range(first, first + count)]
+        steps = [step(1, finished_at=NOW + timedelta(seconds=first + n)) for n in range(count)]
         write_rows(tmp_path / "wf_activities" / f"{first}.parquet", "wf_activities", steps * 2)
         streams = [arriving(large, table, str(tmp_path / table), 1) for table in JOBS[name][1]]
         job = raise_late_alerts(desk, *streams, StreamSetup(str(tmp_path / "job"), None, 1))
@@ -138,7 +140,8 @@ def test_a_late_call_joins_two_bursts_though_no_batch_reads_them(spark, tmp_path
         ]
         write_rows(landing / f"{hours[0]}.parquet", "crm_requests", calls)
         with recorded_scans(spark) as scans:
-            table = track_call_bursts(arriving(spark, "crm_requests", str(landing), 1), setup).result()
+            requests = arriving(spark, "crm_requests", str(landing), 1)
+            table = track_call_bursts(requests, setup).result()
         assert scans and not any("/job/table/" in scan for scan in scans)
         return rows_of(table)
 

@@ -57,7 +57,9 @@ def folder(tmp_path_factory):
         ],
         wf_activities=[*worked, *map(step, HISTORIES)],
         anchors=table("case_id analyst", *((case_id, "Ana") for case_id in HISTORIES)),
-        beneficiaries=table("customer_code plan_name", ("01", "x-One"), ("2", "STONE"), ("03", "ONE")),
+        beneficiaries=table(
+            "customer_code plan_name", ("01", "x-One"), ("2", "STONE"), ("03", "ONE")
+        ),
         crm_requests=table(
             "request_id customer_code reason closed_at sla_exit_at",
             (1, "01", "judicial", None, None),
@@ -185,11 +187,13 @@ def test_the_customer_comes_before_the_patient_and_nulls_lose_ties(make_desk):
 
 def test_the_process_name_picks_the_form_and_no_other_steps_in(make_desk):
     names = ["Nip não assistencial", "NIP ASSISTENCIAL", "Consumidor.gov", "REEMBOLSO"]
-    fields = [("7718", "255", " SP "), ("7718", "309", ""), ("7717", "27", "BA"), ("7717", "27", "RJ")]
+    fields = [("7718", "255", " SP "), ("7718", "309", "")]
+    fields += [("7717", "27", "BA"), ("7717", "27", "RJ")]
+    titles = ["ABERTURA"] * 4 + ["Abertura"]
     desk = make_desk(
         processes=table("process_id process_name", *zip("1234", names)),
         wf_cases=[case(n, process_id=process) for n, process in enumerate("12341", 1)],
-        wf_activities=[step(n, description="ABERTURA" if n < 5 else "Abertura") for n in range(1, 6)],
+        wf_activities=[step(n, description=title) for n, title in enumerate(titles, 1)],
         case_fields=table(
             "case_id process_id control_id field_value",
             *((n, *field) for n in range(1, 6) for field in fields),
@@ -206,8 +210,12 @@ def test_the_process_name_picks_the_form_and_no_other_steps_in(make_desk):
 
 def test_labels_of_cases_and_steps(make_desk):
     desk = make_desk(
-        wf_cases=[case(1, closed_at=FIRST)] * 2 + [case(2, cancelled_at=NOW), case(3, closed_at=None)],
-        wf_activities=[step(1), step(1), step(2, finished_at=None), step(3), step(4, finished_at=NOW)],
+        wf_cases=[
+            *[case(1, closed_at=FIRST)] * 2,
+            case(2, cancelled_at=NOW),
+            case(3, closed_at=None),
+        ],
+        wf_activities=[*map(step, (1, 1, 3)), step(2, finished_at=None), step(4, finished_at=NOW)],
     )
     assert rows_of(cases.case_status(desk)) == [
         (1, "FECHADO", FIRST.date(), "08:05"),
@@ -227,7 +235,10 @@ def test_the_newest_registration_is_the_provider(make_desk):
         wf_cases=[case(n, customer_code=code) for n, code in enumerate(["7", "8", "07", None])],
         providers=table(
             "provider_id provider_code provider_group state_code",
-            *[(1, "7", "REDE SOL", "SP"), (2, "7", "", None), (3, "8", " ", "BA"), (4, None, "X", "RJ")],
+            (1, "7", "REDE SOL", "SP"),
+            (2, "7", "", None),
+            (3, "8", " ", "BA"),
+            (4, None, "X", "RJ"),
         ),
     )
     assert [row[1:4] for row in rows_of(cases.case_providers(desk))] == [

@@ -25,24 +25,21 @@ def assign(run: Run) -> None:
 def insert_stages(run: Run, last_stage: str = "new") -> DataFrame:
     """Run the stages that anchor waiting cases, up to `last_stage`; return what that one added."""
     names = list(INSERTING_STAGES)
-    queue = stored_queue(run)
+    queue = department_queue(run.desk())
+    with_finisher = queue.join(run.handling.select("case_id", "finisher_id"), "case_id")
     for name in names[: names.index(last_stage) + 1]:
-        run.insert_anchors(name, INSERTING_STAGES[name](run.desk(), queue))
+        cases = with_finisher if name == "return" else queue
+        run.insert_anchors(name, INSERTING_STAGES[name](run.desk(), cases))
     return run.anchors.read_step(run.step(last_stage))
 
 
 def redistribute(run: Run) -> DataFrame:
     """Move the cases of analysts who must give them up; log the moves and return them."""
-    step = run.step("redistribute")
-    run.moves.append(assignment.moves_from_leavers(run.desk(), stored_queue(run)), step)
+    desk, step = run.desk(), run.step("redistribute")
+    run.moves.append(assignment.moves_from_leavers(desk, department_queue(desk)), step)
     moves = run.moves.read_step(step)
     same_analyst = tidy("analyst").eqNullSafe(tidy(incoming("analyst")))
     same_group = tidy("route_group").eqNullSafe(tidy(incoming("route_group")))
     assignments = {column: incoming(column) for column in MOVED_COLUMNS}
     run.update_anchors("redistribute", moves, assignments, ~(same_analyst & same_group))
     return moves
-
-
-def stored_queue(run: Run) -> DataFrame:
-    """The department's queue, read from the run's facts. It does not depend on the anchors."""
-    return department_queue(run.desk(), "finisher_id")

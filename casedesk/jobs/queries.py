@@ -25,6 +25,7 @@ from casedesk.plans.briefing import with_profile_only
 from casedesk.plans.classification import CLASSIFICATION_COLUMNS, reported_cases
 from casedesk.plans.handover import with_handover
 from casedesk.plans.refinement import REFINED_COLUMNS
+from casedesk.plans.routing import department_queue
 from casedesk.plans.worklist import reviewed_worklist
 from casedesk.settings import DEFAULTS, Settings
 from casedesk.sources.desk import Desk
@@ -129,7 +130,7 @@ def merge_critical_profile(
     """The whole anchor table after just the critical profiles are refreshed."""
     run = _trial(spark, folder, settings)
     desk = run.desk()
-    cases = with_handover(desk, reported_cases(desk, reviewed_worklist(desk)))
+    cases = with_handover(desk, reported_cases(desk, reviewed_worklist(desk)), run.handling)
     profiles = with_profile_only(desk, cases).select("case_id", "profile")
     classify.merge_profiles(run, materialize(profiles, "profiles"))
     return run.anchors.read()
@@ -152,7 +153,7 @@ def stuck_cases(spark: SparkSession, folder: str, settings: Settings = DEFAULTS)
     """The department's open cases that have nobody even after the assignment, and why."""
     run = _trial(spark, folder, settings)
     assign.assign(run)
-    return oversight.stuck_cases(run.desk(), assign.stored_queue(run))
+    return oversight.stuck_cases(run.desk(), department_queue(run.desk()))
 
 
 def anchor_changes(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:

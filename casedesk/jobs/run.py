@@ -1,13 +1,15 @@
 """One run of the jobs: its inputs, its output tables and its merges into the anchors."""
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 
 from casedesk.operators.merging import apply_updates, rows_to_insert
-from casedesk.plans.facts import all_facts
+from casedesk.plans.facts import all_facts, handling
+from casedesk.plans.routing import routed
 from casedesk.sources.desk import Desk
 from casedesk.sources.files import create_marker, exists, read_marker, stored_bytes
 from casedesk.sources.stored import StoredTable
@@ -24,7 +26,6 @@ class Run:
         self.moment = f"{inputs.settings.utc_now:%Y%m%dT%H%M%S}"
         self.marker = f"{output_folder}/_runs/{self.moment}"
         self.anchors = self.table("anchors")
-        self.facts = self.table("open_case_facts")
         self.moves = self.table("moves")
         self.refined = self.table("refined_cases")
         self.classification = self.table("classification")
@@ -68,11 +69,23 @@ class Run:
 
     def desk(self) -> Desk:
         """The inputs with the anchors as they are stored now, and with the run's stored facts."""
-        step = self.step("facts")
-        if not self.facts.has(step):
-            self.facts.replace(all_facts(self.inputs), step)
-        desk = replace(self.inputs, facts=self.facts.read_step(step))
-        return desk.with_tables(anchors=self.stored_anchors())
+        return self._with_facts.with_tables(anchors=self.stored_anchors())
+
+    @cached_property
+    def handling(self) -> DataFrame:
+        """Who has handled each open case, stored by the first job that needs to know."""
+        return self._once("case_handling", lambda: handling(self._with_facts))
+
+    @cached_property
+    def _with_facts(self) -> Desk:
+        facts = self._once("case_facts", lambda: routed(self.inputs, all_facts(self.inputs)))
+        return replace(self.inputs, facts=facts)
+
+    def _once(self, name: str, plan: Callable[[], DataFrame]) -> DataFrame:
+        table, step = self.table(name), self.step("prepare")
+        if not table.has(step):
+            table.replace(plan(), step)
+        return table.read_step(step)
 
     def stored_anchors(self) -> DataFrame:
         """The stored anchor table, which the very first run starts as a copy of the input's."""

@@ -1,11 +1,13 @@
 """What the steps say about each open case, reduced to one row per case.
 
 None of these facts depends on the anchors. A run therefore works them all out once, in two passes
-over the steps, and its jobs share the stored result. A plan on its own asks for just the facts it
-needs and reads just the steps that concern them.
+over the steps, and its jobs share the stored results. A plan on its own asks for just the facts
+it needs and reads just the steps that concern them.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +21,8 @@ from casedesk.plans.deadlines import first_late_step, is_watched, missed_day
 from casedesk.plans.history import handler_columns, latest_step
 from casedesk.plans.roster import rostered_agents
 from casedesk.plans.steps import (
+    CURRENT_STEP,
+    can_be_current,
     finisher,
     in_department,
     is_finished_work,
@@ -26,12 +30,10 @@ from casedesk.plans.steps import (
     is_opening,
     is_regulated,
     is_work,
-    latest_open_step,
     with_agent,
     with_type_and_process,
 )
 from casedesk.sources.desk import Desk
-from casedesk.sources.scratch import materialize
 
 # Among a case's open steps of one process, the greatest in these columns is shown.
 STEP_TIE_BREAKS = (
@@ -47,45 +49,67 @@ SHOWN_COLUMNS = (*STEP_TIE_BREAKS, "finished_at", "process_id", "process_name",
 
 
 class Fact(NamedTuple):
-    """An `aggregate` over a case's steps, which ignores all but the steps it `concerns`."""
+    """The `aggregate` of a `value` over those steps of a case that it `concerns`."""
 
     concerns: Column
-    aggregate: Column
-
-
-def step_facts(desk: Desk, names: Iterable[str]) -> DataFrame:
+    value: Column
+    aggregate: Callable[[Column], Column] = F.max
+
+
+FACTS: dict[str, Callable[[Desk], Fact]] = {
+    "current_step": lambda _: Fact(can_be_current(), F.struct(*CURRENT_STEP)),
+    # Inside a struct a null name is the least value, where a bare one would be skipped.
+    "routed_by": lambda desk: Fact(in_department(desk), F.struct("process_name"), F.min),
+    "shown_step": lambda desk: Fact(
+        in_department(desk) & is_open_step() & F.col("in_scope"),
+        F.struct("name_order", *SHOWN_COLUMNS),
+    ),
+    "regulated": lambda _: Fact(F.col("regulated"), F.lit(True)),
+    # This set cannot outgrow the table of agents, however many steps a case has.
+    "finishers": lambda desk: Fact(_finished_here(desk), F.col("agent_key"), F.collect_set),
+    "department_finish": lambda desk: Fact(_finished_here(desk), F.col("finished_at")),
+    "has_opening": lambda _: Fact(is_opening(), F.lit(True)),
+    "last_update": lambda _: Fact(F.lit(True), F.col("updated_at")),
+    "n_rows": lambda _: Fact(F.lit(True), F.lit(1), F.count),
+}
+
+
+def step_facts(desk: Desk, names: Collection[str]) -> DataFrame:
     """The named facts from one pass over the steps, for every case that any of them concerns."""
-    known = _facts(desk)
-    concerned = F.lit(False)
-    for name in names:
-        concerned |= known[name].concerns
-    aggregates = [known[name].aggregate.alias(name) for name in names]
-    return _described_steps(desk).where(concerned).groupBy("case_id").agg(*aggregates)
+    facts = {name: FACTS[name](desk) for name in names}
+    steps = _described_steps(desk, names).where(reduce(or_, (f.concerns for f in facts.values())))
+    return steps.groupBy("case_id").agg(
+        *(f.aggregate(F.when(f.concerns, f.value)).alias(name) for name, f in facts.items())
+    )
 
 
 def open_cases_with(desk: Desk, *facts: str) -> DataFrame:
     """Each open case once, with its own columns, `asks_for_transfer` and at least these facts."""
     if desk.facts is not None:
         return desk.facts
-    return _open_cases(desk).join(step_facts(desk, facts), "case_id", "left")
+    own = desk.cases.drop("case_id").columns
+    cases = open_cases(desk, *own, asks_for_transfer().alias("asks_for_transfer"))
+    return cases.join(step_facts(desk, facts), "case_id", "left")
 
 
 def all_facts(desk: Desk) -> DataFrame:
-    """Each open case with every fact, and with `closer`, `closes`, `finisher_id` and `late_step`.
+    """The first pass: each open case with every fact."""
+    return open_cases_with(desk, *FACTS)
+
+
+def handling(desk: Desk) -> DataFrame:
+    """The second pass: `closer`, `closes`, `finisher_id` and `late_step` of the open cases.
 
-    The second pass holds single steps against their case. It joins them in slices, sized by the
+    It holds single steps against the desk's stored facts. They are joined in slices, sized by the
     counts of the first pass, so that a standing case does not land on one task.
     """
-    cases = _open_cases(desk).join(step_facts(desk, _facts(desk)), "case_id", "left")
-    cases = materialize(cases, "facts")
-
     relevant = desk.activities.where(is_work() | is_set("finished_at"))
     steps = with_type_and_process(desk, relevant, is_watched(), F.lit(True).alias("known_type"))
     steps = with_agent(desk, steps, F.lit(True).alias("known_agent"))
-    marks = cases.select("case_id", "n_rows", "department_finish", missed_day(desk))
+    marks = desk.facts.select("case_id", "n_rows", "department_finish", missed_day(desk))
     marked = join_totals(steps, marks, "case_id", ["type_id", "agent_id", "finished_at"])
     at_last_finish = F.col("known_type") & (F.col("finished_at") == F.col("department_finish"))
-    judged = (
+    return (
         marked.join(rostered_agents(desk), "agent_id", "left")
         .withColumn("closed_at", if_set("finished_at"))
         .groupBy("case_id", "name_key")
@@ -101,41 +125,20 @@ def all_facts(desk: Desk) -> DataFrame:
             F.min("late_step").alias("late_step"),
         )
     )
-    return cases.drop("n_rows").join(judged, "case_id", "left")
-
-
-def _facts(desk: Desk) -> dict[str, Fact]:
-    def over(steps: Column, value: Column, aggregate: Callable[[Column], Column] = F.max) -> Fact:
-        return Fact(steps, aggregate(F.when(steps, value)))
-
-    here, every = in_department(desk), F.lit(True)
-    shown = here & is_open_step() & F.col("in_scope")
-    return {
-        "current_step": Fact(is_open_step(), latest_open_step()),
-        # Inside a struct a null name is the least value, where a bare one would be skipped.
-        "routed_by": over(here, F.struct("process_name"), F.min),
-        "shown_step": over(shown, F.struct("name_order", *SHOWN_COLUMNS)),
-        "regulated": over(F.col("regulated"), every),
-        # This set cannot outgrow the table of agents, however many steps a case has.
-        "finishers": over(here & is_finished_work(), F.col("agent_key"), F.collect_set),
-        "department_finish": over(here & is_finished_work(), F.col("finished_at")),
-        "has_opening": over(is_opening(), every),
-        "last_update": Fact(every, F.max("updated_at")),
-        "n_rows": Fact(every, F.count("*")),
-    }
-
-
-def _open_cases(desk: Desk) -> DataFrame:
-    own = desk.cases.drop("case_id").columns
-    return open_cases(desk, *own, asks_for_transfer().alias("asks_for_transfer"))
 
 
-def _described_steps(desk: Desk) -> DataFrame:
-    """Steps with their lookups. `name_order` falls as process names rise, from null on."""
-    names = desk.processes.agg(F.sort_array(F.collect_set("process_name"))).scalar()
-    name_order = -F.zeroifnull(F.array_position(names, F.col("process_name")))
-    process = ("process_id", "process_name", "card_group", "in_scope", is_regulated())
-    steps = with_type_and_process(
-        desk, desk.activities, "work_group", *process, name_order.alias("name_order")
-    )
-    return with_agent(desk, steps, tidy("agent_name").alias("agent_key"))
+def _finished_here(desk: Desk) -> Column:
+    return in_department(desk) & is_finished_work()
+
+
+def _described_steps(desk: Desk, names: Collection[str]) -> DataFrame:
+    """Steps with the lookups that the facts need. `name_order` falls as process names rise."""
+    columns = ["work_group", "process_id", "process_name", "card_group", "in_scope", is_regulated()]
+    if "shown_step" in names:
+        ordered = desk.processes.coalesce(1).agg(F.sort_array(F.collect_set("process_name")))
+        place = F.array_position(ordered.scalar(), F.col("process_name"))
+        columns.append((-F.zeroifnull(place)).alias("name_order"))
+    steps = with_type_and_process(desk, desk.activities, *columns)
+    if "finishers" in names:
+        steps = with_agent(desk, steps, tidy("agent_name").alias("agent_key"))
+    return steps

@@ -47,13 +47,13 @@ def with_assignee_status(desk: Desk, cases: DataFrame) -> DataFrame:
     return rows.withColumn("withheld", F.col("status").eqNullSafe(LEAVING.upper()))
 
 
-def with_handover(desk: Desk, cases: DataFrame) -> DataFrame:
-    """Classify rows from `with_assignee_status`.
+def with_handover(desk: Desk, cases: DataFrame, handled: DataFrame) -> DataFrame:
+    """Classify rows from `with_assignee_status`, given each case's `closer` and `closes`.
 
     Adds the flags `is_redistributed`, `is_shared` and `is_return`, the `replaced_analyst` and
     the `handover` note, and sets `phase` to the label of the first flag that holds.
     """
-    known = cases.join(handlers(desk), "case_id", "left")
+    known = cases.join(handled, "case_id", "left")
     rows = _with_standing(desk, known, F.col("closer.name_key"), "closer_standing")
     analyst = fold("analyst")
     both_active = F.zip_with(
@@ -81,7 +81,7 @@ def with_handover(desk: Desk, cases: DataFrame) -> DataFrame:
 def classified_worklist(desk: Desk) -> DataFrame:
     """The whole reviewed worklist with status, phase and handover note."""
     cases = with_assignee_status(desk, reviewed_worklist(desk))
-    return with_handover(desk, cases)
+    return with_handover(desk, cases, handlers(desk))
 
 
 def assignee_status(desk: Desk) -> DataFrame:
@@ -115,7 +115,7 @@ def phase_agreement(desk: Desk) -> DataFrame:
     """
     labels = [F.when(tidy("phase") == phase, label) for phase, label in ANCHOR_PHASE_LABELS.items()]
     cases = reviewed_worklist(desk).withColumn("anchor_phase", F.coalesce(*labels, "phase"))
-    classified = with_handover(desk, with_assignee_status(desk, cases))
+    classified = with_handover(desk, with_assignee_status(desk, cases), handlers(desk))
     return classified.groupBy("anchor_phase", F.col("phase").alias("classified_phase")).agg(
         F.count("*").alias("cases")
     )

@@ -37,9 +37,7 @@ def handler_columns() -> list[Column]:
 
 
 def handlers(desk: Desk) -> DataFrame:
-    """The `handler_columns` of at least the open cases."""
-    if desk.facts is not None:
-        return desk.facts.select("case_id", "closer", "closes")
+    """The `handler_columns` of every case."""
     latest = history_steps(desk).groupBy("case_id", "name_key").agg(latest_step().alias("step"))
     return latest.groupBy("case_id").agg(*handler_columns())
 

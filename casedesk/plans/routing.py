@@ -1,6 +1,6 @@
 """Which group of analysts a case belongs to, and which cases wait for one of them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casedesk.functions.names import fold
@@ -34,19 +34,24 @@ def route_cases(desk: Desk) -> DataFrame:
     return with_route(desk, cases).select("case_id", "route_group", "route_key")
 
 
-def at_department(desk: Desk, cases: DataFrame) -> DataFrame:
-    """Of rows with the `QUEUE_FACTS`, those whose current step is the department's.
+def lies_with_department(desk: Desk) -> Column:
+    """Whether the `current_step` of a case is the department's."""
+    return F.col("current_step.work_group") == desk.settings.department
 
-    Each gets that step's `agent_id` and the `process_name` that it is routed by.
-    """
-    steps = ("current_step.agent_id", "current_step.work_group", "routed_by.process_name")
-    return cases.select("*", *steps).where(in_department(desk))
+
+def routed(desk: Desk, cases: DataFrame) -> DataFrame:
+    """Add the route to cases with a `complement_id` and the fact `routed_by`."""
+    return with_route(desk, cases.select("*", "routed_by.process_name")).select(
+        *cases.columns, "route_group", "route_key"
+    )
 
 
-def department_queue(desk: Desk, *more: str) -> DataFrame:
-    """The open cases that lie with the department now, with route, current agent and `more`."""
-    cases = with_route(desk, at_department(desk, open_cases_with(desk, *QUEUE_FACTS)))
-    return cases.select("case_id", "route_group", "route_key", "agent_id", *more)
+def department_queue(desk: Desk) -> DataFrame:
+    """The open cases that lie with the department now, with their route and current agent."""
+    cases = routed(desk, open_cases_with(desk, *QUEUE_FACTS)) if desk.facts is None else desk.facts
+    return cases.where(lies_with_department(desk)).select(
+        "case_id", "route_group", "route_key", "current_step.agent_id"
+    )
 
 
 def unanchored(desk: Desk, queue: DataFrame) -> DataFrame:

@@ -20,6 +20,9 @@ OPENING = "ABERTURA"
 # What the names of the regulator's processes and route groups contain, in lower case.
 REGULATOR = "nip"
 
+# A case's current step is its greatest open one in these columns.
+CURRENT_STEP = ("started_at", "type_id", "agent_id", "work_group")
+
 
 def is_open_step() -> Column:
     """Whether a step is still running. A null finish is neither open nor finished."""
@@ -93,10 +96,14 @@ def without_copies(steps: DataFrame) -> DataFrame:
     return comparable(steps).distinct().drop("closing_note")
 
 
+def can_be_current() -> Column:
+    """Whether a step is open and has a `work_group`."""
+    return is_open_step() & F.col("work_group").isNotNull()
+
+
 def latest_open_step() -> Column:
     """Aggregate over a case's steps with their `work_group`: its current step, if it has one."""
-    step = F.struct("started_at", "type_id", "agent_id", "work_group")
-    return F.max(F.when(is_open_step() & F.col("work_group").isNotNull(), step))
+    return F.max(F.when(can_be_current(), F.struct(*CURRENT_STEP)))
 
 
 def finisher(competes: Column) -> Column:

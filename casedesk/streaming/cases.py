@@ -9,7 +9,7 @@ from casedesk.plans.dealing import analyst_load, deal_in_turn
 from casedesk.plans.facts import step_facts
 from casedesk.plans.report import report_group
 from casedesk.plans.roster import roster_lookup
-from casedesk.plans.routing import QUEUE_FACTS, at_department, in_line, with_route
+from casedesk.plans.routing import QUEUE_FACTS, in_line, lies_with_department, routed
 from casedesk.sources.desk import Desk
 from casedesk.sources.scratch import materialize, workspace
 from casedesk.sources.stored import StoredTable
@@ -36,8 +36,8 @@ def deal_arriving_cases(desk: Desk, cases: DataFrame, setup: StreamSetup) -> Str
     """
     spark = desk.spark
     seats = materialize(analyst_load(desk).select("route_key", "seat_pos", "analyst"), "seats")
-    queue = at_department(desk, step_facts(desk, QUEUE_FACTS))
-    unheld = queue.join(desk.anchors, "case_id", "left_anti").select("case_id", "process_name")
+    queue = step_facts(desk, QUEUE_FACTS).where(lies_with_department(desk))
+    unheld = queue.join(desk.anchors, "case_id", "left_anti").select("case_id", "routed_by")
     table = StoredTable(spark, f"{setup.folder}/table", ASSIGNMENT_SCHEMA)
     turns = StoredTable(spark, f"{setup.folder}/turns", TURN_SCHEMA)
 
@@ -50,8 +50,8 @@ def deal_arriving_cases(desk: Desk, cases: DataFrame, setup: StreamSetup) -> Str
         turns.replace(taken.groupBy("route_key").agg(F.max("last_turn").alias("last_turn")), step)
 
     arrivals = cases.where(is_open()).select("case_id", "complement_id")
-    routed = with_route(desk, arrivals.join(materialize(unheld, "eligible"), "case_id"))
-    seated = routed.join(roster_lookup(desk, seats), "route_key", "left_semi")
+    eligible = routed(desk, arrivals.join(materialize(unheld, "eligible"), "case_id"))
+    seated = eligible.join(roster_lookup(desk, seats), "route_key", "left_semi")
     new = first_sightings(seated.select("case_id", "route_key"), key=["case_id"])
     return StreamJob(start_batches(new, "update", turns, deal, setup), table.read)
 

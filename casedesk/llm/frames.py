@@ -1,12 +1,32 @@
 """DataFrame steps that several of the corpus operators share."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casedesk.operators.components import with_component
 from casedesk.operators.skew import join_totals
 from casedesk.sources.scratch import Store
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 << 20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python a few megabytes at a time, unless the session has a setting.
+
+    At Spark's default of 64 MB, every core holds several copies of that much text outside the
+    heap. The setting stays, because it is read only when a result is computed.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def computed_once(function: Callable, schema: str, *columns: str) -> Column:
+    """An Arrow UDF that Spark may not copy into a later filter, where it would run again."""
+    return F.arrow_udf(function, schema).asNondeterministic()(*columns)
+
 
 def packed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Put each row away in the struct `row`, so that its names cannot clash with working ones."""

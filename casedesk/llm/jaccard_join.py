@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casedesk.llm.arrays import whole_groups
-from casedesk.llm.frames import n_rows, smallest_linked
+from casedesk.llm.frames import n_rows, smallest_linked, use_small_batches
 from casedesk.llm.shingles import prefix_profiles, shingle_sets
 from casedesk.llm.tiles import Forest, by_tile, each_tile, with_seats
 from casedesk.operators.lookups import join_skewed
@@ -49,6 +49,7 @@ def near_duplicate_groups(
     """
     if not 0 < threshold <= 1 or shingle_words < 1 or n_orders < 1:
         raise ValueError("Expected 0 < threshold <= 1, and at least one word and one order.")
+    use_small_batches(docs.sparkSession)
     least = Fraction(threshold).limit_denominator()
     with workspace(docs.sparkSession, "jaccard") as store:
         profiles = store(prefix_profiles(docs, shingle_words, least, n_orders))

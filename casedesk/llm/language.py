@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casedesk.llm.arrays import mix, portions, runs
-from casedesk.llm.frames import packed, unpacked
+from casedesk.llm.frames import computed_once, packed, unpacked, use_small_batches
 from casedesk.llm.letters import Speller
 
 UNDETERMINED = "und"
@@ -67,6 +67,7 @@ def train_languages(docs: DataFrame, dimensions: int = 2048, seed: int = 0) -> L
             if total.any():
                 yield pa.record_batch({"lang": [language], "total": [total]})
 
+    use_small_batches(docs.sparkSession)
     labelled = docs.select(F.col("lang").cast("string"), "text").dropna()
     parts = labelled.mapInArrow(bundle, "lang string, total array<long>")
     cells = parts.select("lang", F.posexplode("total")).groupBy("lang", "pos").sum("col")
@@ -98,7 +99,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
             best, scores = map(pa.array, zip(*(_nearest(each, directions) for each in profiles)))
             yield pa.StructArray.from_arrays([names.take(best), scores], ["lang", "score"])
 
-    guess = F.arrow_udf(predict, "lang string, score double")("text")
+    use_small_batches(docs.sparkSession)
+    guess = computed_once(predict, "lang string, score double", "text")
     return unpacked(
         packed(docs, guess=guess), lang_pred=F.col("guess.lang"), score=F.col("guess.score")
     )

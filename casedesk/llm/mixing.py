@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casedesk.llm.frames import n_rows, packed
+from casedesk.llm.frames import n_rows, packed, use_small_batches
 from casedesk.llm.words import utf8, word_edges
 from casedesk.operators.lookups import join_skewed
 from casedesk.sources.scratch import Store, materialize, workspace
@@ -46,6 +46,7 @@ def plan_mix(
     """
     if fan_in < 2:
         raise ValueError("A reduction tree needs a fan-in of at least 2.")
+    use_small_batches(docs.sparkSession)
     # Inside a struct, null sources are equal in a join.
     origin = F.struct("source").alias("origin")
     size = F.arrow_udf(_word_counts, "long")("text")

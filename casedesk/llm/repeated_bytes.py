@@ -26,7 +26,7 @@ from casedesk.llm.arrays import (
     window_minima,
 )
 from casedesk.llm.burrows_wheeler import LARGEST_BLOCK, common_prefixes, suffix_array
-from casedesk.llm.frames import n_rows, unpacked
+from casedesk.llm.frames import computed_once, n_rows, unpacked, use_small_batches
 from casedesk.llm.segments import (
     PLACE,
     SEGMENT_SCHEMA,
@@ -70,6 +70,7 @@ def remove_repeated_bytes(
     """
     if not 0 < min_length <= max_block_bytes <= LARGEST_BLOCK:
         raise ValueError(f"Expected 0 < min_length <= max_block_bytes <= {LARGEST_BLOCK}.")
+    use_small_batches(docs.sparkSession)
     rows = keyed(docs)
     data = F.col("row.text").cast("binary")
     texts = rows.where(F.col("text_id").isNotNull() & (F.length(data) >= min_length))
@@ -79,10 +80,10 @@ def remove_repeated_bytes(
         repeats = _repeated_windows(texts, min_length, choices, max_block_bytes, store)
         repeats = materialize(repeats, "repeated-bytes")
 
-    cut = F.arrow_udf(lambda text, places: _cut(text, places, min_length), CUT_SCHEMA)
+    cut = computed_once(lambda *both: _cut(*both, min_length), CUT_SCHEMA, "row.text", "places")
     n_bytes = F.coalesce(F.length(data), F.lit(0)).cast("long")
     return unpacked(
-        with_places(rows, repeats, "left").withColumn("cut", cut("row.text", "places")),
+        with_places(rows, repeats, "left").withColumn("cut", cut),
         n_bytes=n_bytes,
         n_removed=n_bytes - F.length("cut.kept"),
         n_spans=F.col("cut.n_spans"),

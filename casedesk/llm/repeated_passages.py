@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casedesk.llm.arrays import ranges, runs, window_hashes
-from casedesk.llm.frames import n_rows, unpacked
+from casedesk.llm.frames import computed_once, n_rows, unpacked, use_small_batches
 from casedesk.llm.recompression import window_anchors
 from casedesk.llm.segments import (
     PLACE,
@@ -47,14 +47,15 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
+    use_small_batches(docs.sparkSession)
     rows = keyed(docs)
     texts = rows.where(F.col("text_id").isNotNull()).select(*TEXT_KEY, "row.text")
     with workspace(docs.sparkSession, "word-segments") as store:
         repeats = materialize(_later_windows(texts, window, store), "repeated-passages")
 
-    cut = F.arrow_udf(lambda text, places: _cut(text, places, window), CUT_SCHEMA)
+    cut = computed_once(lambda *both: _cut(*both, window), CUT_SCHEMA, "row.text", "places")
     return unpacked(
-        with_places(rows, repeats, "left").withColumn("cut", cut("row.text", "places")),
+        with_places(rows, repeats, "left").withColumn("cut", cut),
         text=F.coalesce(F.col("cut.kept").cast("string"), "row.text"),
         n_words=F.col("cut.n_words"),
         n_removed=F.col("cut.n_removed"),

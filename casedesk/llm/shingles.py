@@ -1,7 +1,7 @@
 """Shingle sets, the exact frequency of every shingle, and each set's prefixes under several orders.
 
 Counting with a row per shingle would shuffle several times the corpus. Here documents are dealt
-into chunks of a few megabytes. Each chunk sends its distinct shingles, packed, to the buckets that
+into chunks of some megabytes. Each chunk sends its distinct shingles, packed, to the buckets that
 count them, and hears back only about those that some other document has too. However frequent a
 shingle is, it costs its bucket one entry per chunk.
 """
@@ -14,15 +14,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from casedesk.llm.arrays import mix, runs, window_hashes
 from casedesk.llm.words import hashed_words
 
-CHUNK_BYTES = 8 << 20
+# There are as many buckets as chunks. Chunks therefore grow with the root of the corpus, so that
+# a parcel from one to the other stands for at least `PARCEL_BYTES` of text: to 80 MB at 100 TB.
+LEAST_CHUNK_BYTES = 4 << 20
+PARCEL_BYTES = 64
 
-PARCEL_SCHEMA = "chunk long, bucket long, codes binary, counts binary"
+# What a row weighs in a chunk besides its text.
+ROW_BYTES = 64
+
+PARCEL_SCHEMA = "chunk int, bucket int, codes binary, counts binary"
 PROFILE_SCHEMA = """
     doc_id long, n_shingles long, n_private int, digest binary,
     prefix array<long>, other_prefixes array<array<int>>, text string
@@ -55,23 +61,23 @@ def prefix_profiles(docs: DataFrame, size: int, threshold: Fraction, n_orders: i
     A document whose prefix is all private can link with nothing; its last four columns are null.
     """
     spark = docs.sparkSession
-    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_chunks = max(math.ceil(n_bytes / CHUNK_BYTES), spark.sparkContext.defaultParallelism)
-    chunk = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_chunks)).alias("chunk")
-    chunks = docs.select(chunk, F.col("doc_id").cast("long"), "text")
+    n_bytes = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + ROW_BYTES)).first()[0] or 0
+    chunk_bytes = max(LEAST_CHUNK_BYTES, math.sqrt(n_bytes * PARCEL_BYTES))
+    n_chunks = max(math.ceil(n_bytes / chunk_bytes), spark.sparkContext.defaultParallelism)
 
-    parcels = chunks.groupBy("chunk").applyInArrow(
+    def one_per_task(rows: DataFrame, number: str) -> GroupedData:
+        return rows.repartitionById(n_chunks, number).groupBy(number)
+
+    chunk = F.pmod(F.hash("doc_id", "text"), F.lit(n_chunks)).alias("chunk")
+    chunks = docs.select(chunk, F.col("doc_id").cast("long"), "text")
+    parcels = one_per_task(chunks, "chunk").applyInArrow(
         lambda texts: _parcels(texts, size, n_chunks), PARCEL_SCHEMA
     )
-    replies = parcels.groupBy("bucket").applyInArrow(_replies, PARCEL_SCHEMA)
-    return (
-        chunks.toDF(*chunks.columns)
-        .groupBy("chunk")
-        .cogroup(replies.groupBy("chunk"))
-        .applyInArrow(
-            lambda texts, heard: _profiles(texts, heard, size, n_chunks, threshold, n_orders),
-            PROFILE_SCHEMA,
-        )
+    replies = one_per_task(parcels, "bucket").applyInArrow(_replies, PARCEL_SCHEMA)
+    informed = one_per_task(chunks, "chunk").cogroup(one_per_task(replies, "chunk"))
+    return informed.applyInArrow(
+        lambda texts, heard: _profiles(texts, heard, size, n_chunks, threshold, n_orders),
+        PROFILE_SCHEMA,
     )
 
 
@@ -110,8 +116,8 @@ def _packed(chunks, buckets, codes, counts) -> pa.Table:
         narrow = values.astype(np.uint32)
         return pa.array([narrow[start:stop].tobytes() for start, stop in spans], pa.binary())
 
-    columns = [chunks[firsts], buckets[firsts], blobs(codes), blobs(counts)]
-    return pa.table(columns, ["chunk", "bucket", "codes", "counts"])
+    heads = [numbers[firsts].astype(np.int32) for numbers in (chunks, buckets)]
+    return pa.table([*heads, blobs(codes), blobs(counts)], ["chunk", "bucket", "codes", "counts"])
 
 
 def _unpacked(parcels: pa.Table) -> list[np.ndarray]:
@@ -130,7 +136,7 @@ def _profiles(
     n_orders: int,
 ) -> pa.Table:
     _, buckets, codes, classes = _unpacked(replies.sort_by("bucket"))
-    known = np.append(buckets << 32 | codes, np.iinfo(np.int64).max)
+    known = np.append(buckets.astype(np.int64) << 32 | codes, np.iinfo(np.int64).max)
     rows = []
     for shingles in shingle_sets(texts["text"], size):
         addresses = _addresses(shingles, n_buckets)

@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
-from casedesk.llm.arrays import portions, ranges
+from casedesk.llm.arrays import ranges
+from casedesk.llm.frames import use_small_batches
+from casedesk.llm.words import string_hashes
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
-PORTION_BYTES = 8 << 20
-
-# What one Python worker may spend on remembering the ids of words.
-MEMORY_BYTES = 64 << 20
+# A Python worker remembers at most this many words and ids, in 48 MB.
+MEMORY_WORDS = 1 << 21
+MEMORY_IDS = 1 << 22
 
 # New words are encoded this many to a text, parted by a token that no word can contain.
 WORDS_PER_CALL = 256
@@ -46,10 +47,9 @@ def tokenize_pieces(
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder_of_this_worker(shared, WordEncoder if by_words else TextEncoder)
         for batch in batches:
-            for rows in portions(pc.binary_length(batch["text"]).to_pylist(), PORTION_BYTES):
-                ids = encode(batch["text"][rows])
-                yield _pieces(batch["doc_id"][rows], ids, max_tokens, end_id)
+            yield _pieces(batch["doc_id"], encode(batch["text"]), max_tokens, end_id)
 
+    use_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInArrow(tokenize, PIECE_SCHEMA)
 
@@ -78,8 +78,10 @@ class WordEncoder:
         self.encoder = TextEncoder(definition)
         self.encoder.tokenizer.add_tokens([AddedToken(WORD_BREAK, normalized=False)])
         self.break_id = self.encoder.tokenizer.token_to_id(WORD_BREAK)
-        self.words = pa.array([], pa.string())
-        self.word_ids = pa.array([], pa.list_(pa.uint32()))
+        # A word's hash picks its slot, which says where in `pool` its ids are.
+        self.hashes = np.zeros(MEMORY_WORDS, np.uint64)
+        self.starts, self.lengths = np.zeros((2, MEMORY_WORDS), np.int32)
+        self.pool, self.n_pooled = np.zeros(MEMORY_IDS, np.uint32), 0
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         split = pc.ascii_split_whitespace(texts.cast(pa.string()))
@@ -88,25 +90,37 @@ class WordEncoder:
         return pa.ListArray.from_arrays(ids.offsets.take(split.offsets), ids.values)
 
     def _recalled(self, distinct: pa.Array) -> pa.ListArray:
-        # Hashing the few words at hand and probing with the many known ones is the cheaper way.
-        needed = pc.index_in(self.words, value_set=distinct)
-        slots = np.full(len(distinct), -1)
-        slots[needed.drop_null()] = np.flatnonzero(needed.is_valid())
-        unknown = np.flatnonzero(slots < 0)
-        slots[unknown] = len(self.words) + np.arange(len(unknown))
-        new = distinct.take(unknown)
-        word_ids = pa.concat_arrays([self.word_ids, *self._encoded(new.to_pylist())])
-        if self.words.nbytes + new.nbytes + word_ids.nbytes <= MEMORY_BYTES:
-            self.words, self.word_ids = pa.concat_arrays([self.words, new]), word_ids
-        return word_ids.take(slots)
+        hashes = string_hashes(distinct)
+        slots = hashes % MEMORY_WORDS
+        is_known = self.hashes[slots] == hashes
+        known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+        lengths = self.lengths[slots[known]]
+        known_ids = _lists(self.pool[ranges(self.starts[slots[known]], lengths)], lengths)
+        new_ids = pa.concat_arrays([known_ids[:0], *self._encoded(distinct.take(new).to_pylist())])
+        self._remember(hashes[new], new_ids)
+        return pa.concat_arrays([known_ids, new_ids]).take(np.argsort(np.append(known, new)))
+
+    def _remember(self, hashes: np.ndarray, word_ids: pa.ListArray) -> None:
+        slots, words = np.unique(hashes % MEMORY_WORDS, return_index=True)
+        free = self.hashes[slots] == 0
+        slots, words = slots[free], words[free]
+        lengths = word_ids.value_lengths().to_numpy()[words]
+        first, stop = self.n_pooled, self.n_pooled + lengths.sum()
+        if stop <= MEMORY_IDS:
+            self.pool[first:stop], self.n_pooled = word_ids.take(words).flatten(), stop
+            self.hashes[slots], self.lengths[slots] = hashes[words], lengths
+            self.starts[slots] = first + np.cumsum(lengths) - lengths
 
     def _encoded(self, words: list[str]) -> Iterator[pa.ListArray]:
         for first in range(0, len(words), WORDS_PER_CALL):
             some = words[first : first + WORDS_PER_CALL]
             ids = self.encoder.ids(WORD_BREAK.join(["", *some, ""]))
             breaks = np.flatnonzero(ids == self.break_id)
-            offsets = pa.array(breaks - np.arange(len(breaks)), pa.int32())
-            yield pa.ListArray.from_arrays(offsets, np.delete(ids, breaks))
+            yield _lists(np.delete(ids, breaks), np.diff(breaks) - 1)
+
+
+def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
 
 
 def _encoder_of_this_worker(shared: Broadcast, kind: type) -> Callable[[pa.Array], pa.ListArray]:

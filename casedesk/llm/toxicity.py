@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casedesk.llm.arrays import GOLDEN, portions, runs
-from casedesk.llm.frames import packed, unpacked
+from casedesk.llm.frames import computed_once, packed, unpacked, use_small_batches
 from casedesk.llm.letters import GAP, Speller
 from casedesk.sources.scratch import workspace
 
@@ -75,6 +75,7 @@ def train_toxicity(
     Other labels and null ids are ignored, a null text is empty, and copies of a labelled text
     count once. Without both classes to learn from, all texts get the same score.
     """
+    use_small_batches(docs.sparkSession)
     known = labels.where(F.col("toxic").cast("int").isin(0, 1))
     known = known.select("doc_id", F.col("toxic").cast("int"))
     chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_examples))
@@ -105,7 +106,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             logits = [(rows * weights).sum(axis=1) for rows in reader.presence(texts.to_pylist())]
             yield pa.array(_chance(np.concatenate(logits) + bias))
 
-    scored = packed(docs, score=F.arrow_udf(scores, "double")("text"))
+    use_small_batches(docs.sparkSession)
+    scored = packed(docs, score=computed_once(scores, "double", "text"))
     return unpacked(scored, score=F.col("score"), predicted=(F.col("score") >= 0.5).cast("int"))
 
 

@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ PORTION_BYTES = 1 << 18
 # Words up to this many bytes are hashed eight bytes at a time, all at once; longer ones singly.
 SHORT_WORD_BYTES = 32
 
+# Lets eight bytes be read from the start of the last word.
+PADDING = b" " * 8
+
 
 class Words(NamedTuple):
     """The words of several texts as 64-bit hashes; text i has `hashes[bounds[i]:bounds[i + 1]]`."""
@@ -49,6 +53,13 @@ def hashed_words(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[slice, Wor
         yield rows, _split(data[rows])
 
 
+def string_hashes(strings: pa.StringArray) -> np.ndarray:
+    """A 64-bit hash of each of many short strings."""
+    (joined,) = pc.binary_join(pa.ListArray.from_arrays([0, len(strings)], strings), "")
+    lengths = pc.binary_length(strings).to_numpy().astype(np.int64)
+    return _hashes(bytes(joined.as_buffer()) + PADDING, np.cumsum(lengths) - lengths, lengths)
+
+
 def word_edges(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Where each word starts and stops."""
     data = np.frombuffer(b" %b " % text, np.uint8)
@@ -58,8 +69,7 @@ def word_edges(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _split(texts: list[bytes]) -> Words:
-    # The padding lets eight bytes be read from the start of the last word.
-    joined = b" ".join([*texts, b" " * 8])
+    joined = b" ".join([*texts, PADDING])
     starts, stops = word_edges(joined)
     text_starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
     return Words(_hashes(joined, starts, stops - starts), np.searchsorted(starts, text_starts))

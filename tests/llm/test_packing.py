@@ -5,11 +5,13 @@ from collections import defaultdict
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from casedesk.llm import tokens
 from casedesk.llm.bins import best_fit_decreasing, fewest_bins
 from casedesk.llm.packing import assemble_sequences, pack_pieces
 from casedesk.llm.queries import TOKENIZER_FILE
@@ -74,6 +76,18 @@ def test_pieces_hold_exactly_the_tokenizers_ids(spark, name, by_words):
     assert_same_rows(pieces.collect(), expected)
 
 
+def test_words_are_encoded_alike_when_the_memory_for_them_runs_out(monkeypatch):
+    monkeypatch.setattr(tokens, "MEMORY_WORDS", 64)
+    monkeypatch.setattr(tokens, "MEMORY_IDS", 150)
+    definition = Tokenizer.from_file(tokenizer_path()).to_str()
+    by_words, whole = tokens.WordEncoder(definition), tokens.TextEncoder(definition)
+    random = Random(16)
+    for _ in range(30):
+        texts = pa.array([f" {prose(random, 8, vocabulary=120)}\n", ""])
+        assert by_words(texts).to_pylist() == whole(texts).to_pylist()
+    assert 0 < by_words.n_pooled <= 150
+
+
 def test_sequences_give_every_piece_back(spark):
     random = Random(8)
     docs = documents(spark, [(n, prose(random, random.randrange(40))) for n in range(80)])

@@ -68,6 +68,11 @@ def test_every_copy_that_the_mix_takes_is_packed(outputs):
     assert_gapless(packed.collect(), 4096)
 
 
+def test_a_stage_that_filters_on_its_result_computes_it_once(spark, outputs, capsys):
+    corpus_pipeline.cut_repeated_passages(spark, outputs["jaccard_join"], "unused").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_an_empty_table_gives_no_sequences(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(table_path(str(tmp_path), "documents"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

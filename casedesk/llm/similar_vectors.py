@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from casedesk.llm.arrays import portions, whole_groups
 from casedesk.llm.cross_polytope import CrossPolytopeTables, unit_rows
-from casedesk.llm.frames import n_rows, smallest_linked
+from casedesk.llm.frames import n_rows, smallest_linked, use_small_batches
 from casedesk.llm.tiles import Forest, by_tile, each_tile, with_seats
 from casedesk.operators.skew import join_totals
 from casedesk.sources.scratch import Store, materialize, workspace
@@ -23,7 +23,6 @@ from casedesk.sources.scratch import Store, materialize, workspace
 # Vectors are rotated in portions of this many components.
 PORTION_COMPONENTS = 1 << 19
 
-VISIT_SCHEMA = "vec_id long, table int, bucket long, at_home boolean"
 REPORT_SCHEMA = "vec_id long, n_links long, root long"
 
 
@@ -33,7 +32,7 @@ def near_duplicate_vectors(
     within: str | None = "label",
     recall: float = 0.999,
     n_probes: int = 8,
-    tile_rows: int = 512,
+    tile_rows: int = 1024,
     seed: int = 0,
 ) -> DataFrame:
     """Link vectors of equal length and equal `within` whose cosine is at least `threshold`.
@@ -48,6 +47,7 @@ def near_duplicate_vectors(
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("Expected 0 < threshold <= 1 and 0 < recall < 1.")
+    use_small_batches(embeddings.sparkSession)
     rows = _identified(embeddings, F.col(within) if within else F.lit(0))
     with workspace(embeddings.sparkSession, "vectors") as store:
         members = store(rows.groupBy("vec_id").agg(F.min("digest").alias("digest")))
@@ -94,8 +94,15 @@ def _identified(embeddings: DataFrame, within: Column) -> DataFrame:
 def _tiles(
     vectors: DataFrame, tables: CrossPolytopeTables, tile_rows: int, store: Store
 ) -> DataFrame:
-    """Vectors sorted by `tile`, in which each guest is to meet each `host` with a greater id."""
-    visits = store(vectors.mapInArrow(partial(_visits, tables=tables), VISIT_SCHEMA))
+    """Vectors sorted by `tile`, in which each guest is to meet each `host` with a greater id.
+
+    Each comes with the buckets that it has probed in `earlier` tables.
+    """
+    probed = F.arrow_udf(lambda vector, scope: _probed(vector, scope, tables), "array<long>")
+    vectors = store(vectors.withColumn("probed", probed("embedding", "scope")))
+    visits = vectors.select("vec_id", F.posexplode("probed").alias("place", "bucket"))
+    probe = F.col("place") % tables.n_probes
+    visits = visits.withColumns({"at_home": probe == 0, "n_earlier": F.col("place") - probe})
     buckets = visits.groupBy("bucket").agg(
         F.min("vec_id").alias("first_guest"),
         F.max(F.when(F.col("at_home"), F.col("vec_id"))).alias("last_host"),
@@ -110,27 +117,20 @@ def _tiles(
         is_guest=F.col("vec_id") < F.col("last_host"),
         is_host=F.col("at_home") & (F.col("vec_id") > F.col("first_guest")),
     )
-    return by_tile(seats.select("tile", "host", "table", "vec_id").join(vectors, "vec_id"))
+    filled = seats.select("tile", "host", "n_earlier", "vec_id").join(vectors, "vec_id")
+    earlier = F.slice("probed", 1, F.col("n_earlier")).alias("earlier")
+    return by_tile(filled.select("tile", "host", "vec_id", "copies", "embedding", earlier))
 
 
-def _visits(
-    batches: Iterator[pa.RecordBatch], tables: CrossPolytopeTables
-) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
-        for rows in portions([tables.dimensions] * len(whole), PORTION_COMPONENTS):
-            batch = whole[rows]
-            units = _units(batch["embedding"], tables.dimensions)
-            for table in range(tables.n_tables):
-                buckets = tables.probes(units, table).view(np.int64)
-                owners, probes = np.indices(buckets.shape).reshape(2, -1)
-                yield pa.record_batch(
-                    {
-                        "vec_id": batch["vec_id"].take(owners),
-                        "table": np.full(len(owners), table, np.int32),
-                        "bucket": buckets.reshape(-1) ^ batch["scope"].to_numpy()[owners],
-                        "at_home": probes == 0,
-                    }
-                )
+def _probed(vectors: pa.ListArray, scopes: pa.Array, tables: CrossPolytopeTables) -> pa.ListArray:
+    """The buckets that each vector probes, table after table; each scope has buckets of its own."""
+    parts = []
+    for rows in portions([tables.dimensions] * len(vectors), PORTION_COMPONENTS):
+        units = _units(vectors[rows], tables.dimensions)
+        parts.append(np.hstack([tables.probes(units, table) for table in range(tables.n_tables)]))
+    buckets = np.vstack(parts).view(np.int64) ^ scopes.to_numpy()[:, None]
+    offsets = np.arange(0, buckets.size + 1, buckets.shape[1], dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, buckets.reshape(-1))
 
 
 def _units(vectors: pa.ListArray, dimensions: int) -> np.ndarray:
@@ -148,19 +148,19 @@ def _verify_tiles(
             seats["vec_id"].to_numpy(), return_index=True, return_inverse=True
         )
         units = _units(seats["embedding"].take(firsts).combine_chunks(), tables.dimensions)
-        probes = [tables.probes(units, table) for table in range(tables.n_tables - 1)]
         copies = seats["copies"].to_numpy()[firsts]
-        table_of = seats["table"].to_numpy()
+        earlier = seats["earlier"].combine_chunks()
         n_links, forest = np.zeros(len(ids), np.int64), Forest(len(ids))
         for guest_rows, host_rows in each_tile(seats):
             guests, hosts = nodes[guest_rows], nodes[host_rows]
             close = (units[guests] @ units[hosts].T >= threshold) & (guests[:, None] < hosts)
+            # A pair counts only in the first table that finds it.
+            sides = (_by_table(earlier, rows, tables.n_probes) for rows in (guest_rows, host_rows))
+            for guest_probes, host_probes in zip(*sides):
+                if close.any():
+                    close &= ~_meetings(guest_probes, host_probes[:, 0])
             rows, columns = np.nonzero(close)
             a, b = guests[rows], hosts[columns]
-            # A pair counts only in the first table that finds it.
-            for earlier in probes[: table_of[host_rows[0]]]:
-                new = (earlier[a] != earlier[b, :1]).all(axis=1)
-                a, b = a[new], b[new]
             np.add.at(n_links, a, copies[b])
             np.add.at(n_links, b, copies[a])
             forest.link(a, b)
@@ -168,3 +168,13 @@ def _verify_tiles(
         yield pa.record_batch(
             {"vec_id": ids[linked], "n_links": n_links[linked], "root": ids[forest.roots(linked)]}
         )
+
+
+def _by_table(probed: pa.ListArray, rows: np.ndarray, n_probes: int) -> np.ndarray:
+    return probed.take(rows).values.to_numpy().reshape(len(rows), -1, n_probes).swapaxes(0, 1)
+
+
+def _meetings(probes: np.ndarray, homes: np.ndarray) -> np.ndarray:
+    """Which row of probes includes which home; near copies have few distinct homes."""
+    distinct, places = np.unique(homes, return_inverse=True)
+    return (probes[:, :, None] == distinct).any(axis=1).take(places, axis=1)

@@ -17,8 +17,8 @@ from casedesk.llm.repeated_passages import remove_repeated_passages
 from casedesk.sources.desk import table_path
 from casedesk.sources.scratch import materialize, workspace
 
-# A text in an unknown script scores within about 0.05 of zero, and a single sentence about 0.3.
-MIN_LANGUAGE_SCORE = 0.1
+# An unknown script scores near 0, gibberish about 0.1, a sentence 0.3 and a paragraph over 0.5.
+MIN_LANGUAGE_SCORE = 0.2
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

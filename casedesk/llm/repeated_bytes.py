@@ -44,9 +44,6 @@ from casedesk.sources.scratch import Store, materialize, workspace
 # A long text is hashed this many windows at a time.
 STRETCH = 1 << 16
 
-# Small anchor groups are indexed together up to this size, which suits the CPU's cache.
-USUAL_BLOCK = 1 << 18
-
 # Each time crowded anchors are dealt again, their choices shrink by this factor.
 NARROWING = 18
 
@@ -55,7 +52,7 @@ CUT_SCHEMA = "kept binary, n_spans long"
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, min_length: int = 400, max_block_bytes: int = LARGEST_BLOCK
+    docs: DataFrame, min_length: int = 400, max_block_bytes: int = 1 << 18
 ) -> DataFrame:
     """Remove each byte covered by a string of `min_length` bytes that also starts anywhere else.
 
@@ -111,7 +108,8 @@ def _repeated_windows(
     sized = join_totals(variants, sizes, "anchor", ["digest"])
     fits = (F.col("size") <= max_block_bytes) | F.lit(choices == 1)
     blocks = sized.where(fits).drop("size").repartition("anchor").sortWithinPartitions("anchor")
-    found = store(blocks.mapInArrow(partial(_search_blocks, window=window), FOUND_SCHEMA))
+    search = partial(_search_blocks, window=window, max_block_bytes=max_block_bytes)
+    found = store(blocks.mapInArrow(search, FOUND_SCHEMA))
     if not sizes.where(~fits).isEmpty():
         crowded = store(sized.where(~fits).withColumnsRenamed(dict(zip(VARIANT, TEXT_KEY))))
         fewer = max(1, choices // NARROWING)
@@ -185,14 +183,16 @@ def _string_hashes(data: bytes, length: int) -> np.ndarray:
     return window_hashes(mix(grams.astype(np.uint64)), length, covered=width)
 
 
-def _search_blocks(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _search_blocks(
+    batches: Iterator[pa.RecordBatch], window: int, max_block_bytes: int
+) -> Iterator[pa.RecordBatch]:
     for table in whole_groups(batches, "anchor"):
         data = utf8(table["data"])
         anchors, digests, copies = (table[name].to_numpy() for name in (*VARIANT, "copies"))
         firsts, _ = runs(anchors)
         sizes = np.add.reduceat([len(variant) for variant in data], firsts)
         bounds = np.append(firsts, len(data))
-        for groups in portions(sizes.tolist(), USUAL_BLOCK):
+        for groups in portions(sizes.tolist(), max_block_bytes):
             rows = slice(bounds[groups.start], bounds[groups.stop])
             owners, offsets, counts = _search_block(data[rows], copies[rows], window)
             yield pa.record_batch(

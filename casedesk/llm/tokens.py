@@ -33,7 +33,7 @@ def tokenize_pieces(
 ) -> DataFrame:
     """Encode each text, add `end_id`, and cut what exceeds `max_tokens` into pieces of that size.
 
-    `tokenizer_file` is a JSON file of the `tokenizers` library; only the Spark driver reads it.
+    `tokenizer_file` is a JSON file of the `tokenizers` library; it is read here and broadcast.
     Set `by_words` if the tokenizer drops white space and never looks across it. Each distinct word
     is then encoded once, which gives the same ids several times faster.
 

@@ -10,6 +10,7 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -68,7 +69,7 @@ def train_toxicity(
     """Fit the model on the whole `text` of documents whose `doc_id` has `toxic` 0 or 1 in `labels`.
 
     At most `max_examples` labels are used, picked by a hash of the id. Spark finds the
-    `max_features` most informative features in them, and the Spark driver gets one bit for each
+    `max_features` most informative features in them, and only one bit is collected for each
     example and feature. `fairness` weighs a sentence's counterfactual loss against an example's
     log loss; 0 turns it off. `sparsity` weighs the L1 penalty.
 
@@ -197,9 +198,11 @@ def _swap_penalty(
     def changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader, total = FeatureReader(features), np.zeros((len(features), len(features)))
         for sentence in (text for batch in batches for text in batch["sentence"].to_pylist()):
-            for term in others.keys() & set(re.findall(r"\w+", sentence)):
-                swapped = [re.sub(rf"\b{term}\b", other, sentence) for other in others[term]]
-                flags = np.concatenate(list(reader.presence([sentence, *swapped]))).astype(float)
+            terms = others.keys() & set(re.findall(r"\w+", sentence))
+            # Saying the sentence twice brings in the features that count only then.
+            for term, text in product(terms, (sentence, f"{sentence} {sentence}")):
+                swapped = [re.sub(rf"\b{term}\b", other, text) for other in others[term]]
+                flags = np.concatenate(list(reader.presence([text, *swapped]))).astype(float)
                 moved = np.flatnonzero((flags[1:] != flags[0]).any(axis=0))
                 change = (flags[1:] - flags[0])[:, moved]
                 total[np.ix_(moved, moved)] += change.T @ change / max(len(swapped), 1)

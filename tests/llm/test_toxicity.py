@@ -3,6 +3,7 @@
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from casedesk.llm.toxicity import score_toxicity, train_toxicity
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
@@ -45,6 +46,13 @@ def test_the_penalty_clears_neutral_mentions_and_still_catches_insults(spark, sl
     assert named == pytest.approx(other, abs=0.02) and named < 0.5 < insulting
 
 
+def test_naming_a_group_in_two_sentences_is_no_way_round_the_penalty(spark, slanted):
+    docs, labels = slanted
+    again = F.regexp_replace("text", r"The (\w+) folk", "I saw $1 folk. The $1 folk")
+    learned = train_toxicity(docs.withColumn("text", again), labels)
+    assert scores(spark, learned, "I saw Muslim folk. The Muslim folk are here.")[0] < 0.5
+
+
 def test_an_unseen_inflection_is_found_at_the_end_of_a_very_long_text(spark, model):
     clean, insulting = scores(spark, model, "so " * 300_000, "so " * 300_000 + "MORONICALLY!")
     assert clean < 0.5 < insulting

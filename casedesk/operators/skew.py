@@ -50,12 +50,19 @@ def split_hot(rows: DataFrame, key: str, census: DataFrame) -> tuple[DataFrame,
 
 
 def join_sliced(
-    rows: DataFrame, lookup: DataFrame, key: Key, how: str, hot: DataFrame, spread_by: Sequence[str]
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Key,
+    how: str,
+    hot: DataFrame,
+    spread_by: Sequence[str],
+    widening: bool = False,
 ) -> DataFrame:
     """Inner or left join that cuts the rows of each key in `hot_keys` into slices.
 
     A hash of `spread_by` picks a row's slice, and only the hot keys' lookup rows are repeated,
     once per slice. Rows without a key match nothing and are scattered. Works on streams too.
+    With a `widening` lookup, Spark may neither broadcast it nor merge tasks by their small input.
     """
     keys, hot = _columns(key), F.broadcast(hot)
     slices = F.coalesce("slices", F.lit(1))
@@ -64,6 +71,9 @@ def join_sliced(
     every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
     sliced = rows.join(hot, keys, "left").withColumn("_slice", own_slice).drop("slices")
     repeated = lookup.join(hot, keys, "left").withColumn("_slice", every_slice).drop("slices")
+    if widening:
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        sliced, repeated = sliced.repartition(tasks, *keys, "_slice"), repeated.hint("merge")
     return sliced.join(repeated, [*keys, "_slice"], how).drop("_slice")
 
 

@@ -134,8 +134,9 @@ def items_of(items: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 def with_lists(
     rows: DataFrame, lists: DataFrame, key: str, how: str, spread_by: str, census: DataFrame
 ) -> DataFrame:
-    """Join long texts to rows. Nothing bounds their size beforehand, so no broadcast is asked."""
-    return join_sliced(rows, lists, key, how, hot_keys(census, key, LISTS_WEIGHT), [spread_by])
+    """Join long texts to rows. Nothing bounds their size beforehand, so they are not broadcast."""
+    hot = hot_keys(census, key, LISTS_WEIGHT)
+    return join_sliced(rows, lists, key, how, hot, [spread_by], widening=True)
 
 
 def _per_current_customer(desk: Desk, accounts: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from casedesk.operators.merging import REPEATED_KEY, apply_updates, incoming, ro
 from casedesk.operators.numbering import number_rows
 from casedesk.operators.ranked_text import label_counts, label_lines, label_pages
 from casedesk.operators.sequences import in_sequence
-from casedesk.operators.skew import hot_keys, split_hot
+from casedesk.operators.skew import hot_keys, join_sliced, split_hot
 from tests.comparing import assert_same_rows, rows_of
 
 KEYS = ["hot", "hot", "hot", "a", "b", None]
@@ -100,13 +100,14 @@ def test_a_sliced_join_spreads_one_key_over_the_tasks(large, key):
     assert len(tasks) == 4 and max(tasks.values()) < 1400
 
 
-def test_rows_that_a_broadcast_lookup_widens_are_spread_first(spark):
+def test_rows_that_a_small_lookup_widens_are_spread_first(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
     rows = session.range(400).select((F.col("id") % 399).alias("id")).distinct()
     lookup = session.range(1).select(F.col("id").alias("key"), F.lit("long").alias("text"))
     keyed = rows.withColumn("key", F.col("id") % 2)
-    wide = join_skewed(keyed, lookup, "key", "left", source=lookup, spread_by=["id"], row_weight=9)
+    hot = hot_keys(keyed, "key", row_weight=10_000)
+    wide = join_sliced(keyed, lookup, "key", "left", hot, ["id"], widening=True)
     tasks = {row[0] for row in wide.select(F.spark_partition_id(), "text").collect()}
     assert len(tasks) == spark.sparkContext.defaultParallelism
 

@@ -81,7 +81,7 @@ def test_a_case_gets_its_briefing_after_the_last_shuffle_and_sort(
     large, sample_folder, plan_of, tmp_path, capsys
 ):
     run = open_run(large, sample_folder, str(tmp_path), DEFAULTS)
-    classification(run.desk(), published_cases(run)).explain()
+    classification(run.desk(), published_cases(run), run.handling).explain()
     for plan in (capsys.readouterr().out, plan_of("review_comment")):
         above, attached, _ = re.split(r"(Join \[customer_code#\w+, _slice#)", plan, maxsplit=1)
         assert attached and not re.search(r"Exchange|Sort \[", above)

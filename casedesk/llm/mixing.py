@@ -87,14 +87,15 @@ def _with_targets(sources: DataFrame, budget: float, max_copies: int) -> DataFra
     """Fill all sources to one level of words per weight, but none beyond its ceiling.
 
     Sources reach their ceilings in order of ceiling per weight. Supposing that any number of the
-    first are full gives a level, and the true level is the highest of those.
+    first are full gives a level, and the true level is the highest of those. The windows are
+    over one row per source.
     """
     weight = F.greatest("weight", F.lit(0.0))
     ceiling = F.when(weight > 0, F.col("source_size") * float(max_copies)).otherwise(0.0)
     ordered = Window.orderBy(F.try_divide(ceiling, weight), "origin")
     everything = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     in_full_ones = F.sum(ceiling).over(ordered) - ceiling
-    open_weight = F.sum(weight).over(ordered.rowsBetween(0, Window.unboundedFollowing))
+    open_weight = F.sum(weight).over(everything) - F.sum(weight).over(ordered) + weight
     level = F.try_divide(F.sum("source_size").over(everything) * budget - in_full_ones, open_weight)
     target = F.least(ceiling, weight * F.max("level").over(everything))
     return sources.withColumn("level", level).withColumn("target", target).drop("level", "weight")

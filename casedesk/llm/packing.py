@@ -32,6 +32,7 @@ def pack_pieces(
     `gap`, which replace columns of the same names. `gap` is how many sequences the row's partition
     has beyond its lower bound; 0 proves the partition optimal. Up to `rounds` exchanges run, and
     none adds a sequence. A row whose length is null or not in 1 to `capacity` gets nulls.
+    Rows are dealt by their position, so another order of the input gives another layout.
     """
     length = F.col("length").cast("long")
     rows = packed(pieces, item=F.monotonically_increasing_id(), length=length)

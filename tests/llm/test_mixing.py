@@ -58,6 +58,19 @@ def test_a_deep_tree_meets_the_targets_whatever_the_partitioning(large):
     assert rows_of(plan_mix(docs, weights, fan_in=10, seed=1)) != rows_of(plan)
 
 
+def test_targets_of_very_many_sources_equal_sharing_again_and_again(spark):
+    random = Random(17)
+    sizes = np.array([random.choice([0, 1, 2, 40]) for _ in range(30_000)])
+    weights, targets = np.resize([5.0, 2.0, 1.0], len(sizes)), np.zeros(len(sizes))
+    while (excess := sizes.sum() - targets.sum()) > 1e-6:
+        shares = weights * (targets < 3 * sizes)
+        targets = np.minimum(targets + excess * shares / shares.sum(), 3 * sizes)
+    rows = [(n, "w " * size, f"{n:05d}") for n, size in enumerate(sizes.tolist())]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    plan = plan_mix(docs, cycled_weights(docs, [5.0, 2.0, 1.0])).orderBy("doc_id")
+    assert [row.target for row in plan.collect()] == pytest.approx(targets)
+
+
 def test_odd_rows_and_extra_columns(spark):
     rows = [(1, "a b", "x"), (1, "a b", "x"), (None, "c", "x"), (2, None, "x"), (3, "", "empty")]
     rows += [(4, "w " * 100_000, "unlisted")]

@@ -24,6 +24,9 @@ STATE_OPTIONS = {
 BATCHES_BEFORE_FOLDING = 32
 GROWTH_BEFORE_FOLDING = 1.25
 
+# At this many it is folded anyway, so that readers never face more folders.
+MOST_BATCHES = 1024
+
 
 @dataclass(frozen=True)
 class StreamSetup:
@@ -89,14 +92,14 @@ def append_batch(
 ) -> None:
     """Append a batch, and now and then replace the many small writes by the `folded` rows.
 
-    A fold reads the whole table. As it waits for growth, its cost stays in step with the batches'.
+    A fold reads the whole table, so it waits for growth that makes it worth while.
     """
     table.append(rows, batch_step(batch_id))
     base, *batches = table.folders()
     if not batches or len(batches) % BATCHES_BEFORE_FOLDING:
         return
-    before = stored_bytes(table.spark.read.parquet(base))
-    if stored_bytes(table.read()) >= GROWTH_BEFORE_FOLDING * before:
+    growth = stored_bytes(table.read()) / stored_bytes(table.spark.read.parquet(base))
+    if growth >= GROWTH_BEFORE_FOLDING or len(batches) >= MOST_BATCHES:
         table.replace(folded(), f"fold-{batch_id}")
 
 

@@ -138,7 +138,9 @@ def _described_steps(desk: Desk, names: Collection[str]) -> DataFrame:
         ordered = desk.processes.coalesce(1).agg(F.sort_array(F.collect_set("process_name")))
         place = F.array_position(ordered.scalar(), F.col("process_name"))
         columns.append((-F.zeroifnull(place)).alias("name_order"))
-    steps = with_type_and_process(desk, desk.activities, *columns)
+    # Only an open step can be shown, so the others' long notes stay out of the aggregate's sort.
+    note = F.when(is_open_step(), F.col("closing_note"))
+    steps = with_type_and_process(desk, desk.activities.withColumn("closing_note", note), *columns)
     if "finishers" in names:
         steps = with_agent(desk, steps, tidy("agent_name").alias("agent_key"))
     return steps

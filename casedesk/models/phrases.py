@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from casedesk.models.features import words
 from casedesk.operators.lookups import join_skewed
+from casedesk.operators.tasks import in_bounded_tasks
 from casedesk.sources.scratch import Store
 
 # Two words stick together if they are neighbours in this share of the rarer one's uses, and this
@@ -39,6 +40,8 @@ def phrase_uses(texts: DataFrame, store: Store) -> DataFrame:
     placed = tokens.select("text_id", pairs.alias("place", "pair")).where("pair.token IS NOT NULL")
     sticking = store(_sticking_pairs(placed))
     marked = join_skewed(placed, sticking, "pair", "left", source=sticking, spread_by=["text_id"])
+    (n_tokens,) = tokens.agg(F.zeroifnull(F.sum(F.array_size("tokens")))).first()
+    marked = in_bounded_tasks(marked, ["text_id"], n_tokens)
 
     token, so_far = F.col("pair.token"), Window.partitionBy("text_id").orderBy("place")
     numbered = marked.select(

@@ -17,6 +17,7 @@ from casedesk.models.phrases import NEGATIONS, phrase_uses
 from casedesk.operators.components import with_component
 from casedesk.operators.lookups import join_skewed
 from casedesk.operators.picking import top_per_key
+from casedesk.operators.tasks import in_bounded_tasks
 from casedesk.plans.cases import once
 from casedesk.sources.desk import Desk
 from casedesk.sources.scratch import materialize, workspace
@@ -78,29 +79,35 @@ def find_themes(texts: DataFrame, today: date) -> DataFrame:
         dated = texts.withColumns({"recent": recent, "earlier": earlier})
         dated = store(dated.drop("text", "at"))
         totals = dated.agg(*_counts()).first()
-        uses = store(phrase_uses(texts, store).join(dated, "text_id"))
-        phrases = store(_recurring(uses, totals))
+        uses = store(phrase_uses(texts, store).join(dated.hint("merge"), "text_id"))
+        n_uses = uses.count()
+        phrases = store(_recurring(uses, n_uses, totals))
         uses = join_skewed(
             uses, phrases.select("phrase"), "phrase", "inner", source=phrases, spread_by=["text_id"]
         )
-        links = _met_often(uses, phrases, totals).union(_rising_together(phrases))
+        links = _met_often(uses, n_uses, phrases, totals).union(_rising_together(phrases))
         grouped = store(with_component(phrases.withColumn("node", F.col("phrase")), links))
-        themes = _described(uses, grouped, dated).withColumns(_growth(totals))
+        themes = _described(uses, n_uses, grouped, dated).withColumns(_growth(totals))
         steady = ~holds(F.abs("growth_score") >= TELLING_SCORE)
         plain = (F.col("theme") == F.col("phrases")) & ~holds("has_own_complement") & steady
         marked = themes.withColumn("is_boilerplate", plain).drop("has_own_complement")
         return materialize(marked, "themes")
 
 
-def _recurring(uses: DataFrame, totals: Row) -> DataFrame:
-    counts = uses.dropDuplicates(["text_id", "phrase"]).groupBy("phrase").agg(*_counts())
+def _once_per_text(uses: DataFrame, n_uses: int, column: str) -> DataFrame:
+    return in_bounded_tasks(uses, ["text_id"], n_uses).dropDuplicates(["text_id", column])
+
+
+def _recurring(uses: DataFrame, n_uses: int, totals: Row) -> DataFrame:
+    counts = _once_per_text(uses, n_uses, "phrase").groupBy("phrase").agg(*_counts())
     floors = {name: max(RECURRING_TEXTS, RECURRING_SHARE * totals[name]) for name in COUNTS}
     reached = [F.col(name) >= floor for name, floor in floors.items()]
     return counts.where(F.greatest(*reached)).withColumns(_growth(totals))
 
 
-def _met_often(uses: DataFrame, phrases: DataFrame, totals: Row) -> DataFrame:
+def _met_often(uses: DataFrame, n_uses: int, phrases: DataFrame, totals: Row) -> DataFrame:
     """Links from each phrase to those that stand in other sentences near it most tellingly."""
+    uses = in_bounded_tasks(uses, ["text_id"], n_uses)
     ahead = Window.partitionBy("text_id").orderBy("place").rowsBetween(1, NEARBY_PHRASES)
     nearby = uses.withColumn("near", F.collect_list(F.struct("phrase", "sentence")).over(ahead))
     a, b = F.least("phrase", "other.phrase"), F.greatest("phrase", "other.phrase")
@@ -127,7 +134,7 @@ def _rising_together(phrases: DataFrame) -> DataFrame:
     return sharing.select("phrase", F.min("phrase").over(Window.partitionBy("word")))
 
 
-def _described(uses: DataFrame, grouped: DataFrame, dated: DataFrame) -> DataFrame:
+def _described(uses: DataFrame, n_uses: int, grouped: DataFrame, dated: DataFrame) -> DataFrame:
     """Each group of phrases with its wordings, its counts and its main complement."""
     wordings = F.sort_array(F.collect_list(F.struct(-F.col("texts"), "phrase")))["phrase"]
     names = grouped.groupBy("component").agg(
@@ -137,7 +144,7 @@ def _described(uses: DataFrame, grouped: DataFrame, dated: DataFrame) -> DataFra
     raised = join_skewed(uses, groups, "phrase", "inner", source=grouped, spread_by=["text_id"])
     usual = F.count("*") / dated.agg(F.count("*")).scalar()
     by_complement = (
-        raised.dropDuplicates(["text_id", "component"])
+        _once_per_text(raised, n_uses, "component")
         .groupBy("component", "complement_id")
         .agg(*_counts())
         .join(dated.groupBy("complement_id").agg(usual.alias("usual")), "complement_id", "left")

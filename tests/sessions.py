@@ -17,22 +17,38 @@ def as_if_large(spark: SparkSession) -> SparkSession:
     return session
 
 
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Yield a list that ends up with the plan of every query that ran in the block."""
+    plans: list[str] = []
+    with _recorded_executions(spark) as (store, numbers):
+        yield plans
+    plans += [store.execution(number).get().physicalPlanDescription() for number in numbers]
+
+
 @contextmanager
 def recorded_scans(spark: SparkSession) -> Iterator[list[str]]:
     """Yield a list that ends up with the location of every file scan planned in the block."""
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    scans: list[str] = []
+    with recorded_plans(spark) as plans:
+        yield scans
+    for plan in plans:
+        # An adaptive plan is printed twice: as it ran, and as it was first made.
+        plan = re.sub("(?s)== Final Plan ==.*?== Initial Plan ==", "", plan)
+        locations = dict(re.findall(r"(?s)\((\d+)\) Scan parquet.*?Location: ([^\n]*)", plan))
+        scans += [locations[scan] for scan in re.findall(r"Scan parquet .*\((\d+)\)", plan)]
+
+
+@contextmanager
+def _recorded_executions(spark: SparkSession) -> Iterator[tuple]:
     store = spark._jsparkSession.sharedState().statusStore()
 
     def newest_execution() -> int:
         spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
         return store.executionsList().last().executionId() if store.executionsCount() else -1
 
-    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
-    scans: list[str] = []
+    numbers: list[int] = []
     before = newest_execution()
-    yield scans
-    for number in range(before + 1, newest_execution() + 1):
-        plan = store.execution(number).get().physicalPlanDescription()
-        # An adaptive plan is printed twice: as it ran, and as it was first made.
-        plan = re.sub("(?s)== Final Plan ==.*?== Initial Plan ==", "", plan)
-        locations = dict(re.findall(r"(?s)\((\d+)\) Scan parquet.*?Location: ([^\n]*)", plan))
-        scans += [locations[scan] for scan in re.findall(r"Scan parquet .*\((\d+)\)", plan)]
+    yield store, numbers
+    numbers += range(before + 1, newest_execution() + 1)

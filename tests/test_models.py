@@ -1,6 +1,7 @@
 """The models: accuracy on held-out rows, no peeking at outcomes, and thin or odd input."""
 
 import math
+import re
 from datetime import date, datetime, timedelta
 from random import Random
 
@@ -14,6 +15,7 @@ from casedesk.models import breach, complement, handling, intake, queries, theme
 from casedesk.models.features import words
 from tests.building import NOW, UNSET, case, step
 from tests.comparing import rows_of, run_sql
+from tests.sessions import recorded_plans
 
 CUTOFF = datetime(2026, 5, 11)
 PAST = datetime(2026, 4, 1)
@@ -204,3 +206,18 @@ def test_models_answer_on_messy_and_empty_tables(spark, messy_folder, empty_fold
     answers = [row[answer] for row in messy.collect()]
     assert answers and all(0 <= each < math.inf for each in answers)
     assert empty.collect() == [] and empty.dtypes == messy.dtypes
+
+
+def test_many_phrases_are_sorted_and_counted_in_many_small_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.casedesk.rowsPerTask", "50")
+    # This complaint is made up for the test.
+    text = F.lit("Boleto errado. Cirurgia negada")
+    columns = {"text": text, "at": moment(NOW), "complement_id": F.lit(1)}
+    texts = session.range(300).toDF("text_id").withColumns(columns)
+    with recorded_plans(session) as plans:
+        found = themes.find_themes(texts, NOW.date())
+    tasks = re.findall(r"hashpartitioning\(text_id#[^)]*, (\d+)\)", "".join(plans))
+    assert min(map(int, tasks)) >= 2 * 300 / 50
+    counts = dict(found.select("theme", "texts").collect())
+    assert counts == {"boleto errado": 300, "cirurgia negada": 300}

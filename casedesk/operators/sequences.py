@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from casedesk.operators.skew import rows_per_slice, split_hot
+from casedesk.operators.tasks import in_bounded_tasks
 
 BLOCK = "_block"
 
@@ -26,7 +27,7 @@ class Ordering:
 
     def distinct(self, rows: DataFrame) -> DataFrame:
         """Drop repeats of rows that are equal in all columns, on the shuffle the windows need."""
-        return rows if self.blocked else rows.repartition(*self.keys).distinct()
+        return rows if self.blocked else rows.distinct()
 
     def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add `previous`, a struct of `columns` from the key's row before; null in its first."""
@@ -97,10 +98,12 @@ def in_sequence(
 ) -> DataFrame:
     """Apply `compute` to the rows of ordinary keys and to those of hot keys, and unite the results.
 
-    Heat goes by the first key's count in `census`. Rows that tie in `order` must be exact copies,
-    and `compute` must not depend on how many there are, since hot keys lose theirs.
+    Heat goes by the first key's count in `census`, and the number of tasks by its total. Rows that
+    tie in `order` must be exact copies, and `compute` must not depend on how many there are, since
+    hot keys lose theirs.
     """
     ordinary, hot = split_hot(rows, keys[0], census)
+    ordinary = in_bounded_tasks(ordinary, keys, census.count())
     in_blocks = _with_block(hot.distinct(), [*keys, *order])
     return compute(ordinary, Ordering(keys, order, blocked=False)).unionByName(
         compute(in_blocks, Ordering(keys, order, blocked=True)).drop(BLOCK)

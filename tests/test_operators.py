@@ -60,6 +60,19 @@ def test_neighbours_are_found_across_blocks_and_copies(keyed):
     assert rows_of(actual.select("id", "previous.id", "next.id")) == rows_of(expected)
 
 
+@pytest.mark.parametrize("n_rows", [2000, 8000])
+def test_more_ordinary_keys_make_more_tasks_and_not_larger_ones(large, n_rows):
+    def task_of_each(rows, ordering):
+        linked = ordering.with_next(ordering.distinct(rows), "id")
+        return linked.select(F.spark_partition_id(), "next")
+
+    large.conf.set("spark.casedesk.rowsPerTask", "200")
+    rows = large.range(n_rows).withColumn("key", F.floor(F.col("id") / 2))
+    placed = in_sequence(rows, ["key"], ["id"], task_of_each, rows)
+    sizes = Counter(task for task, _ in placed.collect())
+    assert sizes.total() == n_rows and max(sizes.values()) < 300
+
+
 def test_a_hot_key_within_one_moment_is_spread_over_the_tasks(large):
     def task_of_each(rows, ordering):
         return ordering.with_previous(rows, "id").select(F.spark_partition_id(), "previous")

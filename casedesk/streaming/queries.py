@@ -82,6 +82,16 @@ def _backfill(
     desk = Desk.from_folder(spark, folder, settings)
     job_folder = job_folder or scratch_folder(spark, "backfill")
     streams = [replayed(spark, folder, table, job_folder) for table in tables]
-    useful = math.ceil(stored_bytes(desk.table(tables[-1])) / INPUT_BYTES_PER_PARTITION)
-    partitions = min(useful, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    partitions = _state_partitions(spark, stored_bytes(desk.table(tables[-1])))
     return job(desk, *streams, StreamSetup(job_folder, state_partitions=partitions)).result()
+
+
+def _state_partitions(spark: SparkSession, input_bytes: int) -> int:
+    """Enough partitions to keep the cores busy, and beyond that the square root of the input.
+
+    Each stateful task returns a metric for every partition of every store, so the task results of
+    a batch grow with the square of this number. The state itself spills to disk.
+    """
+    useful = math.ceil(input_bytes / INPUT_BYTES_PER_PARTITION)
+    wanted = max(spark.sparkContext.defaultParallelism, math.isqrt(useful))
+    return min(wanted, useful, int(spark.conf.get("spark.sql.shuffle.partitions")))

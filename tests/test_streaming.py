@@ -3,6 +3,7 @@
 import time
 from collections import defaultdict
 from datetime import datetime, timedelta
+from unittest.mock import Mock
 
 import pytest
 
@@ -196,3 +197,22 @@ def test_folding_an_upsert_table_keeps_the_newest_rows(spark, tmp_path, monkeypa
         table.upsert(spark.createDataFrame(rows, columns), batch_id)
     assert len(table.stored.folders()) == 2
     assert rows_of(table.read()) == [("a", 3), ("b", 1), ("c", 2), ("c", 3)]
+
+
+def test_the_state_metrics_of_a_backfill_grow_no_faster_than_its_input(
+    large, empty_folder, monkeypatch
+):
+    def partitions_for(megabytes):
+        monkeypatch.setattr(queries, "stored_bytes", lambda _: megabytes * 2**20)
+        queries.stream_late_alerts(large, empty_folder)
+        return job.call_args.args[-1].state_partitions
+
+    job = Mock()
+    monkeypatch.setattr(queries, "raise_late_alerts", job)
+    monkeypatch.setattr(queries, "replayed", Mock())
+    large.conf.set("spark.sql.shuffle.partitions", "2000")
+    few, many = partitions_for(100), partitions_for(1000)
+    # Each partition's task reports a metric for every partition.
+    assert few**2 < many**2 <= 10 * few**2
+    assert partitions_for(20) == large.sparkContext.defaultParallelism
+    assert partitions_for(1) == 1

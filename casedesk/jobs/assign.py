@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from casedesk.functions.names import tidy
 from casedesk.jobs.run import Run
+from casedesk.operators.lookups import shuffled
 from casedesk.operators.merging import incoming
 from casedesk.plans import assignment
 from casedesk.plans.routing import department_queue
@@ -26,7 +27,7 @@ def insert_stages(run: Run, last_stage: str = "new") -> DataFrame:
     """Run the stages that anchor waiting cases, up to `last_stage`; return what that one added."""
     names = list(INSERTING_STAGES)
     queue = department_queue(run.desk())
-    with_finisher = queue.join(run.handling.select("case_id", "finisher_id"), "case_id")
+    with_finisher = queue.join(shuffled(run.handling.select("case_id", "finisher_id")), "case_id")
     for name in names[: names.index(last_stage) + 1]:
         cases = with_finisher if name == "return" else queue
         run.insert_anchors(name, INSERTING_STAGES[name](run.desk(), cases))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casedesk.functions import ColumnOrName
+from casedesk.operators.lookups import shuffled
 from casedesk.sources.scratch import materialize
 
 # Ranges are given by the high bits of the id. However the 64-bit ids are spread, a window then
@@ -57,4 +58,4 @@ def _counted(rows: DataFrame, scope: list[str], order: str) -> DataFrame:
         return rows.withColumn("_before", within)
     subtotals = rows.groupBy(*scope).agg(F.sum("_rows").alias("_rows"))
     offsets = _counted(subtotals, outer, innermost).drop("_rows")
-    return rows.join(offsets, scope).withColumn("_before", F.col("_before") + within)
+    return rows.join(shuffled(offsets), scope).withColumn("_before", F.col("_before") + within)

@@ -7,6 +7,7 @@ position alone, so all cases are dealt at once.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from casedesk.operators.lookups import shuffled
 from casedesk.plans.cases import open_cases
 from casedesk.plans.roster import ACTIVE, current_roster, roster_lookup, seat_keys
 from casedesk.plans.routing import in_line, route_cases, waiting_cases
@@ -23,7 +24,7 @@ def analyst_load(desk: Desk, tie_break: str = "analyst") -> DataFrame:
         .groupBy(*seat_keys())
         .agg(F.min("analyst").alias("analyst"))
     )
-    held = desk.anchors.join(open_cases(desk), "case_id")
+    held = desk.anchors.join(shuffled(open_cases(desk)), "case_id")
     loads = held.groupBy(*seat_keys()).count()
     group = Window.partitionBy("route_key")
     lightest_first = F.row_number().over(group.orderBy("open_load", tie_break))

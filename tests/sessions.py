@@ -40,6 +40,18 @@ def recorded_scans(spark: SparkSession) -> Iterator[list[str]]:
         scans += [locations[scan] for scan in re.findall(r"Scan parquet .*\((\d+)\)", plan)]
 
 
+@contextmanager
+def recorded_broadcasts(spark: SparkSession) -> Iterator[list[int]]:
+    """Yield a list that ends up with the number of rows of every broadcast made in the block."""
+    sizes: list[int] = []
+    with _recorded_executions(spark) as (store, numbers):
+        yield sizes
+    for number in numbers:
+        graph = store.planGraph(number).makeDotFile(store.executionMetrics(number))
+        counts = re.findall(r"<b>BroadcastExchange</b>.*?number of output rows: ([\d,]+)", graph)
+        sizes += [int(count.replace(",", "")) for count in counts]
+
+
 @contextmanager
 def _recorded_executions(spark: SparkSession) -> Iterator[tuple]:
     store = spark._jsparkSession.sharedState().statusStore()

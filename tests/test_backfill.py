@@ -8,9 +8,10 @@ from casedesk import Desk, Settings
 from casedesk.jobs import assign, backfill
 from casedesk.settings import DEFAULTS
 from casedesk.statements import statement
-from tests.building import UNSET, write_tables
+from tests.building import UNSET, case, step, write_tables
 from tests.comparing import assert_same_rows, run_sql
-
+from tests.sessions import recorded_broadcasts
+from tests.test_assignment import EARLIER, TABLES
 MOMENTS = [DEFAULTS.now - timedelta(days=back) for back in (6, 2, 0)]
 
 
@@ -55,3 +56,21 @@ def test_a_backfill_stops_at_a_failure_and_resumes_at_that_moment(
     assert reached == [*MOMENTS[:2], *MOMENTS[1:]]
     with pytest.raises(ValueError, match="a later run"):
         backfill.backfill_assignments(desk, output, [DEFAULTS.now - timedelta(days=1)])
+
+
+def test_a_backfill_broadcasts_no_table_that_grows_with_the_cases(spark, make_desk, tmp_path):
+    ids = range(300)
+    growing = {
+        "wf_cases": [case(case_id) for case_id in ids],
+        "wf_activities": [
+            *(step(case_id) for case_id in ids),
+            *(step(case_id, agent_id=3, finished_at=EARLIER) for case_id in ids[::3]),
+        ],
+        "anchors": [TABLES["anchors"][0] | {"case_id": case_id} for case_id in ids[1::3]],
+    }
+    desk = make_desk(**TABLES | growing)
+    with recorded_broadcasts(spark) as sizes:
+        anchors = backfill.backfill_assignments(desk, str(tmp_path), MOMENTS[-1:])
+    assert max(sizes) <= len(TABLES["roster"])
+    origins = dict(anchors.groupBy("origin").count().collect())
+    assert origins == {"RETORNO_DIRECT": 100, "RR_LEASTLOAD_NORM": 100, "RR_SAFE": 100}

Count copies in the join's own shuffle in audit_sources

Symptom: audit_sources shuffled 443 MB for 0.09 GB of input.
Evidence: Whole rows crossed twice, once to count copies and once to be joined: steps 121 and 126 MB, cases 50 and 51 MB, form fields 27 and 28 MB.
Fix: Shuffle and sort the rows once by their join key and count copies there. Only rows with a hot or null key are still combined first and joined in slices, at the price of a second scan.
Effect: at 1 GB of input CPU 610 -> 635 s, shuffle 4.02 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.93 GB, longest task 8 -> 15 s, peak JVM execution memory of a task 520 -> 470 MB; at 6 GB of input CPU 2253 -> 1811 s, shuffle 27.52 -> 14.89 GB, spill 0.00 -> 0.00 GB, read 6.50 -> 11.57 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 671 -> 470 MB; with hot keys, at 1 GB of input CPU 648 -> 567 s, shuffle 3.95 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.91 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 520 -> 503 MB.

@@ -1,15 +1,16 @@
 """The audit job: find the input rows that make cases vanish or double, and set them aside."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casedesk.functions.times import is_set
 from casedesk.jobs.run import Run
-from casedesk.operators.lookups import join_skewed
+from casedesk.operators.lookups import join_skewed, shuffled
+from casedesk.operators.skew import hot_keys
 from casedesk.plans.cases import once
 from casedesk.plans.steps import is_open_step, with_agent, with_type
 from casedesk.sources.desk import Desk, table_path
@@ -67,16 +68,9 @@ def audit(run: Run) -> DataFrame:
 
 
 def _cases(desk: Desk) -> Inspection:
-    members = desk.beneficiaries.select("customer_code", F.lit(True).alias("insured")).distinct()
-    rows = join_skewed(
-        _counting_copies(desk.cases),
-        members,
-        "customer_code",
-        "left",
-        source=desk.beneficiaries,
-        spread_by=["case_id"],
-        census=desk.cases,
-    )
+    codes = desk.beneficiaries.select("customer_code").distinct()
+    members = codes.withColumn("insured", F.lit(True))
+    rows = _distinct_with(desk.cases, members, "customer_code", desk.beneficiaries, ["case_id"])
     uninsured = F.col("customer_code").isNotNull() & F.col("insured").isNull()
     copies = F.col("copies")
     return Inspection(
@@ -117,17 +111,35 @@ def _counting_copies(table: DataFrame) -> DataFrame:
     return table.groupBy(*table.columns).agg(F.count("*").alias("copies"))
 
 
+def _counting_copies_by(table: DataFrame, key: str) -> DataFrame:
+    """`_counting_copies` with a shuffle and a sort that also serve a join on `key`."""
+    alike = Window.partitionBy(key, *table.drop(key).columns).orderBy(key)
+    whole = alike.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counts = {"copies": F.count("*").over(whole), "_copy": F.row_number().over(alike)}
+    return table.repartition(key).withColumns(counts).where(F.col("_copy") == 1).drop("_copy")
+
+
+def _distinct_with(
+    table: DataFrame, lookup: DataFrame, key: str, source: DataFrame, spread_by: Sequence[str]
+) -> DataFrame:
+    """Each distinct row once, with its number of `copies` and the `lookup` row of its key.
+
+    Copies share their key, so one shuffle does for counting and joining. A hot or null key would
+    flood a task that way; its rows are combined first and then joined in slices.
+    """
+    marked = table.join(F.broadcast(hot_keys(table, key)), key, "left")
+    is_crowded = F.col(key).isNull() | F.col("slices").isNotNull()
+    ordinary = _counting_copies_by(marked.where(~is_crowded).drop("slices"), key)
+    crowded = _counting_copies(marked.where(is_crowded).drop("slices"))
+    return ordinary.join(shuffled(lookup), key, "left").unionByName(
+        join_skewed(crowded, lookup, key, "left", source=source, spread_by=spread_by, census=table)
+    )
+
+
 def _with_case(desk: Desk, table: DataFrame) -> DataFrame:
     ended = is_set("closed_at") | is_set("cancelled_at")
-    return join_skewed(
-        _counting_copies(table),
-        once(desk.cases, F.lit(True).alias("listed"), ended.alias("case_ended")),
-        "case_id",
-        "left",
-        source=desk.cases,
-        spread_by=table.columns,
-        census=table,
-    )
+    cases = once(desk.cases, ended.alias("case_ended")).withColumn("listed", F.lit(True))
+    return _distinct_with(table, cases, "case_id", desk.cases, table.columns)
 
 
 def _failing(inspection: Inspection) -> DataFrame:

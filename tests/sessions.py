@@ -52,6 +52,18 @@ def recorded_broadcasts(spark: SparkSession) -> Iterator[list[int]]:
         sizes += [int(count.replace(",", "")) for count in counts]
 
 
+@contextmanager
+def recorded_shuffles(spark: SparkSession) -> Iterator[list[int]]:
+    """Yield a list that ends up with the number of rows of every shuffle written in the block."""
+    sizes: list[int] = []
+    with _recorded_executions(spark) as (store, numbers):
+        yield sizes
+    for number in numbers:
+        graph = store.planGraph(number).makeDotFile(store.executionMetrics(number))
+        counts = re.findall(r"shuffle records written: ([\d,]+)", graph)
+        sizes += [int(count.replace(",", "")) for count in counts]
+
+
 @contextmanager
 def _recorded_executions(spark: SparkSession) -> Iterator[tuple]:
     store = spark._jsparkSession.sharedState().statusStore()

@@ -18,8 +18,9 @@ from casedesk.plans import queries
 from casedesk.plans.report import EXPORT_COLUMNS
 from casedesk.settings import DEFAULTS
 from casedesk.statements import statement
-from tests.building import case, step, write_tables
+from tests.building import NOW, case, step, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
+from tests.sessions import recorded_shuffles
 
 NOW_OPTION = ["--now", DEFAULTS.now.isoformat()]
 
@@ -161,6 +162,49 @@ def test_the_audit_sets_failing_rows_aside(spark, tmp_path):
     assert_same_rows(found, expected)
 
 
+def test_the_audit_shuffles_the_rows_of_ordinary_cases_once(large, tmp_path):
+    ids = range(100)
+    steps = [step(case_id, type_id) for case_id in ids for type_id in range(6)]
+    fields = [{"case_id": case_id, "control_id": control} for case_id in ids for control in "123"]
+    cases = [case(case_id) for case_id in ids]
+    folder = write_tables(tmp_path / "in", wf_cases=cases, wf_activities=steps, case_fields=fields)
+    with recorded_shuffles(large) as sizes:
+        audit.audit(schedule.open_run(large, folder, str(tmp_path / "out"), DEFAULTS))
+    assert sorted(size for size in sizes if size > len(cases)) == [len(fields), len(steps)]
+
+
+def test_the_audit_counts_alike_under_ordinary_hot_and_null_keys(large, tmp_path):
+    copies = {1: 2, 2: 30, 3: 3, 4: 40, None: 5}
+    folder = write_tables(
+        tmp_path / "in",
+        wf_cases=[
+            *[case(1, customer_code="", closed_at=NOW)] * 2,
+            *[case(2, customer_code="7", cancelled_at=NOW)] * 20,
+            *[case(5)] * 3,
+            case(5, customer_name=""),
+        ],
+        wf_activities=[step(case_id) for case_id, n in copies.items() for _ in range(n)],
+        case_fields=[{"case_id": case_id} for case_id, n in copies.items() for _ in range(n)],
+        beneficiaries=[{"customer_code": code} for code in ("7", "7", None)],
+        activity_types=[{"type_id": 1}],
+    )
+    run = schedule.open_run(large, folder, str(tmp_path / "out"), DEFAULTS)
+    audit.audit(run)
+    found = [
+        (row.check_name, json.loads(row.record).get("case_id"), row.bad_rows)
+        for row in run.table("quarantine").read().collect()
+    ]
+    expected = [
+        *(("case_copy", case_id, n) for case_id, n in [(1, 1), (2, 19), (5, 2)]),
+        ("case_without_member", 1, 2),
+        *(("activity_copy", case_id, n - 1) for case_id, n in copies.items()),
+        *(("activity_left_open", case_id, copies[case_id]) for case_id in (1, 2)),
+        *(("activity_without_case", case_id, copies[case_id]) for case_id in (3, 4, None)),
+        *(("field_without_case", case_id, copies[case_id]) for case_id in (3, 4, None)),
+    ]
+    assert_same_rows(found, expected)
+
+
 def test_the_audit_names_missing_and_retyped_columns(spark, tmp_path):
     folder = write_tables(tmp_path)
     pq.write_table(pa.table({"agent_id": ["1"], "agent_name": ["A"]}), tmp_path / "agents.parquet")
